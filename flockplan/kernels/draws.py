@@ -32,7 +32,9 @@ def open_streams(streams: np.ndarray) -> np.ndarray:
 def draw(opened: np.ndarray, generation, candidate_no, lane) -> np.ndarray:
     """``DRAW_BITS`` random bits for each element of the broadcast arguments."""
     counter = np.atleast_1d(GENERATION_STRIDE * generation + CANDIDATE_STRIDE * candidate_no + lane)
-    return (_hash_word(counter, opened) >> np.uint64(64 - DRAW_BITS)).view(np.int64)
+    bits = _hash_word(counter, opened)
+    bits >>= 64 - DRAW_BITS
+    return bits.view(np.int64)
 
 
 def below(bits: np.ndarray, limit) -> np.ndarray:
@@ -41,13 +43,17 @@ def below(bits: np.ndarray, limit) -> np.ndarray:
 
 
 def _hash_word(word: np.ndarray, seed) -> np.ndarray:
-    """XXH64 of a single 64-bit word."""
-    state = (seed + (_PRIME_5 + np.uint64(8))) ^ (_rotate(word.astype(np.uint64) * _PRIME_2, 31) * _PRIME_1)
-    state = _rotate(state, 27) * _PRIME_1 + _PRIME_4
-    state = (state ^ (state >> np.uint64(33))) * _PRIME_2
-    state = (state ^ (state >> np.uint64(29))) * _PRIME_3
-    return state ^ (state >> np.uint64(32))
-
-
-def _rotate(words: np.ndarray, bits: int) -> np.ndarray:
-    return (words << np.uint64(bits)) | (words >> np.uint64(64 - bits))
+    """XXH64 of a single 64-bit word, computed in place because this runs for every draw."""
+    word = word.astype(np.uint64) * _PRIME_2
+    state = (seed + (_PRIME_5 + np.uint64(8))) ^ (((word << 31) | (word >> 33)) * _PRIME_1)
+    spare = state >> 37
+    state <<= 27
+    state |= spare
+    state *= _PRIME_1
+    state += _PRIME_4
+    state ^= np.right_shift(state, 33, out=spare)
+    state *= _PRIME_2
+    state ^= np.right_shift(state, 29, out=spare)
+    state *= _PRIME_3
+    state ^= np.right_shift(state, 32, out=spare)
+    return state

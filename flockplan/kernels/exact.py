@@ -23,11 +23,9 @@ def cheapest_genes(slots: Slots, travellers: int, rules: TripRules) -> np.ndarra
 
     rows, columns, value_steps, served_steps = staircases(slots.value, row, column)
     cells = ((np.arange(shape[0])[:, None, None, None] * shape[1] + rows) * shape[2] + columns).ravel()
-    total = _summed(cells, value_steps, shape)
-    total += meeting_cost(late_limits[:, :, None], early_limits[:, None, :], travellers, rules)
-    total[_summed(cells, served_steps, shape) < slots.value.shape[1]] = UNAVAILABLE
+    fixed = meeting_cost(late_limits[:, :, None], early_limits[:, None, :], travellers, rules)
+    problem, best_row, best_column = _cheapest_cells(fixed, cells, value_steps, served_steps)
 
-    problem, best_row, best_column = np.nonzero(total == total.min(axis=(1, 2), keepdims=True))
     tie_no = np.arange(len(problem)) - np.searchsorted(problem, problem)
     genes = np.full(slots.value.shape[:2], slots.value.shape[2])
     for tie in range(tie_no.max() + 1):
@@ -38,6 +36,15 @@ def cheapest_genes(slots: Slots, travellers: int, rules: TripRules) -> np.ndarra
     return genes
 
 
+def cheapest_limits(late, early, value_steps, served_steps, travellers: int, rules: TripRules):
+    """All best pairs of limits of one problem, and their cost, from the steps of all its slots."""
+    late_limits, row = np.unique(late, return_inverse=True)
+    early_limits, column = np.unique(early, return_inverse=True)
+    total = meeting_cost(late_limits[None, :, None], early_limits[None, None, :], travellers, rules)
+    best = _cheapest_cells(total, row * len(early_limits) + column, value_steps, served_steps)
+    return late_limits[best[1]], early_limits[best[2]], total[best]
+
+
 def staircases(value: np.ndarray, row: np.ndarray, column: np.ndarray):
     """Where and by how much each slot's best value changes as the limits widen.
 
@@ -56,6 +63,14 @@ def staircases(value: np.ndarray, row: np.ndarray, column: np.ndarray):
     return rows, columns, _steps(best * served), _steps(served)
 
 
+def _cheapest_cells(total: np.ndarray, cells: np.ndarray, value_steps: np.ndarray, served_steps: np.ndarray):
+    """Add the slots' values to the grids in ``total``, and locate the minima that serve every slot."""
+    total += _summed(cells, value_steps, total.shape)
+    served = _summed(cells, served_steps, total.shape)
+    np.copyto(total, UNAVAILABLE, where=served < served[:, -1:, -1:])
+    return np.unravel_index(np.flatnonzero(total == total.min(axis=(1, 2), keepdims=True)), total.shape)
+
+
 def _limits(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each problem's distinct useful limits in ascending order, and the first that admits each option."""
     tightest = times.min(axis=2).max(axis=1)

@@ -7,116 +7,162 @@ The rules and the draws are those of :mod:`flockplan.operators.breeding`.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
 from flockplan.kernels.draws import KIND, PARENT, PARTNER, POSITION, below, chance_threshold, draw, open_streams
+from flockplan.kernels.packing import Packing
 from flockplan.settings import SearchSettings
 
+# Generations between two looks at which searches are over. Their draws are made together.
+_STRETCH = 8
+_LANES = np.array([KIND, PARENT, PARTNER, POSITION])[:, None, None]
+
+
+class Domain(NamedTuple):
+    """The inclusive bounds of the genes. Beyond a problem's ``gene_count`` both are 0."""
+
+    lo: np.ndarray
+    hi: np.ndarray
+    gene_count: np.ndarray
+
 
 class Evolution:
     """The searches of one block, advanced in lockstep.
 
+    Each search keeps only its *pool*: the candidates that may breed, best first.
+
     Attributes:
-        pool: Each search's possible parents, best first; ``pool_size`` says how many are real.
-        cost: The cost of each search's best candidate.
-        last_improved: The first generation that reached that cost.
+        pool_size: How many places of each pool are taken.
+        last_improved: The first generation that reached each search's best cost.
     """
 
     def __init__(
         self,
         streams: np.ndarray,
-        lo: np.ndarray,
-        hi: np.ndarray,
+        domain: Domain,
         evaluate: Callable[..., np.ndarray],
         data: Mapping[str, np.ndarray],
         settings: SearchSettings,
     ) -> None:
-        if lo.shape != hi.shape or not lo.shape[1] or (lo > hi).any():
-            raise ValueError("lo and hi must be equally long and not empty, with no lo above its hi")
-        self.streams, self.lo, self.hi = open_streams(streams), lo, hi
-        self.evaluate, self.data, self.settings = evaluate, data, settings
-        self.live = np.arange(len(streams))
-        self._gene_count = lo.shape[1]
-        self._floor = lo.min()
-        self._sort_type = np.min_scalar_type(int(hi.max()) - int(self._floor)).newbyteorder(">")
+        if (domain.lo > domain.hi).any():
+            raise ValueError("a gene's lo is above its hi")
+        self.settings = settings
+        self._streams, self._evaluate, self._data = open_streams(streams), evaluate, data
+        self._lo, self._hi, self._gene_count = (values.astype(np.int64) for values in domain)
+        self._slots = np.arange(domain.lo.shape[1])
+        self._packing = Packing(len(self._slots), int(domain.lo.min()), int(domain.hi.max()))
+        self._live = np.arange(len(streams))
+
+    def best(self) -> tuple[np.ndarray, np.ndarray]:
+        """The genes and the cost of each search's best candidate."""
+        return self._packing.unpack(self._pool[:, :, :1])[:, 0], self._costs[:, 0].copy()
+
+    def next_population(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All candidates of the next generation: their genes, their costs and which of them are void."""
+        rows, numbers = np.arange(len(self._streams)), np.arange(self.settings.population)
+        bits = draw(self._streams[:, None], self._generation + 1, numbers, _LANES)
+        words, void = self._breed(rows, self._pool, self.pool_size[:, None], numbers, bits)
+        return self._packing.unpack(words), self._score(words, self._data), void
 
     def start(self) -> None:
         """Begin with a uniformly drawn first generation."""
         numbers = np.arange(self.settings.population)[:, None]
-        bits = draw(self.streams[:, None, None], 1, numbers, np.arange(self._gene_count))
-        width = self.hi.astype(np.int64) - self.lo + 1
-        genes = (self.lo[:, None] + below(bits, width[:, None])).astype(np.int32)
-        self._begin(genes, np.ones(genes.shape[:2], bool), generation=1)
+        bits = draw(self._streams[:, None, None], 1, numbers, self._slots)
+        genes = self._lo[:, None] + below(bits, (self._hi - self._lo + 1)[:, None])
+        self._begin(genes, np.zeros(genes.shape[:2], bool), generation=1)
 
     def resume(self, parents: np.ndarray, parent_counts: np.ndarray, generation: int) -> None:
         """Begin with the best candidates of a generation that was bred elsewhere."""
-        missing = self.settings.parents - parents.shape[1]
-        real = np.arange(self.settings.parents) < parent_counts[:, None]
-        genes = np.where(real[..., None], np.pad(parents, ((0, 0), (0, missing), (0, 0))), parents[:, :1])
-        self._begin(genes, real, generation)
+        void = np.arange(self.settings.parents) >= parent_counts[:, None]
+        padded = np.pad(parents, ((0, 0), (0, self.settings.parents - parents.shape[1]), (0, 0)))
+        genes = np.where(void[..., None], parents[:, :1], padded)
+        if ((genes < self._lo[:, None]) | (genes > self._hi[:, None])).any():
+            raise ValueError("a parent lies outside the bounds of its problem")
+        self._begin(genes, void, generation)
 
     def advance(self, until: int) -> None:
         """Breed and score up to generation ``until``. Searches that are over keep their state."""
-        children = self.settings.population - self.settings.survivors
-        check_every = max(8, 8 * self._gene_count // children)
-        while self.generation < until and len(self.live):
-            self.generation += 1
-            live = self.live
-            self.pool[live], self.pool_size[live], cost = self._select(live, *self._breed(live))
-            self.last_improved[live[cost < self.cost[live]]] = self.generation
-            self.cost[live] = cost
-            if self.settings.patience:
-                live = live[self.generation - self.last_improved[live] < self.settings.patience]
-            if self.generation % check_every == 0:
-                live = np.setdiff1d(live, self._settled(live), assume_unique=True)
-            self.live = live
-        self.generation = max(self.generation, until)
-
-    def _begin(self, genes: np.ndarray, real: np.ndarray, generation: int) -> None:
-        self.generation = generation
+        while self._generation < until and len(self._live):
+            generations = np.arange(self._generation + 1, min(until, self._generation + _STRETCH) + 1)
+            self._run(self._live, generations)
+            self._generation = int(generations[-1])
+            live = self._live[self._is_patient(self._live, self._generation + 1)]
+            self._live = np.setdiff1d(live, self._settled(live), assume_unique=True)
+        self._generation = max(self._generation, until)
+
+    def _begin(self, genes: np.ndarray, void: np.ndarray, generation: int) -> None:
+        self._generation = generation
         self.last_improved = np.full(len(genes), generation)
-        self.pool, self.pool_size, self.cost = self._select(self.live, genes, real)
-
-    def _score(self, rows: np.ndarray, genes: np.ndarray) -> np.ndarray:
-        costs = np.asarray(self.evaluate(genes, **{name: values[rows] for name, values in self.data.items()}))
-        if costs.shape != genes.shape[:2]:
-            raise ValueError(f"the cost function returned shape {costs.shape} instead of {genes.shape[:2]}")
+        words = self._packing.pack(genes)
+        self._pool, self._costs, self.pool_size = self._select(words, self._score(words, self._data), void)
+
+    def _run(self, rows: np.ndarray, generations: np.ndarray) -> None:
+        data = self._data_of(rows)
+        pool, costs, size = self._pool[:, rows], self._costs[rows], self.pool_size[rows]
+        # The places that hold a survivor in every search are neither bred nor scored again.
+        kept = min(self.settings.survivors, size.min())
+        numbers = np.arange(kept, self.settings.population)
+        draws = draw(self._streams[rows, None], generations[:, None, None, None], numbers, _LANES)
+        void = np.zeros((len(rows), self.settings.population), bool)
+        for generation, bits in zip(generations, draws):
+            children, void[:, kept:] = self._breed(rows, pool, size[:, None], numbers, bits)
+            best_before = costs[:, 0]
+            pool, costs, size = self._select(
+                np.concatenate([pool[:, :, :kept], children], axis=2),
+                np.concatenate([costs[:, :kept], self._score(children, data)], axis=1),
+                void,
+            )
+            counts = self._is_patient(rows, generation)
+            self.last_improved[rows[counts & (costs[:, 0] < best_before)]] = generation
+            if self.settings.patience or generation == generations[-1]:
+                going = rows[counts]
+                self._pool[:, going], self._costs[going] = pool[:, counts], costs[counts]
+                self.pool_size[going] = size[counts]
+
+    def _is_patient(self, rows: np.ndarray, generation: int) -> np.ndarray:
+        return generation - self.last_improved[rows] <= (self.settings.patience or generation)
+
+    def _data_of(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: values[rows] for name, values in self._data.items()}
+
+    def _score(self, words: np.ndarray, data: Mapping[str, np.ndarray]) -> np.ndarray:
+        costs = np.asarray(self._evaluate(self._packing.unpack(words), **data))
+        if costs.shape != words.shape[1:]:
+            raise ValueError(f"the cost function returned shape {costs.shape} instead of {words.shape[1:]}")
         return costs
 
-    def _select(self, rows: np.ndarray, genes: np.ndarray, real: np.ndarray):
-        """Rank by cost, then genes. Returns the pool, its size and the best cost."""
-        costs = self._score(rows, genes)
-        # Big-endian bytes sort like the lists that they spell.
-        spelled = np.ascontiguousarray(genes - self._floor, self._sort_type)
-        spelled = spelled.view(f"S{spelled.itemsize * self._gene_count}")[..., 0]
-        best = np.lexsort((spelled, costs, ~real))[:, : self.settings.parents]
-        index = np.arange(len(rows))
-        size = np.clip(real.sum(axis=1), 1, self.settings.parents)
-        return genes[index[:, None], best], size, costs[index, best[:, 0]]
-
-    def _breed(self, rows: np.ndarray):
-        """The current generation of ``rows``, and which of its candidates are not void."""
-        settings, numbers = self.settings, np.arange(self.settings.population)
-        pool_size = self.pool_size[rows, None]
-        bits = draw(self.streams[rows, None], self.generation, numbers, np.arange(4)[:, None, None])
-        survives = numbers < np.minimum(settings.survivors, pool_size)
-        mutates = ~survives & (bits[KIND] < chance_threshold(settings.mutation_rate))
-        parent = np.where(survives, numbers, below(bits[PARENT], pool_size))
-        mate = np.where(survives | mutates, parent, below(bits[PARTNER], pool_size))
-        cut = 1 + below(bits[POSITION], max(1, self._gene_count - 2))
-        from_parent = np.arange(self._gene_count) < cut[..., None]
-        genes = np.where(from_parent, self.pool[rows[:, None], parent], self.pool[rows[:, None], mate])
-
-        index, number = np.nonzero(mutates)
-        slot = below(bits[POSITION][mutates], self._gene_count)
-        gene, lo, hi = genes[index, number, slot], self.lo[rows[index], slot], self.hi[rows[index], slot]
-        down = (bits[PARTNER][mutates] < chance_threshold(0.5)) & (gene > lo)
-        moved = np.clip(gene + np.where(down, -settings.step, settings.step), lo, hi)
-        genes[index, number, slot] = moved
-        real = np.ones(mutates.shape, bool)
-        real[mutates] = moved != gene
-        return genes, real
+    def _select(self, words: np.ndarray, costs: np.ndarray, void: np.ndarray):
+        """Rank by cost, then genes. Returns the pools with their costs and sizes."""
+        problems, candidates = costs.shape
+        best = np.lexsort((*words[::-1], costs, void))[:, : self.settings.parents]
+        best = best + candidates * np.arange(problems)[:, None]
+        size = np.maximum(1, best.shape[1] - void.take(best).sum(axis=1))
+        return words.reshape(len(words), -1).take(best, axis=1), costs.take(best), size
+
+    def _breed(self, rows: np.ndarray, pool: np.ndarray, size: np.ndarray, numbers: np.ndarray, bits: np.ndarray):
+        """The candidates with the given ``numbers`` in the next generation, and which of them are void."""
+        settings, count = self.settings, self._gene_count[rows, None]
+        survives = numbers < np.minimum(settings.survivors, size)
+        mutates = (bits[KIND] < chance_threshold(settings.mutation_rate)) & ~survives
+        first_place = settings.parents * np.arange(len(rows))[:, None]
+        parent = first_place + np.where(survives, numbers, below(bits[PARENT], size))
+        mate = first_place + below(bits[PARTNER], size)
+        cut = 1 + below(bits[POSITION], np.maximum(1, count - 2)) + count * (survives | mutates)
+        places = pool.reshape(len(pool), -1)
+        children = self._packing.splice(places.take(parent, axis=1), places.take(mate, axis=1), cut)
+
+        at = mutates.nonzero()
+        row = rows[at[0]]
+        slot = below(bits[POSITION][at], self._gene_count[row])
+        lo, hi = self._lo[row, slot], self._hi[row, slot]
+        heads = bits[PARTNER][at] < chance_threshold(0.5)
+        down = self._packing.move(children, at, slot, -settings.step * heads, lo, hi)
+        up = self._packing.move(children, at, slot, settings.step * (down == 0), lo, hi)
+        void = np.zeros(mutates.shape, bool)
+        void[at] = down == up
+        return children, void
 
     def _settled(self, rows: np.ndarray) -> np.ndarray:
         """The searches whose pool provably stays as it is in all remaining generations.
@@ -126,30 +172,29 @@ class Evolution:
         the pool's last place, the same pool recurs. Skipping such generations changes no result.
         """
         full = self.pool_size[rows] == self.settings.parents
-        rows = rows[full & (self.pool[rows, 0] == self.pool[rows, -1]).all(axis=1)]
-        moves = np.arange(2 * self._gene_count)
+        rows = rows[full & (self._pool[:, rows, 0] == self._pool[:, rows, -1]).all(axis=0)]
+        moves = np.arange(2 * self._gene_count[rows].max(initial=0))
         for first in range(0, len(moves), self.settings.population):
             if len(rows):
                 rows = rows[~self._outranked(rows, moves[first : first + self.settings.population])]
-        return np.setdiff1d(rows, self._lacking_a_crossover(rows))
+        return np.setdiff1d(rows, self._lacking_a_crossover(rows)) if len(rows) else rows
 
     def _outranked(self, rows: np.ndarray, moves: np.ndarray) -> np.ndarray:
         """Whether one of ``moves`` (twice the slot, plus 1 for up) beats the best candidate."""
         slot, step = moves // 2, np.where(moves % 2, self.settings.step, -self.settings.step)
-        best = self.pool[rows, 0]
-        moved = np.clip(best[:, slot] + step, self.lo[rows][:, slot], self.hi[rows][:, slot])
-        neighbours = np.repeat(best[:, None], len(moves), axis=1)
-        neighbours[:, np.arange(len(moves)), slot] = moved
-        costs, cost = self._score(rows, neighbours), self.cost[rows, None]
-        return ~((costs > cost) | ((costs == cost) & (moved >= best[:, slot]))).all(axis=1)
+        neighbours = self._pool[:, rows, :1].repeat(len(moves), axis=2)
+        at, bounds = np.ix_(range(len(rows)), range(len(moves))), np.ix_(rows, slot)
+        change = self._packing.move(neighbours, at, slot, step, self._lo[bounds], self._hi[bounds])
+        costs, best = self._score(neighbours, self._data_of(rows)), self._costs[rows, :1]
+        return ~((costs > best) | ((costs == best) & (change >= 0))).all(axis=1)
 
     def _lacking_a_crossover(self, rows: np.ndarray) -> np.ndarray:
         """Those of ``rows`` with a generation ahead in which every child is a mutation."""
-        ahead = np.arange(self.generation + 1, self.settings.generations + 1)
+        ahead = np.arange(self._generation + 1, self.settings.generations + 1)
         rows, generations = np.repeat(rows, len(ahead)), np.tile(ahead, len(rows))
         threshold = chance_threshold(self.settings.mutation_rate)
         for number in range(self.settings.survivors, self.settings.population):
             if len(rows):
-                mutates = draw(self.streams[rows], generations, number, KIND) < threshold
+                mutates = draw(self._streams[rows], generations, number, KIND) < threshold
                 rows, generations = rows[mutates], generations[mutates]
         return rows

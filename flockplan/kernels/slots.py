@@ -52,5 +52,5 @@ def slot_tables(hi, rules: TripRules, out_price, out_arrive_min, return_price, r
 
 def meeting_cost(late: np.ndarray, early: np.ndarray, travellers: int, rules: TripRules) -> np.ndarray:
     """The part of the cost that depends on ``L`` (``late``) and ``-E`` (``early``) alone."""
-    overlap = late + early
-    return travellers * overlap + rules.surcharge * (overlap > 0)
+    cost = travellers * late + travellers * early
+    return np.add(cost, rules.surcharge, out=cost, where=cost > 0)

@@ -1,7 +1,7 @@
 """Travel costs of many candidates at once.
 
 ``genes`` has the shape (problems, candidates, genes), and each flight table the shape
-(problems, travellers, options).
+(problems, travellers, options). Groups below the block's largest size are filled up with zeros.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flockplan.settings import TripRules
+from flockplan.settings import MINUTES_PER_DAY, TripRules
 
 
 class Legs(NamedTuple):
@@ -29,6 +29,9 @@ def chosen_legs(genes, rules: TripRules, out_price, out_arrive_min, return_price
 
     def cells(first_slot: int, table: np.ndarray) -> np.ndarray:
         options = by_slot[first_slot :: rules.layout.stride][:travellers]
+        if table.shape[2] < rules.max_options:
+            # A gene that only a filler traveller reads is not bounded by any of the table's routes.
+            options = np.minimum(options, table.shape[2] - 1)
         return np.add(options, seat * table.shape[2], order="C")
 
     out, back = cells(0, out_price), cells(1, return_price)
@@ -36,25 +39,33 @@ def chosen_legs(genes, rules: TripRules, out_price, out_arrive_min, return_price
     return Legs(fare, out_arrive_min.take(out), return_depart_min.take(back))
 
 
-def cost_parts(genes: np.ndarray, rules: TripRules, **flights: np.ndarray) -> dict[str, np.ndarray]:
+def cost_parts(genes: np.ndarray, rules: TripRules, group_size: np.ndarray, **flights: np.ndarray) -> dict:
     """The ``fare``, ``wait`` and ``surcharge`` of every candidate."""
     legs = chosen_legs(genes, rules, **flights)
-    overlap = (legs.arrival.max(axis=0) - legs.departure.min(axis=0)).astype(np.int64)
+    overlap = legs.arrival.max(axis=0) - _least_of_members(legs.departure, group_size)
     return {
         "fare": legs.fare.sum(axis=0),
-        "wait": len(legs.fare) * overlap + (legs.departure - legs.arrival).sum(axis=0),
+        "wait": group_size[:, None] * overlap + (legs.departure - legs.arrival).sum(axis=0),
         "surcharge": rules.surcharge * (overlap > 0),
     }
 
 
-def schedule_cost(genes: np.ndarray, rules: TripRules, **flights: np.ndarray) -> np.ndarray:
+def schedule_cost(genes: np.ndarray, rules: TripRules, **data: np.ndarray) -> np.ndarray:
     """Fare plus waiting plus surcharge."""
-    return sum(cost_parts(genes, rules, **flights).values())
+    return sum(cost_parts(genes, rules, **data).values())
 
 
-def longest_wait_cost(genes: np.ndarray, rules: TripRules, **flights: np.ndarray) -> np.ndarray:
+def longest_wait_cost(genes: np.ndarray, rules: TripRules, group_size: np.ndarray, **flights: np.ndarray) -> np.ndarray:
     """The fare plus, for every traveller, the wait of the one who waits longest."""
     legs = chosen_legs(genes, rules, **flights)
-    overlap = legs.arrival.max(axis=0) - legs.departure.min(axis=0)
-    longest = (overlap + (legs.departure - legs.arrival).max(axis=0)).astype(np.int64)
-    return legs.fare.sum(axis=0) + len(legs.fare) * longest
+    overlap = legs.arrival.max(axis=0) - _least_of_members(legs.departure, group_size)
+    longest = overlap - _least_of_members(legs.arrival - legs.departure, group_size)
+    return legs.fare.sum(axis=0) + group_size[:, None] * longest
+
+
+def _least_of_members(minutes: np.ndarray, group_size: np.ndarray) -> np.ndarray:
+    """The minimum over each group's real travellers. In sums and maxima the zeros do no harm."""
+    if group_size.min() < len(minutes):
+        padding = np.arange(len(minutes))[:, None, None] >= group_size[:, None]
+        minutes = minutes + padding * minutes.dtype.type(MINUTES_PER_DAY)
+    return minutes.min(axis=0).astype(np.int64)

@@ -46,9 +46,9 @@ class FareModel:
         )
         _learn_profiles(examples).write.parquet(f"{folder}/profiles")
         residual = f"greatest(-{_MAX_RESIDUAL}, least({_MAX_RESIDUAL}, y - ({_PROFILE_VALUE})))"
-        by_route = examples.selectExpr("*", LEARNERS).join(model._profiles(), "model").groupBy("model", "origin", "dest")
-        routes = by_route.agg(F.expr(f"sum({residual}) div (count(*) + {_ROUTE_PRIOR}) AS route_effect"))
-        routes.write.parquet(f"{folder}/routes")
+        route_effect = F.expr(f"sum({residual}) div (count(*) + {_ROUTE_PRIOR}) AS route_effect")
+        profiled = examples.selectExpr("*", LEARNERS).join(model._profiles(), "model")
+        profiled.groupBy("model", "origin", "dest").agg(route_effect).write.parquet(f"{folder}/routes")
         return model
 
     def predict(self, flights: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ what is left to solve has only as many unknowns as there are features.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockplan.models.folds import ALL_FOLDS, FOLDS
+from flockplan.session import small_table
 
 # Each feature is an aggregate over a group's members and the options of their two routes.
 _FEATURES = {
@@ -77,9 +77,9 @@ class GroupCostModel:
             moments = np.zeros((width, width))
             moments[np.triu_indices(width)] = np.sum([fold["sums"] for fold in seen], axis=0)
             weights = _ridge(moments + np.triu(moments, 1).T, sum(fold["size"] for fold in seen))
-            models.append({"model": model, "weights": weights.tolist()})
+            models.append((model, weights.tolist()))
         spark = examples.sparkSession
-        spark.createDataFrame(pa.Table.from_pylist(models), _WEIGHTS).coalesce(1).write.parquet(f"{folder}/weights")
+        small_table(spark, models, _WEIGHTS).write.parquet(f"{folder}/weights")
         return cls(spark, folder)
 
     def predict(self, features: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flockplan.operators.problems import COST_TABLES
+from flockplan.operators.problems import SOLVER_INPUT
 from flockplan.operators.search import multi_start_search, trace_search, travel_cost
 from flockplan.operators.solving import exact_optimum
+from flockplan.session import small_table
 from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, SearchSettings, TripRules
 
 # A group's kind is its size, raised to the next power of two. There are at most 32 kinds.
 KIND = "shiftleft(1L, int(ceil(log2(group_size) - 1e-12))) AS size_up_to"
-POLICY = "size_up_to bigint, population int, restarts int, generations int, expected_excess double"
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,11 @@ def run_trials(
     settings: SearchSettings = DEFAULT_SEARCH,
     rules: TripRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """For each kind and effort, the mean excess of the search's cost over the minimum; see ``POLICY``."""
+    """The mean ``expected_excess`` over the minimum for each ``size_up_to, population, restarts, generations``."""
     lottery = f"row_number() OVER (PARTITION BY size_up_to ORDER BY xxhash64({settings.seed:d}L, group_id), group_id)"
     drawn = problems.selectExpr("*", KIND).selectExpr("*", f"{lottery} AS ticket")
     sample = drawn.where(f"ticket <= {trials.groups_per_kind:d}")
-    solved = exact_optimum(sample, rules, keep=["size_up_to", "lo", "hi", *COST_TABLES])
+    solved = exact_optimum(sample, rules, keep=["size_up_to", *SOLVER_INPUT])
     searches = (
         solved.withColumnRenamed("cost", "min_cost")
         .withColumn("population", F.explode(F.lit(list(trials.populations))))
@@ -88,7 +88,7 @@ def share_budget(outcomes: DataFrame, problems: DataFrame, evaluations_per_trave
             and 0 < (extra := kind.travellers * (_work(effort) - _work(now))) <= left
         ]
         if not changes:
-            return outcomes.sparkSession.createDataFrame(sorted(chosen.values()), POLICY).coalesce(1)
+            return small_table(outcomes.sparkSession, chosen.values(), outcomes.schema)
         _, extra, kind, chosen_effort = max(changes)
         chosen[kind] = chosen_effort
         left -= extra

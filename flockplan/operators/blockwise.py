@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 Arrays = Mapping[str, np.ndarray]
 
-CELLS_PER_BLOCK = 500_000
+# A block should fit the processor's cache, and its padding should cost less than one more block would.
+CELLS_PER_BLOCK = 250_000
+PADDING_PER_BLOCK = 25_000
 
 
 def map_blocks(
@@ -50,19 +52,23 @@ def map_blocks(
 
     shaped = rows.selectExpr(
         *dict.fromkeys([*keep, *reads]),
-        f"concat_ws('/', {', '.join(alike)}) AS _shape",
+        f"to_json(struct({', '.join(alike)})) AS _shape",
         f"bigint({cells_per_row}) AS _cells",
     )
-    return shaped.sortWithinPartitions("_shape").mapInArrow(run, schema)
+    return shaped.sortWithinPartitions("_shape", "_cells").mapInArrow(run, schema)
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by shape and size into blocks that are neither too large nor too uneven."""
     shapes, cells = batch["_shape"].to_numpy(zero_copy_only=False), batch["_cells"].to_numpy()
     edges = [0, *(np.flatnonzero(shapes[1:] != shapes[:-1]) + 1), len(shapes)]
-    for first, end in pairwise(edges):
-        size = max(1, CELLS_PER_BLOCK // int(cells[first:end].max(initial=1)))
-        for start in range(first, end, size):
-            yield batch.slice(start, min(size, end - start))
+    for start, end in pairwise(edges):
+        while start < end:
+            padded = np.arange(1, end - start + 1) * cells[start:end]
+            fits = (padded <= CELLS_PER_BLOCK) & (padded - cells[start:end].cumsum() <= PADDING_PER_BLOCK)
+            size = max(1, int(fits.sum()))
+            yield batch.slice(start, size)
+            start += size
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:

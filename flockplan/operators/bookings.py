@@ -10,7 +10,7 @@ from flockplan.operators.ordering import with_preceding
 from flockplan.operators.scoring import schedule_totals
 from flockplan.operators.skew import lookup_join
 from flockplan.operators.solving import exact_optimum
-from flockplan.operators.timetable import IS_FLIGHT, LEGS, split_lines
+from flockplan.operators.timetable import IS_FLIGHT, LEGS, flights_at, split_lines
 from flockplan.settings import DEFAULT_RULES, TripRules
 
 _CLOCKS = [f"{leg}_{event}" for leg in LEGS for event in ("depart", "arrive")]
@@ -25,7 +25,7 @@ def parse_bookings(bookings: DataFrame) -> DataFrame:
     return bookings.select("group_id", "pos", "origin", "booked_at", *minutes, *prices).distinct()
 
 
-def audit_bookings(bookings: DataFrame, flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def audit_bookings(bookings: DataFrame, lines: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Match both legs of each booking to the first flight with the same route and times.
 
     Returns ``group_id, pos, leg, line_no, booked_price, listed_price, status, booked_at``.
@@ -42,7 +42,7 @@ def audit_bookings(bookings: DataFrame, flights: DataFrame, rules: TripRules = D
                AS (leg, origin, dest, depart_min, arrive_min, booked_price)""",
         )
     )
-    nearby = flights.where(F.array_contains(F.expr("array(origin, dest)"), rules.destination))
+    nearby = flights_at(lines, rules.destination)
     listed = nearby.groupBy(*_TIMED_ROUTE).agg(
         F.expr("min(line_no) AS line_no"), F.expr("min_by(price, line_no) AS listed_price")
     )

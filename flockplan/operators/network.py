@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.skew import lookup_join
+from flockplan.operators.skew import hot_keys, lookup_join
 from flockplan.session import materialize
 from flockplan.settings import DEFAULT_RULES, MINUTES_PER_DAY, TripRules
 
@@ -28,7 +28,7 @@ def connecting_flights(
     """
     hub = F.lit(rules.destination)
     # Each flight as a step of either leg, from the side nearer home to the side nearer the destination.
-    steps = flights.selectExpr(
+    steps = materialize(flights.select("line_no", "origin", "dest", "depart_min", "arrive_min", "price")).selectExpr(
         "line_no",
         "price",
         """stack(2, 'out', origin, depart_min, dest, arrive_min,
@@ -54,7 +54,7 @@ def connecting_flights(
         far AS via))"""
     feasible = f"filter({connections}, way -> way.layover BETWEEN {min_layover:d} AND {max_layover:d})"
     best = (
-        lookup_join(first_steps, onward, ["far", "leg"], spread_by=["line_no"], sizes_from=steps)
+        lookup_join(first_steps, onward, ["far", "leg"], spread_by=["line_no"], hot=hot_keys(steps, ["far", "leg"]))
         .groupBy("near", "leg")
         .agg(F.expr(f"min(array_min({feasible})) AS best"))
     )
@@ -72,11 +72,12 @@ def cheapest_paths_to_hub(flights: DataFrame, rules: TripRules = DEFAULT_RULES)
     hub = F.lit(rules.destination)
     usable = flights.where((hub != F.expr("origin")) & F.expr("price > 0"))
     routes = materialize(usable.groupBy("origin", "dest").agg(F.expr("min(price) AS price")))
+    busy_airports = materialize(hot_keys(routes, ["dest"]))
     paths = routes.where(hub == F.expr("dest")).selectExpr(
         "origin AS airport", "struct(price AS total_price, 1 AS legs, dest AS next_airport) AS path", "true AS improved"
     )
     while not (frontier := paths.where("improved").selectExpr("airport AS dest", "path")).isEmpty():
-        longer = lookup_join(routes, frontier, ["dest"], spread_by=["origin"]).selectExpr(
+        longer = lookup_join(routes, frontier, ["dest"], spread_by=["origin"], hot=busy_airports).selectExpr(
             "origin AS airport",
             "struct(path.total_price + price AS total_price, path.legs + 1 AS legs, dest AS next_airport) AS path",
             "true AS improved",

@@ -5,58 +5,81 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flockplan.session import materialize, task_count
+from flockplan.operators.skew import SHARDS_PER_TASK, is_balanced
+from flockplan.session import materialize, small_table, task_count
+
+# The total that numbers the rows of a key from 0, without gaps.
+ROW_NUMBER = ("sum", "1L")
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})"}
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, tuple[str, str]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, tuple[str, str]],
+    count_as: str | None = None,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the same key.
 
-    The rows are cut into ranges of equal size, so a hot key spans several ranges. A window runs within
-    each range, and a key's earlier ranges are carried in as one number each.
+    If no key is too large for a task, this is a plain window. Otherwise the rows are cut into sorted
+    ranges of equal size, a window runs within each range, and what a hot key had in earlier ranges is
+    carried in as one number.
 
     Args:
-        rows: The input, which is stored once: select only the columns that are needed.
+        rows: The input, which may be stored: select only the columns that are needed.
         keys: Columns that are never null.
         order: Columns that order the rows of a key, ascending and without ties.
         totals: For each new column, the aggregate (``sum`` or ``min``) and the SQL that it applies to.
             On a key's first row a sum is 0 and a minimum is null.
+        count_as: The name of a further column for the number of all rows of the key.
+        sizes_from: A cheaper table with the same skew, if ``rows`` is too expensive to compute twice.
     """
-    ranged = materialize(
-        rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order).selectExpr(
-            "*", "spark_partition_id() AS _range"
-        )
-    )
-    by_range = f"PARTITION BY {', '.join(keys)} ORDER BY _range"
-    in_range = f"PARTITION BY {', '.join(keys)}, _range ORDER BY {', '.join(order)}"
-    per_range, carried_in, combined = [], [], []
-    for name, (aggregate, value) in totals.items():
-        per_range.append(F.expr(f"{aggregate}({value}) AS {name}"))
-        carried_in.append(f"{aggregate}({name}) OVER ({by_range} {_EARLIER_ROWS}) AS _before_{name}")
-        local = f"{aggregate}({value}) OVER ({in_range} {_EARLIER_ROWS})"
-        combined.append(f"{_COMBINE[aggregate].format(f'_before_{name}', local)} AS {name}")
-
-    # Only the first key of a range can continue an earlier range: at most one row per range remains.
-    carried = (
-        ranged.groupBy(*keys, "_range")
-        .agg(*per_range)
-        .selectExpr(*keys, "_range", *carried_in, f"row_number() OVER ({by_range}) AS _nth")
-        .where("_nth > 1")
-    )
-    return ranged.join(F.broadcast(carried), [*keys, "_range"], "left").selectExpr(*rows.columns, *combined)
+    if not is_balanced(rows if sizes_from is None else sizes_from, keys):
+        return _in_ranges(rows, keys, order, totals, count_as)
+    by_key = f"PARTITION BY {', '.join(keys)}"
+    earlier = f"{by_key} ORDER BY {', '.join(order)} {_EARLIER_ROWS}"
+    added = [
+        f"{_COMBINE[aggregate].format('NULL', f'{aggregate}({value}) OVER ({earlier})')} AS {name}"
+        for name, (aggregate, value) in totals.items()
+    ]
+    if count_as:
+        added.append(f"count(*) OVER ({by_key}) AS {count_as}")
+    return rows.selectExpr("*", *added)
+
+
+def _in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, tuple[str, str]],
+    count_as: str | None,
+) -> DataFrame:
+    ranges = rows.repartitionByRange(SHARDS_PER_TASK * task_count(rows.sparkSession), *keys, *order)
+    ranged = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range"))
+    by_key = f"PARTITION BY {', '.join(keys)}"
+    earlier_ranges = f"{by_key} ORDER BY _range {_EARLIER_ROWS}"
+    earlier_in_range = f"{by_key}, _range ORDER BY {', '.join(order)} {_EARLIER_ROWS}"
 
+    per_range, carried_in, added = ["count(*) AS _rows"], [f"sum(_rows) OVER ({by_key}) - _rows AS _elsewhere"], []
+    for name, (aggregate, value) in totals.items():
+        per_range.append(f"{aggregate}({value}) AS {name}")
+        carried_in.append(f"{aggregate}({name}) OVER ({earlier_ranges}) AS _before_{name}")
+        local = f"{aggregate}({value}) OVER ({earlier_in_range})"
+        added.append(f"{_COMBINE[aggregate].format(f'_before_{name}', local)} AS {name}")
+    if count_as:
+        added.append(f"coalesce(_elsewhere, 0) + count(*) OVER ({by_key}, _range) AS {count_as}")
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key from 0, without gaps, in the new bigint column ``name``."""
-    return with_preceding(rows, keys, order, {name: ("sum", "1L")})
+    # Only the first and the last key of a range can reach into another: at most two rows per range remain.
+    summaries = ranged.groupBy(*keys, "_range").agg(*map(F.expr, per_range))
+    carried = summaries.selectExpr(*keys, "_range", *carried_in).where("_elsewhere > 0")
+    return ranged.join(F.broadcast(carried), [*keys, "_range"], "left").selectExpr(*rows.columns, *added)
 
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -78,13 +101,11 @@ def number_blocks(
         block_order: The sort key of a block, given its ``block`` columns.
     """
     stored = materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
-    # One row per partition or file split: no longer than the list that Spark schedules tasks from.
-    blocks = stored.groupBy(*block).agg(F.expr(f"min({name}) AS first"), F.expr("count(*) AS size")).collect()
-    if not blocks:
-        return stored.drop(*block)
+    blocks = stored.groupBy(*block).agg(F.expr(f"min({name}) AS _shift"), F.expr("count(*) AS _rows"))
     shifts = []
-    for found in sorted(blocks, key=block_order):
-        shifts.append({**{column: found[column] for column in block}, "_shift": start - found["first"]})
-        start += found["size"]
-    shifted = stored.join(F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts))), list(block))
-    return shifted.withColumn(name, F.expr(f"{name} + _shift")).drop("_shift", *block)
+    # One row per partition or file split: no longer than the list that Spark schedules tasks from.
+    for *identity, first_id, size in sorted(blocks.collect(), key=block_order):
+        shifts.append((*identity, start - first_id, size))
+        start += size
+    shifted = stored.join(F.broadcast(small_table(rows.sparkSession, shifts, blocks.schema)), list(block))
+    return shifted.withColumn(name, F.expr(f"{name} + _shift")).drop(*blocks.columns)

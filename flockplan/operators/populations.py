@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.ordering import with_preceding
+from flockplan.operators.ordering import ROW_NUMBER, with_preceding
 from flockplan.settings import DEFAULT_RULES, TripRules
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
@@ -71,13 +71,17 @@ def cost_weight_sweep(scored: DataFrame, wait_pcts: Sequence[int] = (0, 25, 50,
     )
 
 
-def best_cost_history(scored: DataFrame) -> DataFrame:
-    """The candidates that lowered their group's best cost, in the order of ``created_at``."""
+def best_cost_history(scored: DataFrame, unscored: DataFrame | None = None) -> DataFrame:
+    """The candidates that lowered their group's best cost, in the order of ``created_at``.
+
+    Passing the ``unscored`` candidates saves scoring them a second time just to count them.
+    """
     attempts = with_preceding(
         scored.select("candidate_id", "group_id", "created_at", "cost"),
         keys=["group_id"],
         order=["created_at", "candidate_id"],
-        totals={"earlier": ("sum", "1L"), "best_before": ("min", "cost")},
+        totals={"earlier": ROW_NUMBER, "best_before": ("min", "cost")},
+        sizes_from=unscored,
     )
     return attempts.where("best_before IS NULL OR cost < best_before").selectExpr(
         "candidate_id", "group_id", "earlier + 1 AS attempt_no", "cost", "best_before - cost AS improvement"

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from flockplan.operators.requests import unknown_groups
 from flockplan.operators.roster import GROUP_SIZE, flatten_groups
-from flockplan.operators.skew import lookup_join
+from flockplan.operators.skew import hot_keys, lookup_join
 from flockplan.settings import DEFAULT_RULES, TripRules
 
 COST_TABLES = ("out_price", "out_arrive_min", "return_price", "return_depart_min")
 DETAIL_TABLES = ("out_line_no", "out_depart_min", "return_line_no", "return_arrive_min")
+# What a travel cost reads of a problem, and what searching or solving it needs in all.
+TRAVEL_DATA = ("group_size", *COST_TABLES)
+SOLVER_INPUT = ("lo", "hi", *TRAVEL_DATA)
 
 _SERVED = "coalesce(array_size(out_price) > 0 AND array_size(return_price) > 0, false)"
 
@@ -30,7 +33,8 @@ def with_menus(seats: DataFrame, menus: DataFrame, how: str = "left", roster: Da
 
     If ``seats`` is expensive to compute, pass the ``roster`` that it came from.
     """
-    return lookup_join(seats, menus, ["origin"], spread_by=["group_id", "pos"], how=how, sizes_from=roster)
+    hot = hot_keys(seats if roster is None else roster, ["origin"])
+    return lookup_join(seats, menus, ["origin"], spread_by=["group_id", "pos"], how=how, hot=hot)
 
 
 def planning_problems(roster: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

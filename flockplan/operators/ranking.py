@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.ordering import number_within
+from flockplan.operators.ordering import ROW_NUMBER, with_preceding
 
 RANK_ORDER = ("cost", "genes", "candidate_id")
 CHEAPEST = f"min(struct({', '.join(RANK_ORDER)}))"
 
 
-def rank_candidates(scored: DataFrame) -> DataFrame:
-    """Every candidate's ``rank_no``, from 1. A large population is ranked by several tasks."""
-    ranked = number_within(scored.select("group_id", *RANK_ORDER), ["group_id"], RANK_ORDER, "rank_no")
+def rank_candidates(scored: DataFrame, unscored: DataFrame | None = None) -> DataFrame:
+    """Every candidate's ``rank_no``, from 1. A large population is ranked by several tasks.
+
+    Passing the ``unscored`` candidates saves scoring them a second time just to count them.
+    """
+    entries = scored.select("group_id", *RANK_ORDER)
+    ranked = with_preceding(entries, ["group_id"], RANK_ORDER, {"rank_no": ROW_NUMBER}, sizes_from=unscored)
     return ranked.withColumn("rank_no", F.expr("rank_no + 1"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.ordering import number_within
+from flockplan.operators.ordering import ROW_NUMBER, with_preceding
 
 GROUP_SIZE = "coalesce(array_size(members), 0)"
 
@@ -19,8 +19,9 @@ def flatten_groups(groups: DataFrame) -> DataFrame:
 
     The other columns of ``groups`` are repeated on every member's row.
     """
-    members = groups.selectExpr("* EXCEPT (members)", "posexplode(members) AS (pos, _member)")
-    return members.selectExpr("* EXCEPT (_member)", "_member.traveller AS traveller", "_member.origin AS origin")
+    # Exploding the origins alone lets Spark leave the names unread when nothing needs them.
+    seats = groups.selectExpr("*", "posexplode(members.origin) AS (pos, origin)")
+    return seats.selectExpr("* EXCEPT (members, origin)", "members[pos].traveller AS traveller", "origin")
 
 
 def current_roster(entries: DataFrame) -> DataFrame:
@@ -31,10 +32,11 @@ def current_roster(entries: DataFrame) -> DataFrame:
     return latest.select("group_id", "pos", "latest.*")
 
 
-def close_gaps(roster: DataFrame) -> DataFrame:
+def close_gaps(roster: DataFrame, sizes_from: DataFrame | None = None) -> DataFrame:
     """Renumber ``pos`` from 0 without gaps, as planning needs, and keep the old one as ``entered_pos``."""
     entered = roster.selectExpr("group_id", "pos AS entered_pos", "traveller", "origin")
-    return number_within(entered, ["group_id"], ["entered_pos"], "pos").withColumn("pos", F.expr("int(pos)"))
+    numbered = with_preceding(entered, ["group_id"], ["entered_pos"], {"pos": ROW_NUMBER}, sizes_from=sizes_from)
+    return numbered.withColumn("pos", F.expr("int(pos)"))
 
 
 def collect_rosters(roster: DataFrame) -> DataFrame:

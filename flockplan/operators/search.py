@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from flockplan.functions.draws import stream_sql
 from flockplan.kernels import travel
-from flockplan.kernels.genetic import Evolution
+from flockplan.kernels.genetic import Domain, Evolution
 from flockplan.operators.blockwise import Arrays, map_blocks
-from flockplan.operators.breeding import next_generation
-from flockplan.operators.problems import COST_TABLES
+from flockplan.operators.problems import TRAVEL_DATA
 from flockplan.session import task_count
 from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, SearchSettings, TripRules
 
@@ -29,27 +28,30 @@ class CostFunction:
     """What a search minimises.
 
     Attributes:
-        evaluate: Called as ``evaluate(genes, **columns)``. ``genes`` is an int32 array of the shape
+        evaluate: Called as ``evaluate(genes, **columns)``. ``genes`` is an int64 array of the shape
             (problems, candidates, genes), and each column an array whose first axis counts the problems;
             nested lists are filled with zeros to a common length. It returns the costs in the shape
             (problems, candidates), and always the same cost for the same candidate.
         columns: The columns of the problem table that it reads.
         result_type: The Spark type of a cost.
+        mixed_sizes: Whether it can take problems with different numbers of genes in one call, the shorter
+            gene lists filled with zeros. That speeds up the sizes that only few problems have.
     """
 
     evaluate: Callable[..., np.ndarray]
     columns: Sequence[str] = ()
     result_type: str = "bigint"
+    mixed_sizes: bool = False
 
 
 def travel_cost(rules: TripRules = DEFAULT_RULES) -> CostFunction:
     """Fares plus all waiting plus the rental surcharge."""
-    return CostFunction(partial(travel.schedule_cost, rules=rules), COST_TABLES)
+    return CostFunction(partial(travel.schedule_cost, rules=rules), TRAVEL_DATA, mixed_sizes=True)
 
 
 def longest_wait_cost(rules: TripRules = DEFAULT_RULES) -> CostFunction:
     """Fares plus the longest personal wait, counted once per member: no one is sacrificed for the rest."""
-    return CostFunction(partial(travel.longest_wait_cost, rules=rules), COST_TABLES)
+    return CostFunction(partial(travel.longest_wait_cost, rules=rules), TRAVEL_DATA, mixed_sizes=True)
 
 
 def optimize_groups(
@@ -79,15 +81,17 @@ def optimize_groups(
         last, patience = evolution.settings.generations, evolution.settings.patience
         evolution.start()
         evolution.advance(last)
+        genes, best_cost = evolution.best()
         return {
-            "genes": evolution.pool[:, 0],
-            "cost": evolution.cost,
+            "genes": genes,
+            "cost": best_cost,
             "last_improved": evolution.last_improved,
             "generations_run": np.minimum(last, evolution.last_improved + (patience or last)),
         }
 
     adds = f"genes array<int>, cost {cost.result_type}, last_improved int, generations_run int"
-    return _run(problems, search, adds, cost, settings, keys, keep, vary)
+    results = _run(problems, search, adds, cost, settings, keys, keep, vary)
+    return results.withColumn("genes", F.expr(_unpadded("genes"))).drop("_gene_count")
 
 
 def trace_search(
@@ -106,17 +110,17 @@ def trace_search(
 
     def search(evolution: Evolution, _: Arrays) -> Arrays:
         evolution.start()
-        genes, costs = [], []
+        bests = []
         for stop in stops:
             evolution.advance(stop)
-            genes.append(evolution.pool[:, 0].copy())
-            costs.append(evolution.cost.copy())
-        generation = np.tile(stops, (len(evolution.cost), 1))
-        return {"generation": generation, "genes": np.stack(genes, axis=1), "cost": np.stack(costs, axis=1)}
+            bests.append(evolution.best())
+        genes, costs = (np.stack(values, axis=1) for values in zip(*bests))
+        return {"generation": np.tile(stops, (len(genes), 1)), "genes": genes, "cost": costs}
 
     adds = f"generation array<int>, genes array<array<int>>, cost array<{cost.result_type}>"
     traces = _run(problems, search, adds, cost, replace(settings, generations=stops[-1]), keys, keep, vary)
-    return traces.selectExpr(*keys, *keep, "inline(arrays_zip(generation, genes, cost))")
+    results = traces.selectExpr(*keys, *keep, "_gene_count", "inline(arrays_zip(generation, genes, cost))")
+    return results.withColumn("genes", F.expr(_unpadded("genes"))).drop("_gene_count")
 
 
 def continue_search(
@@ -124,7 +128,8 @@ def continue_search(
 ) -> DataFrame:
     """Carry on from the parent pools of ``generation`` to generation ``settings.generations``.
 
-    Returns that generation's whole population: ``group_id, candidate_no, genes``.
+    Returns that generation's whole population: ``group_id, candidate_no, genes, cost``. The last two
+    are null where a mutation yielded no child.
     """
     last = settings.generations
     if not 1 <= generation < last:
@@ -133,14 +138,18 @@ def continue_search(
     def search(evolution: Evolution, block: Arrays) -> Arrays:
         evolution.resume(block["_parents"], block["_parent_count"], generation)
         evolution.advance(last - 1)
-        return {"pool": evolution.pool, "pool_size": evolution.pool_size}
+        return dict(zip(("genes", "cost", "void"), evolution.next_population()))
 
     starts = pools.selectExpr("*", "parents.genes AS _parents", "size(parents) AS _parent_count")
-    adds = "pool array<array<int>>, pool_size int"
-    evolved = _run(starts, search, adds, cost, settings, keep=["lo", "hi"], reads=["_parents", "_parent_count"])
-    parents = "transform(slice(pool, 1, pool_size), (genes, place) -> struct(place AS candidate_id, genes AS genes))"
-    last_pools = evolved.selectExpr("group_id", "lo", "hi", f"{parents} AS parents")
-    return next_generation(last_pools, last, settings).select("group_id", "candidate_no", "genes")
+    adds = f"genes array<array<int>>, cost array<{cost.result_type}>, void array<boolean>"
+    evolved = _run(starts, search, adds, cost, replace(settings, patience=None), reads=["_parents", "_parent_count"])
+    places = evolved.selectExpr("*", "explode(sequence(0, size(void) - 1)) AS candidate_no")
+    return places.selectExpr(
+        "group_id",
+        "candidate_no",
+        f"IF(void[candidate_no], NULL, {_unpadded('genes[candidate_no]')}) AS genes",
+        "IF(void[candidate_no], NULL, cost[candidate_no]) AS cost",
+    )
 
 
 def multi_start_search(
@@ -192,17 +201,27 @@ def _run(
 ) -> DataFrame:
     def step(block: Arrays) -> Arrays:
         own_settings = replace(settings, **{name: block[name][0].item() for name in vary})
+        domain = Domain(block["lo"], block["hi"], block["_gene_count"])
         data = {name: block[name] for name in cost.columns}
-        return search(Evolution(block["_stream"], block["lo"], block["hi"], cost.evaluate, data, own_settings), block)
+        return search(Evolution(block["_stream"], domain, cost.evaluate, data, own_settings), block)
 
+    uneven = "raise_error('lo and hi must be equally long and not empty')"
+    searches = problems.selectExpr(
+        "*",
+        f"{stream_sql(settings.seed, *keys)} AS _stream",
+        f"IF(array_size(lo) = array_size(hi) AND array_size(hi) > 0, array_size(hi), {uneven}) AS _gene_count",
+    )
     # Searches are small in bytes but long in time, so Spark must not merge them into few tasks.
-    streams = problems.selectExpr("*", f"{stream_sql(settings.seed, *keys)} AS _stream")
     return map_blocks(
-        streams.repartition(task_count(problems.sparkSession), "_stream"),
+        searches.repartition(task_count(problems.sparkSession), "_stream"),
         step,
-        reads=["_stream", "lo", "hi", *cost.columns, *vary, *reads],
+        reads=["_stream", "lo", "hi", "_gene_count", *cost.columns, *vary, *reads],
         adds=adds,
-        keep=[*keys, *keep],
-        alike=["size(lo)", "size(hi)", *vary],
-        cells_per_row=f"bigint(size(hi)) * {'population' if 'population' in vary else settings.population}",
+        keep=[*keys, *keep, "_gene_count"],
+        alike=vary if cost.mixed_sizes else ["_gene_count", *vary],
+        cells_per_row=f"bigint(_gene_count) * {'population' if 'population' in vary else settings.population}",
     )
+
+
+def _unpadded(genes: str) -> str:
+    return f"slice({genes}, 1, _gene_count)"

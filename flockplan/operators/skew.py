@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows.
+"""Finding hot keys, and an equi-join that stays balanced when one holds a large share of the rows.
 
 Adaptive execution splits a skewed partition only if both sides of the join were just shuffled and
 nothing afterwards relies on the join's partitioning. Most joins here follow or feed an aggregate, so
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from flockplan.session import task_count
 
 SHARD = "_shard"
-ROWS_PER_SHARD = 5_000
+ROWS_PER_SHARD = 2_000
 SHARDS_PER_TASK = 4
+_ANY_SHARD = 2**31 - 1
 
 
 def lookup_join(
@@ -25,7 +26,7 @@ def lookup_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    sizes_from: DataFrame | None = None,
+    hot: DataFrame | None = None,
     keep_shard: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, spreading the rows of hot keys over several tasks.
@@ -34,38 +35,40 @@ def lookup_join(
 
     Args:
         rows: The side whose keys may be skewed.
-        lookup: The side with few rows per key. It may be large; it is never forced into a broadcast.
+        lookup: The side with few rows per key. It may be large: it is never broadcast.
         on: The key columns.
         spread_by: Columns of ``rows`` that vary within a key.
         how: ``inner`` or ``left``.
-        sizes_from: Where to count the keys if ``rows`` is too expensive to compute twice. It only
-            steers the balance, never the result.
+        hot: The :func:`hot_keys` of a cheaper table with the same skew, if ``rows`` is too expensive to
+            compute twice. They only steer the balance, never the result.
         keep_shard: Keep the ``SHARD`` column. Grouping by it and the key needs no further shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     on = list(on)
-    most_shards = SHARDS_PER_TASK * task_count(rows.sparkSession)
-    hot = F.broadcast(_hot_keys(rows if sizes_from is None else sizes_from, on, most_shards))
+    hot = F.broadcast(hot_keys(rows, on) if hot is None else hot)
 
     # Null keys match nothing, so they can go anywhere.
-    shards = f"IF({' OR '.join(f'{key} IS NULL' for key in on)}, {most_shards}, coalesce(_shards, 1))"
+    keyless = " OR ".join(f"{key} IS NULL" for key in on)
+    shards = f"IF({keyless}, {_ANY_SHARD}, coalesce(_shards, 1))"
     salted = rows.join(hot, on, "left").selectExpr(
         "* EXCEPT (_shards)", f"int(pmod(xxhash64({', '.join(spread_by)}), {shards})) AS {SHARD}"
     )
     copies = lookup.join(hot, on, "left").selectExpr(
         "* EXCEPT (_shards)", f"explode(sequence(0, coalesce(_shards, 1) - 1)) AS {SHARD}"
     )
-    joined = salted.join(copies, [*on, SHARD], how)
+    # Left to its size estimates, Spark might broadcast ``rows``, which would reunite the shards of a key.
+    joined = salted.join(copies.hint("merge"), [*on, SHARD], how)
     return joined if keep_shard else joined.drop(SHARD)
 
 
-def _hot_keys(rows: DataFrame, on: list[str], limit: int) -> DataFrame:
-    """The at most ``limit`` largest keys that are worth splitting, with their number of shards.
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The largest keys that are worth splitting, with their number of shards.
 
-    The limit bounds the broadcast. A key that misses the list holds at most ``1 / limit`` of the
-    rows, which is less than one task's fair share.
+    The list has at most ``SHARDS_PER_TASK`` keys per task, however large the data, so it can be
+    broadcast. A key that misses it holds only a fraction of one task's fair share.
     """
+    limit = SHARDS_PER_TASK * task_count(rows.sparkSession)
     return (
         rows.groupBy(*on)
         .agg(F.expr("count(*) AS _rows"))
@@ -74,3 +77,10 @@ def _hot_keys(rows: DataFrame, on: list[str], limit: int) -> DataFrame:
         .limit(limit)
         .selectExpr(*on, f"int(least(ceil(_rows / {ROWS_PER_SHARD}), {limit})) AS _shards")
     )
+
+
+def is_balanced(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Count the rows per key, and tell whether even the largest key fits into one task's fair share."""
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    [(largest, total)] = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").collect()
+    return largest <= max(ROWS_PER_SHARD, total / task_count(rows.sparkSession))

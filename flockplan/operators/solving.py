@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from flockplan.kernels.descent import descend
 from flockplan.kernels.exact import cheapest_genes
 from flockplan.kernels.slots import slot_tables
-from flockplan.kernels.travel import cost_parts, schedule_cost
+from flockplan.kernels.travel import cost_parts
 from flockplan.operators.blockwise import Arrays, map_blocks
-from flockplan.operators.problems import COST_TABLES, meeting_problems, planning_problems
+from flockplan.operators.problems import COST_TABLES, TRAVEL_DATA, meeting_problems, planning_problems
 from flockplan.operators.roster import flatten_groups
 from flockplan.operators.scoring import schedule_totals
 from flockplan.operators.skew import lookup_join
 from flockplan.operators.timetable import destination_menus
-from flockplan.session import materialize
+from flockplan.session import materialize, small_table
 from flockplan.settings import DEFAULT_RULES, MINUTES_PER_DAY, TripRules
 
 
@@ -32,14 +32,13 @@ def exact_optimum(problems: DataFrame, rules: TripRules = DEFAULT_RULES, keep: S
         hi, flights = block["hi"], {name: block[name] for name in COST_TABLES}
         used = cheapest_genes(slot_tables(hi, rules, **flights), hi.shape[1] // 2, rules)
         genes = np.pad(used, ((0, 0), (0, hi.shape[1] - used.shape[1])))
-        parts = {name: part[:, 0] for name, part in cost_parts(genes[:, None], rules, **flights).items()}
-        return {"genes": genes, **parts, "cost": sum(parts.values())}
+        return _priced(genes, block, rules)
 
     grid_side = f"least({rules.max_options:d}L * group_size, {MINUTES_PER_DAY})"
     return map_blocks(
         problems,
         solve,
-        reads=["hi", *COST_TABLES],
+        reads=["hi", *TRAVEL_DATA],
         adds="genes array<int>, fare bigint, wait bigint, surcharge bigint, cost bigint",
         keep=["group_id", *keep],
         alike=["group_size"],
@@ -56,12 +55,12 @@ def polish_schedules(schedules: DataFrame, problems: DataFrame, rules: TripRules
     def polish(block: Arrays) -> Arrays:
         hi, flights = block["hi"], {name: block[name] for name in COST_TABLES}
         genes, moves = descend(slot_tables(hi, rules, **flights), block["start"], hi.shape[1] // 2, rules)
-        return {"moves": moves, "genes": genes, "cost": schedule_cost(genes[:, None], rules, **flights)[:, 0]}
+        return {"moves": moves, **_priced(genes, block, rules)}
 
     return map_blocks(
         schedules.selectExpr("group_id", "genes AS start", "cost AS start_cost").join(problems, "group_id"),
         polish,
-        reads=["start", "hi", *COST_TABLES],
+        reads=["start", "hi", *TRAVEL_DATA],
         adds="moves int, genes array<int>, cost bigint",
         keep=["group_id", "start_cost"],
         alike=["group_size"],
@@ -69,6 +68,11 @@ def polish_schedules(schedules: DataFrame, problems: DataFrame, rules: TripRules
     )
 
 
+def _priced(genes: np.ndarray, block: Arrays, rules: TripRules) -> Arrays:
+    parts = cost_parts(genes[:, None], rules, **{name: block[name] for name in TRAVEL_DATA})
+    return {"genes": genes, **{name: part[:, 0] for name, part in parts.items()}, "cost": sum(parts.values())[:, 0]}
+
+
 def optimality_gap(best: DataFrame, problems: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """How far each group's best known ``cost`` lies above its minimum; null where none is known."""
     minima = exact_optimum(problems, rules, keep=["group_size"])
@@ -100,22 +104,21 @@ def cheapest_fare_baseline(problems: DataFrame, rules: TripRules = DEFAULT_RULES
 
 
 def best_meeting_airport(
-    groups: DataFrame, flights: DataFrame, airports: DataFrame, rules: TripRules = DEFAULT_RULES
+    groups: DataFrame, lines: DataFrame, airports: DataFrame, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """The cheapest place for each group to meet, out of the ``airport`` column of ``airports``.
 
     ``hub_cost`` is the cost of meeting at the usual destination, the one in ``rules``, whether or not
     that is among ``airports``.
     """
-    usual = F.lit(rules.destination)
     listed = airports.selectExpr("airport AS destination", "true AS listed")
-    tried = airports.select("airport").union(groups.sparkSession.range(1, numPartitions=1).select(usual))
-    problems = meeting_problems(groups, destination_menus(flights, tried, rules), rules)
+    tried = airports.select("airport").union(small_table(groups.sparkSession, [[rules.destination]], "airport string"))
+    problems = meeting_problems(groups, destination_menus(lines, tried, rules), rules)
     minima = exact_optimum(problems, rules, keep=["destination"]).join(listed, "destination", "left")
     compared = minima.groupBy("group_id").agg(
         F.expr("min(IF(listed, struct(cost, destination), NULL)) AS best"),
         F.expr("int(count(listed)) AS feasible_airports"),
-        F.min(F.when(usual == F.expr("destination"), F.expr("cost"))).alias("hub_cost"),
+        F.min(F.when(F.expr("destination") == rules.destination, F.expr("cost"))).alias("hub_cost"),
     )
     return compared.where("feasible_airports > 0").selectExpr(
         "group_id", "best.destination AS airport", "best.cost AS cost", "feasible_airports", "hub_cost"

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.functions.fields import CLOCK_PATTERN, PRICE_PATTERN, minutes_sql
-from flockplan.operators.ordering import number_within
+from flockplan.operators.ordering import ROW_NUMBER, with_preceding
 from flockplan.operators.skew import lookup_join
+from flockplan.session import materialize
 from flockplan.settings import DEFAULT_RULES, TripRules
 
 ROUTE = ["origin", "dest"]
@@ -46,6 +47,12 @@ def parse_flights(lines: DataFrame) -> DataFrame:
     return split_lines(lines.where(IS_FLIGHT))
 
 
+def flights_at(lines: DataFrame, airport: str) -> DataFrame:
+    """The flights from or to ``airport``. Lines that don't contain its code aren't even parsed."""
+    flights = parse_flights(lines.where(F.contains(F.expr("line_text"), F.lit(airport))))
+    return flights.where(F.array_contains(F.expr("array(origin, dest)"), airport))
+
+
 def timetable_rejects(lines: DataFrame) -> DataFrame:
     """Keep the lines that are not flights and add the first ``reason`` that applies."""
     return lines.where(f"NOT {IS_FLIGHT}").selectExpr(
@@ -70,8 +77,10 @@ def require_readable(lines: DataFrame) -> None:
 
 
 def number_options(flights: DataFrame) -> DataFrame:
-    """Add ``option_no`` to every flight, however long its route is."""
-    numbered = number_within(flights, ROUTE, ["line_no"], "option_no")
+    """Add ``option_no`` and the route's ``option_count`` to every flight, however long its route is."""
+    # Parsing costs more than storing its result, and the flights are read at least twice.
+    flights = materialize(flights)
+    numbered = with_preceding(flights, ROUTE, ["line_no"], {"option_no": ROW_NUMBER}, count_as="option_count")
     return numbered.withColumn("option_no", F.expr("int(option_no)"))
 
 
@@ -84,11 +93,6 @@ def first_options(flights: DataFrame, count: int) -> DataFrame:
     return ranked.where(f"_nth <= {count:d}").selectExpr("* EXCEPT (_nth)", "_nth - 1 AS option_no")
 
 
-def route_sizes(flights: DataFrame) -> DataFrame:
-    """The ``option_count`` of every route."""
-    return flights.groupBy(*ROUTE).agg(F.expr("count(*) AS option_count"))
-
-
 def route_options(flights: DataFrame, page_size: int = 50_000) -> DataFrame:
     """The route index: ``origin, dest, page_no, flights`` with the flights as a list in line order.
 
@@ -100,22 +104,21 @@ def route_options(flights: DataFrame, page_size: int = 50_000) -> DataFrame:
     )
 
 
-def airport_menus(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """The flights on offer to each home airport's travellers.
+def airport_menus(lines: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """The flights in the timetable ``lines`` that are on offer to each home airport's travellers.
 
     Returns one row per ``origin`` with a flight to or from the destination. For each leg and flight
     field it has a list by option number, such as ``out_price`` or ``return_depart_min``. The lists of
     a leg without flights are empty.
     """
-    destination = F.lit(rules.destination)
-    nearby = flights.where(F.array_contains(F.expr("array(origin, dest)"), destination))
-    return _menus(_legs(nearby, rules).where(destination == F.expr("destination"))).drop("destination")
+    legs = _legs(flights_at(lines, rules.destination), rules)
+    return _menus(legs.where(F.expr("destination") == rules.destination)).drop("destination")
 
 
-def destination_menus(flights: DataFrame, airports: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def destination_menus(lines: DataFrame, airports: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Like :func:`airport_menus`, with a row per ``origin`` and ``destination`` out of ``airports``."""
     destinations = airports.selectExpr("airport AS destination")
-    return _menus(_legs(flights, rules).join(destinations, "destination", "left_semi"))
+    return _menus(_legs(parse_flights(lines), rules).join(destinations, "destination", "left_semi"))
 
 
 def _legs(flights: DataFrame, rules: TripRules) -> DataFrame:
@@ -134,7 +137,7 @@ def _menus(legs: DataFrame) -> DataFrame:
 
 def route_coverage(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Per route, what planning overlooks: cheaper late options, repeats and landings after midnight."""
-    flights = flights.select(*ROUTE, "line_no", "depart_min", "arrive_min", "price")
+    flights = materialize(flights.select(*ROUTE, "line_no", "depart_min", "arrive_min", "price"))
     last_searched = (
         first_options(flights, rules.max_options).groupBy(*ROUTE).agg(F.expr("max(line_no) AS last_searched"))
     )

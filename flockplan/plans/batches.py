@@ -13,9 +13,9 @@ from flockplan.operators.batches import DEFAULT_BATCHES, assign_batches
 from flockplan.operators.itinerary import itinerary_costs, plan_group_travel
 from flockplan.operators.problems import find_unplannable, require_plannable
 from flockplan.operators.roster import flatten_groups
-from flockplan.operators.timetable import airport_menus, parse_flights, require_readable, timetable_rejects
+from flockplan.operators.timetable import airport_menus, require_readable, timetable_rejects
 from flockplan.plans.travel import DEFAULT_OPTIONS, ITINERARY_COLUMNS, PlanOptions
-from flockplan.session import materialize
+from flockplan.session import materialize, small_table, together
 from flockplan.settings import DEFAULT_RULES, TripRules
 from flockplan.sources.versioned import KeyedTable, Markers
 
@@ -55,13 +55,14 @@ class BatchOutput:
     def summary(self, rules: TripRules = DEFAULT_RULES) -> DataFrame:
         """Per batch, the run that finished it, its groups, and the size and cost of its written plans."""
         members = self.itineraries()
-        costs = itinerary_costs(members, ["batch_id", "group_id"], rules).groupBy("batch_id")
+        plans = itinerary_costs(members, ["batch_id", "group_id"], rules)
+        costs = plans.groupBy("batch_id").agg(F.expr("count(*) AS planned_groups"), F.expr("sum(cost) AS total_cost"))
         finished = ", ".join(f"{batch}, {run}" for batch, run in self.finished().items())
         return (
             self.manifest.read()
             .groupBy("batch_id")
             .agg(F.expr("count(*) AS group_count"))
-            .join(costs.agg(F.expr("count(*) AS planned_groups"), F.expr("sum(cost) AS total_cost")), "batch_id", "left")
+            .join(costs, "batch_id", "left")
             .join(members.groupBy("batch_id").agg(F.expr("count(*) AS traveller_rows")), "batch_id", "left")
             .fillna(0)
             .selectExpr(
@@ -98,7 +99,7 @@ class BatchOutput:
     def _read(self, name: str, schema: str) -> DataFrame:
         finished = ", ".join(f"'{batch}/{run}'" for batch, run in self.finished().items())
         if not finished:
-            return self._spark.createDataFrame([], f"batch_id int, {schema}")
+            return small_table(self._spark, [], f"batch_id int, {schema}")
         stored = self._spark.read.schema(f"{schema}, batch_id int, run_no int").parquet(f"{self._folder}/{name}")
         counted = stored.where(f"concat_ws('/', batch_id, run_no) IN ({finished})")
         return counted.select("batch_id", *schemas.column_names(schema))
@@ -118,14 +119,15 @@ class BatchRun:
         fingerprint = _fingerprint(num_batches, options)
         output.check_settings(fingerprint)
         self._output, self._options = output, options
-        self._menus = materialize(airport_menus(parse_flights(lines), options.rules))
+        menus = airport_menus(lines, options.rules)
         if options.strict:
             require_readable(lines)
-            require_plannable(find_unplannable(groups, self._menus, rules=options.rules))
+            require_plannable(find_unplannable(groups, menus, rules=options.rules))
         self.run_no = output.begin_run(fingerprint)
-        output.rejected_lines.replace(timetable_rejects(lines))
+        steps = [lambda: materialize(menus), lambda: output.rejected_lines.replace(timetable_rejects(lines))]
         if not output.finished():
-            output.manifest.replace(assign_batches(groups, num_batches))
+            steps.append(lambda: output.manifest.replace(assign_batches(groups, num_batches)))
+        self._menus, *_ = together(groups.sparkSession, *steps)
         self._groups = groups.join(output.manifest.read().select("group_id", "batch_id"), "group_id")
 
     def plan(self, batches: Collection[int]) -> None:
@@ -134,9 +136,12 @@ class BatchRun:
         groups = materialize(self._groups.where(F.expr("batch_id").isin(*batches)))
         findings = find_unplannable(groups, self._menus, rules=rules).where("blocking")
         skipped = findings.join(groups.select("group_id", "batch_id"), "group_id")
-        self._output.write("skipped_groups", skipped, self.run_no)
         planned = plan_group_travel(flatten_groups(groups), self._menus, rules, search)
-        self._output.write("itineraries", planned.select(*ITINERARY_COLUMNS, "batch_id"), self.run_no)
+        together(
+            groups.sparkSession,
+            lambda: self._output.write("itineraries", planned.select(*ITINERARY_COLUMNS, "batch_id"), self.run_no),
+            lambda: self._output.write("skipped_groups", skipped, self.run_no),
+        )
 
     def finish(self, batches: Collection[int]) -> None:
         """Record planned ``batches`` as finished."""

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockplan.operators.breeding import parent_pools
-from flockplan.operators.scoring import schedule_cost
 from flockplan.operators.search import continue_search, travel_cost
 from flockplan.settings import DEFAULT_RULES, SearchSettings, TripRules
 
-_POPULATIONS = "group_id string, candidate_id bigint, genes array<int>, generation int"
+_POPULATIONS = "group_id string, candidate_id bigint, genes array<int>, cost bigint, generation int"
 
 
 def evolve_populations(
@@ -27,7 +26,7 @@ def evolve_populations(
     """
     population = continue_search(parent_pools(scored, problems, settings), travel_cost(rules), generation, settings)
     population.selectExpr(
-        "group_id", "bigint(candidate_no) AS candidate_id", "genes", f"{settings.generations:d} AS generation"
+        "group_id", "bigint(candidate_no) AS candidate_id", "genes", "cost", f"{settings.generations:d} AS generation"
     ).write.parquet(path)
     return read_populations(scored.sparkSession, path)
 
@@ -35,11 +34,14 @@ def evolve_populations(
 def resume_populations(
     saved: DataFrame, problems: DataFrame, path: str, settings: SearchSettings, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Carry on from ``saved`` populations. The result is that of a search that was never stopped."""
+    """Carry on from ``saved`` populations. The result is that of a search that was never stopped.
+
+    If the timetable has changed since, pass ``saved`` through ``schedule_cost`` first.
+    """
     generation = saved.agg(F.max("generation")).first()[0] or 1
-    return evolve_populations(schedule_cost(saved, problems, rules), problems, path, settings, generation, rules)
+    return evolve_populations(saved, problems, path, settings, generation, rules)
 
 
 def read_populations(spark: SparkSession, path: str) -> DataFrame:
-    """The populations saved at ``path``: ``group_id, candidate_id, genes, generation``."""
-    return spark.read.schema(_POPULATIONS).parquet(path)
+    """The candidates saved at ``path``, without void ones: ``group_id, candidate_id, genes, cost, generation``."""
+    return spark.read.schema(_POPULATIONS).parquet(path).where("cost IS NOT NULL")

@@ -14,14 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.itinerary import plan_group_travel
+from flockplan.operators.crowds import CROWD_SIZE, crowd_choices, crowd_optimum, split_crowds
+from flockplan.operators.itinerary import look_up_flights, plan_group_travel
 from flockplan.operators.problems import find_unplannable, require_plannable, route_findings
 from flockplan.operators.requests import named_groups, select_groups
 from flockplan.operators.roster import close_gaps, current_roster, flatten_groups
 from flockplan.operators.skew import lookup_join
-from flockplan.operators.timetable import airport_menus, parse_flights
+from flockplan.operators.timetable import airport_menus, require_readable
 from flockplan.schemas import PLANNED_ITINERARY, column_names
-from flockplan.session import materialize
+from flockplan.session import materialize, together
 from flockplan.settings import DEFAULT_RULES, SearchSettings, TripRules
 from flockplan.sources.tables import write_table
 from flockplan.sources.timetable_text import quarantine
@@ -36,12 +37,14 @@ class PlanOptions:
     Attributes:
         rules: The rules of the trip.
         search: The settings of a genetic search. Without them every group gets its exact optimum.
-        strict: Fail on unreadable lines and unplannable groups instead of reporting them.
+        strict: Fail on unreadable lines and unplannable groups before anything is written.
+        crowd_size: From this many members on, a group of a flat roster is split between tasks.
     """
 
     rules: TripRules = DEFAULT_RULES
     search: SearchSettings | None = None
     strict: bool = False
+    crowd_size: int = CROWD_SIZE
 
 
 DEFAULT_OPTIONS = PlanOptions()
@@ -49,44 +52,63 @@ DEFAULT_OPTIONS = PlanOptions()
 
 def plan_groups(groups: DataFrame, lines: DataFrame, output: str, options: PlanOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Plan all nested ``groups``."""
-    menus = _checked_menus(lines, output, options)
-    _report_skipped(find_unplannable(groups, menus, rules=options.rules), output, options)
+    menus = _checked_menus(lines, options)
     planned = plan_group_travel(flatten_groups(groups), menus, options.rules, options.search)
-    return write_table(planned.select(*ITINERARY_COLUMNS), f"{output}/itineraries")
+    findings = find_unplannable(groups, menus, rules=options.rules)
+    return _publish(planned.select(*ITINERARY_COLUMNS), findings, lines, output, options)
 
 
 def plan_roster(entries: DataFrame, lines: DataFrame, output: str, options: PlanOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Plan the groups that flat sign-up ``entries`` make up. Itineraries keep ``pos`` as it was entered."""
-    menus = _checked_menus(lines, output, options)
-    current = materialize(current_roster(entries).select("group_id", "pos", "traveller", "origin"))
-    _report_skipped(route_findings(current, menus, options.rules), output, options)
-    planned = plan_group_travel(materialize(close_gaps(current)), menus, options.rules, options.search)
-    as_entered = planned.withColumn("pos", F.expr("entered_pos"))
-    return write_table(as_entered.select(*ITINERARY_COLUMNS), f"{output}/itineraries")
+    """Plan the groups that flat sign-up ``entries`` make up. Itineraries keep ``pos`` as it was entered.
+
+    Nothing bounds the size of such a group. Crowds are spread over many tasks and always solved exactly.
+    """
+    rules = options.rules
+    menus = _checked_menus(lines, options)
+    roster = materialize(close_gaps(current_roster(entries), sizes_from=entries))
+    ordinary, crowds = split_crowds(roster, options.crowd_size)
+    planned = plan_group_travel(ordinary, menus, rules, options.search)
+    if crowds is not None:
+        choices = crowd_choices(crowd_optimum(crowds, menus, rules), rules)
+        planned = planned.unionByName(look_up_flights(choices, crowds, menus))
+
+    as_entered = {"pos": F.expr("entered_pos")}
+    findings = route_findings(roster.withColumns(as_entered), menus, rules)
+    return _publish(planned.withColumns(as_entered).select(*ITINERARY_COLUMNS), findings, lines, output, options)
 
 
 def plan_requests(
     requests: DataFrame, groups: DataFrame, lines: DataFrame, output: str, options: PlanOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Plan each requested group once, and list its itinerary or its findings under every ``request_id``."""
-    menus = _checked_menus(lines, output, options)
-    named = materialize(named_groups(requests.select("request_id", "group_ids")).distinct())
-    wanted = materialize(select_groups(groups, requests).select("group_id", "members"))
+    menus, named, wanted = together(
+        groups.sparkSession,
+        lambda: _checked_menus(lines, options),
+        lambda: materialize(named_groups(requests.select("request_id", "group_ids")).distinct()),
+        lambda: materialize(select_groups(groups, requests).select("group_id", "members")),
+    )
 
     def per_request(rows: DataFrame) -> DataFrame:
         return lookup_join(named, rows, ["group_id"], spread_by=["request_id"]).select("request_id", *rows.columns)
 
-    _report_skipped(per_request(find_unplannable(wanted, menus, requests, options.rules)), output, options)
     planned = plan_group_travel(flatten_groups(wanted), menus, options.rules, options.search)
-    return write_table(per_request(planned.select(*ITINERARY_COLUMNS)), f"{output}/itineraries")
+    findings = find_unplannable(wanted, menus, requests, options.rules)
+    return _publish(per_request(planned.select(*ITINERARY_COLUMNS)), per_request(findings), lines, output, options)
 
 
-def _checked_menus(lines: DataFrame, output: str, options: PlanOptions) -> DataFrame:
-    quarantine(lines, f"{output}/rejected_lines", options.strict)
-    return materialize(airport_menus(parse_flights(lines), options.rules))
+def _checked_menus(lines: DataFrame, options: PlanOptions) -> DataFrame:
+    if options.strict:
+        require_readable(lines)
+    return materialize(airport_menus(lines, options.rules))
 
 
-def _report_skipped(findings: DataFrame, output: str, options: PlanOptions) -> None:
+def _publish(planned: DataFrame, findings: DataFrame, lines: DataFrame, output: str, options: PlanOptions) -> DataFrame:
     if options.strict:
         require_plannable(findings)
-    findings.where("blocking").write.parquet(f"{output}/skipped_groups")
+    written, *_ = together(
+        planned.sparkSession,
+        lambda: write_table(planned, f"{output}/itineraries"),
+        lambda: findings.where("blocking").write.parquet(f"{output}/skipped_groups"),
+        lambda: quarantine(lines, f"{output}/rejected_lines"),
+    )
+    return written

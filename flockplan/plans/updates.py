@@ -58,7 +58,8 @@ class StoredTimetable:
         """:meth:`lines` with their present ``option_no``, which is null for those that are not flights."""
         lines = self.lines()
         flights = number_options(parse_flights(lines).select(*lines.columns, "origin", "dest"))
-        return flights.drop("origin", "dest").unionByName(lines.where(f"NOT {IS_FLIGHT}"), allowMissingColumns=True)
+        others = lines.where(f"NOT {IS_FLIGHT}")
+        return flights.select(*lines.columns, "option_no").unionByName(others, allowMissingColumns=True)
 
 
 class StoredPlans:
@@ -100,7 +101,7 @@ class StoredItineraries:
     """All-text itineraries in which a group is always replaced whole. ``status`` is a row's last change."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, f"{TEXT_ITINERARY}, status string", ["group_id"])
+        self._table = KeyedTable(spark, folder, f"{TEXT_ITINERARY}, status string", ["group_id"], spread_by=["pos"])
 
     def read(self) -> DataFrame:
         """The current itineraries."""

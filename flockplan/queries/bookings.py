@@ -24,7 +24,7 @@ def clock_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each booked leg for unreadable values, a flight that doesn't exist or another price."""
     data = Dataset(spark, data_dir)
-    return bookings.audit_bookings(data.table("bookings"), data.flights).drop("booked_at")
+    return bookings.audit_bookings(data.table("bookings"), data.lines).drop("booked_at")
 
 
 def booking_savings(spark: SparkSession, data_dir: str) -> DataFrame:

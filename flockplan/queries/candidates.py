@@ -72,7 +72,8 @@ def traveller_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all candidates of each group from the cheapest to the dearest."""
-    ranked = ranking.rank_candidates(Dataset(spark, data_dir).scored)
+    data = Dataset(spark, data_dir)
+    ranked = ranking.rank_candidates(data.scored, data.candidates)
     return ranked.select("candidate_id", "group_id", "cost", "rank_no")
 
 

@@ -44,7 +44,7 @@ class Dataset:
 
     @cached_property
     def menus(self) -> DataFrame:
-        return airport_menus(self.flights)
+        return airport_menus(self.lines)
 
     @cached_property
     def roster(self) -> DataFrame:

@@ -6,7 +6,7 @@ from flockplan.models import search_budget
 from flockplan.models.fares import FareModel
 from flockplan.models.folds import fold_of
 from flockplan.models.group_cost import GroupCostModel, group_features
-from flockplan.operators.problems import COST_TABLES
+from flockplan.operators.problems import SOLVER_INPUT
 from flockplan.operators.solving import exact_optimum
 from flockplan.queries.dataset import Dataset, flat
 from flockplan.session import materialize, work_folder
@@ -37,7 +37,7 @@ def group_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_search_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from trial searches what each kind of group needs, and search all groups within a fixed budget."""
     folder = work_folder(spark, "search-budget")
-    problems = materialize(Dataset(spark, data_dir).problems.select("group_id", "group_size", "lo", "hi", *COST_TABLES))
+    problems = materialize(Dataset(spark, data_dir).problems.select("group_id", *SOLVER_INPUT))
     outcomes = write_table(search_budget.run_trials(problems), f"{folder}/trials")
     policy = write_table(search_budget.share_budget(outcomes, problems, SEARCH_BUDGET), f"{folder}/policy")
     searched = search_budget.search_by_policy(problems, policy)

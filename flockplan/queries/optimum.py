@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockplan.operators import solving
 from flockplan.operators.itinerary import plan_group_travel
-from flockplan.operators.timetable import airport_menus, apply_changes, parse_flights
+from flockplan.operators.timetable import airport_menus, apply_changes
 from flockplan.plans.updates import StoredPlans
 from flockplan.queries.dataset import Dataset, flat
 from flockplan.session import materialize, work_folder
@@ -39,7 +39,7 @@ def cheapest_fare_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_meeting_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose where each group should meet, by planning it for every meeting airport."""
     data = Dataset(spark, data_dir)
-    return solving.best_meeting_airport(data.groups, data.flights, data.table("meeting_airports"))
+    return solving.best_meeting_airport(data.groups, data.lines, data.table("meeting_airports"))
 
 
 def polish_best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def replan_changed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all plans, then solve again only the groups that the timetable's edits affect."""
     data = Dataset(spark, data_dir)
     old_menus = materialize(data.menus)
-    new_menus = materialize(airport_menus(parse_flights(apply_changes(data.lines, data.table("timetable_changes")))))
+    new_menus = materialize(airport_menus(apply_changes(data.lines, data.table("timetable_changes"))))
     plans = StoredPlans(spark, work_folder(spark, "stored-plans"))
     plans.plan_all(data.groups, old_menus)
     return flat(plans.replan(data.groups, old_menus, new_menus), "group_id", "old_cost", "new_genes", "new_cost")

@@ -40,9 +40,10 @@ alone AS (
 SELECT a.*, a.fare + a.wait + a.surcharge AS cost, a.fare + a.wait + a.surcharge - o.cost AS saving
 FROM alone a JOIN optimum o USING (group_id)"""
 
-_MEETING_TRIPS = "SELECT *, unnest((SELECT list_distinct(list_append(list(airport), 'HUB')) FROM meeting_airports)) AS hub"
+_MEETING_TRIPS = """
+SELECT *, unnest((SELECT list_distinct(list_append(list(airport), 'HUB')) FROM meeting_airports)) AS hub FROM roster"""
 
-BEST_MEETING_AIRPORT = f"""WITH {FLIGHTS}, {ROSTER}, {optimum_of(f"{_MEETING_TRIPS} FROM roster")}
+BEST_MEETING_AIRPORT = f"""WITH {FLIGHTS}, {ROSTER}, {optimum_of(_MEETING_TRIPS)}
 SELECT o.group_id, first(o.hub ORDER BY o.cost, o.hub) AS airport, min(o.cost) AS cost,
        count(*)::INT AS feasible_airports, min(usual.cost) AS hub_cost
 FROM optimum o JOIN meeting_airports m ON m.airport = o.hub
@@ -65,7 +66,8 @@ changed AS MATERIALIZED (
     USING (origin, dest) WHERE a.options IS DISTINCT FROM b.options),
 affected AS (
     SELECT DISTINCT group_id FROM roster
-    WHERE origin IN (SELECT origin FROM changed WHERE dest = 'HUB' UNION SELECT dest FROM changed WHERE origin = 'HUB')),
+    WHERE origin IN (SELECT origin FROM changed WHERE dest = 'HUB'
+                     UNION SELECT dest FROM changed WHERE origin = 'HUB')),
 old_plans AS MATERIALIZED (WITH {FLIGHTS}, {optimum_of(HUB_TRIPS)} FROM optimum),
 new_plans AS MATERIALIZED (WITH {_MERGED_FLIGHTS}, {optimum_of(HUB_TRIPS)} FROM optimum)
 SELECT group_id, a.cost AS old_cost, array_to_string(b.genes, ',') AS new_genes, b.cost AS new_cost

@@ -25,7 +25,8 @@ def cost_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct when each group's best known cost fell."""
-    return populations.best_cost_history(Dataset(spark, data_dir).scored)
+    data = Dataset(spark, data_dir)
+    return populations.best_cost_history(data.scored, data.candidates)
 
 
 def cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

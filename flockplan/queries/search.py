@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockplan.operators import breeding, search
-from flockplan.operators.problems import COST_TABLES
+from flockplan.operators.problems import SOLVER_INPUT
 from flockplan.operators.ranking import best_candidate, select_elite
 from flockplan.operators.scoring import schedule_cost
 from flockplan.operators.solving import exact_optimum
@@ -67,7 +67,7 @@ def multi_start_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try three population sizes and two mutation rates on every group, and store each setting's total."""
-    minima = exact_optimum(Dataset(spark, data_dir).problems, keep=["lo", "hi", *COST_TABLES])
+    minima = exact_optimum(Dataset(spark, data_dir).problems, keep=SOLVER_INPUT)
     results = search.sweep_settings(
         minima.withColumnRenamed("cost", "min_cost"),
         search.travel_cost(),
@@ -87,10 +87,9 @@ def search_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breed the stored candidates on to generation 10, save them, and resume from there to generation 20."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "populations")
-    problems = materialize(data.problems.select("group_id", "group_size", "lo", "hi", *COST_TABLES))
+    problems = materialize(data.problems.select("group_id", *SOLVER_INPUT))
     founders = materialize(select_elite(schedule_cost(data.candidates, problems), DEFAULT_SEARCH.parents))
     saved = evolution.evolve_populations(founders, problems, f"{folder}/10", SearchSettings(generations=10))
     final = evolution.resume_populations(saved, problems, f"{folder}/20", SearchSettings(generations=20))
     start = best_candidate(founders).selectExpr("group_id", "cost AS start_cost")
-    end = best_candidate(schedule_cost(final, problems))
-    return flat(end.join(start, "group_id"), "group_id", "start_cost", "genes", "cost")
+    return flat(best_candidate(final).join(start, "group_id"), "group_id", "start_cost", "genes", "cost")

@@ -35,7 +35,8 @@ FROM scored QUALIFY rank_no = 1"""
 
 STREAM_PLAN_REQUESTS = f"""WITH {OPTIMUM}, {NAMED}
 SELECT group_id, count(*) AS request_count, last(request_id ORDER BY requested_at, request_id) AS last_request_id,
-       CASE WHEN group_seq IS NULL THEN 'unknown' WHEN cost IS NULL THEN 'unplannable' ELSE 'planned' END AS status, cost
+       CASE WHEN group_seq IS NULL THEN 'unknown' WHEN cost IS NULL THEN 'unplannable' ELSE 'planned' END AS status,
+       cost
 FROM named LEFT JOIN travel_groups USING (group_id) LEFT JOIN optimum USING (group_id) GROUP BY ALL"""
 
 STREAM_ROSTER_PLANS = f"""WITH {SIGNED_UP_OPTIMUM}

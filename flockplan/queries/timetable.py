@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockplan.operators import network, timetable
-from flockplan.operators.skew import lookup_join
 from flockplan.plans.updates import StoredTimetable
 from flockplan.queries.dataset import Dataset
 from flockplan.session import work_folder
@@ -30,9 +29,7 @@ def timetable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each line to the option number by which candidates refer to its flight."""
     flights = Dataset(spark, data_dir).flights.select("line_no", *timetable.ROUTE)
-    numbered, sizes = timetable.number_options(flights), timetable.route_sizes(flights)
-    counted = lookup_join(numbered, sizes, timetable.ROUTE, spread_by=["line_no"], sizes_from=flights)
-    return counted.select("line_no", "origin", "dest", "option_no", "option_count")
+    return timetable.number_options(flights)
 
 
 def route_options(spark: SparkSession, data_dir: str) -> DataFrame:

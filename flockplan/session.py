@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,3 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A few rows as a literal table. Unlike one made from a Python list, it is read without Python workers."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flockplan import schemas
+from flockplan.session import small_table
 
 SCHEMAS = {
     "timetable_lines": schemas.TIMETABLE_LINES,
@@ -35,12 +35,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def groups_from_mapping(spark: SparkSession, groups: Mapping[str, Iterable[tuple[str, str]]]) -> DataFrame:
     """Nested groups from ``{group_id: [(traveller, origin), ...]}``, numbered in the mapping's order."""
     rows = [(group_id, seq, list(members)) for seq, (group_id, members) in enumerate(groups.items())]
-    return spark.createDataFrame(rows, schemas.TRAVEL_GROUPS)
+    return small_table(spark, rows, schemas.TRAVEL_GROUPS)
 
 
 def single_request(spark: SparkSession, group_ids: str) -> DataFrame:
     """A table of one request, number 0, for a comma-separated list of ids."""
-    return spark.range(1, numPartitions=1).select(F.expr("id AS request_id"), F.lit(group_ids).alias("group_ids"))
+    return small_table(spark, [(0, group_ids)], "request_id bigint, group_ids string")
 
 
 def split_deliveries(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:

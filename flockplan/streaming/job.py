@@ -40,15 +40,21 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run on any stream with ``input_schema``. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        writer = writer.foreachBatch(lambda delivery, batch_no: self.merge(materialize(delivery), batch_no))
+        prepared = self.prepare(stream)
+
+        def merge(delivery: DataFrame, batch_no: int) -> None:
+            # Stateful steps must run exactly once per micro-batch, even if its update is then skipped.
+            self.merge(delivery if prepared is stream else materialize(delivery), batch_no)
+
+        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(merge)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
-    def watch(self, inbox: str) -> DataFrame:
-        """The stream of the Parquet files that arrive in the folder ``inbox``."""
-        return self.spark.readStream.schema(self.input_schema).parquet(inbox)
+    def watch(self, inbox: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+        """The stream of the Parquet files that arrive in ``inbox``. A backlog is cut into several micro-batches."""
+        reader = self.spark.readStream.schema(self.input_schema)
+        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
 
     def catch_up(self, inbox: str) -> None:
         """Process the files in ``inbox`` that no earlier run has seen, and stop."""
@@ -61,5 +67,5 @@ class StreamJob(ABC):
             self.catch_up(inbox)
         return self.result()
 
-    def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(self, name: str, schema: str, key: Sequence[str], spread_by: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, spread_by)

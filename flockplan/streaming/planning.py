@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockplan import schemas
+from flockplan.operators.crowds import CROWD_SIZE, crowd_optimum, crowd_schedules, split_crowds
 from flockplan.operators.itinerary import choose_schedules, itinerary_table
-from flockplan.operators.problems import COST_TABLES, planning_problems
+from flockplan.operators.problems import TRAVEL_DATA, planning_problems
 from flockplan.operators.ranking import CHEAPEST, RANK_ORDER
 from flockplan.operators.requests import named_groups
-from flockplan.operators.roster import current_roster, flatten_groups
+from flockplan.operators.roster import close_gaps, current_roster, flatten_groups
 from flockplan.operators.scoring import schedule_cost
-from flockplan.operators.solving import exact_optimum
-from flockplan.session import materialize
+from flockplan.operators.skew import lookup_join
+from flockplan.session import materialize, together
 from flockplan.settings import DEFAULT_RULES, SearchSettings, TripRules
 from flockplan.streaming.job import StreamJob
 
@@ -26,7 +27,7 @@ class BestCandidates(StreamJob):
 
     def __init__(self, folder: str, problems: DataFrame, rules: TripRules = DEFAULT_RULES) -> None:
         super().__init__(problems.sparkSession, folder)
-        self._problems = materialize(problems.select("group_id", "group_size", "hi", *COST_TABLES))
+        self._problems = materialize(problems.select("group_id", "hi", *TRAVEL_DATA))
         self._rules = rules
         self._best = self._table("best", self._BEST, ["group_id"])
 
@@ -64,7 +65,7 @@ class RequestLedger(StreamJob):
         super().__init__(groups.sparkSession, folder)
         self._groups, self._menus, self._rules, self._search = groups, materialize(menus), rules, search
         self._ledger = self._table("ledger", self._LEDGER, ["group_id"])
-        self.itineraries = self._table("itineraries", schemas.PLANNED_ITINERARY, ["group_id"])
+        self.itineraries = self._table("itineraries", schemas.PLANNED_ITINERARY, ["group_id"], spread_by=["pos"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -101,20 +102,30 @@ class RosterPlans(StreamJob):
     input_schema = schemas.ROSTER_ENTRIES
     _PLANS = "group_id string, group_size int, plannable boolean, genes array<int>, cost bigint"
 
-    def __init__(self, folder: str, menus: DataFrame, rules: TripRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, folder: str, menus: DataFrame, rules: TripRules = DEFAULT_RULES, crowd_size: int = CROWD_SIZE
+    ) -> None:
         super().__init__(menus.sparkSession, folder)
-        self._menus, self._rules = materialize(menus), rules
+        self._menus, self._rules, self._crowd_size = materialize(menus), rules, crowd_size
         self._members = self._table("members", schemas.ROSTER_ENTRIES, ["group_id", "pos"])
         self._plans = self._table("plans", self._PLANS, ["group_id"])
 
     def merge(self, delivery: DataFrame, batch_no: int) -> None:
-        known = self._members.read().join(delivery.select("group_id").distinct(), "group_id", "left_semi")
+        known = lookup_join(self._members.read(), delivery.select("group_id").distinct(), ["group_id"], ["pos"])
         roster = materialize(current_roster(known.unionByName(delivery)))
-        self._members.upsert(roster, version=batch_no)
-        sizes = roster.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
-        optima = exact_optimum(planning_problems(roster, self._menus, self._rules), self._rules)
-        plans = sizes.join(optima, "group_id", "left").selectExpr("*", "cost IS NOT NULL AS plannable")
-        self._plans.upsert(plans, version=batch_no)
+        together(
+            self.spark,
+            lambda: self._members.upsert(roster, version=batch_no),
+            lambda: self._plans.upsert(self._solve(roster), version=batch_no),
+        )
 
     def result(self) -> DataFrame:
         return self._plans.read()
+
+    def _solve(self, roster: DataFrame) -> DataFrame:
+        ordinary, crowds = split_crowds(roster, self._crowd_size)
+        optima = choose_schedules(planning_problems(ordinary, self._menus, self._rules), self._rules)
+        if crowds is not None:
+            optima = optima.unionByName(crowd_schedules(crowd_optimum(close_gaps(crowds), self._menus, self._rules)))
+        sizes = roster.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
+        return sizes.join(optima, "group_id", "left").selectExpr("*", "cost IS NOT NULL AS plannable")

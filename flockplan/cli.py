@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flockplan import streaming
 from flockplan.operators.batches import DEFAULT_BATCHES
-from flockplan.operators.problems import UnplannableError
-from flockplan.operators.timetable import TimetableError
+from flockplan.operators.problems import UnplannableError, planning_problems
+from flockplan.operators.roster import flatten_groups
+from flockplan.operators.timetable import TimetableError, airport_menus
 from flockplan.plans.batches import plan_batches
 from flockplan.plans.travel import PlanOptions, plan_groups, plan_requests, plan_roster
 from flockplan.queries.catalog import all_queries
-from flockplan.session import build_session
+from flockplan.session import ON_DISK_STATE, build_session
 from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, Layout, SearchSettings, TripRules
 from flockplan.sources.itinerary_files import write_itineraries
 from flockplan.sources.tables import read_table, single_request
-from flockplan.sources.timetable_text import read_lines, read_timetable
-
-Arguments = argparse.Namespace
-
+from flockplan.sources.timetable_text import checked_flights, read_lines
+
+_PATH_FLAGS = {
+    "timetable": "timetable text: a file, or a folder of them in name order; or a .parquet table of numbered lines",
+    "groups": "table of nested groups",
+    "roster": "table of sign-ups",
+    "bookings": "table of bookings",
+    "data": "folder with the tables as NAME.parquet",
+    "inbox": "folder in which Parquet files arrive",
+    "output": "folder for the results",
+}
+_RULE_FLAGS = {
+    "destination": (str, "where the groups meet"),
+    "layout": (Layout, "chained or paired"),
+    "max_options": (int, "flights per route to choose from"),
+    "surcharge": (int, "price of the extra rental day"),
+}
 _SEARCH_FLAGS = {
     "seed": (int, "fixes every random draw"),
     "population": (int, "candidates per generation"),
@@ -30,6 +45,15 @@ _SEARCH_FLAGS = {
     "elite": (float, "share of a generation that survives"),
     "patience": (int, "stop after this many generations without a lower cost"),
 }
+# Each streaming job with the inputs that stand still while it runs.
+_STREAM_JOBS = {
+    "timetable": (streaming.TimetableIngest, ()),
+    "fares": (streaming.DailyFares, ()),
+    "alerts": (streaming.DisruptionAlerts, ("timetable", "bookings")),
+    "rosters": (streaming.RosterPlans, ("timetable",)),
+    "requests": (streaming.RequestLedger, ("timetable", "groups")),
+    "candidates": (streaming.BestCandidates, ("timetable", "groups")),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
-        arguments.options = _plan_options(arguments) if "method" in arguments else None
+        arguments.options = _plan_options(arguments)
     except ValueError as error:
         parser.error(str(error))
     try:
@@ -46,9 +70,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"flockplan: {error}\n")
 
 
-def _plan(spark: SparkSession, arguments: Arguments) -> None:
+def _plan(spark: SparkSession, arguments: Namespace) -> None:
     """Plan nested groups: all of them, or only those that are requested."""
-    groups, lines = read_table(spark, "travel_groups", arguments.groups), read_lines(spark, arguments.timetable)
+    groups, lines = read_table(spark, "travel_groups", arguments.groups), _lines(spark, arguments)
     if arguments.requests is not None:
         requests = read_table(spark, "plan_requests", arguments.requests)
     elif arguments.group_ids is not None:
@@ -59,28 +83,57 @@ def _plan(spark: SparkSession, arguments: Arguments) -> None:
     _finish(plan_requests(requests, groups, lines, arguments.output, arguments.options), arguments)
 
 
-def _plan_roster(spark: SparkSession, arguments: Arguments) -> None:
+def _plan_roster(spark: SparkSession, arguments: Namespace) -> None:
     """Plan the groups in a flat table of sign-ups."""
-    entries, lines = read_table(spark, "roster_entries", arguments.roster), read_lines(spark, arguments.timetable)
+    entries, lines = read_table(spark, "roster_entries", arguments.roster), _lines(spark, arguments)
     _finish(plan_roster(entries, lines, arguments.output, arguments.options), arguments)
 
 
-def _plan_batches(spark: SparkSession, arguments: Arguments) -> None:
+def _plan_batches(spark: SparkSession, arguments: Namespace) -> None:
     """Plan nested groups batch by batch; run it again on the same output to resume."""
-    groups, lines = read_table(spark, "travel_groups", arguments.groups), read_lines(spark, arguments.timetable)
+    groups, lines = read_table(spark, "travel_groups", arguments.groups), _lines(spark, arguments)
     output = plan_batches(
         groups, lines, arguments.output, arguments.batches, arguments.only, arguments.options, arguments.at_once
     )
     _finish(output.itineraries(), arguments)
 
 
-def _load_timetable(spark: SparkSession, arguments: Arguments) -> None:
+def _load_timetable(spark: SparkSession, arguments: Namespace) -> None:
     """Turn timetable text into a table of numbered flights and one of rejected lines."""
     rejects_path = None if arguments.strict else f"{arguments.output}/rejected_lines"
-    read_timetable(spark, arguments.timetable, rejects_path).write.parquet(f"{arguments.output}/flights")
+    checked_flights(_lines(spark, arguments), rejects_path).write.parquet(f"{arguments.output}/flights")
 
 
-def _query(spark: SparkSession, arguments: Arguments) -> None:
+def _stream(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the files that arrive in an inbox into a job's tables; run it again on the same output to resume."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ON_DISK_STATE)
+    job = _stream_job(spark, arguments)
+    if arguments.every:
+        job.start(job.watch(arguments.inbox), processingTime=arguments.every).awaitTermination()
+    else:
+        job.catch_up(arguments.inbox)
+        job.result().show(truncate=40)
+
+
+def _stream_job(spark: SparkSession, arguments: Namespace) -> streaming.StreamJob:
+    folder, rules = arguments.output, arguments.options.rules
+    if arguments.job == "timetable":
+        return streaming.TimetableIngest(spark, folder, rules)
+    if arguments.job == "fares":
+        return streaming.DailyFares(spark, folder)
+    lines = _lines(spark, arguments)
+    if arguments.job == "alerts":
+        return streaming.DisruptionAlerts(folder, read_table(spark, "bookings", arguments.bookings), lines, rules)
+    menus = airport_menus(lines, rules)
+    if arguments.job == "rosters":
+        return streaming.RosterPlans(folder, menus, rules)
+    groups = read_table(spark, "travel_groups", arguments.groups)
+    if arguments.job == "requests":
+        return streaming.RequestLedger(folder, groups, menus, rules, arguments.options.search)
+    return streaming.BestCandidates(folder, planning_problems(flatten_groups(groups), menus, rules), rules)
+
+
+def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     result = all_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
@@ -89,71 +142,90 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
         result.show(truncate=40)
 
 
-def _finish(itineraries: DataFrame, arguments: Arguments) -> None:
+def _lines(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    if arguments.timetable.rstrip("/").endswith(".parquet"):
+        return read_table(spark, "timetable_lines", arguments.timetable)
+    return read_lines(spark, arguments.timetable)
+
+
+def _finish(itineraries: DataFrame, arguments: Namespace) -> None:
     print(f"{itineraries.count()} itinerary rows are in {arguments.output}/itineraries")
     if arguments.csv:
         print(f"published as {write_itineraries(itineraries, arguments.csv)}")
 
 
-def _plan_options(arguments: Arguments) -> PlanOptions:
-    rules = TripRules(arguments.destination, Layout(arguments.layout), arguments.max_options, arguments.surcharge)
-    search = SearchSettings(**{name: getattr(arguments, name) for name in _SEARCH_FLAGS})
-    return PlanOptions(rules, search if arguments.method == "genetic" else None, arguments.strict)
+def _plan_options(arguments: Namespace) -> PlanOptions:
+    """The options that a command's flags give; those that it has no flags for keep their defaults."""
+    given = vars(arguments)
+    rules = TripRules(**{name: given[name] for name in _RULE_FLAGS if name in given})
+    search = SearchSettings(**{name: given[name] for name in _SEARCH_FLAGS if name in given})
+    return PlanOptions(rules, search if given.get("method") == "genetic" else None, given.get("strict", False))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flockplan", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="flockplan", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    files, planning = _file_flags(), _planning_flags()
-    plan = command("plan", _plan, files, planning)
-    plan.add_argument("--groups", required=True, help="table of nested groups")
-    selection = plan.add_mutually_exclusive_group()
+    selection = _add_planning(command("plan", _plan), "groups").add_mutually_exclusive_group()
     selection.add_argument("--group-ids", help="plan only these comma-separated ids")
-    selection.add_argument("--requests", help="plan only the groups that this table of requests names")
+    selection.add_argument("--requests", metavar="PATH", help="plan only the groups that this table of requests names")
 
-    roster = command("plan-roster", _plan_roster, files, planning)
-    roster.add_argument("--roster", required=True, help="table of sign-ups")
+    _add_planning(command("plan-roster", _plan_roster), "roster")
 
-    batches = command("plan-batches", _plan_batches, files, planning)
-    batches.add_argument("--groups", required=True, help="table of nested groups")
+    batches = _add_planning(command("plan-batches", _plan_batches), "groups")
     batches.add_argument("--batches", type=int, default=DEFAULT_BATCHES, help="number of batches (%(default)s)")
     batches.add_argument("--only", type=int, nargs="+", metavar="BATCH", help="plan only these batches")
     batches.add_argument("--at-once", type=int, default=DEFAULT_BATCHES, help="batches per Spark job (%(default)s)")
 
-    command("load-timetable", _load_timetable, files)
+    _add_checked_paths(command("load-timetable", _load_timetable), "timetable", "output")
+
+    jobs = command("stream", _stream).add_subparsers(dest="job", required=True)
+    for name, (job, standing_inputs) in _STREAM_JOBS.items():
+        flags = jobs.add_parser(name, help=job.__doc__.splitlines()[0])
+        _add_paths(flags, "inbox", "output", *standing_inputs)
+        flags.add_argument("--every", metavar="INTERVAL", help="keep running, and look this often, such as '1 minute'")
+        _add_settings(flags, "rules of the trip", _RULE_FLAGS, DEFAULT_RULES)
+        if job is streaming.RequestLedger:
+            _add_method(flags)
 
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in all_queries().items():
         flags = names.add_parser(name, help=query.__doc__, description=query.__doc__)
-        flags.add_argument("--data", required=True, help="folder with the tables as NAME.parquet")
-        flags.add_argument("--output", help="write the result here instead of showing its first rows")
+        _add_paths(flags, "data")
+        flags.add_argument("--output", metavar="PATH", help="write the result here instead of showing its first rows")
     return parser
 
 
-def _file_flags() -> argparse.ArgumentParser:
-    flags = argparse.ArgumentParser(add_help=False)
-    flags.add_argument("--timetable", required=True, help="text file, or folder of them in name order")
-    flags.add_argument("--output", required=True, help="folder for the results")
-    flags.add_argument("--strict", action="store_true", help="fail on bad input instead of reporting it")
+def _add_planning(flags: ArgumentParser, travellers: str) -> ArgumentParser:
+    _add_checked_paths(flags, "timetable", travellers, "output")
+    flags.add_argument("--csv", metavar="PATH", help="also publish the itineraries as comma-separated files")
+    _add_settings(flags, "rules of the trip", _RULE_FLAGS, DEFAULT_RULES)
+    _add_method(flags)
     return flags
 
 
-def _planning_flags() -> argparse.ArgumentParser:
-    flags, rules = argparse.ArgumentParser(add_help=False), DEFAULT_RULES
-    flags.add_argument("--csv", metavar="FOLDER", help="also publish the itineraries as comma-separated files")
-    flags.add_argument("--destination", default=rules.destination, help="where the groups meet (%(default)s)")
-    flags.add_argument("--layout", choices=[layout.value for layout in Layout], default=rules.layout.value)
-    flags.add_argument("--max-options", type=int, default=rules.max_options, help="flights per route (%(default)s)")
-    flags.add_argument("--surcharge", type=int, default=rules.surcharge, help="extra rental day (%(default)s)")
+def _add_method(flags: ArgumentParser) -> None:
     flags.add_argument("--method", choices=["exact", "genetic"], default="exact", help="how to solve (%(default)s)")
-    search = flags.add_argument_group("settings of --method genetic")
-    for name, (kind, meaning) in _SEARCH_FLAGS.items():
-        default = getattr(DEFAULT_SEARCH, name)
-        search.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=f"{meaning} (%(default)s)")
-    return flags
+    _add_settings(flags, "settings of --method genetic", _SEARCH_FLAGS, DEFAULT_SEARCH)
+
+
+def _add_checked_paths(flags: ArgumentParser, *names: str) -> None:
+    _add_paths(flags, *names)
+    flags.add_argument("--strict", action="store_true", help="fail on bad input instead of reporting it")
+
+
+def _add_paths(flags: ArgumentParser, *names: str) -> None:
+    for name in names:
+        flags.add_argument(f"--{name}", required=True, metavar="PATH", help=_PATH_FLAGS[name])
+
+
+def _add_settings(flags: ArgumentParser, title: str, settings: dict, defaults: object) -> None:
+    group = flags.add_argument_group(title)
+    for name, (kind, meaning) in settings.items():
+        default = getattr(defaults, name)
+        group.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=f"{meaning} (%(default)s)")

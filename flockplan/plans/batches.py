@@ -123,9 +123,12 @@ class BatchRun:
         if options.strict:
             require_readable(lines)
             require_plannable(find_unplannable(groups, menus, rules=options.rules))
+        resumed = bool(output.finished())
+        if resumed and not groups.join(output.manifest.read(), "group_id", "left_anti").isEmpty():
+            raise ValueError("some groups are not in the manifest of the run that is being resumed")
         self.run_no = output.begin_run(fingerprint)
         steps = [lambda: materialize(menus), lambda: output.rejected_lines.replace(timetable_rejects(lines))]
-        if not output.finished():
+        if not resumed:
             steps.append(lambda: output.manifest.replace(assign_batches(groups, num_batches)))
         self._menus, *_ = together(groups.sparkSession, *steps)
         self._groups = groups.join(output.manifest.read().select("group_id", "batch_id"), "group_id")

@@ -18,8 +18,14 @@ RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, a stream would leave the checkpoints of all its micro-batches behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles more than the default 100 classes, and every batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Streams remember every id that they have seen, which in time outgrows the default store in memory.
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "flockplan", config: Mapping[str, str] | None = None) -> SparkSession:

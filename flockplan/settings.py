@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 
 MINUTES_PER_DAY = 24 * 60
 
 
-class Layout(Enum):
+class Layout(StrEnum):
     """How the genes of a candidate map to the flights of the traveller at position ``d``.
 
     ``CHAINED`` reads genes ``d`` and ``d + 1``, so neighbours share an option number and the last

@@ -46,12 +46,16 @@ def quarantine(lines: DataFrame, path: str, strict: bool = False) -> DataFrame:
 
 
 def read_timetable(spark: SparkSession, path: str, rejects_path: str | None = None) -> DataFrame:
-    """The flights in the text at ``path``, with their ``option_no``.
+    """The :func:`checked_flights` of the text at ``path``."""
+    return checked_flights(read_lines(spark, path), rejects_path)
+
+
+def checked_flights(lines: DataFrame, rejects_path: str | None = None) -> DataFrame:
+    """The flights among ``lines``, with their ``option_no``.
 
     Unreadable lines are written to ``rejects_path``. Without one they raise ``TimetableError``, so that
     no line is ever lost in silence.
     """
-    lines = read_lines(spark, path)
     if rejects_path is None:
         require_readable(lines)
     else:

@@ -20,7 +20,6 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # Results must not depend on the time zone, so the tests use an unusual one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -90,6 +90,14 @@ def test_a_query_runs_by_name(spark, awkward, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/roster").count() == awkward.roster.count()
 
 
+def test_a_stream_job_catches_up_with_its_inbox(spark, command, tmp_path, capsys):
+    small_table(spark, [(1, "pair", moment(0))], schemas.PLAN_REQUESTS).write.parquet(f"{tmp_path}/inbox")
+    paths = {"inbox": "inbox", "output": "out", "timetable": "timetable.txt", "groups": "groups"}
+    flags = [f"--{flag}={tmp_path}/{name}" for flag, name in paths.items()]
+    cli.main(["stream", "requests", "--destination", "MTG", *flags])
+    assert "|pair|1|1|planned|650|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_strict_planning_refuses_unplannable_groups(spark, tmp_path):
     groups, lines = groups_from_mapping(spark, GROUPS), lines_table(spark, TINY_TIMETABLE)
     with pytest.raises(UnplannableError, match="no_outbound_route in group 'lost' at position 1"):
@@ -105,6 +113,8 @@ def test_a_restart_finishes_an_interrupted_run_without_touching_finished_batches
     interrupted.finish([0])
     assert {row.batch_id for row in output.itineraries().collect()} == {0}
     finished_files = files_below(tmp_path / "itineraries/batch_id=0")
+    with pytest.raises(ValueError, match="not in the manifest"):
+        plan_batches(groups_from_mapping(spark, GROUPS), awkward.lines, folder, num_batches=3, options=options)
 
     plan_batches(awkward.groups, awkward.lines, folder, num_batches=3, options=options, at_once=1)
     assert output.finished() == {0: 1, 1: 2, 2: 2}

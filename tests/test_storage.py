@@ -78,6 +78,8 @@ def test_an_update_counts_once_and_only_when_finished(spark, tmp_path):
     assert table.read().collect() == [("a", 1)]
     table.upsert(small_table(spark, [("a", 3)], PAIRS), version=1)
     assert table.read().collect() == [("a", 3)]
+    with pytest.raises(ValueError, match="cannot apply update 0"):
+        table.upsert(small_table(spark, [("a", 4)], PAIRS), version=0)
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):

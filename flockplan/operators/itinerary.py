@@ -38,7 +38,8 @@ def itinerary_table(
 
 def look_up_flights(choices: DataFrame, roster: DataFrame, menus: DataFrame) -> DataFrame:
     """Add the traveller and both flights to rows of ``group_id, pos, out_option, return_option``."""
-    seats = with_menus(roster.join(choices, ["group_id", "pos"]), menus, roster=roster)
+    # Both sides grow with the data, and Spark underestimates rows that come from exploded lists.
+    seats = with_menus(roster.join(choices.hint("merge"), ["group_id", "pos"]), menus, roster=roster)
     return seats.selectExpr(f"* EXCEPT ({', '.join(_MENU_FIELDS)})", *picked_fields(_MENU_FIELDS))
 
 

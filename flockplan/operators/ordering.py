@@ -107,5 +107,5 @@ def number_blocks(
     for *identity, first_id, size in sorted(blocks.collect(), key=block_order):
         shifts.append((*identity, start - first_id, size))
         start += size
-    shifted = stored.join(F.broadcast(small_table(rows.sparkSession, shifts, blocks.schema)), list(block))
+    shifted = stored.join(small_table(rows.sparkSession, shifts, blocks.schema), list(block))
     return shifted.withColumn(name, F.expr(f"{name} + _shift")).drop(*blocks.columns)

@@ -45,7 +45,8 @@ def planning_problems(roster: DataFrame, menus: DataFrame, rules: TripRules = DE
         ``hi``, and the columns of ``COST_TABLES`` and ``DETAIL_TABLES``, each indexed by member and
         then by option. Spark builds only those that are read.
     """
-    seats = with_menus(roster, menus)
+    # Later joins would add this filter on their own; stating it lets all readers of the result share one shuffle.
+    seats = with_menus(roster, menus).where("group_id IS NOT NULL")
     return _gather(seats, ["group_id"], rules).where("_plannable").drop("_plannable")
 
 

@@ -1,4 +1,4 @@
-"""Finding hot keys, and an equi-join that stays balanced when one holds a large share of the rows.
+"""Finding hot keys, and joins that stay balanced when one of them holds a large share of the rows.
 
 Adaptive execution splits a skewed partition only if both sides of the join were just shuffled and
 nothing afterwards relies on the join's partitioning. Most joins here follow or feed an aggregate, so
@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.session import task_count
+from flockplan.session import materialize, task_count
 
 SHARD = "_shard"
 ROWS_PER_SHARD = 2_000
 SHARDS_PER_TASK = 4
+BROADCAST_BYTES = 32 << 20
 _ANY_SHARD = 2**31 - 1
 
 
@@ -84,3 +85,25 @@ def is_balanced(rows: DataFrame, keys: Sequence[str]) -> bool:
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     [(largest, total)] = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").collect()
     return largest <= max(ROWS_PER_SHARD, total / task_count(rows.sparkSession))
+
+
+class KeySet:
+    """The distinct keys of an update, for picking its rows out of much larger tables.
+
+    The keys are stored and measured once. Up to ``BROADCAST_BYTES`` they are broadcast, so that the large
+    tables are only scanned; beyond that they are joined by a shuffle.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        self._on = list(on)
+        self._keys = materialize(rows.select(*on).distinct())
+        [(size,)] = self._keys.selectExpr("coalesce(sum(32 + octet_length(to_json(struct(*)))), 0)").collect()
+        self._small = size <= BROADCAST_BYTES
+
+    def pick(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Exactly the ``rows`` with one of the keys. ``spread_by`` is as in :func:`lookup_join`."""
+        return self.narrow(rows) if self._small else lookup_join(rows, self._keys, self._on, spread_by)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the ``rows`` with other keys ahead of a join on them, if that takes no shuffle."""
+        return rows.join(F.broadcast(self._keys), self._on, "left_semi") if self._small else rows

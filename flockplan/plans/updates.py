@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flockplan.operators.itinerary import as_text
 from flockplan.operators.problems import planning_problems
 from flockplan.operators.roster import flatten_groups
-from flockplan.operators.skew import lookup_join
+from flockplan.operators.skew import KeySet
 from flockplan.operators.solving import exact_optimum
 from flockplan.operators.timetable import IS_FLIGHT, changed_airports, latest_changes, number_options, parse_flights
 from flockplan.schemas import TEXT_ITINERARY, column_names
@@ -35,7 +35,8 @@ class StoredTimetable:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply those ``changes`` that are newer than what their lines have seen."""
-        stored = self._table.read().selectExpr("line_no", "struct(* EXCEPT (line_no)) AS stored")
+        touched = self._table.read(only=KeySet(changes, ["line_no"]))
+        stored = touched.selectExpr("line_no", "struct(* EXCEPT (line_no)) AS stored")
         compared = latest_changes(changes).join(stored, "line_no", "left")
         newer = compared.where(
             "stored.change_id IS NULL OR (changed_at, change_id) > (stored.changed_at, stored.change_id)"
@@ -83,8 +84,8 @@ class StoredPlans:
         Returns ``group_id, old_cost, new_genes, new_cost`` for these groups, with nulls where a group
         isn't plannable.
         """
-        changed = changed_airports(old_menus, new_menus)
-        affected_members = lookup_join(flatten_groups(groups), changed, ["origin"], spread_by=["group_id", "pos"])
+        changed = KeySet(changed_airports(old_menus, new_menus), ["origin"])
+        affected_members = changed.pick(flatten_groups(groups), spread_by=["group_id", "pos"])
         affected = materialize(groups.join(affected_members.select("group_id").distinct(), "group_id", "left_semi"))
         old = self.read().selectExpr("group_id", "cost AS old_cost")
         new = self._solve(affected, new_menus)

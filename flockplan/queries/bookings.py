@@ -9,6 +9,7 @@ from flockplan.operators.ranking import best_candidate
 from flockplan.operators.requests import select_groups
 from flockplan.operators.roster import flatten_groups
 from flockplan.operators.scoring import schedule_cost
+from flockplan.operators.skew import KeySet
 from flockplan.plans.updates import StoredItineraries
 from flockplan.queries.dataset import Dataset
 from flockplan.session import materialize, work_folder
@@ -39,6 +40,7 @@ def upsert_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = StoredItineraries(spark, work_folder(spark, "stored-itineraries"))
     stored.load(data.table("bookings"))
     roster = materialize(flatten_groups(select_groups(data.groups, data.table("plan_requests"))))
-    best = best_candidate(schedule_cost(data.candidates, planning_problems(roster, data.menus)))
+    candidates = KeySet(roster, ["group_id"]).narrow(data.candidates)
+    best = best_candidate(schedule_cost(candidates, planning_problems(roster, data.menus)))
     stored.merge(itinerary_table(best, roster, data.menus))
     return stored.read()

@@ -43,6 +43,7 @@ class TripRules:
     surcharge: int = 50
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "layout", Layout(self.layout))
         if self.max_options < 1:
             raise ValueError("max_options must be at least 1")
         if self.surcharge < 0:

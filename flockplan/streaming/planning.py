@@ -13,7 +13,7 @@ from flockplan.operators.ranking import CHEAPEST, RANK_ORDER
 from flockplan.operators.requests import named_groups
 from flockplan.operators.roster import close_gaps, current_roster, flatten_groups
 from flockplan.operators.scoring import schedule_cost
-from flockplan.operators.skew import lookup_join
+from flockplan.operators.skew import KeySet
 from flockplan.session import materialize, together
 from flockplan.settings import DEFAULT_RULES, SearchSettings, TripRules
 from flockplan.streaming.job import StreamJob
@@ -32,11 +32,11 @@ class BestCandidates(StreamJob):
         self._best = self._table("best", self._BEST, ["group_id"])
 
     def merge(self, delivery: DataFrame, batch_no: int) -> None:
-        scored = schedule_cost(delivery, self._problems, self._rules)
+        touched = KeySet(delivery, ["group_id"])
+        scored = schedule_cost(delivery, touched.narrow(self._problems), self._rules)
         arrived = scored.selectExpr("group_id", "1L AS valid_count", *RANK_ORDER)
-        known = self._best.read().join(delivery.select("group_id").distinct(), "group_id", "left_semi")
-        together = known.unionByName(arrived).groupBy("group_id")
-        best = together.agg(F.expr("sum(valid_count) AS valid_count"), F.expr(f"{CHEAPEST} AS best"))
+        by_group = self._best.read(only=touched).unionByName(arrived).groupBy("group_id")
+        best = by_group.agg(F.expr("sum(valid_count) AS valid_count"), F.expr(f"{CHEAPEST} AS best"))
         self._best.upsert(best.select("group_id", "valid_count", "best.*"), version=batch_no)
 
     def result(self) -> DataFrame:
@@ -78,9 +78,9 @@ class RequestLedger(StreamJob):
         )
 
     def merge(self, delivery: DataFrame, batch_no: int) -> None:
-        earlier = self._ledger.read().select("group_id", "status", "cost")
-        first_named = delivery.join(earlier, "group_id", "left_anti")
-        groups = materialize(self._groups.join(first_named, "group_id", "left_semi"))
+        named = KeySet(delivery, ["group_id"])
+        earlier = self._ledger.read(only=named).select("group_id", "status", "cost")
+        groups = materialize(named.pick(self._groups, spread_by=["group_id"]).join(earlier, "group_id", "left_anti"))
         roster = flatten_groups(groups)
         problems = planning_problems(roster, self._menus, self._rules)
         schedules = materialize(choose_schedules(problems, self._rules, self._search))
@@ -111,7 +111,7 @@ class RosterPlans(StreamJob):
         self._plans = self._table("plans", self._PLANS, ["group_id"])
 
     def merge(self, delivery: DataFrame, batch_no: int) -> None:
-        known = lookup_join(self._members.read(), delivery.select("group_id").distinct(), ["group_id"], ["pos"])
+        known = self._members.read(only=KeySet(delivery, ["group_id"]))
         roster = materialize(current_roster(known.unionByName(delivery)))
         together(
             self.spark,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flockplan.operators.ordering import ROW_NUMBER, number_all, with_preceding
-from flockplan.operators.skew import ROWS_PER_SHARD, SHARDS_PER_TASK, hot_keys, is_balanced, lookup_join
+from flockplan.operators.skew import ROWS_PER_SHARD, SHARDS_PER_TASK, KeySet, hot_keys, is_balanced, lookup_join
 from flockplan.queries import candidates, search
 from flockplan.session import task_count
 from tests.helpers import bag
@@ -48,6 +48,15 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(cluster, how):
     assert largest_share(joined) < 0.2
 
 
+@pytest.mark.parametrize(("allowed_bytes", "shuffled"), [(1 << 20, False), (100, True)])
+def test_keys_are_broadcast_only_while_they_are_small(cluster, monkeypatch, capsys, allowed_bytes, shuffled):
+    monkeypatch.setattr("flockplan.operators.skew.BROADCAST_BYTES", allowed_bytes)
+    rows, keys = keyed(cluster, "IF(id % 3 = 0, 0, id % 1000)"), KeySet(keyed(cluster, "id % 10"), ["key"])
+    picked = keys.pick(rows, spread_by=["id"])
+    assert ("SortMergeJoin" in plan_of(picked, capsys)) == shuffled == (keys.narrow(rows) is rows)
+    assert bag(picked.select(*rows.columns)) == bag(rows.where("key < 10"))
+
+
 def test_the_list_of_hot_keys_is_bounded(cluster):
     rows = keyed(cluster, "id % 100", count=100 * (ROWS_PER_SHARD + 1))
     assert hot_keys(rows, ["key"]).count() == SHARDS_PER_TASK * task_count(cluster) < 100

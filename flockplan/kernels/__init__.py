@@ -1,4 +1,4 @@
-"""NumPy steps that run inside Spark tasks, on a block of equally sized problems at a time.
+"""NumPy steps that run inside Spark tasks, on a block of similar problems at a time.
 
 The first axis of every array counts the problems of the block.
 """

@@ -31,13 +31,19 @@ class Domain(NamedTuple):
 class Evolution:
     """The searches of one block, advanced in lockstep.
 
-    Each search keeps only its *pool*: the candidates that may breed, best first.
+    Call :meth:`start` or :meth:`resume` first. Each search keeps only its *pool*: the candidates that may
+    breed, best first. A pool is not full if its generation had too few candidates that are not void.
 
     Attributes:
-        pool_size: How many places of each pool are taken.
         last_improved: The first generation that reached each search's best cost.
     """
 
+    last_improved: np.ndarray
+    _generation: int
+    _pool: np.ndarray
+    _costs: np.ndarray
+    _pool_size: np.ndarray
+
     def __init__(
         self,
         streams: np.ndarray,
@@ -63,7 +69,7 @@ class Evolution:
         """All candidates of the next generation: their genes, their costs and which of them are void."""
         rows, numbers = np.arange(len(self._streams)), np.arange(self.settings.population)
         bits = draw(self._streams[:, None], self._generation + 1, numbers, _LANES)
-        words, void = self._breed(rows, self._pool, self.pool_size[:, None], numbers, bits)
+        words, void = self._breed(rows, self._pool, self._pool_size[:, None], numbers, bits)
         return self._packing.unpack(words), self._score(words, self._data), void
 
     def start(self) -> None:
@@ -96,11 +102,12 @@ class Evolution:
         self._generation = generation
         self.last_improved = np.full(len(genes), generation)
         words = self._packing.pack(genes)
-        self._pool, self._costs, self.pool_size = self._select(words, self._score(words, self._data), void)
+        self._pool, self._costs, self._pool_size = self._select(words, self._score(words, self._data), void)
 
     def _run(self, rows: np.ndarray, generations: np.ndarray) -> None:
+        """Take the searches ``rows`` through consecutive ``generations``."""
         data = self._data_of(rows)
-        pool, costs, size = self._pool[:, rows], self._costs[rows], self.pool_size[rows]
+        pool, costs, size = self._pool[:, rows], self._costs[rows], self._pool_size[rows]
         # The places that hold a survivor in every search are neither bred nor scored again.
         kept = min(self.settings.survivors, size.min())
         numbers = np.arange(kept, self.settings.population)
@@ -114,12 +121,12 @@ class Evolution:
                 np.concatenate([costs[:, :kept], self._score(children, data)], axis=1),
                 void,
             )
-            counts = self._is_patient(rows, generation)
-            self.last_improved[rows[counts & (costs[:, 0] < best_before)]] = generation
+            # A search that runs out of patience is carried along to the end of the stretch, but not recorded.
+            going = self._is_patient(rows, generation)
+            self.last_improved[rows[going & (costs[:, 0] < best_before)]] = generation
             if self.settings.patience or generation == generations[-1]:
-                going = rows[counts]
-                self._pool[:, going], self._costs[going] = pool[:, counts], costs[counts]
-                self.pool_size[going] = size[counts]
+                self._pool[:, rows[going]] = pool[:, going]
+                self._costs[rows[going]], self._pool_size[rows[going]] = costs[going], size[going]
 
     def _is_patient(self, rows: np.ndarray, generation: int) -> np.ndarray:
         return generation - self.last_improved[rows] <= (self.settings.patience or generation)
@@ -149,6 +156,7 @@ class Evolution:
         first_place = settings.parents * np.arange(len(rows))[:, None]
         parent = first_place + np.where(survives, numbers, below(bits[PARENT], size))
         mate = first_place + below(bits[PARTNER], size)
+        # Survivors and mutants are cut beyond their last gene, which makes them plain copies of their parent.
         cut = 1 + below(bits[POSITION], np.maximum(1, count - 2)) + count * (survives | mutates)
         places = pool.reshape(len(pool), -1)
         children = self._packing.splice(places.take(parent, axis=1), places.take(mate, axis=1), cut)
@@ -161,7 +169,7 @@ class Evolution:
         down = self._packing.move(children, at, slot, -settings.step * heads, lo, hi)
         up = self._packing.move(children, at, slot, settings.step * (down == 0), lo, hi)
         void = np.zeros(mutates.shape, bool)
-        void[at] = down == up
+        void[at] = (down == 0) & (up == 0)
         return children, void
 
     def _settled(self, rows: np.ndarray) -> np.ndarray:
@@ -171,7 +179,7 @@ class Evolution:
         of its neighbours. If no neighbour outranks it, and no generation lacks a crossover to fill
         the pool's last place, the same pool recurs. Skipping such generations changes no result.
         """
-        full = self.pool_size[rows] == self.settings.parents
+        full = self._pool_size[rows] == self.settings.parents
         rows = rows[full & (self._pool[:, rows, 0] == self._pool[:, rows, -1]).all(axis=0)]
         moves = np.arange(2 * self._gene_count[rows].max(initial=0))
         for first in range(0, len(moves), self.settings.population):

@@ -1,4 +1,4 @@
-"""Runs a NumPy step over the rows of a table, a block of equally shaped rows at a time."""
+"""Runs a NumPy step over the rows of a table, a block of similar rows at a time."""
 
 from __future__ import annotations
 
@@ -36,7 +36,8 @@ def map_blocks(
         reads: The columns that ``step`` needs; they hold no nulls.
         adds: The schema of the new columns.
         keep: The columns that pass through.
-        alike: SQL for values that all rows of a block must share, such as a list's length.
+        alike: SQL for values that all rows of a block must share, such as a list's length. Rows that
+            differ in size only share a block while that wastes little.
         cells_per_row: SQL for the working memory of a row, in numbers. It sets the size of a block.
     """
     added = StructType.fromDDL(adds)

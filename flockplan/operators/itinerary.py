@@ -39,7 +39,9 @@ def itinerary_table(
 def look_up_flights(choices: DataFrame, roster: DataFrame, menus: DataFrame) -> DataFrame:
     """Add the traveller and both flights to rows of ``group_id, pos, out_option, return_option``."""
     # Both sides grow with the data, and Spark underestimates rows that come from exploded lists.
-    seats = with_menus(roster.join(choices.hint("merge"), ["group_id", "pos"]), menus, roster=roster)
+    seated = choices.join(roster.hint("merge"), ["group_id", "pos"], "left")
+    no_one = "raise_error(concat('group ', group_id, ' has no member at position ', pos, '; see close_gaps'))"
+    seats = with_menus(seated.withColumn("origin", F.expr(f"coalesce(origin, {no_one})")), menus, roster=roster)
     return seats.selectExpr(f"* EXCEPT ({', '.join(_MENU_FIELDS)})", *picked_fields(_MENU_FIELDS))
 
 
@@ -55,7 +57,10 @@ def choose_schedules(
 def plan_group_travel(
     roster: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES, search: SearchSettings | None = None
 ) -> DataFrame:
-    """The :func:`itinerary_table` of every plannable group, with flights that keep fares and waiting low."""
+    """The :func:`itinerary_table` of every plannable group, with flights that keep fares and waiting low.
+
+    The roster's ``pos`` must count from 0 without gaps. ``find_unplannable`` tells why a group is missing.
+    """
     schedules = choose_schedules(planning_problems(roster, menus, rules), rules, search)
     return itinerary_table(schedules, roster, menus, rules)
 

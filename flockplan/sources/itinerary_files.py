@@ -33,15 +33,19 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
+def published_form(itineraries: DataFrame) -> DataFrame:
+    """Itineraries as the nine text columns of ``HEADER``."""
+    return as_text(itineraries).select(*HEADER).toDF(*HEADER.values())
+
+
 def write_itineraries(itineraries: DataFrame, folder: str) -> str:
     """Publish comma-separated files that replace, at one stroke, those published in ``folder`` before.
 
     A null is written as nothing and empty text as ``""``. Returns the subfolder with the new files.
     """
-    writer = as_text(itineraries).select(*HEADER).toDF(*HEADER.values()).write
+    writer = published_form(itineraries).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     versions = VersionedFolder(itineraries.sparkSession, folder)
-    write = writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv
-    return versions.publish(versions.next_number(), whole=True, write=write)
+    return versions.publish(versions.next_number(), whole=True, write=writer.csv)
 
 
 def read_itineraries(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The planning and update jobs: what they write, what they refuse, and how they restart."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from flockplan import cli, schemas
 from flockplan.operators.itinerary import plan_group_travel
@@ -98,6 +99,11 @@ def test_a_stream_job_catches_up_with_its_inbox(spark, command, tmp_path, capsys
     assert "|pair|1|1|planned|650|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_roster_with_gaps_fails_instead_of_losing_travellers(awkward):
+    with pytest.raises(PySparkException, match="has no member at position"):
+        plan_group_travel(awkward.roster.withColumn("pos", 2 * awkward.roster.pos), awkward.menus).collect()
+
+
 def test_strict_planning_refuses_unplannable_groups(spark, tmp_path):
     groups, lines = groups_from_mapping(spark, GROUPS), lines_table(spark, TINY_TIMETABLE)
     with pytest.raises(UnplannableError, match="no_outbound_route in group 'lost' at position 1"):

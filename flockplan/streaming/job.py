@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,20 @@ from flockplan.session import materialize
 from flockplan.sources.versioned import KeyedTable
 
 
+def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Pass on each id of a stream only the first time that it occurs.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies of one row
+    would all go to one task. They are therefore thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 class StreamJob(ABC):
     """A stream whose micro-batches are merged into tables below ``folder``.
 

@@ -16,7 +16,7 @@ from flockplan.operators.scoring import schedule_cost
 from flockplan.operators.skew import KeySet
 from flockplan.session import materialize, together
 from flockplan.settings import DEFAULT_RULES, SearchSettings, TripRules
-from flockplan.streaming.job import StreamJob
+from flockplan.streaming.job import StreamJob, without_copies
 
 
 class BestCandidates(StreamJob):
@@ -69,7 +69,7 @@ class RequestLedger(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            named_groups(stream.dropDuplicates(["request_id"]))
+            named_groups(without_copies(stream, "request_id"))
             .groupBy("group_id")
             .agg(
                 F.expr("count(*) AS request_count"),

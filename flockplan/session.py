@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ RECOMMENDED_CONFIG = {
 # Streams remember every id that they have seen, which in time outgrows the default store in memory.
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(app_name: str = "flockplan", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. Any other session works as well."""
@@ -36,10 +39,30 @@ def build_session(app_name: str = "flockplan", config: Mapping[str, str] | None
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have to keep the whole cluster busy."""
+    """How many tasks a stage should have to keep the whole cluster busy.
+
+    That is the configured number of shuffle partitions, and at least one per core. Spark's default of 200
+    counts only on a cluster, which may still grow.
+    """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    partitions = initial or spark.conf.get(_SHUFFLE_PARTITIONS, "1" if _is_local(spark) else "200")
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def partitions_for_state(spark: SparkSession) -> Iterator[None]:
+    """Have streams that start meanwhile split their state into :func:`task_count` parts, unless configured.
+
+    A stream keeps that number for life, and Spark never merges such partitions, however empty they are.
+    """
+    unconfigured = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
+    if unconfigured:
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(task_count(spark)))
+    try:
+        yield
+    finally:
+        if unconfigured:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="flockplan-")
     if in_use is None:
@@ -82,3 +105,7 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as threads:
         started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flockplan.session import materialize
+from flockplan.session import materialize, partitions_for_state
 from flockplan.sources.versioned import KeyedTable
 
 
@@ -65,7 +65,8 @@ class StreamJob(ABC):
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(merge)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        with partitions_for_state(stream.sparkSession):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def watch(self, inbox: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The stream of the Parquet files that arrive in ``inbox``. A backlog is cut into several micro-batches."""

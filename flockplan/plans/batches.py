@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from flockplan.operators.timetable import airport_menus, require_readable, timet
 from flockplan.plans.travel import DEFAULT_OPTIONS, ITINERARY_COLUMNS, PlanOptions
 from flockplan.session import materialize, small_table, together
 from flockplan.settings import DEFAULT_RULES, TripRules
-from flockplan.sources.versioned import KeyedTable, Markers
+from flockplan.sources.folders import Folder
+from flockplan.sources.versioned import KeyedTable
 
 _MANIFEST = "batch_id int, group_no bigint, group_id string, group_size int"
 
@@ -25,9 +27,10 @@ _MANIFEST = "batch_id int, group_no bigint, group_id string, group_size int"
 class BatchOutput:
     """The folder of a batched run.
 
-    Output lies in ``itineraries/batch_id=B/run_no=R`` and ``skipped_groups/batch_id=B/run_no=R``. A
-    marker in ``_finished`` says which run's output of a batch counts. Whatever an interrupted run left
-    behind has no marker, and the next run's output takes its place.
+    ``itineraries`` and ``skipped_groups`` are plain Parquet tables with a folder per finished batch. Each
+    run writes below ``_drafts`` first. A batch is finished once a marker in ``_finished`` names its run, and
+    only then is that run's draft moved into place. What an interrupted run drafted without a marker is
+    never published; the next run's draft takes its place.
 
     Attributes:
         manifest: The batch of every group, fixed by the first run.
@@ -35,14 +38,14 @@ class BatchOutput:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
-        self._runs, self._finished = Markers(spark, f"{folder}/_runs"), Markers(spark, f"{folder}/_finished")
+        self._spark, self._folder = spark, Folder(spark, folder)
         self.manifest = KeyedTable(spark, f"{folder}/manifest", _MANIFEST, ["group_id"])
         self.rejected_lines = KeyedTable(spark, f"{folder}/rejected_lines", schemas.REJECTS, ["line_no"])
 
     def finished(self) -> dict[int, int]:
         """For each finished batch, the run that finished it."""
-        return {int(batch): int(run) for batch, run in (name.split("-in-run-") for name in self._finished.names())}
+        markers = (name.split("-in-run-") for name in self._folder.names("_finished"))
+        return {int(batch): int(run_no) for batch, run_no in markers}
 
     def itineraries(self) -> DataFrame:
         """The itineraries of the finished batches, with their ``batch_id``."""
@@ -77,32 +80,37 @@ class BatchOutput:
 
     def check_settings(self, fingerprint: str) -> None:
         """Refuse to mix batches that were planned in different ways."""
-        if any(not name.endswith(fingerprint) for name in self._runs.names()):
+        if any(not name.endswith(fingerprint) for name in self._folder.names("_runs")):
             raise ValueError(f"{self._folder} holds a run with other settings or another number of batches")
 
     def begin_run(self, fingerprint: str) -> int:
         """Record the start of a run and return its number, from 1."""
-        run_no = len(self._runs.names()) + 1
-        self._runs.record(f"{run_no}-{fingerprint}")
+        run_no = len(self._folder.names("_runs")) + 1
+        self._folder.mark(f"_runs/{run_no}-{fingerprint}")
         return run_no
 
-    def write(self, name: str, rows: DataFrame, run_no: int) -> None:
-        """Add ``itineraries`` or ``skipped_groups`` of some batches; they don't count until marked."""
-        writer = rows.withColumn("run_no", F.lit(run_no)).write
-        writer.partitionBy("batch_id", "run_no").mode("append").parquet(f"{self._folder}/{name}")
+    def draft(self, table: str, rows: DataFrame, run_no: int) -> None:
+        """Write the ``itineraries`` or ``skipped_groups`` of some batches, without publishing them."""
+        rows.write.partitionBy("batch_id").mode("append").parquet(f"{self._folder.path}/_drafts/{run_no}/{table}")
 
     def mark_finished(self, batches: Collection[int], run_no: int) -> None:
-        """Make the output that run ``run_no`` wrote for ``batches`` count."""
+        """Record that the drafts of run ``run_no`` are the output of ``batches``."""
         for batch in batches:
-            self._finished.record(f"{batch}-in-run-{run_no}")
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        finished = ", ".join(f"'{batch}/{run}'" for batch, run in self.finished().items())
-        if not finished:
+            self._folder.mark(f"_finished/{batch}-in-run-{run_no}")
+
+    def publish(self) -> None:
+        """Move the drafts of all finished batches into place, as far as that is still to be done."""
+        finished = self.finished()
+        for run_no, table in product(set(finished.values()), ("itineraries", "skipped_groups")):
+            ready = {f"batch_id={batch}" for batch in finished if finished[batch] == run_no}
+            for name in ready.intersection(self._folder.names(f"_drafts/{run_no}/{table}")):
+                self._folder.move(f"_drafts/{run_no}/{table}/{name}", f"{table}/{name}")
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        if not self._folder.names(table):
             return small_table(self._spark, [], f"batch_id int, {schema}")
-        stored = self._spark.read.schema(f"{schema}, batch_id int, run_no int").parquet(f"{self._folder}/{name}")
-        counted = stored.where(f"concat_ws('/', batch_id, run_no) IN ({finished})")
-        return counted.select("batch_id", *schemas.column_names(schema))
+        stored = self._spark.read.schema(f"{schema}, batch_id int").parquet(f"{self._folder.path}/{table}")
+        return stored.select("batch_id", *schemas.column_names(schema))
 
 
 class BatchRun:
@@ -134,7 +142,7 @@ class BatchRun:
         self._groups = groups.join(output.manifest.read().select("group_id", "batch_id"), "group_id")
 
     def plan(self, batches: Collection[int]) -> None:
-        """Plan ``batches`` together, across the whole cluster, and write their output."""
+        """Plan ``batches`` together, across the whole cluster, and draft their output."""
         rules, search = self._options.rules, self._options.search
         groups = materialize(self._groups.where(F.expr("batch_id").isin(*batches)))
         findings = find_unplannable(groups, self._menus, rules=rules).where("blocking")
@@ -142,13 +150,14 @@ class BatchRun:
         planned = plan_group_travel(flatten_groups(groups), self._menus, rules, search)
         together(
             groups.sparkSession,
-            lambda: self._output.write("itineraries", planned.select(*ITINERARY_COLUMNS, "batch_id"), self.run_no),
-            lambda: self._output.write("skipped_groups", skipped, self.run_no),
+            lambda: self._output.draft("itineraries", planned.select(*ITINERARY_COLUMNS, "batch_id"), self.run_no),
+            lambda: self._output.draft("skipped_groups", skipped, self.run_no),
         )
 
     def finish(self, batches: Collection[int]) -> None:
-        """Record planned ``batches`` as finished."""
+        """Record planned ``batches`` as finished, and publish them."""
         self._output.mark_finished(batches, self.run_no)
+        self._output.publish()
 
 
 def plan_batches(
@@ -178,6 +187,7 @@ def plan_batches(
         raise ValueError(f"batches are numbered from 0 to {num_batches - 1}")
     output = BatchOutput(groups.sparkSession, folder)
     output.check_settings(_fingerprint(num_batches, options))
+    output.publish()
     pending = sorted(wanted - set(output.finished()))
     if pending:
         run = BatchRun(output, groups, lines, num_batches, options)

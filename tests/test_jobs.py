@@ -126,7 +126,8 @@ def test_a_restart_finishes_an_interrupted_run_without_touching_finished_batches
     assert output.finished() == {0: 1, 1: 2, 2: 2}
     assert files_below(tmp_path / "itineraries/batch_id=0") == finished_files
     unbatched = plan_group_travel(awkward.roster, awkward.menus, search=options.search)
-    assert bag(output.itineraries().drop("batch_id")) == bag(unbatched.select(*ITINERARY_COLUMNS))
+    for published in (output.itineraries(), spark.read.parquet(f"{folder}/itineraries")):
+        assert bag(published.drop("batch_id")) == bag(unbatched.select(*ITINERARY_COLUMNS))
 
     all_files = files_below(tmp_path)
     plan_batches(awkward.groups, awkward.lines, folder, num_batches=3, options=options)
@@ -135,6 +136,20 @@ def test_a_restart_finishes_an_interrupted_run_without_touching_finished_batches
     assert files_below(tmp_path) == all_files
 
 
+def test_a_restart_publishes_a_batch_that_was_finished_just_before_the_stop(spark, tmp_path):
+    groups, lines = groups_from_mapping(spark, GROUPS), lines_table(spark, TINY_TIMETABLE)
+    output = BatchOutput(spark, str(tmp_path))
+    interrupted = BatchRun(output, groups, lines, num_batches=1)
+    interrupted.plan([0])
+    output.mark_finished([0], interrupted.run_no)
+    (tmp_path / "itineraries/batch_id=0").mkdir(parents=True)
+
+    plan_batches(groups, lines, str(tmp_path), num_batches=1)
+    assert output.finished() == {0: 1}
+    assert sorted(output.itineraries().drop("batch_id").collect()) == PAIR_PLAN
+    assert output.skipped_groups().count() == 3
+
+
 def test_a_late_old_change_neither_overrides_nor_revives_a_line(spark, tmp_path):
     stored = StoredTimetable(spark, str(tmp_path))
     stored.load(lines_table(spark, ["one", "two", "three"]))

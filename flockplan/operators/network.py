@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.skew import hot_keys, lookup_join
+from flockplan.operators.skew import KeySet, lookup_join, measure, sized_join
 from flockplan.session import materialize
 from flockplan.settings import DEFAULT_RULES, MINUTES_PER_DAY, TripRules
 
@@ -37,7 +37,8 @@ def connecting_flights(
     last_steps = steps.where(hub == F.expr("far"))
     homes = roster.select("origin").where(hub != F.expr("origin")).distinct()
     needed = homes.selectExpr("origin AS near", "explode(array('out', 'return')) AS leg")
-    stranded = materialize(needed.join(last_steps.select("near", "leg").distinct(), ["near", "leg"], "left_anti"))
+    served = last_steps.select("near", "leg").distinct()
+    stranded = KeySet(needed.join(served, ["near", "leg"], "left_anti"), ["near", "leg"])
 
     onward = (
         last_steps.groupBy("leg", "near", "near_min")
@@ -45,7 +46,7 @@ def connecting_flights(
         .groupBy("leg", F.expr("near AS far"))
         .agg(F.expr("collect_list(flight) AS onward"))
     )
-    first_steps = lookup_join(steps.where("near != far"), stranded, ["near", "leg"], spread_by=["line_no"])
+    first_steps = stranded.pick(steps.where("near != far"), spread_by=["line_no"])
     connections = f"""transform(onward, other -> struct(
         price + other.price AS price,
         pmod(IF(leg = 'out', 1, -1) * (other.near_min - far_min), {MINUTES_PER_DAY}) AS layover,
@@ -54,11 +55,11 @@ def connecting_flights(
         far AS via))"""
     feasible = f"filter({connections}, way -> way.layover BETWEEN {min_layover:d} AND {max_layover:d})"
     best = (
-        lookup_join(first_steps, onward, ["far", "leg"], spread_by=["line_no"], hot=hot_keys(steps, ["far", "leg"]))
+        lookup_join(first_steps, onward, ["far", "leg"], spread_by=["line_no"])
         .groupBy("near", "leg")
         .agg(F.expr(f"min(array_min({feasible})) AS best"))
     )
-    return stranded.join(best, ["near", "leg"], "left").selectExpr(
+    return stranded.keys.join(best, ["near", "leg"], "left").selectExpr(
         "near AS origin", "leg", "best.via", "best.first_line_no", "best.second_line_no", "best.layover", "best.price"
     )
 
@@ -72,12 +73,11 @@ def cheapest_paths_to_hub(flights: DataFrame, rules: TripRules = DEFAULT_RULES)
     hub = F.lit(rules.destination)
     usable = flights.where((hub != F.expr("origin")) & F.expr("price > 0"))
     routes = materialize(usable.groupBy("origin", "dest").agg(F.expr("min(price) AS price")))
-    busy_airports = materialize(hot_keys(routes, ["dest"]))
     paths = routes.where(hub == F.expr("dest")).selectExpr(
         "origin AS airport", "struct(price AS total_price, 1 AS legs, dest AS next_airport) AS path", "true AS improved"
     )
-    while not (frontier := paths.where("improved").selectExpr("airport AS dest", "path")).isEmpty():
-        longer = lookup_join(routes, frontier, ["dest"], spread_by=["origin"], hot=busy_airports).selectExpr(
+    while size := measure(frontier := paths.where("improved").selectExpr("airport AS dest", "path")):
+        longer = sized_join(routes, frontier, size, ["dest"], spread_by=["origin"]).selectExpr(
             "origin AS airport",
             "struct(path.total_price + price AS total_price, path.legs + 1 AS legs, dest AS next_airport) AS path",
             "true AS improved",

@@ -36,7 +36,7 @@ def lookup_join(
 
     Args:
         rows: The side whose keys may be skewed.
-        lookup: The side with few rows per key. It may be large: it is never broadcast.
+        lookup: The side with few rows per key. It may be large: no broadcast is forced.
         on: The key columns.
         spread_by: Columns of ``rows`` that vary within a key.
         how: ``inner`` or ``left``.
@@ -58,8 +58,8 @@ def lookup_join(
     copies = lookup.join(hot, on, "left").selectExpr(
         "* EXCEPT (_shards)", f"explode(sequence(0, coalesce(_shards, 1) - 1)) AS {SHARD}"
     )
-    # Left to its size estimates, Spark might broadcast ``rows``, which would reunite the shards of a key.
-    joined = salted.join(copies.hint("merge"), [*on, SHARD], how)
+    # In an inner join Spark might broadcast ``rows``, which would reunite the shards of a key.
+    joined = salted.join(copies.hint("merge") if how == "inner" else copies, [*on, SHARD], how)
     return joined if keep_shard else joined.drop(SHARD)
 
 
@@ -87,8 +87,21 @@ def is_balanced(rows: DataFrame, keys: Sequence[str]) -> bool:
     return largest <= max(ROWS_PER_SHARD, total / task_count(rows.sparkSession))
 
 
+def measure(rows: DataFrame) -> int:
+    """About how many bytes the stored ``rows`` would take in a broadcast; 0 if there are none."""
+    [(size,)] = rows.selectExpr("coalesce(sum(32 + octet_length(to_json(struct(*)))), 0)").collect()
+    return size
+
+
+def sized_join(rows: DataFrame, lookup: DataFrame, size: int, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join that broadcasts ``lookup`` if its measured ``size`` allows, and is salted otherwise."""
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on))
+    return lookup_join(rows, lookup, on, spread_by)
+
+
 class KeySet:
-    """The distinct keys of an update, for picking its rows out of much larger tables.
+    """The distinct ``keys`` of some rows, such as an update, for picking theirs out of much larger tables.
 
     The keys are stored and measured once. Up to ``BROADCAST_BYTES`` they are broadcast, so that the large
     tables are only scanned; beyond that they are joined by a shuffle.
@@ -96,14 +109,13 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
         self._on = list(on)
-        self._keys = materialize(rows.select(*on).distinct())
-        [(size,)] = self._keys.selectExpr("coalesce(sum(32 + octet_length(to_json(struct(*)))), 0)").collect()
-        self._small = size <= BROADCAST_BYTES
+        self.keys = materialize(rows.select(*on).distinct())
+        self._size = measure(self.keys)
 
     def pick(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Exactly the ``rows`` with one of the keys. ``spread_by`` is as in :func:`lookup_join`."""
-        return self.narrow(rows) if self._small else lookup_join(rows, self._keys, self._on, spread_by)
+        return sized_join(rows, self.keys, self._size, self._on, spread_by)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the ``rows`` with other keys ahead of a join on them, if that takes no shuffle."""
-        return rows.join(F.broadcast(self._keys), self._on, "left_semi") if self._small else rows
+        return rows.join(F.broadcast(self.keys), self._on, "left_semi") if self._size <= BROADCAST_BYTES else rows

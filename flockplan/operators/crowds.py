@@ -20,6 +20,7 @@ from flockplan.session import materialize
 from flockplan.settings import DEFAULT_RULES, MINUTES_PER_DAY, TripRules
 
 CROWD_SIZE = 5_000
+GENES_PER_PAGE = 5_000
 
 
 def split_crowds(roster: DataFrame, crowd_size: int = CROWD_SIZE) -> tuple[DataFrame, DataFrame | None]:
@@ -128,6 +129,8 @@ def _summed_steps(slots: DataFrame) -> DataFrame:
 
 
 def _best_limits(cells: DataFrame, sizes: DataFrame, rules: TripRules) -> DataFrame:
+    """Each cheapest pair of time ``limits``, with its ``cost``, for the groups in ``sizes``."""
+
     def choose(steps: pa.Table, size: pa.Table) -> pa.Table:
         if not len(size):
             return pa.table({})
@@ -151,6 +154,6 @@ def _smallest_list(picks: DataFrame) -> DataFrame:
 
 
 def _paged(genes: DataFrame, keys: list[str]) -> DataFrame:
-    return genes.groupBy(*keys, F.expr(f"slot div {CROWD_SIZE} AS page")).agg(
+    return genes.groupBy(*keys, F.expr(f"slot div {GENES_PER_PAGE} AS page")).agg(
         F.expr("sort_array(collect_list(struct(slot, gene))).gene AS genes")
     )

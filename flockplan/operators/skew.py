@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flockplan.session import materialize, task_count
 
 SHARD = "_shard"
+# A key is worth splitting above this many rows. Several shards per task even out the luck of hashing.
 ROWS_PER_SHARD = 2_000
 SHARDS_PER_TASK = 4
 BROADCAST_BYTES = 32 << 20

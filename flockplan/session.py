@@ -16,15 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RECOMMENDED_CONFIG = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Without this, a stream would leave the checkpoints of all its micro-batches behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more than the default 100 classes, and every batch needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The scoring stage stacks five sorts and aggregates, and each reserves a page, by default of up to 64 MB.
     "spark.buffer.pageSize": "4m",
+    # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Streams remember every id that they have seen, which in time outgrows the default store in memory.

@@ -23,7 +23,8 @@ def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+            _, firsts = np.unique(batch[id_column].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
 

@@ -8,14 +8,17 @@ from flockplan.kernels.exact import cheapest_genes
 from flockplan.kernels.slots import slot_tables
 from flockplan.kernels.travel import longest_wait_cost, schedule_cost
 from flockplan.operators.crowds import crowd_choices, crowd_optimum, crowd_schedules, split_crowds
-from flockplan.operators.itinerary import plan_group_travel
+from flockplan.operators.itinerary import choose_schedules, plan_group_travel
 from flockplan.operators.problems import planning_problems
+from flockplan.operators.roster import flatten_groups
 from flockplan.operators.solving import exact_optimum, polish_schedules
+from flockplan.operators.timetable import airport_menus
 from flockplan.queries import optimum
 from flockplan.session import materialize
 from flockplan.settings import Layout, TripRules
+from flockplan.sources.tables import groups_from_mapping
 from tests.brute_force import Option, Trip, read_trips
-from tests.helpers import bag, parse_genes
+from tests.helpers import bag, lines_table, parse_genes
 
 _OPTIONS = st.builds(
     Option, st.sampled_from([-1, 0, 0, 1, 2, 60, 999_999_999]), st.sampled_from([0, 599, 600, 601, 602, 1439])
@@ -92,7 +95,8 @@ def test_small_groups_get_the_optimum_of_trying_everything(awkward, awkward_dir,
 
 
 @pytest.mark.parametrize("layout", Layout)
-def test_a_group_that_is_split_between_tasks_gets_the_same_optimum(awkward, layout):
+def test_a_group_that_is_split_between_tasks_gets_the_same_optimum(awkward, monkeypatch, layout):
+    monkeypatch.setattr("flockplan.operators.crowds.GENES_PER_PAGE", 2)
     rules, roster = TripRules(layout=layout), awkward.roster
     genes = materialize(crowd_optimum(roster, awkward.menus, rules))
     whole = exact_optimum(planning_problems(roster, awkward.menus, rules), rules)
@@ -101,6 +105,19 @@ def test_a_group_that_is_split_between_tasks_gets_the_same_optimum(awkward, layo
     assert bag(choices) == bag(plan_group_travel(roster, awkward.menus, rules).select(*choices.columns))
 
 
+@pytest.mark.parametrize("layout", Layout)
+def test_equally_cheap_times_of_day_go_to_the_smallest_genes(spark, monkeypatch, layout):
+    monkeypatch.setattr("flockplan.operators.crowds.GENES_PER_PAGE", 2)
+    fares = {12: 9, 15: 5, 6: 5, 20: 5}
+    texts = [f"{route},{hour}:00,{hour}:00,{fares[hour]}" for route in ("AAA,HUB", "HUB,AAA") for hour in fares]
+    rules = TripRules(layout=layout)
+    menus = materialize(airport_menus(lines_table(spark, texts)))
+    roster = flatten_groups(groups_from_mapping(spark, {"g": [("Ana", "AAA")] * 3}))
+    expected = ("g", [1, 1, 1, 1, 0, 0] if layout is Layout.CHAINED else [1] * 6, 30)
+    assert choose_schedules(planning_problems(roster, menus, rules), rules).collect() == [expected]
+    assert crowd_schedules(crowd_optimum(roster, menus, rules)).collect() == [expected]
+
+
 def test_crowds_are_told_from_ordinary_groups(awkward):
     assert split_crowds(awkward.roster)[1] is None
     ordinary, crowds = split_crowds(awkward.roster, crowd_size=9)

@@ -37,7 +37,7 @@ def lookup_join(
 
     Args:
         rows: The side whose keys may be skewed.
-        lookup: The side with few rows per key. It may be large: no broadcast is forced.
+        lookup: The side with few rows per key. It may be large; for a small one see :func:`sized_join`.
         on: The key columns.
         spread_by: Columns of ``rows`` that vary within a key.
         how: ``inner`` or ``left``.
@@ -59,8 +59,8 @@ def lookup_join(
     copies = lookup.join(hot, on, "left").selectExpr(
         "* EXCEPT (_shards)", f"explode(sequence(0, coalesce(_shards, 1) - 1)) AS {SHARD}"
     )
-    # In an inner join Spark might broadcast ``rows``, which would reunite the shards of a key.
-    joined = salted.join(copies.hint("merge") if how == "inner" else copies, [*on, SHARD], how)
+    # Without the shuffle, nothing would be spread: a broadcast leaves the work where the other side lies.
+    joined = salted.join(copies.hint("merge"), [*on, SHARD], how)
     return joined if keep_shard else joined.drop(SHARD)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.operators.ordering import ROW_NUMBER, with_preceding
+from flockplan.operators.scoring import used_slots
 from flockplan.settings import DEFAULT_RULES, TripRules
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
@@ -32,7 +33,7 @@ def population_stats(candidates: DataFrame, scored: DataFrame, rules: TripRules
     )
     valid = scored.groupBy("group_id").agg(
         F.expr("count(*) AS valid_count"),
-        F.expr(f"count(DISTINCT {_used_genes(rules)}) AS distinct_schedules"),
+        F.expr(f"count(DISTINCT {used_slots('genes', rules.layout)}) AS distinct_schedules"),
         F.expr("min(cost) AS min_cost"),
         F.expr("max(cost) AS max_cost"),
         F.expr("avg(cost) AS mean_cost"),
@@ -103,7 +104,7 @@ def explored_schedules(scored: DataFrame, rules: TripRules = DEFAULT_RULES) -> D
     """Estimates of how many different schedules were tried on each day, and up to it."""
     daily = scored.groupBy(F.expr("to_date(created_at) AS created_day")).agg(
         F.expr("count(*) AS candidate_count"),
-        F.expr(f"hll_sketch_agg(xxhash64(group_id, {_used_genes(rules)}), {_SKETCH_BITS}) AS sketch"),
+        F.expr(f"hll_sketch_agg(xxhash64(group_id, {used_slots('genes', rules.layout)}), {_SKETCH_BITS}) AS sketch"),
     )
     # This window has no partitions, but sees only one small sketch per calendar day.
     return daily.selectExpr(
@@ -112,7 +113,3 @@ def explored_schedules(scored: DataFrame, rules: TripRules = DEFAULT_RULES) -> D
         "hll_sketch_estimate(sketch) AS day_schedules",
         "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY created_day)) AS total_schedules",
     )
-
-
-def _used_genes(rules: TripRules) -> str:
-    return f"slice(genes, 1, {rules.layout.stride} * (group_size - 1) + 2)"

@@ -39,9 +39,15 @@ def close_gaps(roster: DataFrame, sizes_from: DataFrame | None = None) -> DataFr
     return numbered.withColumn("pos", F.expr("int(pos)"))
 
 
-def collect_rosters(roster: DataFrame) -> DataFrame:
-    """Nested groups, ``group_id, members``, with the members of a roster in ``pos`` order."""
-    listed = roster.groupBy("group_id").agg(F.expr("sort_array(collect_list(struct(pos, traveller, origin))) AS seats"))
-    return listed.selectExpr(
-        "group_id", "transform(seats, seat -> struct(seat.traveller AS traveller, seat.origin AS origin)) AS members"
+def collect_rosters(roster: DataFrame, page_size: int = 10_000) -> DataFrame:
+    """Nested groups, ``group_id, members``, with the members of a roster in ``pos`` order.
+
+    Each run of ``page_size`` positions is gathered and sorted on its own, so the task that builds a large
+    group's row only has to put finished pages end to end.
+    """
+    pages = roster.groupBy("group_id", F.expr(f"pos div {page_size:d} AS page_no")).agg(
+        F.expr("sort_array(collect_list(struct(pos, struct(traveller, origin) AS member))).member AS members")
+    )
+    return pages.groupBy("group_id").agg(
+        F.expr("flatten(sort_array(collect_list(struct(page_no, members))).members) AS members")
     )

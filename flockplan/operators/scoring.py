@@ -1,7 +1,7 @@
 """Checking, decoding and scoring candidates (``candidate_id, group_id, genes``).
 
-Candidates are shuffled once, to meet their group's problem row. Expanding them to travellers, looking
-up the flights and summing up again all happens in that same stage.
+Candidates are shuffled once, to meet their group's problem row. Scoring them, or expanding them to
+travellers and their flights, happens in that same stage.
 """
 
 from __future__ import annotations
@@ -48,6 +48,11 @@ def option_columns(layout: Layout, prefix: str = "") -> list[str]:
     ]
 
 
+def used_slots(per_gene: str, layout: Layout) -> str:
+    """SQL for the part of a list with an entry per gene that ``group_size`` travellers make use of."""
+    return f"slice({per_gene}, 1, {layout.stride} * (group_size - 1) + 2)"
+
+
 def decode_candidates(candidates: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """One row per valid candidate and member, adding ``pos``, ``out_option`` and ``return_option``."""
     members = candidates.selectExpr("*", "explode(sequence(0, int(size(genes) div 2) - 1)) AS pos")
@@ -72,32 +77,43 @@ def resolve_legs(valid: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFram
     return legs.drop("origins", "lo", "hi")
 
 
-def schedule_totals(
-    legs: DataFrame, keys: Sequence[str], rules: TripRules = DEFAULT_RULES, carry: Sequence[str] = ()
-) -> DataFrame:
+def schedule_totals(legs: DataFrame, keys: Sequence[str], rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Sum travellers' flights to one row per schedule.
 
     Args:
         legs: One row per traveller, with the prices and minutes named in ``COST_TABLES``.
         keys: The columns that identify a schedule.
         rules: Gives the surcharge.
-        carry: Further columns to keep, which are the same on all rows of a schedule.
 
     Returns:
         Those columns and ``fare, latest_arrival, earliest_departure, wait, surcharge, cost``.
     """
-    carried = [F.expr(f"first({name}) AS {name}") for name in carry]
-    totals = legs.groupBy(*keys).agg(*carried, total_fare(), *meeting_bounds(), total_wait())
-    surcharge = rental_surcharge("latest_arrival", "earliest_departure", rules.surcharge)
-    return totals.withColumns({"surcharge": surcharge, "cost": F.expr("fare + wait") + surcharge})
+    return _with_cost(legs.groupBy(*keys).agg(total_fare(), *meeting_bounds(), total_wait()), rules)
 
 
 def schedule_cost(candidates: DataFrame, problems: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """The valid candidates with ``group_size`` and the columns of :func:`schedule_totals`."""
-    keys = [*CANDIDATE, "genes"]
-    carry = [name for name in [*candidates.columns, "group_size"] if name not in keys]
-    legs = resolve_legs(valid_candidates(candidates, problems), rules)
-    return schedule_totals(legs, keys, rules, carry).drop(SHARD)
+    """The valid candidates with ``group_size`` and the columns of :func:`schedule_totals`.
+
+    A candidate is scored within its row. Grouping its travellers' rows instead would drag the whole gene
+    list along with each of them, at a cost that grows with the square of the group's size.
+    """
+    tables = problems.selectExpr("group_id", "group_size", "hi", f"{_gene_effects(rules.layout)} AS _effects")
+    picked = valid_candidates(candidates.drop("group_size"), tables).selectExpr(
+        *dict.fromkeys([*candidates.columns, "group_size"]),
+        "transform(_effects, (options, slot) -> options[genes[slot]]) AS _picked",
+    )
+
+    def summed(field: str) -> str:
+        return f"aggregate(_picked.{field}, 0L, (total, term) -> total + term)"
+
+    latest, earliest = "array_max(_picked.arrival)", "array_min(_picked.departure)"
+    totals = {
+        "fare": F.expr(summed("fare")),
+        "latest_arrival": F.expr(latest),
+        "earliest_departure": F.expr(earliest),
+        "wait": F.expr(f"bigint(group_size) * ({latest} - {earliest}) + {summed('stay')}"),
+    }
+    return _with_cost(picked.withColumns(totals).drop("_picked"), rules)
 
 
 def traveller_waits(legs: DataFrame, keys: Sequence[str] = CANDIDATE) -> DataFrame:
@@ -108,3 +124,24 @@ def traveller_waits(legs: DataFrame, keys: Sequence[str] = CANDIDATE) -> DataFra
         f"max(out_arrive_min) OVER {schedule} - out_arrive_min AS arrival_wait",
         f"return_depart_min - min(return_depart_min) OVER {schedule} AS departure_wait",
     )
+
+
+def _gene_effects(layout: Layout) -> str:
+    """SQL for what each option of each used gene brings: its flights' ``fare``, times and the ``stay`` between."""
+
+    def of_option(table: str, first_slot: int) -> str:
+        member = f"IF((slot - {first_slot}) % {layout.stride} = 0, (slot - {first_slot}) div {layout.stride}, NULL)"
+        return f"get(get({table}, int({member})), choice)"
+
+    arrival, departure = of_option("out_arrive_min", 0), of_option("return_depart_min", 1)
+    effect = f"""struct(
+        coalesce({of_option("out_price", 0)}, 0) + coalesce({of_option("return_price", 1)}, 0) AS fare,
+        {arrival} AS arrival,
+        {departure} AS departure,
+        coalesce({departure}, 0) - coalesce({arrival}, 0) AS stay)"""
+    return f"transform({used_slots('hi', layout)}, (top, slot) -> transform(sequence(0, top), choice -> {effect}))"
+
+
+def _with_cost(totals: DataFrame, rules: TripRules) -> DataFrame:
+    surcharge = rental_surcharge("latest_arrival", "earliest_departure", rules.surcharge)
+    return totals.withColumns({"surcharge": surcharge, "cost": F.expr("fare + wait") + surcharge})

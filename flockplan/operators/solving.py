@@ -98,7 +98,7 @@ def cheapest_fare_baseline(problems: DataFrame, rules: TripRules = DEFAULT_RULES
         "out_arrive_min[int(array_position(out_price, array_min(out_price))) - 1] AS out_arrive_min",
         "return_depart_min[int(array_position(return_price, array_min(return_price))) - 1] AS return_depart_min",
     )
-    return schedule_totals(legs, ["group_id"], rules, carry=["min_cost"]).selectExpr(
+    return schedule_totals(legs, ["group_id", "min_cost"], rules).selectExpr(
         "group_id", "fare", "wait", "surcharge", "cost", "cost - min_cost AS saving"
     )
 

@@ -1,8 +1,10 @@
 """Checking, scoring and ranking the stored candidates, and publishing each group's best."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from flockplan.functions import cost
 from flockplan.operators import itinerary, populations, ranking, scoring
+from flockplan.operators.skew import SHARD
 from flockplan.queries.dataset import Dataset, flat
 from flockplan.session import materialize, work_folder
 from flockplan.settings import DEFAULT_SEARCH, Layout
@@ -39,17 +41,17 @@ def resolve_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the ticket prices of every candidate."""
-    return Dataset(spark, data_dir).scored.select("candidate_id", "group_id", "fare")
+    return _per_candidate(Dataset(spark, data_dir), cost.total_fare())
 
 
 def meeting_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when, under every candidate, the last traveller lands and the first one leaves."""
-    return Dataset(spark, data_dir).scored.select("candidate_id", "group_id", "latest_arrival", "earliest_departure")
+    return _per_candidate(Dataset(spark, data_dir), *cost.meeting_bounds())
 
 
 def total_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the minutes that the travellers wait for each other under every candidate."""
-    return Dataset(spark, data_dir).scored.select("candidate_id", "group_id", "wait")
+    return _per_candidate(Dataset(spark, data_dir), cost.total_wait())
 
 
 def schedule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +108,7 @@ def write_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "published")
     itinerary_files.write_itineraries(Dataset(spark, data_dir).best_itineraries, folder)
     return itinerary_files.read_itineraries(spark, folder)
+
+
+def _per_candidate(data: Dataset, *aggregates: Column) -> DataFrame:
+    return data.legs.groupBy(*scoring.CANDIDATE).agg(*aggregates).drop(SHARD)

@@ -20,7 +20,7 @@ RECOMMENDED_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more than the default 100 classes, and every batch needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The scoring stage stacks five sorts and aggregates, and each reserves a page, by default of up to 64 MB.
+    # Stages stack several sorts and aggregates, and each reserves a page, by default of up to 64 MB.
     "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

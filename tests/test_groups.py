@@ -16,9 +16,11 @@ def readings(spark):
     return small_table(spark, rows, "sensor string, tick int, value bigint")
 
 
-def test_flattening_and_collecting_are_inverse(spark, awkward):
+@pytest.mark.parametrize("page_size", [2, 10_000])
+def test_flattening_and_collecting_are_inverse(awkward, page_size):
     groups = awkward.groups.where("size(members) > 0 AND NOT exists(members, member -> member IS NULL)")
-    assert bag(collect_rosters(flatten_groups(groups).repartition(5))) == bag(groups.select("group_id", "members"))
+    collected = collect_rosters(flatten_groups(groups).repartition(5), page_size)
+    assert bag(collected) == bag(groups.select("group_id", "members"))
 
 
 def test_groups_are_dealt_in_the_order_of_their_mapping(spark):

@@ -3,9 +3,15 @@ import pytest
 from flockplan.operators.problems import planning_problems
 from flockplan.operators.ranking import best_candidate, rank_candidates, select_elite
 from flockplan.operators.roster import flatten_groups
-from flockplan.operators.scoring import schedule_cost, screen_candidates
+from flockplan.operators.scoring import (
+    resolve_legs,
+    schedule_cost,
+    schedule_totals,
+    screen_candidates,
+    valid_candidates,
+)
 from flockplan.operators.timetable import airport_menus
-from flockplan.session import small_table
+from flockplan.session import materialize, small_table
 from flockplan.settings import DEFAULT_RULES, Layout, TripRules
 from flockplan.sources.tables import groups_from_mapping
 from tests.brute_force import read_trips
@@ -38,9 +44,12 @@ def tiny_problems(spark, rules=DEFAULT_RULES):
 def test_costs_equal_those_worked_out_by_hand(spark, layout):
     rules = TripRules(layout=layout)
     candidates = small_table(spark, [(no, "pair", row[0]) for no, row in enumerate(BY_HAND[layout])], CANDIDATES)
-    scored = schedule_cost(candidates, tiny_problems(spark, rules), rules)
+    problems = materialize(tiny_problems(spark, rules))
+    scored = schedule_cost(candidates, problems, rules)
     columns = ["genes", "fare", "latest_arrival", "earliest_departure", "wait", "surcharge", "cost"]
-    assert sorted(scored.select(*columns).collect()) == BY_HAND[layout]
+    summed = schedule_totals(resolve_legs(valid_candidates(candidates, problems), rules), ["genes"], rules)
+    for totals in (scored, schedule_cost(scored, problems, rules), summed):
+        assert sorted(totals.select(*columns).collect()) == BY_HAND[layout]
 
 
 def test_other_rules_are_scored_as_by_brute_force(awkward, awkward_dir):

@@ -1,6 +1,7 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax, as it runs inside a task.
 
 Arrays have a row per unit and a column per token, so that every operation runs along many tokens.
+Units saturate by the softsign x / (1 + |x|), which costs a fifth of tanh; gates scale it to run from 0 to 1.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 
 from flockplan.llm.batches import batch_ranges
-from flockplan.llm.learning import Adam, by_step
-from flockplan.llm.words import offsets_of
+from flockplan.llm.learning import Adam, longest_first, step_positions
 
 # The input that opens a document. It clears the state.
 START = 0
 _SCORING_WINDOW_TOKENS = 8192
+# As arrays, these needn't be converted anew in every step.
+_ONE, _HALF = np.array(1, np.float32), np.array(0.5, np.float32)
 
 
 class Tokens(NamedTuple):
@@ -28,7 +30,7 @@ class Tokens(NamedTuple):
     slots: np.ndarray
 
     def at(self, positions: np.ndarray) -> Tokens:
-        return Tokens(*(column[positions] for column in self))
+        return Tokens(*(column.take(positions) for column in self))
 
 
 @dataclass(frozen=True)
@@ -82,11 +84,11 @@ class Network:
     def untrained(cls, shape: NetworkShape, slot_mass: np.ndarray, class_mass: np.ndarray, seed: int) -> Network:
         """A random network whose output follows the given token frequencies, whatever it reads."""
         network, random = cls(shape), np.random.default_rng(seed)
-        network.embeddings[:] = random.normal(0, 0.1, network.embeddings.shape)
+        network.embeddings[:] = random.normal(0, 0.5, network.embeddings.shape)
         for matrix in (network.from_input, network.from_state):
             matrix[:, :-1] = random.normal(0, matrix.shape[1] ** -0.5, matrix[:, :-1].shape)
         # Some units start out forgetting at once, and others remembering for dozens of tokens.
-        network.from_input[: shape.hidden, -1] = np.linspace(-1, 4, shape.hidden)
+        network.from_input[: shape.hidden, -1] = np.geomspace(1, 16, shape.hidden) - 2
         network.to_class[:, -1] = np.log(np.maximum(class_mass, 1e-9))
         network.to_slot[:, :, -1] = np.log(np.maximum(slot_mass, 1e-9))
         return network
@@ -96,17 +98,15 @@ class Network:
 
         All documents advance together, window by window, and their state is carried from each to the next.
         """
-        order, widths = by_step(offsets)
-        first = offsets_of(widths)
-        result = np.empty(len(order), self.weights.dtype)
-        state = self._blank_state(len(offsets) - 1)
-        for steps in batch_ranges(np.array(widths), _SCORING_WINDOW_TOKENS):
-            positions = order[first[steps.start] : first[steps.stop]]
+        starts, widths = longest_first(offsets)
+        result = np.empty(offsets[-1], self.weights.dtype)
+        state = self._blank_state(len(starts))
+        for steps in batch_ranges(widths, _SCORING_WINDOW_TOKENS):
+            positions = step_positions(starts + steps.start, widths[steps])
             window = tokens.at(positions)
-            drive = self.from_input @ self._embed(window.inputs)
-            states, start = [], 0
-            for width in widths[steps]:
-                state, _ = self._step(drive[:, start : start + width], state[:, :width])
+            embedded, states, start = self._embed(window.inputs), [], 0
+            for width in widths[steps].tolist():
+                state, _ = self._step(embedded[:, start : start + width], state[:, :width])
                 states.append(state)
                 start += width
             result[positions], _ = self._read_out(np.concatenate(states, axis=1), window)
@@ -136,7 +136,7 @@ class Network:
         for inputs, carry in zip(window.inputs, carries):
             embedded, before = self._embed(inputs), state.copy()
             before[:-1] *= carry
-            state, inner = self._step(self.from_input @ embedded, before)
+            state, inner = self._step(embedded, before)
             trace.append((embedded, before, *inner))
             states.append(state)
         flat = Tokens(*(column.ravel() for column in window))
@@ -149,10 +149,10 @@ class Network:
             update, reset, columns = gates[:size], gates[size:], slice(step * lanes, (step + 1) * lanes)
             d_state = d_state + d_states[:, columns]
             d_kept = d_state * update
-            np.multiply(d_state - d_kept, 1 - candidate * candidate, out=d_drive[2 * size :])
+            np.multiply(d_state - d_kept, np.square(1 - np.abs(candidate)), out=d_drive[2 * size :])
             np.multiply(d_state, before[:-1] - candidate, out=d_drive[:size])
             np.multiply(d_drive[2 * size :], recalled, out=d_drive[size : 2 * size])
-            d_drive[: 2 * size] *= gates * (1 - gates)
+            d_drive[: 2 * size] *= 2 * np.square(0.5 - np.abs(gates - 0.5))
             gradient.from_input += d_drive @ embedded.T
             d_embedded[:, columns] = self.from_input[:, :-1].T @ d_drive
             d_drive[2 * size :] *= reset
@@ -175,15 +175,18 @@ class Network:
         self.embeddings.take(inputs, axis=1, out=embedded[:-1], mode="clip")
         return embedded
 
-    def _step(self, drive: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    def _step(self, embedded: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """The next state, and what backpropagation needs to know of how it came about."""
         size = self.shape.hidden
-        recurrent = self.from_state.dot(before)
+        drive, recurrent = self.from_input.dot(embedded), self.from_state.dot(before)
         gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
-        gates += drive[: 2 * size]
-        np.exp(np.minimum(gates, 30, out=gates), out=gates)
-        gates /= gates + 1
-        candidate = np.tanh(drive[2 * size :] + gates[size:] * recalled)
+        spare, candidate = drive[: 2 * size], drive[2 * size :]
+        gates += spare
+        _softsign(gates, spare)
+        gates += _ONE
+        gates *= _HALF
+        candidate += gates[size:] * recalled
+        _softsign(candidate, spare[:size])
         state = before.copy()
         units = state[:-1]
         units -= candidate
@@ -219,6 +222,11 @@ class Network:
         return likelihoods, d_states
 
 
+def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
+    """Saturate ``values`` in place, using ``spare`` as room to work in."""
+    values /= np.add(np.abs(values, out=spare), _ONE, out=spare)
+
+
 def _log_softmax(logits: np.ndarray, truth: np.ndarray, with_errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """The log-probability of each column's true row, and the gradient of its negative. Overwrites ``logits``."""
     cells, true_cells = logits.reshape(-1), truth.astype(np.intp) * len(truth) + np.arange(len(truth))

@@ -18,7 +18,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockplan.llm.batches import batched_udf, bounded, struct_of
@@ -26,13 +26,18 @@ from flockplan.llm.frames import store
 from flockplan.llm.gru import START, Network, NetworkShape, Tokens
 from flockplan.llm.learning import Adam
 from flockplan.llm.words import Words, bucket_of, extend_hashes, offsets_of, raw_bytes, run_sums
+from flockplan.operators.skew import BROADCAST_BYTES
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 
-_BATCH_BYTES = 8 << 20
+_TRAINING_BYTES = 8 << 20
+_SPLITTING_BYTES = 18 << 20
+# A batch takes as many steps as its longest text has tokens, so the network is given large batches.
+_SCORING_BYTES = 2 * _SPLITTING_BYTES
 _SCORED = "struct<n_tokens: bigint, head_known: bigint, head_log_counts: double, head_score: double, tail: string>"
 _DRAWS = 1 << 30
+_HASHED_BYTES_PER_TASK = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -82,6 +87,7 @@ class LanguageModel:
     Attributes:
         lexicon: The part of the vocabulary that is sent to the tasks.
         tail: ``token, count`` of all other training tokens.
+        tail_bytes: About how much memory they take.
         train_tokens: The number of tokens in the training texts.
         distinct_tokens: The number of different ones.
         weights: The weights of the network.
@@ -89,6 +95,7 @@ class LanguageModel:
 
     lexicon: Lexicon
     tail: DataFrame
+    tail_bytes: int
     train_tokens: int
     distinct_tokens: int
     weights: np.ndarray
@@ -115,14 +122,17 @@ def fit_language_model(
     counts = store(per_batch.groupBy("token", "spelling").agg(F.sum("count").alias("count")), "token-counts")
 
     # N tokens can have at most sqrt(2 N) different counts, so this histogram stays small.
-    histogram = counts.groupBy("count").agg(F.count("*").alias("tokens")).collect()
-    in_head = _head_filter(counts, histogram, head_size)
+    by_count = counts.groupBy(F.col("count").alias("times"))
+    histogram = by_count.agg(F.expr("count(*) AS tokens"), F.expr("sum(64 + octet_length(token)) AS bytes")).collect()
+    tail_count = _largest_tail_count(histogram, head_size)
+    in_head = (F.col("count") > tail_count) | (F.col("token") == END)
     lexicon = _lexicon(shape, counts, counts.where(in_head))
     model = LanguageModel(
         lexicon=lexicon,
         tail=counts.where(~in_head).select("token", "count"),
-        train_tokens=sum(count * tokens for count, tokens in histogram),
-        distinct_tokens=sum(tokens for _, tokens in histogram),
+        tail_bytes=sum(row.bytes for row in histogram if row.times <= tail_count),
+        train_tokens=sum(row.times * row.tokens for row in histogram),
+        distinct_tokens=sum(row.tokens for row in histogram),
         weights=_untrained(lexicon, training.seed).weights,
     )
 
@@ -144,16 +154,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``score``, the model's log10 probability
         of the text; and for comparison ``base_score``, the same under an add-one unigram model.
     """
-    score = batched_udf(partial(_score, model.lexicon, model.weights), _SCORED, _BATCH_BYTES)
+    score = batched_udf(partial(_score, model.lexicon, model.weights), _SCORED, _SCORING_BYTES)
     scored = docs.select("doc_id", score("text").alias("scored"))
     scored = store(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scored.*"), "text-scores")
 
     # Only words outside the head are shuffled. All of them were rare in training; should one be frequent
     # here, adaptive execution splits its partition, as both sides come straight from storage.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits_in_memory = model.tail_bytes / partitions <= _HASHED_BYTES_PER_TASK
     from_tail = (
         scored.where("tail != ''")
         .select("row", F.explode(F.split("tail", " ")).alias("token"))
-        .join(model.tail, "token")
+        .join(model.tail.hint("shuffle_hash" if fits_in_memory else "merge"), "token")
         .groupBy("row")
         .agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_log_counts"))
     )
@@ -171,14 +183,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _head_filter(counts: DataFrame, histogram: list[tuple[int, int]], head_size: int) -> Column:
-    """A condition for the end token and for the ``head_size`` most frequent tokens at most."""
-    taken = 0
-    for count, tokens in sorted(histogram, reverse=True):
-        if taken + tokens > head_size:
-            return (F.col("count") > count) | (F.col("token") == END)
-        taken += tokens
-    return F.lit(True)
+def _largest_tail_count(histogram: list[Row], head_size: int) -> int:
+    """The least count such that the more frequent tokens are few and small enough to be sent to every task."""
+    tokens = size = 0
+    for row in sorted(histogram, reverse=True):
+        tokens, size = tokens + row.tokens, size + row.bytes
+        if tokens > head_size or size > BROADCAST_BYTES:
+            return row.times
+    return 0
 
 
 def _lexicon(shape: NetworkShape, counts: DataFrame, head: DataFrame) -> Lexicon:
@@ -188,7 +200,8 @@ def _lexicon(shape: NetworkShape, counts: DataFrame, head: DataFrame) -> Lexicon
     word_counts = words["count"].to_numpy()
 
     mass = np.ones(shape.spelling_classes, np.int64)
-    for spelling, total in counts.where(F.col("token") != END).groupBy("spelling").agg(F.expr("sum(count + 1)")).collect():
+    by_spelling = counts.where(F.col("token") != END).groupBy("spelling")
+    for spelling, total in by_spelling.agg(F.expr("sum(count + 1)")).collect():
         mass[spelling] += total
     shortlisted = slice(shape.shortlist - 1)
     np.subtract.at(mass, words["spelling"].to_numpy()[shortlisted], word_counts[shortlisted] + 1)
@@ -223,9 +236,10 @@ def _train_copy(
 ) -> Iterator[pa.RecordBatch]:
     network = Network(lexicon.shape, weights.copy())
     optimizer, seen = Adam(network.weights), 0
-    for texts in bounded((batch["text"] for batch in batches), _BATCH_BYTES):
+    for texts in bounded((batch["text"] for batch in batches), _TRAINING_BYTES):
         words = _with_ends(texts)
-        tokens = _network_tokens(lexicon.shape, words, _ranks(lexicon, words))
+        ranks = _ranks(words.vocabulary, lexicon.head[: lexicon.shape.shortlist])
+        tokens = _in_sequence(_codes(lexicon.shape, words.vocabulary, ranks), words)
         lanes = min(max(math.isqrt(len(words.ids)) // 2, 1), training.max_lanes, math.ceil(len(words.ids) / 1024))
         network.train(tokens, optimizer, training.rate, lanes, training.window)
         seen += len(words.ids)
@@ -236,7 +250,7 @@ def _train_copy(
 
 
 def _count_tokens(shape: NetworkShape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in bounded((batch["text"] for batch in batches), _BATCH_BYTES):
+    for texts in bounded((batch["text"] for batch in batches), _SPLITTING_BYTES):
         words = _with_ends(texts)
         counts = np.bincount(words.ids, minlength=len(words.vocabulary))
         spelling, _ = _spelling_codes(shape, words.vocabulary)
@@ -245,26 +259,32 @@ def _count_tokens(shape: NetworkShape, batches: Iterator[pa.RecordBatch]) -> Ite
 
 def _score(lexicon: Lexicon, weights: np.ndarray, texts: pa.Array) -> pa.StructArray:
     """Each text's sums as if every word outside the head were unseen, and those words as its ``tail``."""
-    shape, words = lexicon.shape, _with_ends(texts)
-    ranks = _ranks(lexicon, words)
-    tokens = _network_tokens(shape, words, ranks)
-    per_text = partial(run_sums, offsets=words.offsets, dtype=np.float64)
+    tokens, sums = zip(*(_look_up(lexicon, part) for part in bounded([texts], _SPLITTING_BYTES)))
+    fields = {name: pa.concat_arrays([pa.array(part[name]) for part in sums]) for name in sums[0]}
+    tokens, offsets = Tokens(*map(np.concatenate, zip(*tokens))), offsets_of(fields["n_tokens"].to_numpy())
+    predicted = run_sums(Network(lexicon.shape, weights).log_likelihoods(tokens, offsets), offsets, np.float64)
+    fields["head_score"] = fields["head_score"].to_numpy() + predicted / math.log(10)
+    return struct_of(**fields)
+
 
+def _look_up(lexicon: Lexicon, texts: pa.Array) -> tuple[Tokens, dict[str, np.ndarray | pa.Array]]:
+    """The texts as the network reads them, and the fields of :func:`_score` but for the network's share."""
+    shape, words = lexicon.shape, _with_ends(texts)
+    ranks = _ranks(words.vocabulary, lexicon.head)
+    codes = _codes(shape, words.vocabulary, ranks)
     log_mass = np.append(np.zeros(shape.word_classes), np.log10(lexicon.spelling_mass))
-    predicted = per_text(Network(shape, weights).log_likelihoods(tokens, words.offsets)) / math.log(10)
-    log_counts = np.where(ranks >= 0, np.log10(lexicon.counts[ranks] + 1), 0)
-    within_class = (log_counts * (ranks >= shape.shortlist))[words.ids] - log_mass[tokens.classes]
-    in_tail = (ranks < 0)[words.ids]
-    tail = pa.LargeListArray.from_arrays(
-        offsets_of(run_sums(in_tail, words.offsets, np.int64)), words.vocabulary.take(words.ids[in_tail])
-    )
-    return struct_of(
-        n_tokens=words.counts,
-        head_known=run_sums((log_counts > 0)[words.ids], words.offsets, np.int64),
-        head_log_counts=per_text(log_counts[words.ids]),
-        head_score=predicted + per_text(within_class),
-        tail=pc.binary_join(tail, pa.scalar(" ", words.vocabulary.type)),
-    )
+    log_counts = np.append(np.log10(lexicon.counts + 1), 0)[ranks]
+    within_class = log_counts * (ranks >= shape.shortlist) - log_mass[codes.classes]
+    in_tail = np.flatnonzero((ranks < 0).take(words.ids))
+    tail_offsets = np.searchsorted(in_tail, words.offsets)
+    tail = pa.LargeListArray.from_arrays(tail_offsets, words.vocabulary.take(words.ids[in_tail]))
+    return _in_sequence(codes, words), {
+        "n_tokens": words.counts,
+        "head_known": words.counts - np.diff(tail_offsets) - (lexicon.counts[0] == 0),
+        "head_log_counts": run_sums(log_counts.take(words.ids), words.offsets),
+        "head_score": run_sums(within_class.take(words.ids), words.offsets),
+        "tail": pc.binary_join(tail, pa.scalar(" ", words.vocabulary.type)),
+    }
 
 
 def _with_ends(texts: pa.Array) -> Words:
@@ -274,9 +294,9 @@ def _with_ends(texts: pa.Array) -> Words:
     return Words(vocabulary, ids, offsets_of(words.counts + 1))
 
 
-def _ranks(lexicon: Lexicon, words: Words) -> np.ndarray:
-    """The place of each word of the batch's vocabulary in the head, or -1."""
-    return pc.index_in(words.vocabulary, lexicon.head).fill_null(-1).to_numpy()
+def _ranks(vocabulary: pa.Array, head: pa.Array) -> np.ndarray:
+    """The place of each word in ``head``, or -1."""
+    return pc.index_in(vocabulary, head).fill_null(-1).to_numpy()
 
 
 def _spelling_codes(shape: NetworkShape, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -288,11 +308,16 @@ def _spelling_codes(shape: NetworkShape, vocabulary: pa.Array) -> tuple[np.ndarr
     return bucket_of(opening, shape.spelling_classes + 1) - 1, bucket_of(whole, shape.spelling_inputs + 1) - 1
 
 
-def _network_tokens(shape: NetworkShape, words: Words, ranks: np.ndarray) -> Tokens:
+def _codes(shape: NetworkShape, vocabulary: pa.Array, ranks: np.ndarray) -> Tokens:
+    """The input, class and slot of each word. The end token has rank 0, and so is the input ``START``."""
     listed = (ranks >= 0) & (ranks < shape.shortlist)
-    spelling, spelling_input = _spelling_codes(shape, words.vocabulary)
-    # Each token is the input for the next one. The end token has rank 0, and so starts the next document.
+    spelling, spelling_input = _spelling_codes(shape, vocabulary)
     inputs = np.where(listed, START + ranks, shape.shortlist + spelling_input)
-    classes = np.where(listed, ranks // shape.slots, shape.word_classes + spelling).astype(np.int16)
-    slots = (ranks % shape.slots).astype(np.int16)
-    return Tokens(np.roll(inputs[words.ids], 1), classes[words.ids], slots[words.ids])
+    classes = np.where(listed, ranks // shape.slots, shape.word_classes + spelling)
+    return Tokens(*(codes.astype(np.min_scalar_type(codes.max())) for codes in (inputs, classes, ranks % shape.slots)))
+
+
+def _in_sequence(codes: Tokens, words: Words) -> Tokens:
+    """Each token is the input from which the next one is predicted."""
+    tokens = codes.at(words.ids)
+    return tokens._replace(inputs=np.roll(tokens.inputs, 1))

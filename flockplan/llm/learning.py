@@ -95,8 +95,17 @@ def by_step(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
         The positions of all first elements, longest sequence first, then of all second elements, and so
         on; and how many sequences reach each step. Those of a step are the leading ones of the step before.
     """
+    starts, widths = longest_first(offsets)
+    return step_positions(starts, widths), widths.tolist()
+
+
+def longest_first(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sequences start, from the longest to the shortest, and how many of them reach each step."""
     lengths = np.diff(offsets)
-    starts = offsets[np.argsort(-lengths, kind="stable")]
-    widths = (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1]
+    return offsets[np.argsort(-lengths, kind="stable")], (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1]
+
+
+def step_positions(starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """For each step from 0 on, its position in as many of the sequences as ``widths`` says."""
     step = np.repeat(np.arange(len(widths)), widths)
-    return starts[np.arange(len(step)) - offsets_of(widths)[step]] + step, widths.tolist()
+    return starts[np.arange(len(step)) - offsets_of(widths)[step]] + step

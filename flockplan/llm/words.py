@@ -45,6 +45,8 @@ class Words:
     def without_empty(self) -> Words:
         """Leave out the words whose spelling is the empty string."""
         empty = pc.binary_length(self.vocabulary).to_numpy() == 0
+        if not empty.any():
+            return self
         dropped = np.flatnonzero(empty[self.ids])
         offsets = self.offsets - np.searchsorted(dropped, self.offsets)
         return Words(self.vocabulary, np.delete(self.ids, dropped), offsets)

@@ -79,7 +79,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         text.alias("text"),
     )
     prefixes = materialize(_prefix_hashes(materialize(turns.select(*_TURN_KEY).distinct())))
-    parts = _maximal(prefixes).selectExpr("*", f"explode(sequence(0, int((n_turns - 1) DIV {turns_per_row:d}))) AS part")
+    last_part = f"int((n_turns - 1) DIV {turns_per_row:d})"
+    parts = _maximal(prefixes).selectExpr("*", f"explode(sequence(0, {last_part})) AS part")
 
     # Nearly all turns lie in part 0. Looking up only the others usually leaves one shuffle for the texts.
     later = prefixes.selectExpr(*_TURN_KEY, f"int(position DIV {turns_per_row:d}) AS part").where("part > 0")

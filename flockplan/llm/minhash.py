@@ -100,7 +100,8 @@ class Sketcher:
     def _tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Every task makes the permutations from the seed, which is cheaper than sending them."""
         if self._permutations is None:
-            random, length = np.random.default_rng(self._similarity.seed), self._similarity.bands * self._similarity.band_rows
+            random = np.random.default_rng(self._similarity.seed)
+            length = self._similarity.bands * self._similarity.band_rows
             scatter, values = (random.permutation(np.arange(1 << _UNIVERSE_BITS, dtype=np.uint32)) for _ in range(2))
             self._permutations = scatter, sliding_window_view(np.append(values, values[: length - 1]), length)
         return self._permutations
@@ -129,20 +130,21 @@ class ParityBitmaps:
     """
 
     def __init__(self, bitmaps: pa.Array | pa.ChunkedArray) -> None:
-        self.bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps.to_pylist()]
-        self._lengths = np.array([len(bitmap) for bitmap in self.bitmaps])
-        self._places, self._stacks = np.zeros(len(self.bitmaps), int), {}
+        self._bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps.to_pylist()]
+        self._lengths = np.array([len(bitmap) for bitmap in self._bitmaps])
+        self._places, self._stacks = np.zeros(len(self._bitmaps), int), {}
         for length in set(self._lengths.tolist()):
             rows = np.flatnonzero(self._lengths == length)
-            self._places[rows], self._stacks[length] = np.arange(len(rows)), np.stack([self.bitmaps[row] for row in rows])
+            self._places[rows] = np.arange(len(rows))
+            self._stacks[length] = np.stack([self._bitmaps[row] for row in rows])
 
     def least_differences(self, one: int, others: np.ndarray) -> np.ndarray:
         """For each of ``others``, a lower bound on the size of its symmetric difference with ``one``."""
         differences, lengths = np.zeros(len(others), np.int64), self._lengths[others]
         for length in set(lengths.tolist()):
             chosen, common = lengths == length, min(length, self._lengths[one])
-            flipped = _fold(self._stacks[length][self._places[others[chosen]]], common) ^ _fold(self.bitmaps[one], common)
-            differences[chosen] = np.bitwise_count(flipped).sum(axis=1)
+            stacked = _fold(self._stacks[length][self._places[others[chosen]]], common)
+            differences[chosen] = np.bitwise_count(stacked ^ _fold(self._bitmaps[one], common)).sum(axis=1)
         return differences
 
 

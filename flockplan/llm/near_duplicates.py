@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flockplan.llm.batches import BATCH_BYTES, batch_ranges, batched_udf
@@ -60,13 +60,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     """
     grouped = _grouped(docs, similarity, page_rows)
     key = spare_name(docs, "_key")
-    rows = materialize(
-        grouped.groupBy(_row_key(F.col("digest")).alias(key), "stays").agg(F.count("*").alias("rows")).where("NOT stays OR rows > 1")
-    )
+    counted = grouped.groupBy(_row_key(F.col("digest")).alias(key), "stays").count()
+    special = materialize(counted.where("NOT stays OR count > 1"))
     keyed = docs.withColumn(key, _row_key(_digest()))
     # Most rows are the only ones of their group, and stay where they are. Only repeated rows need a shuffle.
-    kept = filter_by_keys(keyed, rows.select(key), [key], keep=False)
-    repeated = rows.where("stays").select(key)
+    kept = filter_by_keys(keyed, special.select(key), [key], keep=False)
+    repeated = special.where("stays").select(key)
     if not repeated.isEmpty():
         kept = kept.union(filter_by_keys(keyed, repeated, [key]).dropDuplicates([key]))
     return kept.drop(key)
@@ -94,7 +93,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, page_rows: int) -> DataFra
     )
     components = _components(nodes, docs.select("digest", "text"), similarity, page_rows)
 
-    placed = nodes.join(components, "node", "left").selectExpr("digest", "first_id", "coalesce(component, node) AS component")
+    placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.expr("min(struct(first_id IS NULL, first_id, digest)) AS first")
     # Stored sides let adaptive execution split the partition of a huge group, or of a much-copied text.
     firsts = materialize(placed.groupBy("component").agg(first))
@@ -196,7 +195,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, page_rows: int):
+def _tiles(members: DataFrame, page_rows: int) -> GroupedData:
     """Bring each page of a bucket's askers together with each page of all its members.
 
     The largest component never asks, so a huge family with a few outsiders takes linear work.

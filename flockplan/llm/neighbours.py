@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flockplan.llm.batches import batched_udf
@@ -46,7 +46,9 @@ class PermutationIndex:
     size: int
 
 
-def build_index(vectors: DataFrame, max_pivots: int = 1024, prefix_share: float = 0.125, seed: int = 0) -> PermutationIndex:
+def build_index(
+    vectors: DataFrame, max_pivots: int = 1024, prefix_share: float = 0.125, seed: int = 0
+) -> PermutationIndex:
     """Index every usable row of ``vec_id, embedding``; other columns are ignored.
 
     A row takes no part if its id or its vector is null, or if the vector is zero, holds a null or
@@ -108,7 +110,7 @@ def search(
     queries = store(_with_nearest_pivots(queries, index.pivots, index.prefix), "vector-queries")
     shards, blocks = max(math.ceil(index.size / shard_rows), 1), max(math.ceil(queries.count() / block_rows), 1)
 
-    def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+    def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         # Cells are small but slow, so adaptive execution must not merge them into a few tasks.

@@ -24,14 +24,16 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 
 TEXT_STATISTICS = f"""
 WITH
-split AS (SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents),
+split AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
     SELECT doc_id, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS run
     FROM words WINDOW later AS (PARTITION BY doc_id ORDER BY place)),
 repeated AS (SELECT * FROM windows WHERE run IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + shift) AS n FROM repeated, range(3) shifts(shift) GROUP BY doc_id),
-lined AS (SELECT *, list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines FROM split)
+lined AS (
+    SELECT *, list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines FROM split)
 SELECT
     doc_id,
     len(words) AS n_words,

@@ -19,7 +19,8 @@ from tests.llm.samples import SYLLABLES, in_order, prose, some_words, texts_tabl
 def tagger(spark):
     rng = random.Random(0)
     rows = [(prose(rng, 8, lang), lang) for lang in SYLLABLES for _ in range(20)]
-    return fit_language_tagger(small_table(spark, [*rows, (None, "x"), ("123", "y"), ("abc", None)], "text string, lang string"))
+    rows += [(None, "x"), ("123", "y"), ("abc", None)]
+    return fit_language_tagger(small_table(spark, rows, "text string, lang string"))
 
 
 def test_forward_backward_equals_summing_over_all_paths():
@@ -83,4 +84,5 @@ def test_odd_rows_and_clashing_columns(spark, tagger):
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([("some text", "only")], ("only", 1))])
 def test_a_model_of_no_or_one_language(spark, rows, expected):
     tagger = fit_language_tagger(small_table(spark, rows, "text string, lang string"))
-    assert tuple(identify_language(texts_table(spark, ["any words"]), tagger).select("lang_pred", "score").first()) == expected
+    [row] = identify_language(texts_table(spark, ["any words"]), tagger).collect()
+    assert (row.lang_pred, row.score) == expected

@@ -3,6 +3,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ def test_backpropagation_equals_finite_differences():
     state = np.vstack([np.full((4, 3), 0.3), np.ones(3)])
     _, gradient, _ = network.backpropagate(window, state)
     for position, nudge in enumerate(1e-6 * np.eye(len(gradient))):
-        above, below = (Network(TINY, network.weights + step).backpropagate(window, state)[0] for step in (nudge, -nudge))
+        nudged = (Network(TINY, network.weights + step) for step in (nudge, -nudge))
+        above, below = (other.backpropagate(window, state)[0] for other in nudged)
         assert gradient[position] == pytest.approx((above - below) / 2e-6, abs=1e-6)
 
 
@@ -40,7 +42,8 @@ def test_state_is_carried_across_windows_but_not_between_documents(monkeypatch):
     tokens.inputs[offsets[:-1]] = START
     monkeypatch.setattr(gru, "_SCORING_WINDOW_TOKENS", 6)
     together = np.add.reduceat(network.log_likelihoods(tokens, offsets), offsets[:-1])
-    alone = [-network.backpropagate(tokens.at(own[:, None]), np.ones((5, 1)))[0] for own in map(np.arange, offsets, offsets[1:])]
+    documents = [tokens.at(positions[:, None]) for positions in map(np.arange, offsets, offsets[1:])]
+    alone = [-network.backpropagate(document, np.ones((5, 1)))[0] for document in documents]
     assert together == pytest.approx(alone)
 
 
@@ -53,7 +56,8 @@ def test_counts_and_base_scores_equal_plain_python(spark, corpus_dir, corpus):
     for row in rows:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (row.doc_id in held_out, len(own), sum(map(bool, own)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in own), rel=1e-10)
+        expected = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
+        assert row.base_score == pytest.approx(expected, rel=1e-10)
         assert -math.inf < row.score < 0
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
@@ -81,16 +85,18 @@ def test_the_probabilities_of_all_tokens_add_up_to_one_however_small_the_head(sp
     unseen = [f"{letter}z" for letter in "klmnopqrstuvw"]
     one_per_class = dict(zip(language_model._spelling_codes(TINY, pa.array(unseen))[0], unseen))
     docs = texts_table(spark, ["", *known, *one_per_class.values()])
-    end, *others = in_order(score_documents(docs, language_model.replace(model, weights=network.weights)))
+    end, *others = in_order(score_documents(docs, replace(model, weights=network.weights)))
     assert 10**end.score + sum(10 ** (row.score - end.score) for row in others) == pytest.approx(1, abs=1e-5)
     assert [row.n_known for row in others] == [2] * len(known) + [1] * TINY.spelling_classes
     counts = [*range(len(known), 0, -1), 0, 0]
-    assert [row.base_score - end.base_score for row in others] == pytest.approx(np.log10((np.array(counts) + 1) / (351 + 26 + 1)))
+    expected = [math.log10((count + 1) / (351 + 26 + 1)) for count in counts]
+    assert [row.base_score - end.base_score for row in others] == pytest.approx(expected)
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (None, "A b"), (3, "a B"), (3, "a B"), (4, "a c " * 30_000)]
-    docs = small_table(spark, rows, "doc_id bigint, text string").selectExpr("*", "1 AS row", "2 AS score", "3 AS token")
+    docs = small_table(spark, rows, "doc_id bigint, text string")
+    docs = docs.selectExpr("*", "1 AS row", "2 AS score", "3 AS token")
     for training in (docs, docs.limit(0)):
         model = fit_language_model(training)
         scored = sorted(score_documents(docs, model).collect(), key=lambda row: row.n_tokens)

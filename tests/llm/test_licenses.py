@@ -43,7 +43,8 @@ def test_the_join_equals_brute_force(spark, threshold):
     templates = [Template(f"t{size}", " ".join(rng.sample(words[:13], size))) for size in (3, 4, 5, 7, 10)]
     docs = [[rng.choices(words, range(1, 17), k=rng.randint(1, 25)) for _ in range(3)] for _ in range(100)]
     texts = ["\n\n".join(" ".join(block).upper() for block in blocks) for blocks in docs]
-    for blocks, row in zip(docs, in_order(scan_licenses(texts_table(spark, texts), templates, threshold, {})), strict=True):
+    rows = in_order(scan_licenses(texts_table(spark, texts), templates, threshold, phrases={}))
+    for blocks, row in zip(docs, rows, strict=True):
         shares = [
             (sum(map(len, blocks[:at])), len(block), t.label, len({*block} & {*t.text.split()}) / len(t.text.split()))
             for at, block in enumerate(blocks)
@@ -55,8 +56,9 @@ def test_the_join_equals_brute_force(spark, threshold):
 def test_odd_rows_and_clashing_columns(spark):
     twice = "CC.\n\nBY_nc cc cc by nc é cc by ncé cc by"
     rows = [(1, None), (2, ""), (None, twice), (3, twice), (3, twice), (4, "Word.\n" * 100_000 + "cc by nc")]
-    docs = small_table(spark, rows, "doc_id bigint, text string").selectExpr("*", "1 AS row", "2 AS words", "3 AS split")
+    docs = small_table(spark, rows, "doc_id bigint, text string")
+    docs = docs.selectExpr("*", "1 AS row", "2 AS words", "3 AS split")
     found = scan_licenses(docs).selectExpr("doc_id", "n_words", "mentions.first_word", "size(matches)")
-    expected = [(1, 0, [], 0), (2, 0, [], 0), *[(doc_id, 13, [0, 4], 0) for doc_id in (None, 3, 3)], (4, 100_003, [100_000], 0)]
-    assert bag(found) == bag(expected)
+    repeated = [(doc_id, 13, [0, 4], 0) for doc_id in (None, 3, 3)]
+    assert bag(found) == bag([(1, 0, [], 0), (2, 0, [], 0), *repeated, (4, 100_003, [100_000], 0)])
     assert scan_licenses(docs.limit(0)).collect() == []

@@ -94,7 +94,8 @@ def test_odd_rows_and_clashing_columns(spark):
     long_text = " ".join(random.Random(0).choices("abc", k=200_000))
     drawn = [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s"), (None, "d", None), (2, long_text, None)]
     rows = [(*row, "x", "y", "z") for row in [*drawn, (3, None, "s"), (4, " ", "s"), (5, "e", "unlisted")]]
-    docs = small_table(spark, rows, "doc_id bigint, text string, source string, _unit string, size string, shard string")
+    schema = "doc_id bigint, text string, source string, _unit string, size string, shard string"
+    docs = small_table(spark, rows, schema)
     targets = small_table(spark, [("s", 10.0), (None, 400_002.0), ("absent", 5.0)], TARGETS)
     assert bag(mix_sources(docs, targets, position_columns=False)) == bag(rows[: len(drawn)] * 2)
 

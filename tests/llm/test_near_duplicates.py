@@ -50,25 +50,28 @@ def test_families_around_the_threshold_equal_brute_force(spark, monkeypatch, wid
     for _ in range(40):
         drifting.append(edited(rng, drifting[-1], 4))
     family = [edited(rng, original, rng.randint(2, 5))[: len(original) - rng.randint(0, 6)] for _ in range(160)]
-    texts = [" ".join(words) for words in [*family, *drifting, *family[:10], *(original[:20] + some_words(rng, 9) for _ in range(40))]]
+    same_opening = [original[:20] + some_words(rng, 9) for _ in range(40)]
+    texts = [" ".join(words) for words in [*family, *drifting, *family[:10], *same_opening]]
     rng.shuffle(texts)
 
     sets = [shingle_set(text, width) for text in texts]
     pairs = itertools.combinations(range(len(texts)), 2)
-    expected = plain_components(len(texts), [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    expected = plain_components(len(texts), links)
     rows = in_order(near_duplicate_groups(texts_table(spark, texts), Similarity(width), page_rows))
     assert [(row.n_shingles, row.component_id) for row in rows] == list(zip(map(len, sets), expected))
 
 
 def test_the_threshold_is_inclusive():
-    left, right = pa.array(["a b c d", "a b c d e f g", "", "A"]), pa.array(["a b c d e", "a b c d e f g h i", " ", "a"])
+    left = pa.array(["a b c d", "a b c d e f g", "", "A"])
+    right = pa.array(["a b c d e", "a b c d e f g h i", " ", "a"])
     assert are_linked(Similarity(shingle_words=1), left, right).tolist() == [True, False, False, True]
 
 
 def test_signatures_agree_as_often_as_their_sets_overlap():
     hashes = np.random.default_rng(0).integers(2**64, size=(200, 1000), dtype=np.uint64)
     sketcher, offsets = Sketcher(Similarity()), np.arange(201) * 900
-    agree = sketcher.signatures(hashes[:, :900].ravel(), offsets) == sketcher.signatures(hashes[:, 100:].ravel(), offsets)
+    agree = np.equal(*(sketcher.signatures(sets.ravel(), offsets) for sets in (hashes[:, :900], hashes[:, 100:])))
     assert agree.mean() == pytest.approx(0.8, abs=0.01)
     assert agree.reshape(200, 7, 48).all(axis=1).mean() == pytest.approx(0.8**7, abs=0.02)
 
@@ -95,8 +98,9 @@ def test_components_of_a_long_path_and_a_star(spark):
 def test_odd_rows_and_clashing_columns(spark):
     long_words = some_words(random.Random(1), 300_000)
     texts = [" ".join(long_words), " ".join(long_words[9:]), " ".join(long_words[:200_000])]
-    rows = [(1, None), (2, None), (3, " "), *[(4, "a b")] * 2, (4, "A  b"), (5, "a b"), (None, "a b"), (None, "c"), *enumerate(texts, 6)]
-    docs = small_table(spark, rows, "doc_id bigint, text string").selectExpr("*", "map(1, 2) AS digest", "7 AS _key", "8 AS kept")
+    rows = [(1, None), (2, None), (3, " "), *[(4, "a b")] * 2, (4, "A  b"), (5, "a b"), (None, "a b"), (None, "c")]
+    docs = small_table(spark, [*rows, *enumerate(texts, start=6)], "doc_id bigint, text string")
+    docs = docs.selectExpr("*", "map(1, 2) AS digest", "7 AS _key", "8 AS kept")
     alone = [(doc_id, doc_id, True) for doc_id in (1, 2, 3, 4, 4, 4, None, 6, 8)]
     groups = near_duplicate_groups(docs).select("doc_id", "component_id", "kept")
     assert bag(groups) == bag([*alone, (5, 4, False), (None, 4, False), (7, 6, False)])

@@ -18,7 +18,10 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark):
         "quality_rules": {103: prose(rng, 1), 104: prose(rng, 10).replace(" ", " | ")},
         "near_dedup": {105: clean[0], 106: f"{clean[3]}\n{prose(rng, 1)}", 107: f"{clean[6]}\nHome | Shop | Help"},
     }
-    rows = [(doc_id, f"{text}\nHome | Shop", languages[doc_id % 3], ("a", "b", None)[doc_id // 20], 0) for doc_id, text in clean.items()]
+    rows = [
+        (doc_id, f"{text}\nHome | Shop", languages[doc_id % 3], ("a", "b", None)[doc_id // 20], 0)
+        for doc_id, text in clean.items()
+    ]
     rows += [(doc_id, text, None, "a", None) for texts in faulty.values() for doc_id, text in texts.items()]
     docs = small_table(spark, [*rows, rows[1]], DOCUMENTS).selectExpr("*", "1 AS score", "2 AS kept", "3 AS shard")
 
@@ -30,7 +33,8 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark):
         if name in faulty:
             expected -= faulty[name].keys()
             assert {row.doc_id for row in found} == expected
-    assert all(row[1:3] + row[4:] == (clean[row.doc_id], languages[row.doc_id % 3], len(row.text), 1, 2, 3) for row in found)
+    for row in found:
+        assert row[1:3] + row[4:] == (clean[row.doc_id], languages[row.doc_id % 3], len(row.text), 1, 2, 3)
     assert Counter(row.source for row in found) == {"a": 40, "b": 33, None: 17}
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "unused")

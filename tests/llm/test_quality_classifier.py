@@ -24,7 +24,8 @@ def model(spark):
 
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
-    rows = queries.predicted_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = queries.predicted_quality(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
@@ -40,7 +41,8 @@ def test_scores_equal_the_softmax_of_the_averaged_embeddings(spark, model):
     texts = [*ODD_TEXTS, "echo echo echo", prose(random.Random(1), 2)]
     bags = quality_classifier._feature_bags(pa.array(texts), len(model.embeddings))
     expected = [softmax(shares @ model.embeddings[rows] @ model.output + model.bias)[1] for rows, shares in bags]
-    assert [row.score for row in in_order(classify_quality(texts_table(spark, texts), model))] == pytest.approx(expected, abs=1e-5)
+    rows = in_order(classify_quality(texts_table(spark, texts), model))
+    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-5)
 
 
 def test_odd_rows_and_clashing_columns(spark, model):

@@ -35,7 +35,7 @@ def test_each_rule_removes_only_its_lines(spark):
 def test_the_limits_are_inclusive(spark):
     words = [f"w{number:03d}." for number in range(200)]
     half_repeated = words[:15] + words[30:60] + words[:15]
-    texts = [" ".join(words[:50]), " ".join(words[:49]), " ".join(half_repeated), " ".join(half_repeated[:44] + words[:15])]
+    texts = [*map(" ".join, (words[:50], words[:49], half_repeated, half_repeated[:44] + words[:15]))]
     texts += [f"{texts[0]}\n{'x' * 250}", f"{texts[0]}\n{'x' * 251}"]
     rows = in_order(judge_lines(texts_table(spark, texts)))
     assert [row.kept for row in rows] == [True, False] * 3
@@ -51,7 +51,8 @@ def test_labelled_junk_goes_and_clean_documents_stay(spark, sample_dir):
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text = " ".join(some_words(random.Random(1), 400_000)) + "."
-    docs = texts_table(spark, [None, "", "\n \n", long_text, long_text]).selectExpr("*", "'x' AS kept", "1 AS _fields", "2 AS _verdict")
+    docs = texts_table(spark, [None, "", "\n \n", long_text, long_text])
+    docs = docs.selectExpr("*", "'x' AS kept", "1 AS _fields", "2 AS _verdict")
     rows = in_order(judge_lines(docs, LineRules(min_words=0)))
     assert [(row.n_words, row.kept, row["_fields"]) for row in rows] == [(0, False, 1)] * 3 + [(400_000, True, 1)] * 2
     assert all(row.clean_text == row.text for row in rows)

@@ -44,7 +44,8 @@ def test_subword_features_depend_only_on_the_word():
 
 def test_the_sample_is_bounded_whole_and_repeatable(spark):
     rows = [(f"text {number:04d}", "rare" if number < 20 else "common") for number in range(1000)]
-    docs = small_table(spark, [*rows, *rows, (None, "rare"), ("x", None), ("y" * 999, "rare")], "text string, kind string")
+    unusable = [(None, "rare"), ("x", None), ("y" * 999, "rare")]
+    docs = small_table(spark, [*rows, *rows, *unusable], "text string, kind string")
     texts, labels = labelled_sample(docs, "kind", SampleBound(rows=100, bytes=9 * 30), seed=1)
     assert len(texts) == 30 and set(zip(texts.to_pylist(), labels)) <= set(rows)
     assert labelled_sample(docs.repartition(5), "kind", SampleBound(rows=100, bytes=9 * 30), seed=1)[0] == texts

@@ -38,7 +38,8 @@ class PlanOptions:
         rules: The rules of the trip.
         search: The settings of a genetic search. Without them every group gets its exact optimum.
         strict: Fail on unreadable lines and unplannable groups before anything is written.
-        crowd_size: From this many members on, a group of a flat roster is split between tasks.
+        crowd_size: From this many members on, the exact method splits a group of a flat roster between tasks.
+            It never changes a result.
     """
 
     rules: TripRules = DEFAULT_RULES
@@ -61,12 +62,13 @@ def plan_groups(groups: DataFrame, lines: DataFrame, output: str, options: PlanO
 def plan_roster(entries: DataFrame, lines: DataFrame, output: str, options: PlanOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Plan the groups that flat sign-up ``entries`` make up. Itineraries keep ``pos`` as it was entered.
 
-    Nothing bounds the size of such a group. Crowds are spread over many tasks and always solved exactly.
+    Every group is planned by the chosen method, whatever its size. The exact method spreads a crowd over many
+    tasks, whereas a genetic search holds each group and its population in one.
     """
     rules = options.rules
     menus = _checked_menus(lines, options)
     roster = materialize(close_gaps(current_roster(entries), sizes_from=entries))
-    ordinary, crowds = split_crowds(roster, options.crowd_size)
+    ordinary, crowds = (roster, None) if options.search else split_crowds(roster, options.crowd_size)
     planned = plan_group_travel(ordinary, menus, rules, options.search)
     if crowds is not None:
         choices = crowd_choices(crowd_optimum(crowds, menus, rules), rules)

@@ -1,8 +1,10 @@
 """Spending a fixed amount of search where it lowers cost the most.
 
-Groups are sorted into *kinds* by size. Trial searches on a sample of each kind show how far above its
-exact minimum a group ends under each *effort*: a population, a number of restarts and a number of
-generations. The budget is then shared out between the kinds, and all groups are searched accordingly.
+Groups are sorted into *kinds* by size. Every group makes one short trial search, with a population that is
+dealt to it by hash. The trials show how far above its exact minimum a group of each kind ends under each
+*effort*: a population, a number of restarts and a number of generations. What the trials leave of the budget
+is shared out between the kinds, and all groups are searched accordingly. A group keeps the result of its
+trial unless the search beats it.
 
 Work is counted in evaluations of one traveller's flights: population x restarts x generations x members.
 """
@@ -12,6 +14,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from flockplan.operators.problems import SOLVER_INPUT
 from flockplan.operators.search import multi_start_search, trace_search, travel_cost
 from flockplan.operators.solving import exact_optimum
-from flockplan.session import small_table
+from flockplan.session import materialize, small_table
 from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, SearchSettings, TripRules
 
 # A group's kind is its size, raised to the next power of two. There are at most 32 kinds.
@@ -28,12 +32,17 @@ KIND = "shiftleft(1L, int(ceil(log2(group_size) - 1e-12))) AS size_up_to"
 
 @dataclass(frozen=True)
 class Trials:
-    """The efforts that are tried, and on how many groups of each kind."""
+    """The trial searches, and the efforts that are judged from them.
 
-    populations: Sequence[int] = (10, 25, 50, 100)
-    max_restarts: int = 4
-    generations: Sequence[int] = (3, 6, 12, 25, 50, 100, 200)
-    groups_per_kind: int = 16
+    Attributes:
+        work: The evaluations per traveller that a trial may take. Small populations thus run for longer.
+        populations: One of these is dealt to each group.
+        max_restarts: The most independent searches that an effort may consist of.
+    """
+
+    work: int = 500
+    populations: Sequence[int] = (10, 20, 25, 50)
+    max_restarts: int = 8
 
 
 def run_trials(
@@ -42,22 +51,60 @@ def run_trials(
     settings: SearchSettings = DEFAULT_SEARCH,
     rules: TripRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The mean ``expected_excess`` over the minimum for each ``size_up_to, population, restarts, generations``."""
-    lottery = f"row_number() OVER (PARTITION BY size_up_to ORDER BY xxhash64({settings.seed:d}L, group_id), group_id)"
-    drawn = problems.selectExpr("*", KIND).selectExpr("*", f"{lottery} AS ticket")
-    sample = drawn.where(f"ticket <= {trials.groups_per_kind:d}")
-    solved = exact_optimum(sample, rules, keep=["size_up_to", *SOLVER_INPUT])
-    searches = (
-        solved.withColumnRenamed("cost", "min_cost")
-        .withColumn("population", F.explode(F.lit(list(trials.populations))))
-        .withColumn("restarts", F.expr(f"explode(sequence(1, {trials.max_restarts:d}))"))
+    """Search every one of the stored ``problems`` once, looking at it after a quarter, half and all of the trial.
+
+    Returns ``group_id, group_size, size_up_to, population, generations, genes, cost, excess`` for each look.
+    """
+    if trials.work < 4 * max(trials.populations):
+        raise ValueError("a trial must have work enough for four generations of every population")
+    solved = exact_optimum(problems, rules, keep=SOLVER_INPUT).withColumnRenamed("cost", "min_cost")
+    lot = f"pmod(xxhash64({settings.seed:d}L, group_id), {len(trials.populations)}) AS lot"
+    dealt = materialize(solved.selectExpr("group_id", *SOLVER_INPUT, "min_cost", KIND, lot))
+
+    def traces(lot: int, population: int) -> DataFrame:
+        own = dealt.where(f"lot = {lot:d}").withColumn("population", F.lit(population))
+        looks = [trials.work // population // part for part in (4, 2, 1)]
+        own_settings = replace(settings, population=population, patience=None)
+        keep = ("group_size", "size_up_to", "population", "min_cost")
+        return trace_search(own, travel_cost(rules), looks, own_settings, keep=keep)
+
+    return reduce(DataFrame.union, starmap(traces, enumerate(trials.populations))).selectExpr(
+        "* EXCEPT (generation, min_cost)", "generation AS generations", "cost - min_cost AS excess"
+    )
+
+
+def judge_efforts(looks: DataFrame, trials: Trials = Trials()) -> DataFrame:
+    """From the trials, a group's ``expected_excess`` for each ``size_up_to, population, restarts, generations``.
+
+    Two kinds of effort exceed a trial and are extrapolated. Twice or three times its generations are taken to
+    carry on the slowing gains of its last two doublings. For restarts, the excess of one search is taken to
+    have a Weibull distribution with the observed spread, under which the best of several has a known mean.
+    """
+    observed = looks.groupBy("size_up_to", "population", "generations").agg(
+        F.expr("avg(excess / group_size) AS mean"),
+        F.expr("coalesce(try_divide(stddev(excess / group_size), avg(excess / group_size)), 0) AS spread"),
+        F.expr("sum(group_size) AS travellers"),
+        F.expr("count(*) AS groups"),
+    )
+    along = "OVER (PARTITION BY size_up_to, population ORDER BY generations)"
+    curves = observed.selectExpr(
+        "*",
+        "sum(travellers) OVER (PARTITION BY size_up_to) / sum(groups) OVER (PARTITION BY size_up_to) AS mean_size",
+        f"lag(mean) {along} - mean AS gain",
+        f"lag(mean, 2) {along} - lag(mean) {along} AS earlier_gain",
+        f"lead(mean) {along} IS NULL AS is_last",
     )
-    keys, keep = ("group_id", "population", "restarts"), ("size_up_to", "min_cost")
-    traces = trace_search(searches, travel_cost(rules), trials.generations, settings, keys, keep, vary=["population"])
-    best_so_far = "min(cost) OVER (PARTITION BY group_id, population, generation ORDER BY restarts)"
-    excess = traces.selectExpr("*", "generation AS generations", f"{best_so_far} - min_cost AS excess")
-    return excess.groupBy("size_up_to", "population", "restarts", "generations").agg(
-        F.expr("avg(excess) AS expected_excess")
+    next_gain = "coalesce(least(gain * least(try_divide(gain, earlier_gain), 1), mean / 3), 0)"
+    return (
+        curves.selectExpr("*", "explode(IF(is_last, array(1, 2, 3), array(1))) AS stretch")
+        .selectExpr("*", f"explode(sequence(1, {trials.max_restarts:d})) AS restarts")
+        .selectExpr(
+            "size_up_to",
+            "population",
+            "restarts",
+            "stretch * generations AS generations",
+            f"mean_size * (mean - log2(stretch) * {next_gain}) * pow(restarts, -pow(spread, 1.086)) AS expected_excess",
+        )
     )
 
 
@@ -108,5 +155,23 @@ def search_by_policy(
     )
 
 
+def with_trials(searched: DataFrame, looks: DataFrame) -> DataFrame:
+    """Give each group of :func:`search_by_policy` the better of its two results, and charge it for its trial.
+
+    ``evaluations`` then counts both searches, and ``trial_evaluations`` the trial alone.
+    """
+    tried = looks.groupBy("group_id").agg(
+        F.expr("max(bigint(group_size) * population * generations) AS trial_evaluations"),
+        F.expr("min(struct(cost, genes)) AS trial"),
+    )
+    compared = searched.join(tried, "group_id").withColumn("best", F.expr("least(struct(cost, genes), trial)"))
+    return compared.selectExpr(
+        "* EXCEPT (evaluations, genes, cost, trial, best)",
+        "evaluations + trial_evaluations AS evaluations",
+        "best.genes",
+        "best.cost",
+    )
+
+
 def _work(effort: Row) -> int:
     return effort.population * effort.restarts * effort.generations

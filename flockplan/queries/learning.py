@@ -12,7 +12,7 @@ from flockplan.queries.dataset import Dataset, flat
 from flockplan.session import materialize, work_folder
 from flockplan.sources.tables import write_table
 
-# A fiftieth of the 100,000 evaluations per traveller that the default search is allowed.
+# A fiftieth of the 100,000 evaluations per traveller that the default search is allowed. It covers the trials too.
 SEARCH_BUDGET = 2_000
 
 
@@ -38,7 +38,9 @@ def learn_search_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from trial searches what each kind of group needs, and search all groups within a fixed budget."""
     folder = work_folder(spark, "search-budget")
     problems = materialize(Dataset(spark, data_dir).problems.select("group_id", *SOLVER_INPUT))
-    outcomes = write_table(search_budget.run_trials(problems), f"{folder}/trials")
-    policy = write_table(search_budget.share_budget(outcomes, problems, SEARCH_BUDGET), f"{folder}/policy")
-    searched = search_budget.search_by_policy(problems, policy)
+    trials = search_budget.Trials()
+    looks = write_table(search_budget.run_trials(problems, trials), f"{folder}/trials")
+    efforts = search_budget.judge_efforts(looks, trials)
+    policy = write_table(search_budget.share_budget(efforts, problems, SEARCH_BUDGET - trials.work), f"{folder}/policy")
+    searched = search_budget.with_trials(search_budget.search_by_policy(problems, policy), looks)
     return flat(searched, *searched.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flockplan.models.fares import FareModel
 from flockplan.models.group_cost import GroupCostModel, group_features
-from flockplan.models.search_budget import share_budget
+from flockplan.models.search_budget import Trials, judge_efforts, run_trials, share_budget
 from flockplan.operators.search import optimize_groups, travel_cost
 from flockplan.queries import learning, reports
 from flockplan.queries.dataset_sql import SCORED
@@ -105,10 +105,26 @@ def test_the_budget_goes_where_it_saves_the_most(spark):
         chosen(9)
 
 
+def test_every_group_makes_one_trial_and_informs_the_policy(sample, sample_trips):
+    looks = materialize(run_trials(sample.problems))
+    rows, excess = looks.collect(), defaultdict(list)
+    assert sorted(row.group_id for row in rows) == sorted([*sample_trips] * 3)
+    assert len({(row.group_id, row.population) for row in rows}) == len(sample_trips)
+    for row in rows:
+        excess[row.size_up_to, row.population, 1, row.generations].append(row.excess / row.group_size)
+    judged = {effort[:4]: effort.expected_excess for effort in judge_efforts(looks).collect()}
+    for effort, shares in excess.items():
+        size = statistics.fmean(row.group_size for row in rows if row.size_up_to == effort[0])
+        assert judged[effort] == pytest.approx(size * statistics.fmean(shares))
+
+
 def test_a_learned_policy_keeps_to_its_budget_and_beats_spending_it_blindly(spark, sample, sample_dir, sample_trips):
     rows = learning.learn_search_budget(spark, sample_dir).collect()
     assert sorted(row.group_id for row in rows) == sorted(sample_trips)
     assert all(row.cost == sample_trips[row.group_id].cost(parse_genes(row.genes)) for row in rows)
+    for row in rows:
+        final = row.group_size * row.population * row.restarts * row.generations
+        assert row.evaluations - final == row.trial_evaluations == row.group_size * Trials().work
     assert sum(row.evaluations for row in rows) <= learning.SEARCH_BUDGET * sum(row.group_size for row in rows)
     blind = optimize_groups(sample.problems, travel_cost(), SearchSettings(generations=learning.SEARCH_BUDGET // 50))
     assert sum(row.cost for row in rows) < blind.agg(F.sum("cost")).first()[0]

@@ -8,6 +8,7 @@ from typing import Any, Literal
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +19,29 @@ REPEAT_FLAGS = (
     "group_id string, pos int, traveller string, origin string, member_no int, earlier_copies int, name_origins int"
 )
 
+# Left to itself, pandas turns integers into floats as soon as one is missing, and so rounds large ids.
+_NULLABLE = {
+    pa.bool_(): pd.BooleanDtype(),
+    pa.int8(): pd.Int8Dtype(),
+    pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(),
+    pa.int64(): pd.Int64Dtype(),
+}
+_LISTS = (pa.types.is_list, pa.types.is_large_list)
+_FAMILIES = (
+    (pa.types.is_integer,),
+    (pa.types.is_floating,),
+    (pa.types.is_decimal,),
+    (pa.types.is_string, pa.types.is_large_string),
+    (pa.types.is_binary, pa.types.is_large_binary),
+    (pa.types.is_date,),
+    (pa.types.is_timestamp,),
+    (pa.types.is_duration,),
+    (pa.types.is_struct,),
+    (pa.types.is_map,),
+    _LISTS,
+)
+
 
 def apply_per_group(
     rows: DataFrame,
@@ -37,10 +61,11 @@ def apply_per_group(
         function: Takes one group's rows and returns any number of rows.
         keys: The columns that identify a group.
         order: The columns by which a group's rows are sorted.
-        schema: The columns that the function returns. Any other output fails the job with a message
-            that names the group.
-        table_type: Whether the function gets a ``pandas.DataFrame`` or a ``pyarrow.Table``. Arrow
-            tables cost much less per group. It may return either.
+        schema: The columns that the function returns. A column may have another type of the same family,
+            such as a wider integer, if no value changes. Any other output fails the job with a message
+            that names the group and the column.
+        table_type: Whether the function gets a ``pandas.DataFrame``, with nullable integers and booleans,
+            or a ``pyarrow.Table``. Arrow tables cost much less per group. It may return either.
     """
     if table_type not in ("pandas", "arrow"):
         raise ValueError(f"table_type must be 'pandas' or 'arrow', not {table_type!r}")
@@ -50,7 +75,9 @@ def apply_per_group(
 
     def run(group: pa.Table) -> pa.Table:
         ordered = group.sort_by(sorting) if sorting else group
-        result = function(ordered.to_pandas() if table_type == "pandas" else ordered)
+        if table_type == "pandas":
+            ordered = ordered.to_pandas(types_mapper=_pandas_type)
+        result = function(ordered)
         try:
             return _fitted(result, expected)
         except (TypeError, ValueError, pa.ArrowException) as error:
@@ -61,6 +88,10 @@ def apply_per_group(
     return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(run, declared)
 
 
+def _pandas_type(kind: pa.DataType) -> Any:
+    return pd.ArrowDtype(kind) if pa.types.is_nested(kind) else _NULLABLE.get(kind)
+
+
 def _fitted(result: Any, expected: pa.Schema) -> pa.Table:
     if isinstance(result, pd.DataFrame):
         result = pa.Table.from_pandas(result, preserve_index=False)
@@ -73,7 +104,45 @@ def _fitted(result: Any, expected: pa.Schema) -> pa.Table:
     if not result.num_rows:
         return expected.empty_table()
     result = result.select(expected.names)
-    return result if result.schema.equals(expected) else result.cast(expected)
+    if result.schema.equals(expected):
+        return result
+    return pa.table([_converted(result[field.name].combine_chunks(), field) for field in expected], schema=expected)
+
+
+def _converted(values: pa.Array, field: pa.Field) -> pa.Array:
+    if values.null_count == len(values):
+        return pa.nulls(len(values), field.type)
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
+    try:
+        _require_lossless(values, field.type)
+        return values.cast(field.type)
+    except (TypeError, ValueError, pa.ArrowException) as error:
+        raise ValueError(f"column {field.name!r}: {error}") from None
+
+
+def _require_lossless(values: pa.Array, wanted: pa.DataType) -> None:
+    """Refuse what Arrow would convert by reinterpreting or rounding. Overflows it refuses by itself."""
+    given = values.type
+    if given == wanted or values.null_count == len(values):
+        return
+    related = any(all(any(test(kind) for test in family) for kind in (given, wanted)) for family in _FAMILIES)
+    if not related or (pa.types.is_struct(given) and sorted(given.names) != sorted(wanted.names)):
+        raise TypeError(f"expected {wanted}, got {given}")
+    if pa.types.is_struct(given):
+        for name, part in zip(given.names, values.flatten()):
+            _require_lossless(part, wanted.field(name).type)
+    elif pa.types.is_map(given):
+        _require_lossless(values.keys, wanted.key_type)
+        _require_lossless(values.items, wanted.item_type)
+    elif any(test(given) for test in _LISTS):
+        _require_lossless(values.flatten(), wanted.value_type)
+    elif pa.types.is_timestamp(given) and (given.tz is None) != (wanted.tz is None):
+        raise TypeError(f"expected {wanted}, got {given}")
+    elif pa.types.is_floating(given):
+        unchanged = pc.or_(pc.equal(values.cast(wanted).cast(given), values), pc.is_nan(values))
+        if unchanged.false_count:
+            raise ValueError(f"some values would be rounded as {wanted}")
 
 
 def flag_repeats(members: pa.Table) -> pa.Table:

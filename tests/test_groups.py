@@ -1,9 +1,10 @@
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from flockplan.operators.batches import assign_batches, batch_manifest
-from flockplan.operators.per_group import apply_per_group
+from flockplan.operators.per_group import _fitted, apply_per_group
 from flockplan.operators.roster import collect_rosters, flatten_groups
 from flockplan.session import small_table
 from flockplan.sources.tables import groups_from_mapping
@@ -56,3 +57,44 @@ def test_a_function_gets_each_whole_group_in_order(readings):
 def test_output_that_does_not_fit_fails_clearly(readings, function):
     with pytest.raises(PythonException, match=r"output for group \{'sensor': .*does not fit the declared schema"):
         apply_per_group(readings, function, ["sensor"], ["tick"], "total int").collect()
+
+
+@pytest.mark.parametrize(("value", "kind"), [(7, "string"), ("007", "int"), (0.25, "boolean")])
+def test_a_value_of_another_family_fails_with_the_name_of_its_column(readings, value, kind):
+    def constant(_):
+        return pd.DataFrame({"fine": [1], "odd": [value]})
+
+    with pytest.raises(PythonException, match="column 'odd': expected"):
+        apply_per_group(readings, constant, ["sensor"], [], f"fine int, odd {kind}").collect()
+
+
+@pytest.mark.parametrize(
+    ("values", "kind", "fits"),
+    [
+        (pa.array([1, None]), pa.int8(), True),
+        (pa.array([0.5, None]), pa.float32(), True),
+        (pa.array([None], pa.float64()), pa.list_(pa.string()), True),
+        (pa.array(["a"]).dictionary_encode(), pa.string(), True),
+        (pa.array([{"n": [1]}]), pa.struct({"n": pa.list_(pa.int32())}), True),
+        (pa.array([300]), pa.int8(), False),
+        (pa.array([0.1]), pa.float32(), False),
+        (pa.array([2.0]), pa.int64(), False),
+        (pa.array([True]), pa.int64(), False),
+        (pa.array([{"n": ["1"]}]), pa.struct({"n": pa.list_(pa.int32())}), False),
+        (pa.array([{"n": 1, "lost": 2}]), pa.struct({"n": pa.int64()}), False),
+    ],
+)
+def test_only_lossless_conversions_are_made(values, kind, fits):
+    output, expected = pa.table({"value": values}), pa.schema({"value": kind})
+    if fits:
+        assert _fitted(output, expected) == pa.table({"value": values.to_pylist()}, expected)
+    else:
+        with pytest.raises(ValueError, match="column 'value'"):
+            _fitted(output, expected)
+
+
+def test_large_integers_survive_pandas_beside_nulls(spark):
+    large, schema = 2**53 + 1, "key int, id bigint, flag boolean, ids array<bigint>, inner struct<id: bigint>"
+    rows = [(0, large, True, [large, None], {"id": large}), (0, None, None, None, {"id": None})]
+    table = small_table(spark, rows, schema)
+    assert bag(apply_per_group(table, lambda group: group, ["key"], [], schema)) == bag(table)

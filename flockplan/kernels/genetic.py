@@ -94,8 +94,9 @@ class Evolution:
             generations = np.arange(self._generation + 1, min(until, self._generation + _STRETCH) + 1)
             self._run(self._live, generations)
             self._generation = int(generations[-1])
-            live = self._live[self._is_patient(self._live, self._generation + 1)]
-            self._live = np.setdiff1d(live, self._settled(live), assume_unique=True)
+            self._live = self._live[self._is_patient(self._live, self._generation + 1)]
+            if self.settings.skip_settled:
+                self._live = np.setdiff1d(self._live, self._settled(self._live), assume_unique=True)
         self._generation = max(self._generation, until)
 
     def _begin(self, genes: np.ndarray, void: np.ndarray, generation: int) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import StrEnum
 
 MINUTES_PER_DAY = 24 * 60
@@ -62,6 +62,8 @@ class SearchSettings:
         generations: How many generations are scored, the random start included.
         seed: Fixes every draw, together with the key of the group.
         patience: If set, a search ends after this many generations without a lower cost.
+        skip_settled: Skip the generations that provably cannot change a population. Results are the same
+            either way; switching it off only serves to time the full search.
     """
 
     population: int = 50
@@ -71,6 +73,7 @@ class SearchSettings:
     generations: int = 2000
     seed: int = 0
     patience: int | None = None
+    skip_settled: bool = field(default=True, repr=False)
 
     def __post_init__(self) -> None:
         if self.generations < 1:

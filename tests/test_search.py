@@ -69,13 +69,6 @@ def test_the_loop_carries_on_from_fewer_parents_than_survivors(awkward):
     assert bag(continued.drop("cost")) == bag(next_generation(pools).select("group_id", "candidate_no", "genes"))
 
 
-class Plodding(Evolution):
-    """Works through every generation, even where nothing can change any more."""
-
-    def _settled(self, rows):
-        return rows[:0]
-
-
 @pytest.mark.parametrize(
     "settings",
     [
@@ -95,9 +88,9 @@ def test_skipping_settled_generations_changes_nothing(settings):
         return (genes * weights[:, None]).sum(axis=2) % 31
 
     weights = dice.integers(0, 99, lo.shape)
-    for kind in (Evolution, Plodding):
+    for chosen in (settings, replace(settings, skip_settled=False)):
         evaluations.append(0)
-        evolution = kind(np.arange(40), domain, rugged, {"weights": weights}, settings)
+        evolution = Evolution(np.arange(40), domain, rugged, {"weights": weights}, chosen)
         evolution.start()
         evolution.advance(settings.generations - 1)
         outcomes.append([*evolution.best(), evolution.last_improved, *evolution.next_population()])

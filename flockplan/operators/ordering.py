@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockplan.operators.skew import SHARDS_PER_TASK, is_balanced
@@ -89,7 +89,12 @@ def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def number_blocks(
-    rows: DataFrame, block: Sequence[str], name: str, start: int = 0, block_order: Callable[[Row], Any] = tuple
+    rows: DataFrame,
+    block: Sequence[str],
+    name: str,
+    start: int = 0,
+    block_order: Callable[[Row], Any] = tuple,
+    only: Column | None = None,
 ) -> DataFrame:
     """Number rows that are already in order within blocks, without shuffling them.
 
@@ -99,13 +104,24 @@ def number_blocks(
         name: The new bigint column.
         start: The number of the first row.
         block_order: The sort key of a block, given its ``block`` columns.
+        only: A condition on the rows to return. The others take up their numbers, but are never stored.
     """
-    stored = materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {name}"))
-    blocks = stored.groupBy(*block).agg(F.expr(f"min({name}) AS _shift"), F.expr("count(*) AS _rows"))
+    runs = rows.selectExpr("*", f"monotonically_increasing_id() AS {name}", "1L AS _run", "true AS _wanted")
+    if only is not None:
+        # Each wanted row is a group of its own. All others of a block merge into one, where they are read.
+        own = [F.when(F.expr("_wanted"), F.col(column)).alias(column) for column in rows.drop(*block).columns]
+        runs = (
+            runs.withColumn("_wanted", only)
+            .groupBy(*block, *own, "_wanted", F.expr(f"IF(_wanted, {name}, NULL) AS _row"))
+            .agg(F.expr(f"min({name}) AS {name}"), F.expr("count(*) AS _run"))
+            .drop("_row")
+        )
+    stored = materialize(runs)
+    blocks = stored.groupBy(*block).agg(F.expr(f"min({name}) AS _shift"), F.expr("sum(_run) AS _rows"))
     shifts = []
     # One row per partition or file split: no longer than the list that Spark schedules tasks from.
     for *identity, first_id, size in sorted(blocks.collect(), key=block_order):
         shifts.append((*identity, start - first_id, size))
         start += size
-    shifted = stored.join(small_table(rows.sparkSession, shifts, blocks.schema), list(block))
-    return shifted.withColumn(name, F.expr(f"{name} + _shift")).drop(*blocks.columns)
+    shifted = stored.where("_wanted").join(small_table(rows.sparkSession, shifts, blocks.schema), list(block))
+    return shifted.withColumn(name, F.expr(f"{name} + _shift")).drop(*blocks.columns, "_run", "_wanted")

@@ -18,7 +18,7 @@ from flockplan.operators.roster import flatten_groups
 from flockplan.operators.scoring import schedule_totals
 from flockplan.operators.skew import lookup_join
 from flockplan.operators.timetable import destination_menus
-from flockplan.session import materialize, small_table
+from flockplan.session import materialize, small_table, task_count
 from flockplan.settings import DEFAULT_RULES, MINUTES_PER_DAY, TripRules
 
 
@@ -35,8 +35,9 @@ def exact_optimum(problems: DataFrame, rules: TripRules = DEFAULT_RULES, keep: S
         return _priced(genes, block, rules)
 
     grid_side = f"least({rules.max_options:d}L * group_size, {MINUTES_PER_DAY})"
+    # Problems are small in bytes but long in time, so Spark must not merge them into few tasks.
     return map_blocks(
-        problems,
+        problems.repartition(task_count(problems.sparkSession), F.expr("xxhash64(group_id)")),
         solve,
         reads=["hi", *TRAVEL_DATA],
         adds="genes array<int>, fare bigint, wait bigint, surcharge bigint, cost bigint",

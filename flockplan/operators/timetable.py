@@ -6,12 +6,12 @@ airports, and its flights, numbered from 0 in line order, are its *options*.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.functions.fields import CLOCK_PATTERN, PRICE_PATTERN, minutes_sql
 from flockplan.operators.ordering import ROW_NUMBER, with_preceding
-from flockplan.operators.skew import lookup_join
+from flockplan.operators.skew import KeySet, lookup_join
 from flockplan.session import materialize
 from flockplan.settings import DEFAULT_RULES, TripRules
 
@@ -53,6 +53,11 @@ def flights_at(lines: DataFrame, airport: str) -> DataFrame:
     return flights.where(F.array_contains(F.expr("array(origin, dest)"), airport))
 
 
+def matters_for(airport: str) -> Column:
+    """Whether planning for ``airport`` needs a line: it may be a flight from or to there, or is to be reported."""
+    return F.contains(F.expr("line_text"), F.lit(airport)) | F.expr(f"NOT {IS_FLIGHT}")
+
+
 def timetable_rejects(lines: DataFrame) -> DataFrame:
     """Keep the lines that are not flights and add the first ``reason`` that applies."""
     return lines.where(f"NOT {IS_FLIGHT}").selectExpr(
@@ -111,25 +116,28 @@ def airport_menus(lines: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFra
     field it has a list by option number, such as ``out_price`` or ``return_depart_min``. The lists of
     a leg without flights are empty.
     """
-    legs = _legs(flights_at(lines, rules.destination), rules)
-    return _menus(legs.where(F.expr("destination") == rules.destination)).drop("destination")
+    legs = _legs(flights_at(lines, rules.destination))
+    return _menus(legs.where(F.expr("destination") == rules.destination), rules).drop("destination")
 
 
 def destination_menus(lines: DataFrame, airports: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Like :func:`airport_menus`, with a row per ``origin`` and ``destination`` out of ``airports``."""
-    destinations = airports.selectExpr("airport AS destination")
-    return _menus(_legs(parse_flights(lines), rules).join(destinations, "destination", "left_semi"))
+    destinations = KeySet(airports.selectExpr("airport AS destination"), ["destination"])
+    return _menus(destinations.pick(_legs(parse_flights(lines)), spread_by=["flight"]), rules)
 
 
-def _legs(flights: DataFrame, rules: TripRules) -> DataFrame:
-    """Every option twice: as the way out from its origin and as the way home to its dest."""
-    return first_options(flights.select(*ROUTE, *FLIGHT_FIELDS), rules.max_options).selectExpr(
+def _legs(flights: DataFrame) -> DataFrame:
+    """Every flight twice: as the way out from its origin and as the way home to its dest."""
+    return flights.selectExpr(
         "stack(2, 'out', origin, dest, 'return', dest, origin) AS (leg, home, destination)",
         f"struct({', '.join(FLIGHT_FIELDS)}) AS flight",
     )
 
 
-def _menus(legs: DataFrame) -> DataFrame:
+def _menus(legs: DataFrame, rules: TripRules) -> DataFrame:
+    """Spark cuts each route to its first flights before the shuffle too, so a long route is no burden."""
+    nth = "row_number() OVER (PARTITION BY home, destination, leg ORDER BY flight.line_no) AS nth"
+    legs = legs.selectExpr("*", nth).where(f"nth <= {rules.max_options:d}")
     lists = [F.expr(f"sort_array(collect_list(IF(leg = '{leg}', flight, NULL))) AS _{leg}") for leg in LEGS]
     fields = [f"_{leg}.{field} AS {leg}_{field}" for leg in LEGS for field in FLIGHT_FIELDS]
     return legs.groupBy("home", "destination").agg(*lists).selectExpr("home AS origin", "destination", *fields)

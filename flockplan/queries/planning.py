@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flockplan.operators.timetable import matters_for
 from flockplan.plans import batches, travel
 from flockplan.queries.dataset import Dataset
 from flockplan.session import work_folder
-from flockplan.settings import DEFAULT_SEARCH
+from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH
 from flockplan.sources.timetable_text import read_lines, write_lines
 
 
@@ -13,7 +14,8 @@ def plan_group_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose every traveller's flights at the group's lowest cost, from timetable text to a written table."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "plan")
     write_lines(data.lines, f"{folder}/timetable")
-    return travel.plan_groups(data.groups, read_lines(spark, f"{folder}/timetable"), f"{folder}/output")
+    lines = read_lines(spark, f"{folder}/timetable", only=matters_for(DEFAULT_RULES.destination))
+    return travel.plan_groups(data.groups, lines, f"{folder}/output")
 
 
 def plan_by_genetic_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from flockplan.operators.ordering import number_blocks
 from flockplan.operators.timetable import (
@@ -20,14 +20,15 @@ from flockplan.sources.tables import write_table
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
     """Read a text file, or a folder of them in name order, as ``line_no`` (from 1) and ``line_text``.
 
-    Files and their splits are read in parallel. Only a line feed ends a line.
+    Files and their splits are read in parallel. Only a line feed ends a line. Numbering stores the lines,
+    so a job that needs few of them should name those in ``only``, a condition on ``line_text``.
     """
     text = spark.read.schema("line_text string").text(path, lineSep="\n")
     located = text.selectExpr("line_text", "_metadata.file_path AS _file", "_metadata.file_block_start AS _offset")
-    numbered = number_blocks(located, ["_file", "_offset"], "line_no", start=1, block_order=_split_order)
+    numbered = number_blocks(located, ["_file", "_offset"], "line_no", start=1, block_order=_split_order, only=only)
     return numbered.select("line_no", "line_text")
 
 

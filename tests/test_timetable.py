@@ -1,6 +1,8 @@
 import gzip
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flockplan.functions import clock_minutes, price_value
 from flockplan.operators import timetable
@@ -49,6 +51,8 @@ def test_line_order_survives_splits_files_and_compression(spark, tmp_path):
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     small_splits.conf.set("spark.sql.files.openCostInBytes", "0")
     assert sorted(read_lines(small_splits, str(tmp_path)).collect()) == list(enumerate(texts, start=1))
+    some = read_lines(small_splits, str(tmp_path), only=F.expr("line_text LIKE 'line 2%7x%'"))
+    assert sorted(some.collect()) == [line for line in enumerate(texts, start=1) if re.match("line 2.*7x", line[1])]
 
 
 def test_written_text_reads_back_as_the_same_flights(spark, tmp_path):

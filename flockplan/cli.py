@@ -11,11 +11,11 @@ from flockplan import streaming
 from flockplan.operators.batches import DEFAULT_BATCHES
 from flockplan.operators.problems import UnplannableError, planning_problems
 from flockplan.operators.roster import flatten_groups
-from flockplan.operators.timetable import TimetableError, airport_menus
+from flockplan.operators.timetable import TimetableError, airport_menus, matters_for
 from flockplan.plans.batches import plan_batches
 from flockplan.plans.travel import PlanOptions, plan_groups, plan_requests, plan_roster
 from flockplan.queries.catalog import all_queries
-from flockplan.session import ON_DISK_STATE, build_session
+from flockplan.session import build_session
 from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, Layout, SearchSettings, TripRules
 from flockplan.sources.itinerary_files import write_itineraries
 from flockplan.sources.tables import read_table, single_request
@@ -106,7 +106,6 @@ def _load_timetable(spark: SparkSession, arguments: Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Merge the files that arrive in an inbox into a job's tables; run it again on the same output to resume."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ON_DISK_STATE)
     job = _stream_job(spark, arguments)
     if arguments.every:
         job.start(job.watch(arguments.inbox), processingTime=arguments.every).awaitTermination()
@@ -145,7 +144,8 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 def _lines(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.timetable.rstrip("/").endswith(".parquet"):
         return read_table(spark, "timetable_lines", arguments.timetable)
-    return read_lines(spark, arguments.timetable)
+    needed = matters_for(arguments.destination) if "destination" in arguments else None
+    return read_lines(spark, arguments.timetable, only=needed)
 
 
 def _finish(itineraries: DataFrame, arguments: Namespace) -> None:

@@ -19,7 +19,9 @@ SHARD = "_shard"
 ROWS_PER_SHARD = 2_000
 SHARDS_PER_TASK = 4
 BROADCAST_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 16
 _ANY_SHARD = 2**31 - 1
+_BYTES = "coalesce(sum(32 + octet_length(to_json(struct(*)))), 0)"
 
 
 def lookup_join(
@@ -90,7 +92,7 @@ def is_balanced(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 def measure(rows: DataFrame) -> int:
     """About how many bytes the stored ``rows`` would take in a broadcast; 0 if there are none."""
-    [(size,)] = rows.selectExpr("coalesce(sum(32 + octet_length(to_json(struct(*)))), 0)").collect()
+    [(size,)] = rows.selectExpr(_BYTES).collect()
     return size
 
 
@@ -101,6 +103,11 @@ def sized_join(rows: DataFrame, lookup: DataFrame, size: int, on: Sequence[str],
     return lookup_join(rows, lookup, on, spread_by)
 
 
+def bucket_sql(columns: Sequence[str], count: int) -> str:
+    """SQL for a key's hash bucket out of ``count``, whatever the width of its integers."""
+    return f"int(pmod(xxhash64({', '.join(f'string({column})' for column in columns)}), {count:d}))"
+
+
 class KeySet:
     """The distinct ``keys`` of some rows, such as an update, for picking theirs out of much larger tables.
 
@@ -109,14 +116,19 @@ class KeySet:
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
-        self._on = list(on)
+        self.on = list(on)
         self.keys = materialize(rows.select(*on).distinct())
-        self._size = measure(self.keys)
+        buckets = f"collect_set({bucket_sql(on, MAX_BUCKETS)})"
+        [(self._size, self._buckets)] = self.keys.selectExpr(_BYTES, buckets).collect()
+
+    def buckets(self, count: int) -> list[int]:
+        """The hash buckets that hold the keys. ``count`` is a power of two up to ``MAX_BUCKETS``."""
+        return sorted({bucket % count for bucket in self._buckets})
 
     def pick(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Exactly the ``rows`` with one of the keys. ``spread_by`` is as in :func:`lookup_join`."""
-        return sized_join(rows, self.keys, self._size, self._on, spread_by)
+        return sized_join(rows, self.keys, self._size, self.on, spread_by)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the ``rows`` with other keys ahead of a join on them, if that takes no shuffle."""
-        return rows.join(F.broadcast(self.keys), self._on, "left_semi") if self._size <= BROADCAST_BYTES else rows
+        return rows.join(F.broadcast(self.keys), self.on, "left_semi") if self._size <= BROADCAST_BYTES else rows

@@ -87,7 +87,7 @@ class StoredPlans:
         changed = KeySet(changed_airports(old_menus, new_menus), ["origin"])
         affected_members = changed.pick(flatten_groups(groups), spread_by=["group_id", "pos"])
         affected = materialize(groups.join(affected_members.select("group_id").distinct(), "group_id", "left_semi"))
-        old = self.read().selectExpr("group_id", "cost AS old_cost")
+        old = self._table.read(only=KeySet(affected, ["group_id"])).selectExpr("group_id", "cost AS old_cost")
         new = self._solve(affected, new_menus)
         outcome = materialize(affected.select("group_id").join(old, "group_id", "left").join(new, "group_id", "left"))
         self._table.upsert(outcome.where("cost IS NOT NULL"), delete=outcome.where("cost IS NULL"))
@@ -114,6 +114,7 @@ class StoredItineraries:
 
     def merge(self, itineraries: DataFrame) -> None:
         """Replace all stored rows of the groups in ``itineraries``."""
-        stored = self.read().selectExpr("group_id", "pos", "true AS known")
-        compared = as_text(itineraries).join(stored, ["group_id", "pos"], "left")
+        new = materialize(as_text(itineraries))
+        stored = self._table.read(only=KeySet(new, ["group_id"])).selectExpr("group_id", "pos", "true AS known")
+        compared = new.join(stored, ["group_id", "pos"], "left")
         self._table.upsert(compared.selectExpr("* EXCEPT (known)", "IF(known, 'updated', 'inserted') AS status"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,8 @@ RECOMMENDED_CONFIG = {
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STARTING_A_STREAM = threading.Lock()
 
 
 def build_session(app_name: str = "flockplan", config: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,19 +51,22 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def partitions_for_state(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start meanwhile split their state into :func:`task_count` parts, unless configured.
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Have streams that start meanwhile keep their state on disk, in :func:`task_count` parts.
 
-    A stream keeps that number for life, and Spark never merges such partitions, however empty they are.
+    Whichever of the two the session has configured stays as it is. A stream keeps both for life, and Spark
+    never merges the parts, however empty they are.
     """
-    unconfigured = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-    if unconfigured:
-        spark.conf.set(_SHUFFLE_PARTITIONS, str(task_count(spark)))
-    try:
-        yield
-    finally:
-        if unconfigured:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
+    with _STARTING_A_STREAM:
+        defaults = {_SHUFFLE_PARTITIONS: str(task_count(spark)), _STATE_STORE: ON_DISK_STATE}
+        unconfigured = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unconfigured:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unconfigured:
+                spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

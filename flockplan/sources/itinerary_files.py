@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from flockplan.operators.itinerary import as_text
-from flockplan.sources.versioned import VersionedFolder
+from flockplan.sources.folders import Folder
 
 # The nine text columns of a published itinerary, with their names in the header.
 HEADER = {
@@ -39,24 +39,29 @@ def published_form(itineraries: DataFrame) -> DataFrame:
 
 
 def write_itineraries(itineraries: DataFrame, folder: str) -> str:
-    """Publish comma-separated files that replace, at one stroke, those published in ``folder`` before.
+    """Publish comma-separated files as ``<folder>/current``, in place of those published there before.
 
-    A null is written as nothing and empty text as ``""``. Returns the subfolder with the new files.
+    Any CSV reader that opens this one path, which is returned, gets just the latest rows. The files are
+    written elsewhere and then renamed, so a failed write leaves the earlier ones in place. Those are
+    not deleted but kept below ``<folder>/_superseded``. A null is written as nothing and empty text as ``""``.
     """
+    files, name = Folder(itineraries.sparkSession, folder), uuid.uuid4().hex
     writer = published_form(itineraries).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    versions = VersionedFolder(itineraries.sparkSession, folder)
-    return versions.publish(versions.next_number(), whole=True, write=writer.csv)
+    writer.csv(f"{folder}/_drafts/{name}")
+    if files.names("current"):
+        files.move("current", f"_superseded/{len(files.names('_superseded')):06d}-{name}")
+    files.move(f"_drafts/{name}", "current")
+    return f"{folder}/current"
 
 
 def read_itineraries(spark: SparkSession, folder: str) -> DataFrame:
     """The itineraries that were last published in ``folder``."""
-    versions = VersionedFolder(spark, folder).current()
-    if not versions:
+    if not Folder(spark, folder).names("current"):
         raise FileNotFoundError(f"no itineraries have been published in {folder}")
     # By default Spark reads "" as null too. A null marker that never occurs keeps the two apart.
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
     schema = ", ".join(f"{name} string" for name in HEADER.values())
-    return reader.schema(schema).csv(versions[-1].path).toDF(*HEADER)
+    return reader.schema(schema).csv(f"{folder}/current").toDF(*HEADER)
 
 
 def write_report(report: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flockplan.session import materialize, partitions_for_state
+from flockplan.session import materialize, stream_defaults
 from flockplan.sources.versioned import KeyedTable
 
 
@@ -34,7 +34,8 @@ class StreamJob(ABC):
 
     After a stop, Spark repeats the unfinished micro-batch under the same number. The tables take that
     number as their version and skip an update that they already have, so nothing is lost or doubled.
-    There is no watermark: a row counts however late it is.
+    There is no watermark: a row counts however late it is. Spark's own state therefore only grows, and is
+    kept on disk unless the session has chosen a state store.
     """
 
     input_schema: str
@@ -66,7 +67,7 @@ class StreamJob(ABC):
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(merge)
         if trigger:
             writer = writer.trigger(**trigger)
-        with partitions_for_state(stream.sparkSession):
+        with stream_defaults(stream.sparkSession):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def watch(self, inbox: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
@@ -85,5 +86,5 @@ class StreamJob(ABC):
             self.catch_up(inbox)
         return self.result()
 
-    def _table(self, name: str, schema: str, key: Sequence[str], spread_by: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, spread_by)
+    def _table(self, name: str, schema: str, key: Sequence[str], **layout: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **layout)

@@ -16,6 +16,7 @@ from flockplan.operators.scoring import schedule_cost
 from flockplan.operators.skew import KeySet
 from flockplan.session import materialize, together
 from flockplan.settings import DEFAULT_RULES, SearchSettings, TripRules
+from flockplan.sources.buckets import LookupTable
 from flockplan.streaming.job import StreamJob, without_copies
 
 
@@ -27,13 +28,13 @@ class BestCandidates(StreamJob):
 
     def __init__(self, folder: str, problems: DataFrame, rules: TripRules = DEFAULT_RULES) -> None:
         super().__init__(problems.sparkSession, folder)
-        self._problems = materialize(problems.select("group_id", "hi", *TRAVEL_DATA))
+        self._problems = LookupTable(problems.select("group_id", "hi", *TRAVEL_DATA), ["group_id"])
         self._rules = rules
         self._best = self._table("best", self._BEST, ["group_id"])
 
     def merge(self, delivery: DataFrame, batch_no: int) -> None:
         touched = KeySet(delivery, ["group_id"])
-        scored = schedule_cost(delivery, touched.narrow(self._problems), self._rules)
+        scored = schedule_cost(delivery, self._problems.near(touched), self._rules)
         arrived = scored.selectExpr("group_id", "1L AS valid_count", *RANK_ORDER)
         by_group = self._best.read(only=touched).unionByName(arrived).groupBy("group_id")
         best = by_group.agg(F.expr("sum(valid_count) AS valid_count"), F.expr(f"{CHEAPEST} AS best"))
@@ -63,7 +64,8 @@ class RequestLedger(StreamJob):
         search: SearchSettings | None = None,
     ) -> None:
         super().__init__(groups.sparkSession, folder)
-        self._groups, self._menus, self._rules, self._search = groups, materialize(menus), rules, search
+        self._groups = LookupTable(groups.select("group_id", "members"), ["group_id"])
+        self._menus, self._rules, self._search = LookupTable(menus, ["origin"]), rules, search
         self._ledger = self._table("ledger", self._LEDGER, ["group_id"])
         self.itineraries = self._table("itineraries", schemas.PLANNED_ITINERARY, ["group_id"], spread_by=["pos"])
 
@@ -80,12 +82,14 @@ class RequestLedger(StreamJob):
     def merge(self, delivery: DataFrame, batch_no: int) -> None:
         named = KeySet(delivery, ["group_id"])
         earlier = self._ledger.read(only=named).select("group_id", "status", "cost")
-        groups = materialize(named.pick(self._groups, spread_by=["group_id"]).join(earlier, "group_id", "left_anti"))
+        known = named.pick(self._groups.near(named), spread_by=["group_id"])
+        groups = materialize(known.join(earlier, "group_id", "left_anti"))
         roster = flatten_groups(groups)
-        problems = planning_problems(roster, self._menus, self._rules)
+        menus = self._menus.near(KeySet(roster, ["origin"]))
+        problems = planning_problems(roster, menus, self._rules)
         schedules = materialize(choose_schedules(problems, self._rules, self._search))
         # The ledger comes last: until it is written, a repeated micro-batch finds the same new groups.
-        self.itineraries.upsert(itinerary_table(schedules, roster, self._menus, self._rules), version=batch_no)
+        self.itineraries.upsert(itinerary_table(schedules, roster, menus, self._rules), version=batch_no)
         outcomes = groups.join(schedules, "group_id", "left").selectExpr(
             "group_id", "IF(cost IS NULL, 'unplannable', 'planned') AS status", "cost"
         )
@@ -106,8 +110,8 @@ class RosterPlans(StreamJob):
         self, folder: str, menus: DataFrame, rules: TripRules = DEFAULT_RULES, crowd_size: int = CROWD_SIZE
     ) -> None:
         super().__init__(menus.sparkSession, folder)
-        self._menus, self._rules, self._crowd_size = materialize(menus), rules, crowd_size
-        self._members = self._table("members", schemas.ROSTER_ENTRIES, ["group_id", "pos"])
+        self._menus, self._rules, self._crowd_size = LookupTable(menus, ["origin"]), rules, crowd_size
+        self._members = self._table("members", schemas.ROSTER_ENTRIES, ["group_id", "pos"], bucket_by=["group_id"])
         self._plans = self._table("plans", self._PLANS, ["group_id"])
 
     def merge(self, delivery: DataFrame, batch_no: int) -> None:
@@ -124,8 +128,9 @@ class RosterPlans(StreamJob):
 
     def _solve(self, roster: DataFrame) -> DataFrame:
         ordinary, crowds = split_crowds(roster, self._crowd_size)
-        optima = choose_schedules(planning_problems(ordinary, self._menus, self._rules), self._rules)
+        menus = self._menus.near(KeySet(roster, ["origin"]))
+        optima = choose_schedules(planning_problems(ordinary, menus, self._rules), self._rules)
         if crowds is not None:
-            optima = optima.unionByName(crowd_schedules(crowd_optimum(close_gaps(crowds), self._menus, self._rules)))
+            optima = optima.unionByName(crowd_schedules(crowd_optimum(close_gaps(crowds), menus, self._rules)))
         sizes = roster.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
         return sizes.join(optima, "group_id", "left").selectExpr("*", "cost IS NOT NULL AS plannable")

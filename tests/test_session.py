@@ -2,7 +2,9 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from flockplan.session import partitions_for_state, shared_folder, task_count, together, work_folder
+from flockplan.session import ON_DISK_STATE, shared_folder, stream_defaults, task_count, together, work_folder
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def session_like(master: str, settings: dict[str, str]) -> MagicMock:
@@ -35,9 +37,17 @@ def test_tasks_and_state_follow_the_configuration_and_leave_it_as_it_was(master,
     settings = {"spark.sql.shuffle.partitions": configured} if configured else {}
     spark = session_like(master, settings)
     assert task_count(spark) == tasks
-    with partitions_for_state(spark):
-        assert settings == {"spark.sql.shuffle.partitions": str(tasks)}
-    assert settings.get("spark.sql.shuffle.partitions") == configured
+    before = dict(settings)
+    with stream_defaults(spark):
+        assert settings == {"spark.sql.shuffle.partitions": str(tasks), STATE_STORE: ON_DISK_STATE}
+    assert settings == before
+
+
+def test_a_chosen_state_store_is_respected():
+    settings = {STATE_STORE: "chosen"}
+    with stream_defaults(session_like("yarn", settings)):
+        assert settings[STATE_STORE] == "chosen"
+    assert settings == {STATE_STORE: "chosen"}
 
 
 def test_actions_that_run_together_give_their_results_in_order_and_their_errors(spark):

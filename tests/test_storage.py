@@ -1,15 +1,19 @@
 import csv
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from flockplan import schemas
 from flockplan.operators.itinerary import itinerary_report
+from flockplan.operators.skew import KeySet
 from flockplan.session import small_table
+from flockplan.sources.buckets import LookupTable
 from flockplan.sources.itinerary_files import HEADER, read_itineraries, write_itineraries, write_report
-from flockplan.sources.versioned import KeyedTable, VersionedFolder
-from tests.helpers import bag
+from flockplan.sources.versioned import KeyedTable
+from tests.helpers import bag, files_below
 from tests.sample_tables import NAMES
 
 PAIRS = "key string, value int"
@@ -39,9 +43,15 @@ def test_published_text_survives_unchanged(spark, tmp_path):
 def test_a_second_publication_replaces_the_first(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_itineraries(spark, str(tmp_path))
-    write_itineraries(itineraries(spark, ["old", "older"]), str(tmp_path))
-    write_itineraries(itineraries(spark, ["new"]), str(tmp_path))
+    path = write_itineraries(itineraries(spark, ["old", "older"]), str(tmp_path))
+    assert write_itineraries(itineraries(spark, ["new"]), str(tmp_path)) == path
+    failing = itineraries(spark, ["lost"]).repartition(2).withColumn("origin", F.expr("string(raise_error('stopped'))"))
+    with pytest.raises(PySparkException, match="stopped"):
+        write_itineraries(failing, str(tmp_path))
     assert [row.group_id for row in read_itineraries(spark, str(tmp_path)).collect()] == ["new"]
+    everything = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
+    for plain in (spark.read.csv(path, header=True), everything):
+        assert [row.GroupID for row in plain.collect()] == ["new"]
 
 
 def test_a_report_keeps_each_group_together_and_in_order(spark, tmp_path):
@@ -65,7 +75,7 @@ def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path, options)
     table.upsert(small_table(spark, [("d", 8)], PAIRS))
     assert sorted(table.read().collect()) == [("a", 5), ("c", 7), ("c", 7), ("d", 8)]
     assert at_first.count() == 4
-    assert len(VersionedFolder(spark, str(tmp_path)).current()) == options.get("compact_after", 4)
+    assert len(table.versions()) == options.get("compact_after", 4)
 
 
 def test_an_update_counts_once_and_only_when_finished(spark, tmp_path):
@@ -80,3 +90,43 @@ def test_an_update_counts_once_and_only_when_finished(spark, tmp_path):
     assert table.read().collect() == [("a", 3)]
     with pytest.raises(ValueError, match="cannot apply update 0"):
         table.upsert(small_table(spark, [("a", 4)], PAIRS), version=0)
+
+
+def many_pairs(spark):
+    return spark.range(100_000).selectExpr("string(id) AS key", "hash(id) AS value")
+
+
+def test_a_lookup_of_one_key_reads_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.replace(many_pairs(spark))
+    table.upsert(many_pairs(spark).limit(100).selectExpr("key", "5 AS value"))
+    one = KeySet(small_table(spark, [["7"]], "key string"), ["key"])
+    [bucket] = one.buckets(table.versions()[0].buckets)
+    others = [path for path in tmp_path.glob("*/bucket=*/*.parquet") if path.parent.name != f"bucket={bucket}"]
+    for path in others:
+        path.write_text("deliberately corrupted, so that reading it fails")
+    assert len(others) >= 14
+    assert table.read(only=one).collect() == [("7", 5)]
+    with pytest.raises(ValueError, match="looked up by"):
+        table.read(only=KeySet(many_pairs(spark).limit(1), ["value"]))
+
+
+def test_a_lookup_table_prunes_to_the_buckets_of_the_keys(spark, capsys):
+    table = LookupTable(spark.range(1000), ["id"])
+    found = table.near(KeySet(small_table(spark, [[7]], "id int"), ["id"]))
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)\]", capsys.readouterr().out)
+    assert found.collect() == [(7,)]
+
+
+def test_small_updates_are_folded_without_rewriting_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table.replace(many_pairs(spark))
+    [base] = table.versions()
+    files = files_below(tmp_path / base.name)
+    table.upsert(small_table(spark, [("1", 1)], PAIRS), delete=small_table(spark, ["2", "3"], "key string"))
+    table.upsert(small_table(spark, [("3", 3)], PAIRS))
+    table.upsert(small_table(spark, [("1", 4)], PAIRS))
+    assert table.versions()[:-1] == [base] and files_below(tmp_path / base.name) == files
+    assert sorted(table.read().where("key IN ('1', '2', '3')").collect()) == [("1", 4), ("3", 3)]
+    assert table.read().count() == 99_999

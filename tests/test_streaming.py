@@ -10,7 +10,6 @@ from flockplan.operators.timetable import airport_menus
 from flockplan.session import materialize, small_table
 from flockplan.settings import TripRules
 from flockplan.sources.tables import groups_from_mapping
-from flockplan.sources.versioned import VersionedFolder
 from tests.helpers import TINY_TIMETABLE, lines_table, moment
 
 
@@ -43,8 +42,15 @@ def run_with_a_crash(new_job, first, second):
     return restarted
 
 
+def run_once(job, rows):
+    small_table(job.spark, rows, job.input_schema).write.parquet(f"{job.folder}/inbox")
+    query = job.start(job.watch(f"{job.folder}/inbox"), availableNow=True)
+    query.awaitTermination()
+    return query
+
+
 def last_update(spark, folder):
-    return spark.read.parquet(VersionedFolder(spark, str(folder)).current()[-1].path)
+    return spark.read.parquet(str(folder / max((folder / "_versions").glob("0*")).name))
 
 
 def test_a_late_early_line_shifts_the_options(spark, tmp_path):
@@ -85,6 +91,20 @@ def test_alerts_cover_only_disruptions_after_the_booking(spark, tmp_path):
     assert sorted(job.result().collect()) == [("g", 1, "out", 1, 2, 3, "retimed"), ("g", 5, "out", 1, 1, 1, "removed")]
 
 
+def test_changes_to_unbooked_lines_leave_nothing_to_remember(spark, tmp_path):
+    booking = ("g", 0, "Ana", "AAA", "100", "6:00", "8:00", None, None, None, moment(0))
+    bookings, lines = small_table(spark, [booking], schemas.BOOKINGS), lines_table(spark, TINY_TIMETABLE)
+    job = streaming.DisruptionAlerts(str(tmp_path), bookings, lines)
+    query = run_once(job, [(10 + line_no, line_no, None, moment(1)) for line_no in range(1, 20)])
+    assert query.lastProgress.stateOperators == []
+    assert job.disruptions.read().collect() == [(11,)]
+
+
+def test_state_is_kept_on_disk(spark, tmp_path):
+    query = run_once(streaming.DailyFares(spark, str(tmp_path)), [(1, 1, TINY_TIMETABLE[0], moment(0))])
+    assert ["rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators] == [True, True]
+
+
 def test_the_best_candidate_so_far_is_kept(groups, menus, tmp_path):
     job = run_with_a_crash(
         lambda: streaming.BestCandidates(str(tmp_path), planning_problems(flatten_groups(groups), menus)),

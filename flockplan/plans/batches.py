@@ -14,7 +14,7 @@ from flockplan.operators.batches import DEFAULT_BATCHES, assign_batches
 from flockplan.operators.itinerary import itinerary_costs, plan_group_travel
 from flockplan.operators.problems import find_unplannable, require_plannable
 from flockplan.operators.roster import flatten_groups
-from flockplan.operators.timetable import airport_menus, require_readable, timetable_rejects
+from flockplan.operators.timetable import LEGS, airport_menus, require_readable, timetable_rejects
 from flockplan.plans.travel import DEFAULT_OPTIONS, ITINERARY_COLUMNS, PlanOptions
 from flockplan.session import materialize, small_table, together
 from flockplan.settings import DEFAULT_RULES, TripRules
@@ -81,12 +81,21 @@ class BatchOutput:
     def check_settings(self, fingerprint: str) -> None:
         """Refuse to mix batches that were planned in different ways."""
         if any(not name.endswith(fingerprint) for name in self._folder.names("_runs")):
-            raise ValueError(f"{self._folder} holds a run with other settings or another number of batches")
+            raise ValueError(f"{self._folder.path} holds a run with other settings or another number of batches")
+
+    def check_input(self, checksum: str) -> None:
+        """Refuse to add to finished batches that were planned from other groups or other flights."""
+        runs = dict(name.split("-")[:2] for name in self._folder.names("_runs"))
+        if any(runs[str(run_no)] != checksum for run_no in self.finished().values()):
+            raise ValueError(
+                f"the groups or their flights have changed since batches were finished in {self._folder.path}; "
+                "resume with the same input, or start afresh in a new folder"
+            )
 
-    def begin_run(self, fingerprint: str) -> int:
-        """Record the start of a run and return its number, from 1."""
+    def begin_run(self, fingerprint: str, checksum: str) -> int:
+        """Record the start of a run, with its settings and its input, and return its number, from 1."""
         run_no = len(self._folder.names("_runs")) + 1
-        self._folder.mark(f"_runs/{run_no}-{fingerprint}")
+        self._folder.mark(f"_runs/{run_no}-{checksum}-{fingerprint}")
         return run_no
 
     def draft(self, table: str, rows: DataFrame, run_no: int) -> None:
@@ -114,7 +123,7 @@ class BatchOutput:
 
 
 class BatchRun:
-    """One start of a batched run. Creating it checks the timetable and fixes the manifest."""
+    """One start of a batched run. Creating it checks the input and fixes the manifest."""
 
     def __init__(
         self,
@@ -127,18 +136,20 @@ class BatchRun:
         fingerprint = _fingerprint(num_batches, options)
         output.check_settings(fingerprint)
         self._output, self._options = output, options
-        menus = airport_menus(lines, options.rules)
+        self._menus = menus = materialize(airport_menus(lines, options.rules))
         if options.strict:
             require_readable(lines)
             require_plannable(find_unplannable(groups, menus, rules=options.rules))
         resumed = bool(output.finished())
         if resumed and not groups.join(output.manifest.read(), "group_id", "left_anti").isEmpty():
             raise ValueError("some groups are not in the manifest of the run that is being resumed")
-        self.run_no = output.begin_run(fingerprint)
-        steps = [lambda: materialize(menus), lambda: output.rejected_lines.replace(timetable_rejects(lines))]
+        checksum = _checksum(groups, menus)
+        output.check_input(checksum)
+        self.run_no = output.begin_run(fingerprint, checksum)
+        steps = [lambda: output.rejected_lines.replace(timetable_rejects(lines))]
         if not resumed:
             steps.append(lambda: output.manifest.replace(assign_batches(groups, num_batches)))
-        self._menus, *_ = together(groups.sparkSession, *steps)
+        together(groups.sparkSession, *steps)
         self._groups = groups.join(output.manifest.read().select("group_id", "batch_id"), "group_id")
 
     def plan(self, batches: Collection[int]) -> None:
@@ -172,8 +183,8 @@ def plan_batches(
     """Plan the batches that are not yet finished in ``folder``. With none left, nothing is written.
 
     Args:
-        groups: The nested groups, the same on every start.
-        lines: The timetable lines.
+        groups: The nested groups. Once a batch is finished, other groups or members are refused.
+        lines: The timetable lines. Once a batch is finished, a change to a flight on offer is refused.
         folder: Where the run keeps its output and its progress.
         num_batches: Into how many batches the groups are dealt.
         only: The batches to plan now; all by default.
@@ -194,8 +205,18 @@ def plan_batches(
         for first in range(0, len(pending), at_once):
             run.plan(pending[first : first + at_once])
             run.finish(pending[first : first + at_once])
+    else:
+        output.check_input(_checksum(groups, airport_menus(lines, options.rules)))
     return output
 
 
+def _checksum(groups: DataFrame, menus: DataFrame) -> str:
+    """A digest of all that plans depend on. The order of rows, and the numbers of lines, don't affect it."""
+    tables = groups.select("group_id", "group_seq", "members"), menus.drop(*(f"{leg}_line_no" for leg in LEGS))
+    of_groups, of_menus = (rows.selectExpr("xxhash64(to_json(struct(*))) AS hash") for rows in tables)
+    totals = of_groups.union(of_menus).selectExpr("count(*)", "sum(CAST(hash AS decimal(20, 0)))").first()
+    return hashlib.sha256(repr(tuple(totals)).encode()).hexdigest()[:16]
+
+
 def _fingerprint(num_batches: int, options: PlanOptions) -> str:
     return hashlib.sha256(repr((num_batches, options.rules, options.search)).encode()).hexdigest()[:16]

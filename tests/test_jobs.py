@@ -8,7 +8,7 @@ from flockplan.operators.itinerary import plan_group_travel
 from flockplan.operators.problems import UnplannableError
 from flockplan.operators.timetable import airport_menus, apply_changes
 from flockplan.plans.batches import BatchOutput, BatchRun, plan_batches
-from flockplan.plans.travel import ITINERARY_COLUMNS, PlanOptions, plan_groups
+from flockplan.plans.travel import ITINERARY_COLUMNS, PlanOptions, plan_groups, plan_roster
 from flockplan.plans.updates import StoredItineraries, StoredPlans, StoredTimetable
 from flockplan.session import materialize, small_table
 from flockplan.settings import SearchSettings
@@ -69,6 +69,15 @@ def test_a_flat_roster_keeps_its_positions(spark, command, tmp_path):
     assert set(output("skipped_groups").select("group_id", "pos").collect()) == {("x", 7)}
 
 
+@pytest.mark.parametrize("search", [None, SearchSettings(generations=3)], ids=["exact", "genetic"])
+def test_the_size_from_which_groups_are_split_changes_no_row(awkward, tmp_path, search):
+    def planned(crowd_size):
+        options = PlanOptions(search=search, crowd_size=crowd_size)
+        return bag(plan_roster(awkward.table("roster_entries"), awkward.lines, f"{tmp_path}/{crowd_size}", options))
+
+    assert planned(2) == planned(10**6) != bag([])
+
+
 def test_chosen_batches_can_be_run_first(spark, command, tmp_path):
     flags, output = ["--groups", f"{tmp_path}/groups", "--batches", "5"], BatchOutput(spark, f"{tmp_path}/out")
     command("plan-batches", *flags, "--only", "1", "4")
@@ -136,6 +145,20 @@ def test_a_restart_finishes_an_interrupted_run_without_touching_finished_batches
     assert files_below(tmp_path) == all_files
 
 
+def test_a_restart_on_other_input_is_refused(spark, tmp_path):
+    def run(groups=GROUPS, timetable=TINY_TIMETABLE, only=None):
+        return plan_batches(groups_from_mapping(spark, groups), lines_table(spark, timetable), str(tmp_path), 2, only)
+
+    run(only=[0])
+    files = files_below(tmp_path)
+    repriced, moved = ["AAA,HUB,6:00,8:00,1", *TINY_TIMETABLE[1:]], GROUPS | {"lost": [("Ana", "AAA"), ("Cy", "BBB")]}
+    for changed in ({"timetable": repriced}, {"groups": moved}, {"groups": moved, "only": [0]}):
+        with pytest.raises(ValueError, match="the groups or their flights have changed"):
+            run(**changed)
+    assert files_below(tmp_path) == files
+    assert run(timetable=["XXX,YYY,1:00,2:00,5", *TINY_TIMETABLE]).finished() == {0: 1, 1: 2}
+
+
 def test_a_restart_publishes_a_batch_that_was_finished_just_before_the_stop(spark, tmp_path):
     groups, lines = groups_from_mapping(spark, GROUPS), lines_table(spark, TINY_TIMETABLE)
     output = BatchOutput(spark, str(tmp_path))

@@ -5,11 +5,23 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 2 << 20
 
+_ROW_OVERHEAD = 8
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session send rows to Python a few megabytes at a time, unless it has chosen a limit.
+
+    Spark's default of 64 MB is held several times over per task, all of it outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, str(2 * BATCH_BYTES))
+
 
 def batch_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose sizes add up to ``limit`` at most. A larger row forms a run of its own."""
@@ -21,17 +33,27 @@ def batch_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def bounded(columns: Iterable[pa.Array], limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
-    """Slices of at most ``limit`` bytes of text, or list elements. No single value is ever cut."""
-    for values in columns:
+    """Regroup values into batches of at most ``limit`` bytes of text, or list elements. None is ever cut."""
+    rest = None
+    for values in filter(len, columns):
+        values = values if rest is None else pa.concat_arrays([rest, values])
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        for rows in batch_ranges(length(values).fill_null(0).to_numpy(), limit):
+        *full, last = batch_ranges(length(values).fill_null(0).to_numpy() + _ROW_OVERHEAD, limit)
+        rest = values[last]
+        for rows in full:
             yield values[rows]
+            pa.default_memory_pool().release_unused()
+    if rest is not None:
+        yield rest
+    # Python workers outlive their tasks, and both allocators would hold on to what these have freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def batched_udf(
     function: Callable[[pa.Array], pa.Array], return_type: str, limit: int = BATCH_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands ``function`` its input in :func:`bounded` slices.
+    """A column function that hands ``function`` its input in :func:`bounded` batches.
 
     Only that one column goes through Python. The function is declared nondeterministic solely so that
     the optimiser doesn't copy it into a later filter and run it twice.
@@ -40,6 +62,7 @@ def batched_udf(
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, bounded(columns, limit))
 
+    limit_transfers(SparkSession.active())
     return F.arrow_udf(apply, return_type).asNondeterministic()
 
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flockplan.llm.batches import batched_udf, bounded, struct_of
+from flockplan.llm.batches import batched_udf, bounded, limit_transfers, struct_of
 from flockplan.llm.frames import store
 from flockplan.llm.gru import START, Network, NetworkShape, Tokens
 from flockplan.llm.learning import Adam
@@ -117,6 +117,7 @@ def fit_language_model(
     """
     if head_size < shape.shortlist:
         raise ValueError(f"head_size must be at least the network's {shape.shortlist} frequent tokens")
+    limit_transfers(docs.sparkSession)
     texts = docs.select("text")
     per_batch = texts.mapInArrow(partial(_count_tokens, shape), "token string, spelling int, count bigint")
     counts = store(per_batch.groupBy("token", "spelling").agg(F.sum("count").alias("count")), "token-counts")

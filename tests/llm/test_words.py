@@ -20,9 +20,10 @@ def test_words_equal_a_regular_expression(texts, lower):
     assert spelled == [words_of(text, lower) for text in texts]
 
 
-@given(TEXTS, st.integers(1, 20))
+@given(TEXTS, st.integers(1, 60))
 def test_batches_keep_every_text_whole_and_respect_the_limit(texts, limit):
-    batches = [batch.to_pylist() for batch in bounded([pa.array(texts, pa.string())], limit)]
+    arriving = [pa.array(part, pa.string()) for part in (texts[:2], [], texts[2:])]
+    batches = [batch.to_pylist() for batch in bounded(arriving, limit)]
     assert sum(batches, []) == texts
     assert all(len(batch) == 1 or len("".join(filter(None, batch)).encode()) <= limit for batch in batches)
 

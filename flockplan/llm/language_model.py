@@ -32,6 +32,7 @@ from flockplan.operators.skew import BROADCAST_BYTES
 END = ""
 
 _TRAINING_BYTES = 8 << 20
+_UPDATES_PER_BATCH = 128
 _SPLITTING_BYTES = 18 << 20
 # A batch takes as many steps as its longest text has tokens, so the network is given large batches.
 _SCORING_BYTES = 2 * _SPLITTING_BYTES
@@ -241,7 +242,7 @@ def _train_copy(
         words = _with_ends(texts)
         ranks = _ranks(words.vocabulary, lexicon.head[: lexicon.shape.shortlist])
         tokens = _in_sequence(_codes(lexicon.shape, words.vocabulary, ranks), words)
-        lanes = min(max(math.isqrt(len(words.ids)) // 2, 1), training.max_lanes, math.ceil(len(words.ids) / 1024))
+        lanes = min(math.ceil(len(words.ids) / (_UPDATES_PER_BATCH * training.window)), training.max_lanes)
         network.train(tokens, optimizer, training.rate, lanes, training.window)
         seen += len(words.ids)
     if seen:

@@ -1,4 +1,7 @@
-"""Every ready-made query with an exact result equals its SQL, on ordinary, awkward, skewed and empty tables."""
+"""Every ready-made query with an exact result equals its SQL, on ordinary, awkward, skewed and empty tables.
+
+The reports are also held against plain Python.
+"""
 
 import importlib
 import importlib.util
@@ -8,6 +11,7 @@ import pytest
 
 from flockplan.queries.catalog import all_queries
 from tests import sample_tables
+from tests.by_hand import ByHand
 from tests.helpers import bag, run_sql
 
 QUERIES = all_queries()
@@ -51,6 +55,11 @@ def folders(tmp_path_factory, data_root, awkward_dir):
     }
 
 
+@pytest.fixture(scope="module")
+def by_hand(folders):
+    return {tables: ByHand(folders[tables]) for tables in ("awkward", "ordinary")}
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """Runs the selected cases side by side, since a query this small keeps barely one core busy."""
@@ -61,7 +70,7 @@ def results(request, spark, folders):
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     threads = ThreadPoolExecutor(6)
-    yield {(case["tables"], case["name"]): threads.submit(run, **case) for case in cases}
+    yield {case: threads.submit(run, *case) for case in dict.fromkeys((one["tables"], one["name"]) for one in cases)}
     threads.shutdown(cancel_futures=True)
 
 
@@ -74,6 +83,13 @@ def test_query_equals_its_sql(results, folders, tables, name):
     assert bag(rows) == bag(expected_rows)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "ordinary"])
+@pytest.mark.parametrize("name", [name for name in vars(ByHand) if not name.startswith("_")])
+def test_query_equals_plain_python(results, by_hand, tables, name):
+    expected = bag(getattr(by_hand[tables], name)())
+    assert expected and bag(results[tables, name].result()[1]) == expected
+
+
 @pytest.mark.parametrize(("tables", "name"), [("empty", name) for name in QUERIES])
 def test_query_gives_no_rows_without_input(results, tables, name):
     columns, rows = results[tables, name].result()

@@ -223,20 +223,21 @@ def _draw_blocks(units: DataFrame, seed: int) -> DataFrame:
     """Number the blocks that each source needs as its ``draw`` 0, 1, ...; the last lists its ``only`` units."""
     blocks = (
         units.groupBy("source", "block", "source_size", "target")
-        .agg(F.sum("size").alias("size"), F.sort_array(F.collect_list(F.struct("unit", "size"))).alias("units"))
+        .agg(F.sum("size").alias("size"))
         .selectExpr("*", "explode(sequence(0, int(ceil(target / source_size)) - 1)) AS copy")
         .selectExpr("*", f"xxhash64({seed:d}, source, block, copy) AS place")
     )
     totals = {"draw": ROW_NUMBER, "before": ("sum", "size")}
     ordered = with_preceding(materialize(blocks), ["source"], ["copy", "place", "block"], totals)
-
-    # The target is approached from below by taking units, and from above by leaving units out.
-    taken = _first_fit(F.col("units"), F.expr("target - before"))
-    left_out = _first_fit(F.reverse("units"), F.expr("before + size - target"))
-    is_last = F.expr("before + size > target")
-    return (
-        ordered.where("before < target")
-        .withColumns({"taken": F.when(is_last, taken), "left_out": F.when(is_last, left_out)})
+    drawn = ordered.where("before < target").withColumn("room", F.expr("target - before"))
+    trimmed = (
+        units.select("source", "block", F.struct("unit", "size").alias("unit"))
+        .join(drawn.where("size > room"), ["source", "block"])
+        .groupBy("source", "block", "copy", "draw", "size", "room")
+        .agg(F.sort_array(F.collect_list("unit")).alias("units"))
+        # The target is approached from below by taking units, and from above by leaving units out.
+        .withColumn("taken", _first_fit(F.col("units"), F.col("room")))
+        .withColumn("left_out", _first_fit(F.reverse("units"), F.expr("size - room")))
         .selectExpr(
             "source",
             "block",
@@ -245,6 +246,8 @@ def _draw_blocks(units: DataFrame, seed: int) -> DataFrame:
             "IF(taken.room <= left_out.room, taken.units, array_except(units.unit, left_out.units)) AS only",
         )
     )
+    whole = drawn.where("size <= room").select("source", "block", "copy", "draw")
+    return whole.unionByName(trimmed, allowMissingColumns=True)
 
 
 def _first_fit(units: Column, room: Column) -> Column:

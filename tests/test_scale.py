@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from flockplan.operators.ordering import ROW_NUMBER, number_all, with_preceding
 from flockplan.operators.skew import ROWS_PER_SHARD, SHARDS_PER_TASK, KeySet, hot_keys, is_balanced, lookup_join
-from flockplan.queries import candidates, search
+from flockplan.operators.timetable import destination_menus
+from flockplan.queries import candidates, optimum, search
 from flockplan.session import task_count
 from tests.helpers import bag
 
@@ -108,5 +109,11 @@ def test_the_elite_is_cut_down_before_the_shuffle(cluster, sample_dir, capsys):
     assert re.search(r"\[group_id#\d+\], \[cost.*row_number\(\), 10, Partial", plan)
 
 
-def test_a_search_uses_every_task_however_few_bytes_it_has(spark, sample_dir):
-    assert search.optimize_groups(spark, sample_dir).rdd.getNumPartitions() == task_count(spark)
+def test_only_flights_at_meeting_airports_are_shuffled_and_ranked(sample, capsys):
+    plan = plan_of(destination_menus(sample.lines, sample.table("meeting_airports")), capsys)
+    assert plan.index("Window") < plan.rindex("- Exchange") < plan.index("BroadcastHashJoin")
+
+
+@pytest.mark.parametrize("query", [search.optimize_groups, optimum.exact_optimum])
+def test_a_solver_uses_every_task_however_few_bytes_it_has(spark, sample_dir, query):
+    assert query(spark, sample_dir).rdd.getNumPartitions() == task_count(spark)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockplan.llm.words import offsets_of
 from flockplan.operators.ordering import with_preceding
 from flockplan.session import materialize, small_table
 
+# A text is long if it would take more than this share of a sample's bytes.
+_LONG_TEXT_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -33,7 +37,8 @@ def labelled_sample(
     """Draw a random sample of whole texts with their labels, the same under any partitioning.
 
     Copies of a text with the same label count once. Rows with a null label, or with a text that is null,
-    empty or larger than the bytes still free, are passed over.
+    empty or larger than the bytes still free, are passed over. Long texts are taken last, so that a few of
+    them can't crowd out all other examples.
 
     Args:
         docs: Rows with ``text``, and with either the label or ``doc_id``.
@@ -54,17 +59,33 @@ def labelled_sample(
         drawn = with_preceding(materialize(drawn), ["label"], ["draw"], {"bytes_before": ("sum", "bytes")})
         order = ["bytes_before", *order]
 
-    chosen, free = [], bound.bytes
-    for row in drawn.orderBy(*order).limit(bound.rows).collect():
-        if row.bytes <= free:
-            chosen.append(row)
-            free -= row.bytes
+    chosen = _within_bound(drawn.orderBy(*order).limit(bound.rows).collect(), bound, balanced)
     wanted = small_table(docs.sparkSession, [(row.draw,) for row in chosen], "draw bigint")
     found = docs.select(draw, "text").join(F.broadcast(wanted), "draw", "left_semi").distinct()
     texts = dict(found.collect())
     return pa.array([texts[row.draw] for row in chosen], pa.string()), [row.label for row in chosen]
 
 
+def _within_bound(candidates: list[Row], bound: SampleBound, balanced: bool) -> list[Row]:
+    """Go through the candidates, long ones last, and take each that still fits."""
+    queue = sorted(candidates, key=lambda row: row.bytes > _LONG_TEXT_SHARE * bound.bytes)
+    chosen, free = [], bound.bytes
+    for row in _taking_turns(queue) if balanced else queue:
+        if row.bytes <= free and len(chosen) < bound.rows:
+            chosen.append(row)
+            free -= row.bytes
+    return chosen
+
+
+def _taking_turns(rows: list[Row]) -> list[Row]:
+    """Interleave the labels so that their bytes grow evenly. Each label's rows keep their order."""
+    totals, reached = Counter(), {}
+    for row in rows:
+        totals[row.label] += row.bytes
+        reached[row] = totals[row.label]
+    return sorted(rows, key=lambda row: (reached[row], row.draw, row.label))
+
+
 class Adam:
     """Gradient descent with a step size of its own for every weight (Kingma and Ba, 2015)."""
 

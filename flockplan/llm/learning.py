@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockplan.llm.words import offsets_of
-from flockplan.operators.ordering import with_preceding
+from flockplan.operators.skew import measure, sized_join
 from flockplan.session import materialize, small_table
 
 # A text is long if it would take more than this share of a sample's bytes.
 _LONG_TEXT_SHARE = 1 / 16
+# Labels have equal shares of the candidates only on average, so a balanced sample picks from more than it needs.
+_CANDIDATES_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -54,18 +56,28 @@ def labelled_sample(
     if labels is not None:
         drawn = drawn.distinct().join(labels.select("doc_id", F.col(label).alias("label")).distinct(), "doc_id")
     drawn = drawn.where("label IS NOT NULL").select("label", "draw", "bytes").distinct()
-    order = ["draw", "label"]
     if balanced:
-        drawn = with_preceding(materialize(drawn), ["label"], ["draw"], {"bytes_before": ("sum", "bytes")})
-        order = ["bytes_before", *order]
+        candidates = _evenly_by_label(materialize(drawn)).limit(_CANDIDATES_PER_ROW * bound.rows)
+    else:
+        candidates = drawn.orderBy("draw", "label").limit(bound.rows)
 
-    chosen = _within_bound(drawn.orderBy(*order).limit(bound.rows).collect(), bound, balanced)
+    chosen = _within_bound(candidates.collect(), bound, balanced)
     wanted = small_table(docs.sparkSession, [(row.draw,) for row in chosen], "draw bigint")
     found = docs.select(draw, "text").join(F.broadcast(wanted), "draw", "left_semi").distinct()
     texts = dict(found.collect())
     return pa.array([texts[row.draw] for row in chosen], pa.string()), [row.label for row in chosen]
 
 
+def _evenly_by_label(drawn: DataFrame) -> DataFrame:
+    """Order stored rows by the bytes of their own label that are expected to have a smaller draw.
+
+    Draws are uniform, so this takes only each label's total, and no label is ever sorted in one task.
+    """
+    totals = materialize(drawn.groupBy("label").agg(F.sum("bytes").alias("label_bytes")))
+    expected_before = (F.col("draw") / 2.0**64 + 0.5) * F.col("label_bytes")
+    return sized_join(drawn, totals, measure(totals), ["label"], ["draw"]).orderBy(expected_before, "draw", "label")
+
+
 def _within_bound(candidates: list[Row], bound: SampleBound, balanced: bool) -> list[Row]:
     """Go through the candidates, long ones last, and take each that still fits."""
     queue = sorted(candidates, key=lambda row: row.bytes > _LONG_TEXT_SHARE * bound.bytes)

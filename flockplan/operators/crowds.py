@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flockplan.kernels.exact import cheapest_limits, staircases
 from flockplan.operators.blockwise import Arrays, map_blocks
-from flockplan.operators.problems import with_menus
+from flockplan.operators.problems import Menus, with_menus
 from flockplan.operators.skew import lookup_join
 from flockplan.session import materialize
 from flockplan.settings import DEFAULT_RULES, MINUTES_PER_DAY, TripRules
@@ -32,7 +32,7 @@ def split_crowds(roster: DataFrame, crowd_size: int = CROWD_SIZE) -> tuple[DataF
     return marked.where("_crowd IS NULL").drop("_crowd"), marked.where("_crowd").drop("_crowd")
 
 
-def crowd_optimum(roster: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def crowd_optimum(roster: DataFrame, menus: Menus, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """The result of ``exact_optimum`` as one row per used gene: ``group_id, group_size, cost, slot, gene``.
 
     ``pos`` must count from 0 without gaps. Groups that aren't plannable are left out.
@@ -75,7 +75,7 @@ def crowd_schedules(genes: DataFrame) -> DataFrame:
     return listed.selectExpr("group_id", f"concat(used, {unused}) AS genes", "cost")
 
 
-def _slots(roster: DataFrame, menus: DataFrame, rules: TripRules) -> DataFrame:
+def _slots(roster: DataFrame, menus: Menus, rules: TripRules) -> DataFrame:
     """One row per used gene, with the lists ``value``, ``late`` and ``early`` of :class:`Slots`."""
     first = f"{rules.layout.stride}L * pos"
     legs = with_menus(roster, menus).selectExpr(

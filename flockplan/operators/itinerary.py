@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.functions.fields import clock_minutes
-from flockplan.operators.problems import planning_problems, with_menus
-from flockplan.operators.scoring import decode_candidates, picked_fields, schedule_totals
+from flockplan.operators.problems import Menus, planning_problems, with_menus
+from flockplan.operators.scoring import decode_candidates, option_columns, picked_fields, schedule_totals
 from flockplan.operators.search import optimize_groups, travel_cost
 from flockplan.operators.solving import exact_optimum
 from flockplan.operators.timetable import FLIGHT_FIELDS, LEGS
@@ -18,7 +20,7 @@ _MENU_FIELDS = [f"{leg}_{field}" for leg in LEGS for field in FLIGHT_FIELDS]
 
 
 def itinerary_table(
-    schedules: DataFrame, roster: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES
+    schedules: DataFrame, roster: DataFrame, menus: Menus, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per member of each group that has a schedule.
 
@@ -36,33 +38,53 @@ def itinerary_table(
     return look_up_flights(choices.drop("genes"), roster, menus)
 
 
-def look_up_flights(choices: DataFrame, roster: DataFrame, menus: DataFrame) -> DataFrame:
+def look_up_flights(choices: DataFrame, roster: DataFrame, menus: Menus) -> DataFrame:
     """Add the traveller and both flights to rows of ``group_id, pos, out_option, return_option``."""
     # Both sides grow with the data, and Spark underestimates rows that come from exploded lists.
     seated = choices.join(roster.hint("merge"), ["group_id", "pos"], "left")
-    no_one = "raise_error(concat('group ', group_id, ' has no member at position ', pos, '; see close_gaps'))"
-    seats = with_menus(seated.withColumn("origin", F.expr(f"coalesce(origin, {no_one})")), menus, roster=roster)
-    return seats.selectExpr(f"* EXCEPT ({', '.join(_MENU_FIELDS)})", *picked_fields(_MENU_FIELDS))
+    return _with_flights(seated.withColumn("origin", F.expr(f"coalesce(origin, {_no_one_at('pos')})")), menus, roster)
+
+
+def _with_flights(seats: DataFrame, menus: Menus, roster: DataFrame) -> DataFrame:
+    offered = with_menus(seats, menus, roster=roster)
+    return offered.selectExpr(f"* EXCEPT ({', '.join(_MENU_FIELDS)})", *picked_fields(_MENU_FIELDS))
+
+
+def _no_one_at(pos: str) -> str:
+    return f"raise_error(concat('group ', group_id, ' has no member at position ', {pos}, '; see close_gaps'))"
 
 
 def choose_schedules(
-    problems: DataFrame, rules: TripRules = DEFAULT_RULES, search: SearchSettings | None = None
+    problems: DataFrame,
+    rules: TripRules = DEFAULT_RULES,
+    search: SearchSettings | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``group_id, genes, cost`` of each problem: its exact optimum, or the result of a genetic ``search``."""
+    """``group_id, genes, cost`` and ``keep`` of each problem: its exact optimum, or what a genetic ``search`` finds."""
     if search is None:
-        return exact_optimum(problems, rules).select("group_id", "genes", "cost")
-    return optimize_groups(problems, travel_cost(rules), search).select("group_id", "genes", "cost")
+        chosen = exact_optimum(problems, rules, keep)
+    else:
+        chosen = optimize_groups(problems, travel_cost(rules), search, keep=keep)
+    return chosen.select("group_id", "genes", "cost", *keep)
 
 
 def plan_group_travel(
-    roster: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES, search: SearchSettings | None = None
+    roster: DataFrame, menus: Menus, rules: TripRules = DEFAULT_RULES, search: SearchSettings | None = None
 ) -> DataFrame:
     """The :func:`itinerary_table` of every plannable group, with flights that keep fares and waiting low.
 
     The roster's ``pos`` must count from 0 without gaps. ``find_unplannable`` tells why a group is missing.
+
+    All columns of the roster pass through the solver with their group, so no plan is joined back to it. With
+    small ``Measured`` menus, the exact method takes one shuffle in all, of the bare roster.
     """
-    schedules = choose_schedules(planning_problems(roster, menus, rules), rules, search)
-    return itinerary_table(schedules, roster, menus, rules)
+    seats = F.collect_list(F.struct(*roster.drop("group_id").columns)).alias("_seats")
+    schedules = choose_schedules(planning_problems(roster, menus, rules, [seats]), rules, search, keep=["_seats"])
+    gap = "array_min(array_except(sequence(0, size(_seats) - 1), _seats.pos))"
+    members = schedules.selectExpr(
+        "group_id", "genes", "cost AS group_cost", f"inline(IF({gap} IS NULL, _seats, {_no_one_at(gap)}))"
+    )
+    return _with_flights(members.selectExpr("* EXCEPT (genes)", *option_columns(rules.layout)), menus, roster)
 
 
 def as_text(itineraries: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from flockplan.operators.requests import unknown_groups
 from flockplan.operators.roster import GROUP_SIZE, flatten_groups
-from flockplan.operators.skew import hot_keys, lookup_join
+from flockplan.operators.skew import Measured, hot_keys, lookup_join
+from flockplan.session import task_count
 from flockplan.settings import DEFAULT_RULES, TripRules
 
 COST_TABLES = ("out_price", "out_arrive_min", "return_price", "return_depart_min")
@@ -21,6 +22,9 @@ DETAIL_TABLES = ("out_line_no", "out_depart_min", "return_line_no", "return_arri
 TRAVEL_DATA = ("group_size", *COST_TABLES)
 SOLVER_INPUT = ("lo", "hi", *TRAVEL_DATA)
 
+# The result of ``airport_menus``. Only once it is measured can it be broadcast.
+Menus = DataFrame | Measured
+
 _SERVED = "coalesce(array_size(out_price) > 0 AND array_size(return_price) > 0, false)"
 
 
@@ -28,26 +32,42 @@ class UnplannableError(ValueError):
     """Some groups cannot be planned."""
 
 
-def with_menus(seats: DataFrame, menus: DataFrame, how: str = "left", roster: DataFrame | None = None) -> DataFrame:
+def with_menus(seats: DataFrame, menus: Menus, how: str = "left", roster: DataFrame | None = None) -> DataFrame:
     """Give each traveller the menu of their home airport, which a large share of them may have in common.
 
-    If ``seats`` is expensive to compute, pass the ``roster`` that it came from.
+    Menus that were measured and found small are broadcast, and all others meet the travellers in a salted
+    shuffle. If ``seats`` is expensive to compute, pass the ``roster`` that it came from.
     """
+    if _are_small(menus):
+        return seats.join(F.broadcast(menus.rows), "origin", how)
+    lookup = menus.rows if isinstance(menus, Measured) else menus
     hot = hot_keys(seats if roster is None else roster, ["origin"])
-    return lookup_join(seats, menus, ["origin"], spread_by=["group_id", "pos"], how=how, hot=hot)
+    return lookup_join(seats, lookup, ["origin"], spread_by=["group_id", "pos"], how=how, hot=hot)
 
 
-def planning_problems(roster: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def planning_problems(
+    roster: DataFrame, menus: Menus, rules: TripRules = DEFAULT_RULES, aggregates: Sequence[Column] = ()
+) -> DataFrame:
     """One row per plannable group; the others are left out whole.
 
+    Args:
+        roster: The travellers.
+        menus: The flights on offer. If they are small, only the bare roster is shuffled.
+        rules: Gives the layout and the bounds of the genes.
+        aggregates: Further columns to compute from each group's rows of the roster.
+
     Returns:
         ``group_id``, ``group_size``, the members' ``origins``, the inclusive gene bounds ``lo`` and
         ``hi``, and the columns of ``COST_TABLES`` and ``DETAIL_TABLES``, each indexed by member and
         then by option. Spark builds only those that are read.
     """
     # Later joins would add this filter on their own; stating it lets all readers of the result share one shuffle.
-    seats = with_menus(roster, menus).where("group_id IS NOT NULL")
-    return _gather(seats, ["group_id"], rules).where("_plannable").drop("_plannable")
+    roster, tasks = roster.where("group_id IS NOT NULL"), task_count(roster.sparkSession)
+    if _are_small(menus):
+        seats = with_menus(roster.repartition(tasks, "group_id"), menus)
+    else:
+        seats = with_menus(roster, menus).repartition(tasks, "group_id")
+    return _gather(seats, ["group_id"], rules, aggregates).where("_plannable").drop("_plannable")
 
 
 def meeting_problems(groups: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -64,10 +84,15 @@ def search_domain(problems: DataFrame) -> DataFrame:
     return slots.select("group_id", "slot", "bounds.lo", "bounds.hi")
 
 
-def _gather(seats: DataFrame, keys: Sequence[str], rules: TripRules) -> DataFrame:
+def _are_small(menus: Menus) -> bool:
+    return isinstance(menus, Measured) and menus.is_small
+
+
+def _gather(seats: DataFrame, keys: Sequence[str], rules: TripRules, aggregates: Sequence[Column] = ()) -> DataFrame:
     # Separate lists, because Spark prunes whole aggregates but not the fields of one.
     bundles = {"_homes": ("origin",), "_costs": COST_TABLES, "_details": DETAIL_TABLES}
     gathered = seats.groupBy(*keys).agg(
+        *aggregates,
         F.expr("int(count(*)) AS group_size"),
         F.expr(f"bool_and({_SERVED}) AS _plannable"),
         *(
@@ -82,9 +107,7 @@ def _gather(seats: DataFrame, keys: Sequence[str], rules: TripRules) -> DataFram
 
     options = f"least({rules.max_options:d}, {route_size('out', 'slot')}, {route_size('return', '(slot - 1)')})"
     return gathered.selectExpr(
-        *keys,
-        "group_size",
-        "_plannable",
+        f"* EXCEPT ({', '.join(bundles)})",
         "_homes.origin AS origins",
         "array_repeat(0, 2 * group_size) AS lo",
         f"transform(sequence(0, 2 * group_size - 1), slot -> {options} - 1) AS hi",
@@ -93,7 +116,7 @@ def _gather(seats: DataFrame, keys: Sequence[str], rules: TripRules) -> DataFram
     )
 
 
-def route_findings(roster: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def route_findings(roster: DataFrame, menus: Menus, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """A finding for each member and leg whose route is missing, which blocks the group, or short."""
     legs = with_menus(roster, menus).selectExpr(
         "group_id",
@@ -113,7 +136,7 @@ def route_findings(roster: DataFrame, menus: DataFrame, rules: TripRules = DEFAU
 
 
 def find_unplannable(
-    groups: DataFrame, menus: DataFrame, requests: DataFrame | None = None, rules: TripRules = DEFAULT_RULES
+    groups: DataFrame, menus: Menus, requests: DataFrame | None = None, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Everything that stands in the way of planning: bad routes, empty groups and unknown ids.
 

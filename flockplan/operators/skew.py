@@ -103,6 +103,14 @@ def sized_join(rows: DataFrame, lookup: DataFrame, size: int, on: Sequence[str],
     return lookup_join(rows, lookup, on, spread_by)
 
 
+class Measured:
+    """A lookup table that is stored and measured once, so that every join with it knows whether it ``is_small``."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = materialize(rows)
+        self.is_small = measure(self.rows) <= BROADCAST_BYTES
+
+
 def bucket_sql(columns: Sequence[str], count: int) -> str:
     """SQL for a key's hash bucket out of ``count``, whatever the width of its integers."""
     return f"int(pmod(xxhash64({', '.join(f'string({column})' for column in columns)}), {count:d}))"

@@ -35,9 +35,10 @@ def exact_optimum(problems: DataFrame, rules: TripRules = DEFAULT_RULES, keep: S
         return _priced(genes, block, rules)
 
     grid_side = f"least({rules.max_options:d}L * group_size, {MINUTES_PER_DAY})"
-    # Problems are small in bytes but long in time, so Spark must not merge them into few tasks.
+    # Problems are small in bytes but long in time, so Spark must not merge them into few tasks. Those that come
+    # straight from planning_problems() are spread like this already, and are not shuffled again.
     return map_blocks(
-        problems.repartition(task_count(problems.sparkSession), F.expr("xxhash64(group_id)")),
+        problems.repartition(task_count(problems.sparkSession), "group_id"),
         solve,
         reads=["hi", *TRAVEL_DATA],
         adds="genes array<int>, fare bigint, wait bigint, surcharge bigint, cost bigint",

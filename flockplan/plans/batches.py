@@ -14,6 +14,7 @@ from flockplan.operators.batches import DEFAULT_BATCHES, assign_batches
 from flockplan.operators.itinerary import itinerary_costs, plan_group_travel
 from flockplan.operators.problems import find_unplannable, require_plannable
 from flockplan.operators.roster import flatten_groups
+from flockplan.operators.skew import Measured
 from flockplan.operators.timetable import LEGS, airport_menus, require_readable, timetable_rejects
 from flockplan.plans.travel import DEFAULT_OPTIONS, ITINERARY_COLUMNS, PlanOptions
 from flockplan.session import materialize, small_table, together
@@ -136,21 +137,21 @@ class BatchRun:
         fingerprint = _fingerprint(num_batches, options)
         output.check_settings(fingerprint)
         self._output, self._options = output, options
-        self._menus = menus = materialize(airport_menus(lines, options.rules))
-        if options.strict:
-            require_readable(lines)
-            require_plannable(find_unplannable(groups, menus, rules=options.rules))
         resumed = bool(output.finished())
-        if resumed and not groups.join(output.manifest.read(), "group_id", "left_anti").isEmpty():
+        (self._menus, checksum), manifest = together(
+            groups.sparkSession,
+            lambda: _checked_input(groups, lines, options),
+            lambda: output.manifest.read() if resumed else assign_batches(groups, num_batches),
+        )
+        if resumed and not groups.join(manifest, "group_id", "left_anti").isEmpty():
             raise ValueError("some groups are not in the manifest of the run that is being resumed")
-        checksum = _checksum(groups, menus)
         output.check_input(checksum)
         self.run_no = output.begin_run(fingerprint, checksum)
         steps = [lambda: output.rejected_lines.replace(timetable_rejects(lines))]
         if not resumed:
-            steps.append(lambda: output.manifest.replace(assign_batches(groups, num_batches)))
+            steps.append(lambda: output.manifest.replace(manifest))
         together(groups.sparkSession, *steps)
-        self._groups = groups.join(output.manifest.read().select("group_id", "batch_id"), "group_id")
+        self._groups = groups.select("group_id", "members").join(manifest.select("group_id", "batch_id"), "group_id")
 
     def plan(self, batches: Collection[int]) -> None:
         """Plan ``batches`` together, across the whole cluster, and draft their output."""
@@ -210,6 +211,15 @@ def plan_batches(
     return output
 
 
+def _checked_input(groups: DataFrame, lines: DataFrame, options: PlanOptions) -> tuple[Measured, str]:
+    """The menus and the :func:`_checksum` of a run. A strict run fails here, before anything is written."""
+    menus = Measured(airport_menus(lines, options.rules))
+    if options.strict:
+        require_readable(lines)
+        require_plannable(find_unplannable(groups, menus, rules=options.rules))
+    return menus, _checksum(groups, menus.rows)
+
+
 def _checksum(groups: DataFrame, menus: DataFrame) -> str:
     """A digest of all that plans depend on. The order of rows, and the numbers of lines, don't affect it."""
     tables = groups.select("group_id", "group_seq", "members"), menus.drop(*(f"{leg}_line_no" for leg in LEGS))

@@ -19,7 +19,7 @@ from flockplan.operators.itinerary import look_up_flights, plan_group_travel
 from flockplan.operators.problems import find_unplannable, require_plannable, route_findings
 from flockplan.operators.requests import named_groups, select_groups
 from flockplan.operators.roster import close_gaps, current_roster, flatten_groups
-from flockplan.operators.skew import lookup_join
+from flockplan.operators.skew import Measured, lookup_join
 from flockplan.operators.timetable import airport_menus, require_readable
 from flockplan.schemas import PLANNED_ITINERARY, column_names
 from flockplan.session import materialize, together
@@ -53,8 +53,8 @@ DEFAULT_OPTIONS = PlanOptions()
 
 def plan_groups(groups: DataFrame, lines: DataFrame, output: str, options: PlanOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Plan all nested ``groups``."""
-    menus = _checked_menus(lines, options)
-    planned = plan_group_travel(flatten_groups(groups), menus, options.rules, options.search)
+    menus, roster = _checked_menus(lines, options), flatten_groups(groups.select("group_id", "members"))
+    planned = plan_group_travel(roster, menus, options.rules, options.search)
     findings = find_unplannable(groups, menus, rules=options.rules)
     return _publish(planned.select(*ITINERARY_COLUMNS), findings, lines, output, options)
 
@@ -98,10 +98,10 @@ def plan_requests(
     return _publish(per_request(planned.select(*ITINERARY_COLUMNS)), per_request(findings), lines, output, options)
 
 
-def _checked_menus(lines: DataFrame, options: PlanOptions) -> DataFrame:
+def _checked_menus(lines: DataFrame, options: PlanOptions) -> Measured:
     if options.strict:
         require_readable(lines)
-    return materialize(airport_menus(lines, options.rules))
+    return Measured(airport_menus(lines, options.rules))
 
 
 def _publish(planned: DataFrame, findings: DataFrame, lines: DataFrame, output: str, options: PlanOptions) -> DataFrame:

@@ -6,8 +6,17 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from flockplan.operators.itinerary import choose_schedules, itinerary_table, plan_group_travel
 from flockplan.operators.ordering import ROW_NUMBER, number_all, with_preceding
-from flockplan.operators.skew import ROWS_PER_SHARD, SHARDS_PER_TASK, KeySet, hot_keys, is_balanced, lookup_join
+from flockplan.operators.skew import (
+    ROWS_PER_SHARD,
+    SHARDS_PER_TASK,
+    KeySet,
+    Measured,
+    hot_keys,
+    is_balanced,
+    lookup_join,
+)
 from flockplan.operators.timetable import destination_menus
 from flockplan.queries import candidates, optimum, search
 from flockplan.session import task_count
@@ -58,6 +67,29 @@ def test_keys_are_broadcast_only_while_they_are_small(cluster, monkeypatch, caps
     assert bag(picked.select(*rows.columns)) == bag(rows.where("key < 10"))
 
 
+@pytest.mark.parametrize("allowed_bytes", [1 << 20, 100])
+def test_plans_are_the_same_whether_or_not_the_menus_are_broadcast(awkward, monkeypatch, allowed_bytes):
+    monkeypatch.setattr("flockplan.operators.skew.BROADCAST_BYTES", allowed_bytes)
+    menus = Measured(awkward.menus)
+    assert menus.is_small == (allowed_bytes > 100)
+    expected = itinerary_table(choose_schedules(awkward.problems), awkward.roster, awkward.menus)
+    assert bag(plan_group_travel(awkward.roster, menus).select(*expected.columns)) == bag(expected)
+
+
+def test_planning_with_small_menus_shuffles_only_the_bare_roster(sample, capsys):
+    plan = plan_of(plan_group_travel(sample.roster.drop("group_seq"), Measured(sample.menus)), capsys)
+    [shuffled] = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"group_id", "pos", "traveller", "origin"}
+
+
+def test_a_huge_group_is_expanded_without_copying_its_genes_for_every_member(spark, sample):
+    origin = sample.problems.selectExpr("min(origins[0])").first()[0]
+    roster = spark.range(ROWS).selectExpr("'all' AS group_id", "int(id) AS pos").withColumn("origin", F.lit(origin))
+    planned = plan_group_travel(roster, Measured(sample.menus)).select("pos", "out_price")
+    assert sorted(pos for pos, price in planned.collect() if price is not None) == list(range(ROWS))
+    assert re.search(r"\*\(\d+\) Generate inline", planned._jdf.queryExecution().executedPlan().toString())
+
+
 def test_the_list_of_hot_keys_is_bounded(cluster):
     rows = keyed(cluster, "id % 100", count=100 * (ROWS_PER_SHARD + 1))
     assert hot_keys(rows, ["key"]).count() == SHARDS_PER_TASK * task_count(cluster) < 100

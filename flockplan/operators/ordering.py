@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from flockplan.functions.names import spare_name
 from flockplan.operators.skew import SHARDS_PER_TASK, is_balanced
 from flockplan.session import materialize, small_table, task_count
 
@@ -15,7 +16,11 @@ from flockplan.session import materialize, small_table, task_count
 ROW_NUMBER = ("sum", "1L")
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})"}
+_COMBINE = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "bit_xor": "coalesce({}, 0) ^ coalesce({}, 0)",
+    "min": "least({}, {})",
+}
 
 
 def with_preceding(
@@ -36,8 +41,8 @@ def with_preceding(
         rows: The input, which may be stored: select only the columns that are needed.
         keys: Columns that are never null.
         order: Columns that order the rows of a key, ascending and without ties.
-        totals: For each new column, the aggregate (``sum`` or ``min``) and the SQL that it applies to.
-            On a key's first row a sum is 0 and a minimum is null.
+        totals: For each new column, the aggregate (``sum``, ``bit_xor`` or ``min``) and the SQL that it
+            applies to. On a key's first row a minimum is null, and the others are 0.
         count_as: The name of a further column for the number of all rows of the key.
         sizes_from: A cheaper table with the same skew, if ``rows`` is too expensive to compute twice.
     """
@@ -61,25 +66,29 @@ def _in_ranges(
     totals: Mapping[str, tuple[str, str]],
     count_as: str | None,
 ) -> DataFrame:
+    part, size, elsewhere = (spare_name(stem, rows) for stem in ("_range", "_rows", "_elsewhere"))
+    before = {name: spare_name(f"_before_{name}", rows) for name in totals}
     ranges = rows.repartitionByRange(SHARDS_PER_TASK * task_count(rows.sparkSession), *keys, *order)
-    ranged = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range"))
+    ranged = materialize(ranges.selectExpr("*", f"spark_partition_id() AS {part}"))
     by_key = f"PARTITION BY {', '.join(keys)}"
-    earlier_ranges = f"{by_key} ORDER BY _range {_EARLIER_ROWS}"
-    earlier_in_range = f"{by_key}, _range ORDER BY {', '.join(order)} {_EARLIER_ROWS}"
+    earlier_ranges = f"{by_key} ORDER BY {part} {_EARLIER_ROWS}"
+    earlier_in_range = f"{by_key}, {part} ORDER BY {', '.join(order)} {_EARLIER_ROWS}"
 
-    per_range, carried_in, added = ["count(*) AS _rows"], [f"sum(_rows) OVER ({by_key}) - _rows AS _elsewhere"], []
+    per_range, added = [f"count(*) AS {size}"], []
+    carried_in = [f"sum({size}) OVER ({by_key}) - {size} AS {elsewhere}"]
     for name, (aggregate, value) in totals.items():
         per_range.append(f"{aggregate}({value}) AS {name}")
-        carried_in.append(f"{aggregate}({name}) OVER ({earlier_ranges}) AS _before_{name}")
+        carried_in.append(f"{aggregate}({name}) OVER ({earlier_ranges}) AS {before[name]}")
         local = f"{aggregate}({value}) OVER ({earlier_in_range})"
-        added.append(f"{_COMBINE[aggregate].format(f'_before_{name}', local)} AS {name}")
+        added.append(f"{_COMBINE[aggregate].format(before[name], local)} AS {name}")
     if count_as:
-        added.append(f"coalesce(_elsewhere, 0) + count(*) OVER ({by_key}, _range) AS {count_as}")
+        added.append(f"coalesce({elsewhere}, 0) + count(*) OVER ({by_key}, {part}) AS {count_as}")
 
     # Only the first and the last key of a range can reach into another: at most two rows per range remain.
-    summaries = ranged.groupBy(*keys, "_range").agg(*map(F.expr, per_range))
-    carried = summaries.selectExpr(*keys, "_range", *carried_in).where("_elsewhere > 0")
-    return ranged.join(F.broadcast(carried), [*keys, "_range"], "left").selectExpr(*rows.columns, *added)
+    summaries = ranged.groupBy(*keys, part).agg(*map(F.expr, per_range))
+    carried = summaries.selectExpr(*keys, part, *carried_in).where(f"{elsewhere} > 0")
+    own = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return ranged.join(F.broadcast(carried), [*keys, part], "left").selectExpr(*own, *added)
 
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockplan.functions.names import spare_name
 from flockplan.session import materialize, task_count
 
 SHARD = "_shard"
@@ -35,7 +36,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, spreading the rows of hot keys over several tasks.
 
-    The result is that of a plain join. Only the lookup rows of hot keys are copied.
+    The result is that of a plain join, whatever the columns are called. Only the lookup rows of hot keys are copied.
 
     Args:
         rows: The side whose keys may be skewed.
@@ -45,25 +46,29 @@ def lookup_join(
         how: ``inner`` or ``left``.
         hot: The :func:`hot_keys` of a cheaper table with the same skew, if ``rows`` is too expensive to
             compute twice. They only steer the balance, never the result.
-        keep_shard: Keep the ``SHARD`` column. Grouping by it and the key needs no further shuffle.
+        keep_shard: Add the column ``SHARD``, in place of any of that name. Grouping by it and the key needs no
+            further shuffle.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     on = list(on)
-    hot = F.broadcast(hot_keys(rows, on) if hot is None else hot)
+    shard, count = spare_name(SHARD, rows, lookup), spare_name("_shards", rows, lookup)
+    hot = F.broadcast((hot_keys(rows, on) if hot is None else hot).toDF(*on, count))
 
     # Null keys match nothing, so they can go anywhere.
     keyless = " OR ".join(f"{key} IS NULL" for key in on)
-    shards = f"IF({keyless}, {_ANY_SHARD}, coalesce(_shards, 1))"
+    shards = f"IF({keyless}, {_ANY_SHARD}, coalesce({count}, 1))"
     salted = rows.join(hot, on, "left").selectExpr(
-        "* EXCEPT (_shards)", f"int(pmod(xxhash64({', '.join(spread_by)}), {shards})) AS {SHARD}"
+        f"* EXCEPT ({count})", f"int(pmod(xxhash64({', '.join(spread_by)}), {shards})) AS {shard}"
     )
     copies = lookup.join(hot, on, "left").selectExpr(
-        "* EXCEPT (_shards)", f"explode(sequence(0, coalesce(_shards, 1) - 1)) AS {SHARD}"
+        f"* EXCEPT ({count})", f"explode(sequence(0, coalesce({count}, 1) - 1)) AS {shard}"
     )
     # Without the shuffle, nothing would be spread: a broadcast leaves the work where the other side lies.
-    joined = salted.join(copies.hint("merge"), [*on, SHARD], how)
-    return joined if keep_shard else joined.drop(SHARD)
+    joined = salted.join(copies.hint("merge"), [*on, shard], how)
+    if not keep_shard:
+        return joined.drop(shard)
+    return joined if shard == SHARD else joined.drop(SHARD).withColumnRenamed(shard, SHARD)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -72,21 +77,22 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     The list has at most ``SHARDS_PER_TASK`` keys per task, however large the data, so it can be
     broadcast. A key that misses it holds only a fraction of one task's fair share.
     """
-    limit = SHARDS_PER_TASK * task_count(rows.sparkSession)
+    limit, size = SHARDS_PER_TASK * task_count(rows.sparkSession), spare_name("_shards", rows)
     return (
         rows.groupBy(*on)
-        .agg(F.expr("count(*) AS _rows"))
-        .where(f"_rows > {ROWS_PER_SHARD}")
-        .orderBy(F.desc("_rows"), *on)
+        .agg(F.expr(f"count(*) AS {size}"))
+        .where(f"{size} > {ROWS_PER_SHARD}")
+        .orderBy(F.desc(size), *on)
         .limit(limit)
-        .selectExpr(*on, f"int(least(ceil(_rows / {ROWS_PER_SHARD}), {limit})) AS _shards")
+        .selectExpr(*on, f"int(least(ceil({size} / {ROWS_PER_SHARD}), {limit})) AS {size}")
     )
 
 
 def is_balanced(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Count the rows per key, and tell whether even the largest key fits into one task's fair share."""
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    [(largest, total)] = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").collect()
+    size = spare_name("_rows", rows)
+    sizes = rows.groupBy(*keys).agg(F.expr(f"count(*) AS {size}"))
+    [(largest, total)] = sizes.selectExpr(f"coalesce(max({size}), 0)", f"coalesce(sum({size}), 0)").collect()
     return largest <= max(ROWS_PER_SHARD, total / task_count(rows.sparkSession))
 
 
@@ -96,11 +102,13 @@ def measure(rows: DataFrame) -> int:
     return size
 
 
-def sized_join(rows: DataFrame, lookup: DataFrame, size: int, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """An inner join that broadcasts ``lookup`` if its measured ``size`` allows, and is salted otherwise."""
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, size: int, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join that broadcasts ``lookup`` if its measured ``size`` allows, and is salted otherwise."""
     if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(on))
-    return lookup_join(rows, lookup, on, spread_by)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return lookup_join(rows, lookup, on, spread_by, how)
 
 
 class Measured:

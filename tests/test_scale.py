@@ -58,6 +58,15 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(cluster, how):
     assert largest_share(joined) < 0.2
 
 
+def test_working_columns_never_clash_with_the_callers(cluster):
+    clashing = ["_shard", "_SHARDS", "_range", "_rows", "_elsewhere", "_before_nth", "`odd name`"]
+    rows = keyed(cluster, "IF(id % 3 = 0, 0, id)", 9000).selectExpr("*", *(f"-1 AS {name}" for name in clashing))
+    lookup = cluster.range(50).selectExpr("id AS key", "-2 AS __shard")
+    assert bag(lookup_join(rows, lookup, ["key"], spread_by=["id"])) == bag(rows.join(lookup, "key"))
+    expected = rows.selectExpr("*", "IF(key = 0, id div 3, 0)")
+    assert bag(with_preceding(rows, ["key"], ["id"], {"nth": ROW_NUMBER})) == bag(expected)
+
+
 @pytest.mark.parametrize(("allowed_bytes", "shuffled"), [(1 << 20, False), (100, True)])
 def test_keys_are_broadcast_only_while_they_are_small(cluster, monkeypatch, capsys, allowed_bytes, shuffled):
     monkeypatch.setattr("flockplan.operators.skew.BROADCAST_BYTES", allowed_bytes)

@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockplan.functions.names import spare_name
 from flockplan.session import work_folder
 from flockplan.sources.tables import write_table
 
@@ -31,17 +32,9 @@ def in_fold(key: Column | str, folds: int, fold: int) -> Column:
     return (F.crc32(key.cast("string")) % folds).eqNullSafe(fold)
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem = f"_{stem}"
-    return stem
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace any columns of the same names."""
-    name = spare_name(rows, "_fields")
+    name = spare_name("_fields", rows)
     packed = rows.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 

@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockplan.functions.names import spare_name
 from flockplan.llm.batches import batched_udf, struct_of
-from flockplan.llm.frames import spare_name, with_fields
+from flockplan.llm.frames import with_fields
 from flockplan.llm.learning import Adam, SampleBound, by_step, labelled_sample, softmax
 from flockplan.llm.words import Words, offsets_of, run_sums, subword_features
 
@@ -145,7 +146,7 @@ def identify_language(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
 
 def keep_identified(docs: DataFrame, tagger: LanguageTagger, min_score: float = 0.5) -> DataFrame:
     """The rows in which one language has ``min_score`` of the words, with ``lang`` set to that language."""
-    name = spare_name(docs, "_language")
+    name = spare_name("_language", docs)
     found = F.col(name)
     tagged = docs.withColumn(name, tagger.tag("text"))
     kept = tagged.where((found.lang_pred != UNDETERMINED) & (found.score >= min_score))

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.llm.frames import spare_name, word_count
+from flockplan.functions.names import spare_name
+from flockplan.llm.frames import word_count
 from flockplan.operators.ordering import ROW_NUMBER, with_preceding
 from flockplan.operators.skew import BROADCAST_BYTES, measure, sized_join
 from flockplan.session import materialize, task_count
@@ -31,11 +32,12 @@ def source_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
 
 
 def cycle_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Add a ``weight`` to one row per source, going round ``weights`` in code point order with null last."""
-    ordered = materialize(sources).selectExpr("*", "0 AS _all", "source IS NULL AS _unnamed")
-    numbered = with_preceding(ordered, ["_all"], ["_unnamed", "source"], {"_number": ROW_NUMBER})
-    weight = F.lit([float(weight) for weight in weights])[(F.col("_number") % len(weights)).cast("int")]
-    return numbered.withColumn("weight", weight).drop("_all", "_unnamed", "_number")
+    """Set the ``weight`` of one row per source, going round ``weights`` in code point order with null last."""
+    everything, unnamed, number = (spare_name(stem, sources) for stem in ("_all", "_unnamed", "_number"))
+    ordered = materialize(sources).selectExpr("*", f"0 AS {everything}", f"source IS NULL AS {unnamed}")
+    numbered = with_preceding(ordered, [everything], [unnamed, "source"], {number: ROW_NUMBER})
+    weight = F.lit([float(weight) for weight in weights])[(F.col(number) % len(weights)).cast("int")]
+    return numbered.withColumn("weight", weight).drop(everything, unnamed, number)
 
 
 def source_targets(sources: DataFrame, share: float = 1.0, max_repeats: int = 1) -> DataFrame:
@@ -78,7 +80,7 @@ def mix_sources(
 
     Null is a source like any other. Documents of size 0 or null, and sources without a target, are never
     drawn. Rows that agree in ``source`` and ``identity`` are drawn together, and each counts towards the
-    target. An empty table gives an empty mix.
+    target. A text is never cut, however long it is. An empty table gives an empty mix.
 
     Args:
         docs: Rows with ``source``.
@@ -116,7 +118,7 @@ def mix_sources(
     plan = materialize(draws.join(dealt, ["source", "draw"]).select("source", "block", "copy", "shard", "only"))
 
     # The documents themselves are only now touched. Their working columns must not clash with the caller's.
-    names = {name: spare_name(docs, f"_{name}") for name in (*plan.columns, "unit", "blocks")}
+    names = {name: spare_name(f"_{name}", docs) for name in (*plan.columns, "unit", "blocks")}
     own = {name: F.col(spare) for name, spare in names.items()}
     rows = docs.withColumns({names["source"]: _source_key(), names["unit"]: unit}).where(_has_size(size))
     block_counts = sources.select("source", "blocks").withColumnsRenamed(names)

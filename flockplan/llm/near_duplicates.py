@@ -22,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from flockplan.functions.names import spare_name
 from flockplan.llm.batches import BATCH_BYTES, batch_ranges, batched_udf
 from flockplan.llm.components import connected_components
-from flockplan.llm.frames import filter_by_keys, spare_name, store
+from flockplan.llm.frames import filter_by_keys, store
 from flockplan.llm.minhash import ParityBitmaps, Similarity, Sketcher, are_linked
 from flockplan.session import materialize
 
@@ -59,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     That is a row with the group's smallest id. Rows without words stay once for each id and text.
     """
     grouped = _grouped(docs, similarity, page_rows)
-    key = spare_name(docs, "_key")
+    key = spare_name("_key", docs)
     counted = grouped.groupBy(_row_key(F.col("digest")).alias(key), "stays").count()
     special = materialize(counted.where("NOT stays OR count > 1"))
     keyed = docs.withColumn(key, _row_key(_digest()))

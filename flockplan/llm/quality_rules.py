@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockplan.functions.names import spare_name
 from flockplan.llm.batches import batched_udf, struct_of
-from flockplan.llm.frames import spare_name, with_fields
+from flockplan.llm.frames import with_fields
 from flockplan.llm.words import Words, offsets_of, raw_bytes, run_sums, tuple_numbers
 
 # Wording of banners, footers and placeholders on web pages.
@@ -99,7 +100,7 @@ def judge_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 def keep_clean(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The rows that :func:`judge_lines` keeps, with their own columns and the failing lines cut from ``text``."""
-    name = spare_name(docs, "_verdict")
+    name = spare_name("_verdict", docs)
     judged = docs.withColumn(name, batched_udf(partial(_judge, rules), _RESULT)("text"))
     return judged.where(F.col(name).kept).withColumn("text", F.col(name).clean_text).drop(name)
 

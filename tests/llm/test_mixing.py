@@ -6,8 +6,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flockplan.llm import mixing, queries
-from flockplan.llm.mixing import mix_sources, source_targets, split_quotas
+from flockplan.llm.mixing import cycle_weights, mix_sources, source_targets, split_quotas
+from flockplan.operators import skew
 from flockplan.session import small_table
 from tests.helpers import assert_plausible, bag
 from tests.llm.samples import DOCUMENTS, plan_of, words_of
@@ -100,6 +102,24 @@ def test_odd_rows_and_clashing_columns(spark):
     assert bag(mix_sources(docs, targets, position_columns=False)) == bag(rows[: len(drawn)] * 2)
 
 
+def test_sources_too_many_to_broadcast_give_the_same_rows_and_columns(spark, monkeypatch):
+    clashing = ["7 AS _shard", "8 AS _shards", "9 AS _number"]
+    docs = spark.range(60).selectExpr("id AS doc_id", "'a b c' AS text", "string(id % 3) AS source", *clashing)
+    targets = queries.standard_targets(docs)
+
+    def mixes():
+        both = mix_sources(docs, targets), corpus_pipeline.mix(spark, docs, "unused")
+        return [(mixed.columns, bag(mixed)) for mixed in both]
+
+    broadcast = mixes()
+    for module in (skew, mixing):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+    assert mixes() == broadcast
+    assert broadcast[1][0] == docs.columns and broadcast[1][1].total() == 90
+    weighted = cycle_weights(docs.drop("doc_id", "text").distinct(), (5, 2))
+    assert bag(weighted) == bag([("0", 7, 8, 9, 5.0), ("1", 7, 8, 9, 2.0), ("2", 7, 8, 9, 5.0)])
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = small_table(spark, [], DOCUMENTS)
     mixed = mix_sources(docs, queries.standard_targets(docs))

@@ -19,6 +19,7 @@ from flockplan.llm.neighbours import build_index, search
 from flockplan.llm.pieces import PieceModel, encode_pieces, load_piece_model
 from flockplan.llm.quality_classifier import classify_quality, fit_quality_classifier
 from flockplan.llm.quality_rules import judge_lines
+from flockplan.llm.top_k import exact_top_k, quantize
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -122,6 +123,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantise all vectors, and find exactly the 5 best for every vector whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", quantize("embedding"))
+    return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document with a classifier that never saw the labels of a third of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold("doc_id", 3, 1)

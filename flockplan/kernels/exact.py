@@ -9,30 +9,61 @@ The work is linear in the travellers, and a day's minutes bound each side of the
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from flockplan.kernels.slots import UNAVAILABLE, Slots, meeting_cost
 from flockplan.settings import TripRules
 
 
+class Grid(NamedTuple):
+    """The lowest cost within every pair of limits.
+
+    Attributes:
+        total: The costs by problem, arrival limit and departure limit; ``UNAVAILABLE`` where some gene has no option.
+        row: For each option of each gene, the first arrival limit that admits it.
+        column: The same for the departure limits.
+    """
+
+    total: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+
+
 def cheapest_genes(slots: Slots, travellers: int, rules: TripRules) -> np.ndarray:
     """The used genes of each problem's cheapest schedule; ties go to the smaller list."""
+    grid = cost_grid(slots, travellers, rules)
+    return smallest_genes(slots.value, grid.row, grid.column, *cheapest_cells(grid.total))
+
+
+def cost_grid(slots: Slots, travellers: int, rules: TripRules) -> Grid:
+    """Work out the :class:`Grid` of each problem."""
     late_limits, row = _limits(slots.late)
     early_limits, column = _limits(slots.early)
     shape = (len(row), late_limits.shape[1], early_limits.shape[1])
 
     rows, columns, value_steps, served_steps = staircases(slots.value, row, column)
     cells = ((np.arange(shape[0])[:, None, None, None] * shape[1] + rows) * shape[2] + columns).ravel()
-    fixed = meeting_cost(late_limits[:, :, None], early_limits[:, None, :], travellers, rules)
-    problem, best_row, best_column = _cheapest_cells(fixed, cells, value_steps, served_steps)
+    total = meeting_cost(late_limits[:, :, None], early_limits[:, None, :], travellers, rules)
+    _add_slots(total, cells, value_steps, served_steps)
+    return Grid(total, row, column)
+
+
+def cheapest_cells(total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The problem, row and column of all minima of the grids."""
+    return np.unravel_index(np.flatnonzero(total == total.min(axis=(1, 2), keepdims=True)), total.shape)
+
 
+def smallest_genes(value, row, column, problem, best_row, best_column) -> np.ndarray:
+    """The smallest of the best gene lists within the given cells, which are listed in order of their ``problem``."""
     tie_no = np.arange(len(problem)) - np.searchsorted(problem, problem)
-    genes = np.full(slots.value.shape[:2], slots.value.shape[2])
-    for tie in range(tie_no.max() + 1):
+    genes = np.full(value.shape[:2], value.shape[2])
+    for tie in range(tie_no.max(initial=-1) + 1):
         at = tie_no == tie
         tied = problem[at]
         within = (row[tied] <= best_row[at, None, None]) & (column[tied] <= best_column[at, None, None])
-        genes[tied] = _smaller(genes[tied], np.where(within, slots.value[tied], UNAVAILABLE).argmin(axis=2))
+        genes[tied] = _smaller(genes[tied], np.where(within, value[tied], UNAVAILABLE).argmin(axis=2))
     return genes
 
 
@@ -41,7 +72,8 @@ def cheapest_limits(late, early, value_steps, served_steps, travellers: int, rul
     late_limits, row = np.unique(late, return_inverse=True)
     early_limits, column = np.unique(early, return_inverse=True)
     total = meeting_cost(late_limits[None, :, None], early_limits[None, None, :], travellers, rules)
-    best = _cheapest_cells(total, row * len(early_limits) + column, value_steps, served_steps)
+    _add_slots(total, row * len(early_limits) + column, value_steps, served_steps)
+    best = cheapest_cells(total)
     return late_limits[best[1]], early_limits[best[2]], total[best]
 
 
@@ -63,12 +95,11 @@ def staircases(value: np.ndarray, row: np.ndarray, column: np.ndarray):
     return rows, columns, _steps(best * served), _steps(served)
 
 
-def _cheapest_cells(total: np.ndarray, cells: np.ndarray, value_steps: np.ndarray, served_steps: np.ndarray):
-    """Add the slots' values to the grids in ``total``, and locate the minima that serve every slot."""
+def _add_slots(total: np.ndarray, cells: np.ndarray, value_steps: np.ndarray, served_steps: np.ndarray) -> None:
+    """Add the slots' values to the grids in ``total``, and rule out the cells that don't serve every slot."""
     total += _summed(cells, value_steps, total.shape)
     served = _summed(cells, served_steps, total.shape)
     np.copyto(total, UNAVAILABLE, where=served < served[:, -1:, -1:])
-    return np.unravel_index(np.flatnonzero(total == total.min(axis=(1, 2), keepdims=True)), total.shape)
 
 
 def _limits(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

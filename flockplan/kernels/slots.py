@@ -31,6 +31,9 @@ class Slots(NamedTuple):
     late: np.ndarray
     early: np.ndarray
 
+    def at(self, problems: np.ndarray) -> Slots:
+        return Slots(*(table[problems] for table in self))
+
 
 def slot_tables(hi, rules: TripRules, out_price, out_arrive_min, return_price, return_depart_min) -> Slots:
     """Regroup the travellers' flights by the gene that picks them."""
@@ -50,6 +53,26 @@ def slot_tables(hi, rules: TripRules, out_price, out_arrive_min, return_price, r
     return Slots(np.where(exists, value, UNAVAILABLE), late, early)
 
 
+def by_slot(rules: TripRules, out: np.ndarray, back: np.ndarray, fill: int) -> np.ndarray:
+    """Regroup any two tables of the travellers' outbound and return options by the gene that picks them.
+
+    The result has the shape (2, problems, slots, options), and holds ``fill`` where a gene picks no such flight.
+    """
+    problems, travellers, _ = out.shape
+    stride = rules.layout.stride
+    tables = np.full((2, problems, stride * (travellers - 1) + 2, max(out.shape[2], back.shape[2])), fill, out.dtype)
+    for leg, table in enumerate((out, back)):
+        tables[leg, :, leg : stride * travellers + leg : stride, : table.shape[2]] = table
+    return tables
+
+
+def restrict(slots: Slots, allowed: np.ndarray) -> Slots:
+    """The slots with only the ``allowed`` options. The others borrow the times of one that is."""
+    donor = allowed.argmax(axis=2, keepdims=True)
+    late, early = (np.where(allowed, times, np.take_along_axis(times, donor, 2)) for times in (slots.late, slots.early))
+    return Slots(np.where(allowed, slots.value, UNAVAILABLE), late, early)
+
+
 def meeting_cost(late: np.ndarray, early: np.ndarray, travellers: int, rules: TripRules) -> np.ndarray:
     """The part of the cost that depends on ``L`` (``late``) and ``-E`` (``early``) alone."""
     cost = travellers * late + travellers * early

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Arrays = Mapping[str, np.ndarray]
+SOURCE_ROW = "_source_row"
 
 # A block should fit the processor's cache, and its padding should cost less than one more block would.
 CELLS_PER_BLOCK = 250_000
@@ -32,7 +33,8 @@ def map_blocks(
     Args:
         rows: The input. Its partitioning is left as it is.
         step: Takes a block's ``reads`` columns as arrays and returns the ``adds`` columns. Nested
-            lists become further axes, filled with zeros where their lengths differ.
+            lists become further axes, filled with zeros where their lengths differ. To make any number
+            of rows, it also returns under ``SOURCE_ROW`` which row of the block each one comes from.
         reads: The columns that ``step`` needs; they hold no nulls.
         adds: The schema of the new columns.
         keep: The columns that pass through.
@@ -49,7 +51,8 @@ def map_blocks(
             for block in _blocks(batch):
                 result = step({name: _to_numpy(block[name]) for name in reads})
                 new_columns = [_to_arrow(result[field.name], field.type) for field in added_fields]
-                yield pa.record_batch([*(block[name] for name in keep), *new_columns], names=schema.names)
+                kept = [block[name].take(result[SOURCE_ROW]) if SOURCE_ROW in result else block[name] for name in keep]
+                yield pa.record_batch([*kept, *new_columns], names=schema.names)
 
     shaped = rows.selectExpr(
         *dict.fromkeys([*keep, *reads]),

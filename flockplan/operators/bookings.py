@@ -25,28 +25,29 @@ def parse_bookings(bookings: DataFrame) -> DataFrame:
     return bookings.select("group_id", "pos", "origin", "booked_at", *minutes, *prices).distinct()
 
 
-def audit_bookings(bookings: DataFrame, lines: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Match both legs of each booking to the first flight with the same route and times.
-
-    Returns ``group_id, pos, leg, line_no, booked_price, listed_price, status, booked_at``.
-    """
-    legs = (
-        parse_bookings(bookings)
-        .withColumn("_hub", F.lit(rules.destination))
-        .selectExpr(
-            "group_id",
-            "pos",
-            "booked_at",
-            """stack(2, 'out', origin, _hub, out_depart_min, out_arrive_min, out_price,
-                        'return', _hub, origin, return_depart_min, return_arrive_min, return_price)
-               AS (leg, origin, dest, depart_min, arrive_min, booked_price)""",
-        )
+def match_legs(parsed: DataFrame, lines: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Both legs of each parsed booking, with ``line_no, listed_price`` of the first flight of its route and times."""
+    legs = parsed.withColumn("_hub", F.lit(rules.destination)).selectExpr(
+        "group_id",
+        "pos",
+        "booked_at",
+        """stack(2, 'out', origin, _hub, out_depart_min, out_arrive_min, out_price,
+                    'return', _hub, origin, return_depart_min, return_arrive_min, return_price)
+           AS (leg, origin, dest, depart_min, arrive_min, booked_price)""",
     )
     nearby = flights_at(lines, rules.destination)
     listed = nearby.groupBy(*_TIMED_ROUTE).agg(
         F.expr("min(line_no) AS line_no"), F.expr("min_by(price, line_no) AS listed_price")
     )
-    return lookup_join(legs, listed, _TIMED_ROUTE, spread_by=["group_id", "pos"], how="left").selectExpr(
+    return lookup_join(legs, listed, _TIMED_ROUTE, spread_by=["group_id", "pos"], how="left")
+
+
+def audit_bookings(bookings: DataFrame, lines: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Match both legs of each booking to the first flight with the same route and times.
+
+    Returns ``group_id, pos, leg, line_no, booked_price, listed_price, status, booked_at``.
+    """
+    return match_legs(parse_bookings(bookings), lines, rules).selectExpr(
         "group_id",
         "pos",
         "leg",

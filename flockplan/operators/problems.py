@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.operators.requests import unknown_groups
@@ -64,10 +64,13 @@ def planning_problems(
     # Later joins would add this filter on their own; stating it lets all readers of the result share one shuffle.
     roster, tasks = roster.where("group_id IS NOT NULL"), task_count(roster.sparkSession)
     if _are_small(menus):
-        seats = with_menus(roster.repartition(tasks, "group_id"), menus)
-    else:
-        seats = with_menus(roster, menus).repartition(tasks, "group_id")
-    return _gather(seats, ["group_id"], rules, aggregates).where("_plannable").drop("_plannable")
+        return _plannable(with_menus(roster.repartition(tasks, "group_id"), menus), rules, aggregates)
+    return gather_problems(with_menus(roster, menus), rules, aggregates)
+
+
+def gather_problems(seats: DataFrame, rules: TripRules = DEFAULT_RULES, aggregates: Sequence[Column] = ()) -> DataFrame:
+    """Like :func:`planning_problems`, for travellers who already have menus, perhaps each their own."""
+    return _plannable(seats.repartition(task_count(seats.sparkSession), "group_id"), rules, aggregates)
 
 
 def meeting_problems(groups: DataFrame, menus: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -88,6 +91,10 @@ def _are_small(menus: Menus) -> bool:
     return isinstance(menus, Measured) and menus.is_small
 
 
+def _plannable(seats: DataFrame, rules: TripRules, aggregates: Sequence[Column]) -> DataFrame:
+    return _gather(seats, ["group_id"], rules, aggregates).where("_plannable").drop("_plannable")
+
+
 def _gather(seats: DataFrame, keys: Sequence[str], rules: TripRules, aggregates: Sequence[Column] = ()) -> DataFrame:
     # Separate lists, because Spark prunes whole aggregates but not the fields of one.
     bundles = {"_homes": ("origin",), "_costs": COST_TABLES, "_details": DETAIL_TABLES}
@@ -144,10 +151,10 @@ def find_unplannable(
     ``blocking``.
     """
     findings = route_findings(flatten_groups(groups), menus, rules)
-    findings = findings.unionByName(_group_findings(groups.where(f"{GROUP_SIZE} = 0"), "no_members"))
+    findings = findings.unionByName(group_findings(groups.where(f"{GROUP_SIZE} = 0"), "no_members"))
     if requests is None:
         return findings
-    return findings.unionByName(_group_findings(unknown_groups(groups, requests), "unknown_group"))
+    return findings.unionByName(group_findings(unknown_groups(groups, requests), "unknown_group"))
 
 
 def require_plannable(findings: DataFrame) -> None:
@@ -160,7 +167,8 @@ def require_plannable(findings: DataFrame) -> None:
         )
 
 
-def _group_findings(groups: DataFrame, reason: str) -> DataFrame:
+def group_findings(groups: DataFrame, reason: str) -> DataFrame:
+    """A blocking finding about each of the ``groups`` as a whole."""
     return groups.selectExpr(
         "group_id",
         "-1 AS pos",

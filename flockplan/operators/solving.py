@@ -30,11 +30,8 @@ def exact_optimum(problems: DataFrame, rules: TripRules = DEFAULT_RULES, keep: S
 
     def solve(block: Arrays) -> Arrays:
         hi, flights = block["hi"], {name: block[name] for name in COST_TABLES}
-        used = cheapest_genes(slot_tables(hi, rules, **flights), hi.shape[1] // 2, rules)
-        genes = np.pad(used, ((0, 0), (0, hi.shape[1] - used.shape[1])))
-        return _priced(genes, block, rules)
+        return priced(cheapest_genes(slot_tables(hi, rules, **flights), hi.shape[1] // 2, rules), block, rules)
 
-    grid_side = f"least({rules.max_options:d}L * group_size, {MINUTES_PER_DAY})"
     # Problems are small in bytes but long in time, so Spark must not merge them into few tasks. Those that come
     # straight from planning_problems() are spread like this already, and are not shuffled again.
     return map_blocks(
@@ -44,10 +41,16 @@ def exact_optimum(problems: DataFrame, rules: TripRules = DEFAULT_RULES, keep: S
         adds="genes array<int>, fare bigint, wait bigint, surcharge bigint, cost bigint",
         keep=["group_id", *keep],
         alike=["group_size"],
-        cells_per_row=f"{grid_side} * {grid_side} + {rules.max_options ** 2}L * size(hi)",
+        cells_per_row=solver_cells(rules),
     )
 
 
+def solver_cells(rules: TripRules) -> str:
+    """SQL for the working memory that solving a problem exactly takes, in numbers."""
+    grid_side = f"least({rules.max_options:d}L * group_size, {MINUTES_PER_DAY})"
+    return f"{grid_side} * {grid_side} + {rules.max_options**2}L * size(hi)"
+
+
 def polish_schedules(schedules: DataFrame, problems: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Improve one valid schedule per group by the best single-step change, until none helps.
 
@@ -57,7 +60,7 @@ def polish_schedules(schedules: DataFrame, problems: DataFrame, rules: TripRules
     def polish(block: Arrays) -> Arrays:
         hi, flights = block["hi"], {name: block[name] for name in COST_TABLES}
         genes, moves = descend(slot_tables(hi, rules, **flights), block["start"], hi.shape[1] // 2, rules)
-        return {"moves": moves, **_priced(genes, block, rules)}
+        return {"moves": moves, **priced(genes, block, rules)}
 
     return map_blocks(
         schedules.selectExpr("group_id", "genes AS start", "cost AS start_cost").join(problems, "group_id"),
@@ -70,7 +73,9 @@ def polish_schedules(schedules: DataFrame, problems: DataFrame, rules: TripRules
     )
 
 
-def _priced(genes: np.ndarray, block: Arrays, rules: TripRules) -> Arrays:
+def priced(genes: np.ndarray, block: Arrays, rules: TripRules) -> Arrays:
+    """``genes, fare, wait, surcharge, cost`` of one schedule per problem. Genes that are left out become 0."""
+    genes = np.pad(genes, ((0, 0), (0, block["hi"].shape[1] - genes.shape[1])))
     parts = cost_parts(genes[:, None], rules, **{name: block[name] for name in TRAVEL_DATA})
     return {"genes": genes, **{name: part[:, 0] for name, part in parts.items()}, "cost": sum(parts.values())[:, 0]}
 

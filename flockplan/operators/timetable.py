@@ -6,6 +6,8 @@ airports, and its flights, numbered from 0 in line order, are its *options*.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,31 +118,36 @@ def airport_menus(lines: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFra
     field it has a list by option number, such as ``out_price`` or ``return_depart_min``. The lists of
     a leg without flights are empty.
     """
-    legs = _legs(flights_at(lines, rules.destination))
-    return _menus(legs.where(F.expr("destination") == rules.destination), rules).drop("destination")
+    legs = legs_of(flights_at(lines, rules.destination))
+    return menus_of(legs.where(F.expr("destination") == rules.destination), rules).drop("destination")
 
 
 def destination_menus(lines: DataFrame, airports: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Like :func:`airport_menus`, with a row per ``origin`` and ``destination`` out of ``airports``."""
     destinations = KeySet(airports.selectExpr("airport AS destination"), ["destination"])
-    return _menus(destinations.pick(_legs(parse_flights(lines)), spread_by=["flight"]), rules)
+    return menus_of(destinations.pick(legs_of(parse_flights(lines)), spread_by=["flight"]), rules)
 
 
-def _legs(flights: DataFrame) -> DataFrame:
+def legs_of(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every flight twice: as the way out from its origin and as the way home to its dest."""
     return flights.selectExpr(
         "stack(2, 'out', origin, dest, 'return', dest, origin) AS (leg, home, destination)",
         f"struct({', '.join(FLIGHT_FIELDS)}) AS flight",
+        *keep,
     )
 
 
-def _menus(legs: DataFrame, rules: TripRules) -> DataFrame:
-    """Spark cuts each route to its first flights before the shuffle too, so a long route is no burden."""
-    nth = "row_number() OVER (PARTITION BY home, destination, leg ORDER BY flight.line_no) AS nth"
+def menus_of(legs: DataFrame, rules: TripRules, per: Sequence[str] = ()) -> DataFrame:
+    """The menus in the :func:`legs_of` some flights, separately for all values of the columns ``per``.
+
+    Spark cuts each route to its first flights before the shuffle too, so a long route is no burden.
+    """
+    keys = ["destination", *per]
+    nth = f"row_number() OVER (PARTITION BY home, {', '.join(keys)}, leg ORDER BY flight.line_no) AS nth"
     legs = legs.selectExpr("*", nth).where(f"nth <= {rules.max_options:d}")
     lists = [F.expr(f"sort_array(collect_list(IF(leg = '{leg}', flight, NULL))) AS _{leg}") for leg in LEGS]
     fields = [f"_{leg}.{field} AS {leg}_{field}" for leg in LEGS for field in FLIGHT_FIELDS]
-    return legs.groupBy("home", "destination").agg(*lists).selectExpr("home AS origin", "destination", *fields)
+    return legs.groupBy("home", *keys).agg(*lists).selectExpr("home AS origin", *keys, *fields)
 
 
 def route_coverage(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

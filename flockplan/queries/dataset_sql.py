@@ -14,46 +14,61 @@ def price(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]{{1,9}}') THEN trim({text})::BIGINT END"
 
 
-def flights_of(lines: str) -> str:
-    """``parsed`` and ``flights``, from the named table of lines."""
+def flights_of(lines: str, per: str | None = None) -> str:
+    """``parsed`` and ``flights``, from the named table of lines. Its column ``per`` may tell timetables apart."""
+    timetable = f"{per}, " if per else ""
     return f"""
 parsed AS (
-    SELECT line_no, line_text, len(f) AS field_count, f[1] AS origin, f[2] AS dest, f[3] AS depart, f[4] AS arrive,
+    SELECT {timetable}line_no, line_text, len(f) AS field_count,
+           f[1] AS origin, f[2] AS dest, f[3] AS depart, f[4] AS arrive,
            {minutes("f[3]")} AS depart_min, {minutes("f[4]")} AS arrive_min, {price("f[5]")} AS price
     FROM (SELECT *, string_split(trim(line_text, ' ' || chr(9) || chr(10) || chr(13)), ',') AS f FROM {lines})),
 flights AS MATERIALIZED (
-    SELECT *, (row_number() OVER (PARTITION BY origin, dest ORDER BY line_no) - 1)::INT AS option_no,
-           count(*) OVER (PARTITION BY origin, dest) AS option_count
+    SELECT *, (row_number() OVER (PARTITION BY {timetable}origin, dest ORDER BY line_no) - 1)::INT AS option_no,
+           count(*) OVER (PARTITION BY {timetable}origin, dest) AS option_count
     FROM parsed WHERE field_count = 5 AND depart_min IS NOT NULL AND arrive_min IS NOT NULL AND price IS NOT NULL)"""
 
 
-def optimum_of(trips: str, stride: int = 1) -> str:
-    """``optimum``: the cheapest schedule per ``group_id`` and ``hub``, by trying every pair of time limits.
+def offers_to(trips: str, stride: int = 1, max_options: int | None = 10) -> str:
+    """A query for the flights that each gene (``slot``) can pick, with their minutes ``arr`` and ``dep`` at the hub.
 
     ``trips`` is a query for ``group_id, hub, pos, n, origin``.
     """
+    on_offer = f" AND f.option_no < {max_options}" if max_options else ""
     return f"""
-trip_legs AS (
-    SELECT t.group_id, t.hub, t.n, {stride} * t.pos AS slot, f.option_no, f.price, f.arrive_min AS arr, NULL AS dep
-    FROM ({trips}) t JOIN flights f ON f.origin = t.origin AND f.dest = t.hub AND f.option_no < 10
+    SELECT t.group_id, t.hub, t.n, {stride} * t.pos AS slot, f.*, f.arrive_min AS arr, NULL AS dep
+    FROM ({trips}) t JOIN flights f ON f.origin = t.origin AND f.dest = t.hub{on_offer}
     UNION ALL
-    SELECT t.group_id, t.hub, t.n, {stride} * t.pos + 1, f.option_no, f.price, NULL, f.depart_min
-    FROM ({trips}) t JOIN flights f ON f.origin = t.hub AND f.dest = t.origin AND f.option_no < 10),
+    SELECT t.group_id, t.hub, t.n, {stride} * t.pos + 1, f.*, NULL, f.depart_min
+    FROM ({trips}) t JOIN flights f ON f.origin = t.hub AND f.dest = t.origin{on_offer}"""
+
+
+def optimum_of(trips: str, stride: int = 1) -> str:
+    """``optimum``: the cheapest schedule per ``group_id`` and ``hub`` of the ``trips``, as in :func:`offers_to`."""
+    return optimum_among(offers_to(trips, stride), "hub", stride)
+
+
+def optimum_among(offers: str, per: str, stride: int = 1) -> str:
+    """``optimum``: the cheapest schedule for each ``group_id`` and ``per``, by trying every pair of time limits."""
+    return f"""
 choices AS MATERIALIZED (
-    SELECT group_id, hub, n, slot, option_no, sum(price)::BIGINT AS fare, max(arr) AS arr, max(dep) AS dep,
+    SELECT group_id, {per}, n, slot, option_no, sum(price)::BIGINT AS fare, max(arr) AS arr, max(dep) AS dep,
            (sum(price) + coalesce(max(dep), 0) - coalesce(max(arr), 0))::BIGINT AS value
-    FROM (SELECT * FROM trip_legs QUALIFY count_if(option_no = 0) OVER (PARTITION BY group_id, hub) = 2 * n)
-    GROUP BY group_id, hub, n, slot, option_no
+    FROM ({offers}) GROUP BY group_id, {per}, n, slot, option_no
     HAVING count(*) = CASE WHEN {stride} = 1 AND slot BETWEEN 1 AND n - 1 THEN 2 ELSE 1 END),
 unbeaten AS MATERIALIZED (
-    SELECT dense_rank() OVER (ORDER BY group_id, hub) AS trip, * FROM choices c
+    SELECT dense_rank() OVER (ORDER BY group_id, {per}) AS trip, * FROM choices c
     WHERE NOT EXISTS (
         SELECT 1 FROM choices o
-        WHERE o.group_id = c.group_id AND o.hub = c.hub AND o.slot = c.slot AND o.value < c.value
+        WHERE o.group_id = c.group_id AND o.{per} = c.{per} AND o.slot = c.slot AND o.value < c.value
           AND coalesce(o.arr <= c.arr, true) AND coalesce(o.dep >= c.dep, true))),
+tightest AS (
+    SELECT trip, max(arr) AS least_arr, min(dep) AS greatest_dep
+    FROM (SELECT trip, min(arr) AS arr, max(dep) AS dep FROM unbeaten GROUP BY trip, slot) GROUP BY trip),
 limits AS (
-    SELECT * FROM (SELECT DISTINCT trip, arr AS latest FROM unbeaten WHERE arr IS NOT NULL)
-    JOIN (SELECT DISTINCT trip, dep AS earliest FROM unbeaten WHERE dep IS NOT NULL) USING (trip)),
+    SELECT * FROM (SELECT DISTINCT trip, arr AS latest FROM unbeaten JOIN tightest USING (trip) WHERE arr >= least_arr)
+    JOIN (SELECT DISTINCT trip, dep AS earliest FROM unbeaten JOIN tightest USING (trip) WHERE dep <= greatest_dep)
+    USING (trip)),
 best_limits AS (
     SELECT trip, latest, earliest,
            sum(value) + n * (latest - earliest) + CASE WHEN latest > earliest THEN 50 ELSE 0 END AS cost
@@ -63,13 +78,13 @@ best_limits AS (
     GROUP BY trip, n, latest, earliest HAVING count(*) = {stride} * (n - 1) + 2
     QUALIFY cost = min(cost) OVER (PARTITION BY trip)),
 optimum AS (
-    SELECT group_id, hub, n, list_resize(list(option_no ORDER BY slot), 2 * n, 0) AS genes, sum(fare)::BIGINT AS fare,
+    SELECT group_id, {per}, n, list_resize(list(option_no ORDER BY slot), 2 * n, 0) AS genes, sum(fare)::BIGINT AS fare,
            (CASE WHEN latest > earliest THEN 50 ELSE 0 END)::BIGINT AS surcharge, cost::BIGINT AS cost
     FROM (SELECT * FROM best_limits JOIN unbeaten USING (trip)
           WHERE coalesce(arr <= latest, true) AND coalesce(dep >= earliest, true)
           QUALIFY row_number() OVER (PARTITION BY trip, latest, earliest, slot ORDER BY value, option_no) = 1)
-    GROUP BY group_id, hub, n, latest, earliest, cost
-    QUALIFY row_number() OVER (PARTITION BY group_id, hub ORDER BY genes) = 1)"""
+    GROUP BY group_id, {per}, n, latest, earliest, cost
+    QUALIFY row_number() OVER (PARTITION BY group_id, {per} ORDER BY genes) = 1)"""
 
 
 FLIGHTS = flights_of("timetable_lines")

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+from flockplan.queries.dataset_sql import FLIGHTS
 from flockplan.queries.groups_sql import FLATTEN_GROUPS
-from flockplan.queries.timetable_sql import READ_TIMETABLE
 from flockplan.settings import DEFAULT_RULES, TripRules
 from tests.helpers import run_sql
 
@@ -17,6 +17,7 @@ class Option(NamedTuple):
 
     price: int
     minute: int
+    line_no: int = 0
 
 
 @dataclass
@@ -46,10 +47,39 @@ class Trip:
         fare, waits, _ = self._measure(genes)
         return fare + len(waits) * max(waits)
 
-    def cheapest(self) -> tuple[int, list[int]]:
+    def money_and_wait(self, genes) -> tuple[int, int]:
+        fare, waits, overlaps = self._measure(genes)
+        return fare + self.rules.surcharge * overlaps, sum(waits)
+
+    def flights(self, genes) -> list[int]:
+        """The line of every leg."""
+        return [flight.line_no for leg in self._picked(genes) for flight in leg]
+
+    def schedules(self):
         used = self.rules.layout.stride * (len(self.out) - 1) + 2
-        choices = [range(top + 1) if slot < used else [0] for slot, top in enumerate(self.hi)]
-        return min((self.cost(genes), list(genes)) for genes in itertools.product(*choices))
+        return itertools.product(*(range(top + 1) if slot < used else [0] for slot, top in enumerate(self.hi)))
+
+    def cheapest(self) -> tuple[int, list[int]]:
+        return min((self.cost(genes), list(genes)) for genes in self.schedules())
+
+    def cheapest_without(self, lines) -> tuple[int, list[int]] | None:
+        """Tries every last arrival and first departure instead of every schedule, so it copes with large groups."""
+        stride, no_flight = self.rules.layout.stride, [None] * self.rules.max_options
+        out, back = (dict(zip(itertools.count(slot, stride), legs)) for slot, legs in enumerate((self.out, self.back)))
+
+        def best_gene(slot, latest, earliest):
+            choices = zip(range(self.hi[slot] + 1), out.get(slot, no_flight), back.get(slot, no_flight))
+            usable = [
+                ((there.price - there.minute if there else 0) + (home.price + home.minute if home else 0), gene)
+                for gene, there, home in choices
+                if not (there and (there.minute > latest or there.line_no in lines))
+                and not (home and (home.minute < earliest or home.line_no in lines))
+            ]
+            return min(usable, default=(0, None))[1]
+
+        minutes = ({flight.minute for route in routes for flight in route} for routes in (self.out, self.back))
+        lists = [[best_gene(slot, *limits) for slot in range(len(self.hi))] for limits in itertools.product(*minutes)]
+        return min(((self.cost(genes), genes) for genes in lists if None not in genes), default=None)
 
     def polished(self, genes) -> tuple[int, list[int]]:
         for moves in itertools.count():
@@ -59,10 +89,13 @@ class Trip:
                 return moves, genes
             genes = min(better)[1]
 
-    def _measure(self, genes) -> tuple[int, list[int], bool]:
+    def _picked(self, genes) -> tuple[list[Option], list[Option]]:
         stride = self.rules.layout.stride
         out = [route[gene] for route, gene in zip(self.out, genes[::stride])]
-        back = [route[gene] for route, gene in zip(self.back, genes[1::stride])]
+        return out, [route[gene] for route, gene in zip(self.back, genes[1::stride])]
+
+    def _measure(self, genes) -> tuple[int, list[int], bool]:
+        out, back = self._picked(genes)
         gathered, parted = max(flight.minute for flight in out), min(flight.minute for flight in back)
         waits = [gathered - there.minute + home.minute - parted for there, home in zip(out, back)]
         return sum(flight.price for flight in out + back), waits, gathered > parted
@@ -71,9 +104,10 @@ class Trip:
 def read_trips(data_dir: str, rules: TripRules = DEFAULT_RULES) -> dict[str, Trip]:
     """The plannable groups of a folder of tables, read without Spark."""
     routes, origins, hub = defaultdict(list), defaultdict(list), rules.destination
-    for origin, dest, _, _, _, departs, arrives, price in run_sql(data_dir, f"{READ_TIMETABLE} ORDER BY option_no")[1]:
-        routes["out", origin, dest].append(Option(price, arrives))
-        routes["back", origin, dest].append(Option(price, departs))
+    listed = f"WITH {FLIGHTS} SELECT origin, dest, depart_min, arrive_min, price, line_no FROM flights ORDER BY line_no"
+    for origin, dest, departs, arrives, price, line_no in run_sql(data_dir, listed)[1]:
+        routes["out", origin, dest].append(Option(price, arrives, line_no))
+        routes["back", origin, dest].append(Option(price, departs, line_no))
     for group_id, _, _, origin in run_sql(data_dir, f"{FLATTEN_GROUPS} ORDER BY pos")[1]:
         origins[group_id].append(origin)
     trips = {

@@ -17,39 +17,9 @@ from flockplan.queries import optimum
 from flockplan.session import materialize
 from flockplan.settings import Layout, TripRules
 from flockplan.sources.tables import groups_from_mapping
-from tests.brute_force import Option, Trip, read_trips
+from tests.brute_force import Trip, read_trips
 from tests.helpers import bag, lines_table, parse_genes
-
-_OPTIONS = st.builds(
-    Option, st.sampled_from([-1, 0, 0, 1, 2, 60, 999_999_999]), st.sampled_from([0, 599, 600, 601, 602, 1439])
-)
-_RULES = st.builds(
-    TripRules, layout=st.sampled_from(Layout), max_options=st.just(3), surcharge=st.sampled_from([0, 1, 50])
-)
-
-
-@st.composite
-def blocks(draw, mixed_sizes=False) -> list[Trip]:
-    rules, size = draw(_RULES), draw(st.integers(1, 3))
-    trips = []
-    for _ in range(draw(st.integers(1, 3))):
-        size = draw(st.integers(1, 3)) if mixed_sizes else size
-        routes = st.lists(st.lists(_OPTIONS, min_size=1, max_size=3), min_size=size, max_size=size)
-        trips.append(Trip(draw(routes), draw(routes), rules))
-    return trips
-
-
-def flight_tables(trips: list[Trip]) -> dict[str, np.ndarray]:
-    def table(legs):
-        widest = max(len(route) for routes in legs for route in routes)
-        values = np.zeros((2, len(legs), max(map(len, legs)), widest), np.int64)
-        for problem, routes in enumerate(legs):
-            for member, route in enumerate(routes):
-                values[:, problem, member, : len(route)] = np.transpose(route)
-        return values
-
-    tables = (*table([trip.out for trip in trips]), *table([trip.back for trip in trips]))
-    return dict(zip(("out_price", "out_arrive_min", "return_price", "return_depart_min"), tables))
+from tests.small_worlds import blocks, flight_tables
 
 
 def any_genes(data, trip: Trip) -> list[int]:

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flockplan import streaming
+from flockplan.operators.backtest import backtest_plan_costs
 from flockplan.operators.batches import DEFAULT_BATCHES
+from flockplan.operators.budget import DEFAULT_ALLOWANCE
+from flockplan.operators.disruptions import cancellation_fallbacks, critical_flights, repair_bookings
 from flockplan.operators.problems import UnplannableError, planning_problems
 from flockplan.operators.roster import flatten_groups
-from flockplan.operators.timetable import TimetableError, airport_menus, matters_for
+from flockplan.operators.seats import DEFAULT_SEATS
+from flockplan.operators.timetable import TimetableError, airport_menus, apply_changes, matters_for
 from flockplan.plans.batches import plan_batches
-from flockplan.plans.travel import PlanOptions, plan_groups, plan_requests, plan_roster
+from flockplan.plans.travel import (
+    PlanOptions,
+    plan_groups,
+    plan_requests,
+    plan_roster,
+    plan_with_seats,
+    plan_within_budget,
+)
 from flockplan.queries.catalog import all_queries
 from flockplan.session import build_session
 from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, Layout, SearchSettings, TripRules
 from flockplan.sources.itinerary_files import write_itineraries
-from flockplan.sources.tables import read_table, single_request
+from flockplan.sources.tables import read_table, single_request, write_table
 from flockplan.sources.timetable_text import checked_flights, read_lines
 
 _PATH_FLAGS = {
@@ -26,6 +37,7 @@ _PATH_FLAGS = {
     "groups": "table of nested groups",
     "roster": "table of sign-ups",
     "bookings": "table of bookings",
+    "changes": "table of edits to the timetable",
     "data": "folder with the tables as NAME.parquet",
     "inbox": "folder in which Parquet files arrive",
     "output": "folder for the results",
@@ -98,6 +110,42 @@ def _plan_batches(spark: SparkSession, arguments: Namespace) -> None:
     _finish(output.itineraries(), arguments)
 
 
+def _plan_seats(spark: SparkSession, arguments: Namespace) -> None:
+    """Plan nested groups that compete for a limited number of seats on each flight."""
+    groups, lines = read_table(spark, "travel_groups", arguments.groups), _lines(spark, arguments)
+    planned = plan_with_seats(groups, lines, arguments.output, arguments.seats, arguments.seed, arguments.options)
+    _finish(planned, arguments)
+
+
+def _plan_budget(spark: SparkSession, arguments: Namespace) -> None:
+    """Plan nested groups for the least waiting that one shared budget can buy."""
+    groups, lines = read_table(spark, "travel_groups", arguments.groups), _lines(spark, arguments)
+    _finish(plan_within_budget(groups, lines, arguments.output, arguments.allowance, arguments.options), arguments)
+
+
+def _repair(spark: SparkSession, arguments: Namespace) -> None:
+    """Keep the booked flights that outlived the timetable's edits, and fill the other legs at the lowest cost."""
+    groups = read_table(spark, "travel_groups", arguments.groups)
+    lines = apply_changes(_lines(spark, arguments), read_table(spark, "timetable_changes", arguments.changes))
+    legs = repair_bookings(read_table(spark, "bookings", arguments.bookings), groups, lines, arguments.options.rules)
+    _save(legs, arguments, "legs")
+
+
+def _fallbacks(spark: SparkSession, arguments: Namespace) -> None:
+    """Find each group's best schedule without each of its flights, and what every cancellation would cost in all."""
+    roster, rules = flatten_groups(read_table(spark, "travel_groups", arguments.groups)), arguments.options.rules
+    problems = planning_problems(roster, airport_menus(_lines(spark, arguments), rules), rules)
+    fallbacks = _save(cancellation_fallbacks(problems, rules), arguments, "fallbacks")
+    _save(critical_flights(fallbacks), arguments, "critical_flights")
+
+
+def _backtest(spark: SparkSession, arguments: Namespace) -> None:
+    """Replay the timetable's edits, and trace each group's lowest cost from day to day."""
+    groups, lines = read_table(spark, "travel_groups", arguments.groups), _lines(spark, arguments)
+    changes = read_table(spark, "timetable_changes", arguments.changes)
+    _save(backtest_plan_costs(groups, lines, changes, arguments.options.rules), arguments, "cost_history")
+
+
 def _load_timetable(spark: SparkSession, arguments: Namespace) -> None:
     """Turn timetable text into a table of numbered flights and one of rejected lines."""
     rejects_path = None if arguments.strict else f"{arguments.output}/rejected_lines"
@@ -148,6 +196,12 @@ def _lines(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return read_lines(spark, arguments.timetable, only=needed)
 
 
+def _save(rows: DataFrame, arguments: Namespace, name: str) -> DataFrame:
+    written = write_table(rows, f"{arguments.output}/{name}")
+    print(f"{written.count()} rows are in {arguments.output}/{name}")
+    return written
+
+
 def _finish(itineraries: DataFrame, arguments: Namespace) -> None:
     print(f"{itineraries.count()} itinerary rows are in {arguments.output}/itineraries")
     if arguments.csv:
@@ -162,6 +216,12 @@ def _plan_options(arguments: Namespace) -> PlanOptions:
     return PlanOptions(rules, search if given.get("method") == "genetic" else None, given.get("strict", False))
 
 
+def _amount(text: str) -> int:
+    if not text.isdecimal():
+        raise ArgumentTypeError(f"{text!r} is not a whole number of at least 0")
+    return int(text)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="flockplan", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -182,6 +242,23 @@ def _parser() -> ArgumentParser:
     batches.add_argument("--only", type=int, nargs="+", metavar="BATCH", help="plan only these batches")
     batches.add_argument("--at-once", type=int, default=DEFAULT_BATCHES, help="batches per Spark job (%(default)s)")
 
+    seats = _add_itineraries(command("plan-seats", _plan_seats), "groups")
+    seats.add_argument("--seats", type=_amount, default=DEFAULT_SEATS, help="seats on every flight (%(default)s)")
+    seats.add_argument("--seed", type=int, default=0, help="draws the lottery for contested seats (%(default)s)")
+
+    _add_itineraries(command("plan-budget", _plan_budget), "groups").add_argument(
+        "--allowance", type=_amount, default=DEFAULT_ALLOWANCE, help="money per member above the least (%(default)s)"
+    )
+
+    for name, run, tables in (
+        ("repair", _repair, ["changes", "bookings"]),
+        ("fallbacks", _fallbacks, []),
+        ("backtest", _backtest, ["changes"]),
+    ):
+        flags = command(name, run)
+        _add_paths(flags, "timetable", "groups", *tables, "output")
+        _add_settings(flags, "rules of the trip", _RULE_FLAGS, DEFAULT_RULES)
+
     _add_checked_paths(command("load-timetable", _load_timetable), "timetable", "output")
 
     jobs = command("stream", _stream).add_subparsers(dest="job", required=True)
@@ -202,10 +279,14 @@ def _parser() -> ArgumentParser:
 
 
 def _add_planning(flags: ArgumentParser, travellers: str) -> ArgumentParser:
+    _add_method(_add_itineraries(flags, travellers))
+    return flags
+
+
+def _add_itineraries(flags: ArgumentParser, travellers: str) -> ArgumentParser:
     _add_checked_paths(flags, "timetable", travellers, "output")
     flags.add_argument("--csv", metavar="PATH", help="also publish the itineraries as comma-separated files")
     _add_settings(flags, "rules of the trip", _RULE_FLAGS, DEFAULT_RULES)
-    _add_method(flags)
     return flags
 
 

@@ -9,16 +9,25 @@ Each writes three Parquet tables below a new ``output`` folder, and returns the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockplan.operators.budget import allocate_travel_budget
 from flockplan.operators.crowds import CROWD_SIZE, crowd_choices, crowd_optimum, split_crowds
-from flockplan.operators.itinerary import look_up_flights, plan_group_travel
-from flockplan.operators.problems import find_unplannable, require_plannable, route_findings
+from flockplan.operators.itinerary import itinerary_table, look_up_flights, plan_group_travel
+from flockplan.operators.problems import (
+    find_unplannable,
+    group_findings,
+    planning_problems,
+    require_plannable,
+    route_findings,
+)
 from flockplan.operators.requests import named_groups, select_groups
 from flockplan.operators.roster import close_gaps, current_roster, flatten_groups
+from flockplan.operators.seats import allocate_seats
 from flockplan.operators.skew import Measured, lookup_join
 from flockplan.operators.timetable import airport_menus, require_readable
 from flockplan.schemas import PLANNED_ITINERARY, column_names
@@ -98,6 +107,33 @@ def plan_requests(
     return _publish(per_request(planned.select(*ITINERARY_COLUMNS)), per_request(findings), lines, output, options)
 
 
+def plan_with_seats(
+    groups: DataFrame, lines: DataFrame, output: str, seats: int, seed: int = 0, options: PlanOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Plan all ``groups`` on flights with ``seats`` seats each. Those that find no room are skipped as ``no_seats``."""
+    rules = options.rules
+    return _plan_jointly(groups, lines, output, options, lambda asked: allocate_seats(asked, seats, rules, seed))
+
+
+def plan_within_budget(
+    groups: DataFrame, lines: DataFrame, output: str, allowance: int, options: PlanOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Plan all ``groups`` for the least waiting that an ``allowance`` per member above the cheapest fares can buy."""
+    rules = options.rules
+    return _plan_jointly(groups, lines, output, options, lambda asked: allocate_travel_budget(asked, allowance, rules))
+
+
+def _plan_jointly(
+    groups: DataFrame, lines: DataFrame, output: str, options: PlanOptions, allocate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    menus, roster = _checked_menus(lines, options), flatten_groups(groups.select("group_id", "members"))
+    schedules = allocate(planning_problems(roster, menus, options.rules))
+    planned = itinerary_table(schedules.where("genes IS NOT NULL"), roster, menus, options.rules)
+    unseated = group_findings(schedules.where("genes IS NULL"), "no_seats")
+    findings = find_unplannable(groups, menus, rules=options.rules).unionByName(unseated)
+    return _publish(planned.select(*ITINERARY_COLUMNS), findings, lines, output, options)
+
+
 def _checked_menus(lines: DataFrame, options: PlanOptions) -> Measured:
     if options.strict:
         require_readable(lines)

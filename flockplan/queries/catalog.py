@@ -8,8 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from flockplan.queries import (
+    allocation,
     bookings,
     candidates,
+    disruptions,
     groups,
     learning,
     optimum,
@@ -20,7 +22,20 @@ from flockplan.queries import (
     timetable,
 )
 
-_MODULES = (planning, timetable, groups, candidates, search, optimum, reports, bookings, streams, learning)
+_MODULES = (
+    planning,
+    timetable,
+    groups,
+    candidates,
+    search,
+    optimum,
+    allocation,
+    disruptions,
+    reports,
+    bookings,
+    streams,
+    learning,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

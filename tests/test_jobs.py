@@ -88,6 +88,31 @@ def test_chosen_batches_can_be_run_first(spark, command, tmp_path):
     assert sorted(output.summary().collect()) == [(0, 2, 1, 1, 2, 650), (1, 1, 1, 0, 0, 0), (2, 2, 1, 0, 0, 0)]
 
 
+def test_a_group_that_finds_no_seats_is_skipped(spark, command, tmp_path):
+    groups_from_mapping(spark, {name: GROUPS["pair"] for name in "abc"}).write.parquet(f"{tmp_path}/rivals")
+    table = command("plan-seats", "--groups", f"{tmp_path}/rivals", "--seats", "1")
+    assert bag(table("itineraries").select("pos", "out_option")) == bag([(0, 0), (1, 0), (0, 1), (1, 1)])
+    assert [row.reason for row in table("skipped_groups").collect()] == ["no_seats"]
+
+
+@pytest.mark.parametrize(("allowance", "out_prices"), [("0", [100, 150]), ("30", [100, 200])])
+def test_an_allowance_buys_a_flight_with_less_waiting(command, tmp_path, allowance, out_prices):
+    table = command("plan-budget", "--groups", f"{tmp_path}/groups", "--allowance", allowance)
+    assert [row.out_price for row in sorted(table("itineraries").collect())] == out_prices
+
+
+def test_the_commands_for_edits_and_cancellations(spark, command, tmp_path):
+    booked = ("pair", 0, "Ana", "AAA", "100", "6:00", "8:00", "80", "17:00", "19:00", moment(0))
+    small_table(spark, [booked], schemas.BOOKINGS).write.parquet(f"{tmp_path}/bookings")
+    small_table(spark, [(1, 1, None, moment(1))], schemas.TIMETABLE_CHANGES).write.parquet(f"{tmp_path}/changes")
+    groups, changes, bookings = (f"--{name}={tmp_path}/{name}" for name in ("groups", "changes", "bookings"))
+    legs = sorted(command("repair", groups, changes, bookings)("legs").collect())
+    assert [(leg.line_no, leg.kept) for leg in legs] == [(5, False), (6, True), (7, False), (8, False)]
+    [run] = command("backtest", groups, changes)("cost_history").where("group_id = 'pair'").collect()
+    [fallback] = command("fallbacks", groups)("fallbacks").where("line_no = 1").collect()
+    assert legs[0].group_cost == run.cost == fallback.cost == 690
+
+
 def test_loading_a_timetable(command, capsys):
     with pytest.raises(SystemExit, match="1"):
         command("load-timetable", "--strict")

@@ -24,6 +24,7 @@ SKEW_SENSITIVE = [
     "plan_flat_roster",
     "plan_requested_groups",
     "rank_candidates",
+    "repair_bookings",
     "route_coverage",
     "shared_problems",
     "stream_disruption_alerts",

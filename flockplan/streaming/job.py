@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flockplan.session import materialize, stream_defaults
+from flockplan.sources.buckets import LookupTable
 from flockplan.sources.versioned import KeyedTable
 
 
@@ -88,3 +89,7 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: str, key: Sequence[str], **layout: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **layout)
+
+    def _lookup(self, name: str, rows: DataFrame, by: str) -> LookupTable:
+        """A standing input, indexed below the job's folder so that restarts needn't write it again."""
+        return LookupTable(rows, [by], f"{self.folder}/lookups/{name}")

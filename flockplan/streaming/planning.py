@@ -16,7 +16,6 @@ from flockplan.operators.scoring import schedule_cost
 from flockplan.operators.skew import KeySet
 from flockplan.session import materialize, together
 from flockplan.settings import DEFAULT_RULES, SearchSettings, TripRules
-from flockplan.sources.buckets import LookupTable
 from flockplan.streaming.job import StreamJob, without_copies
 
 
@@ -28,7 +27,7 @@ class BestCandidates(StreamJob):
 
     def __init__(self, folder: str, problems: DataFrame, rules: TripRules = DEFAULT_RULES) -> None:
         super().__init__(problems.sparkSession, folder)
-        self._problems = LookupTable(problems.select("group_id", "hi", *TRAVEL_DATA), ["group_id"])
+        self._problems = self._lookup("problems", problems.select("group_id", "hi", *TRAVEL_DATA), "group_id")
         self._rules = rules
         self._best = self._table("best", self._BEST, ["group_id"])
 
@@ -64,8 +63,8 @@ class RequestLedger(StreamJob):
         search: SearchSettings | None = None,
     ) -> None:
         super().__init__(groups.sparkSession, folder)
-        self._groups = LookupTable(groups.select("group_id", "members"), ["group_id"])
-        self._menus, self._rules, self._search = LookupTable(menus, ["origin"]), rules, search
+        self._groups = self._lookup("groups", groups.select("group_id", "members"), "group_id")
+        self._menus, self._rules, self._search = self._lookup("menus", menus, "origin"), rules, search
         self._ledger = self._table("ledger", self._LEDGER, ["group_id"])
         self.itineraries = self._table("itineraries", schemas.PLANNED_ITINERARY, ["group_id"], spread_by=["pos"])
 
@@ -110,7 +109,7 @@ class RosterPlans(StreamJob):
         self, folder: str, menus: DataFrame, rules: TripRules = DEFAULT_RULES, crowd_size: int = CROWD_SIZE
     ) -> None:
         super().__init__(menus.sparkSession, folder)
-        self._menus, self._rules, self._crowd_size = LookupTable(menus, ["origin"]), rules, crowd_size
+        self._menus, self._rules, self._crowd_size = self._lookup("menus", menus, "origin"), rules, crowd_size
         self._members = self._table("members", schemas.ROSTER_ENTRIES, ["group_id", "pos"], bucket_by=["group_id"])
         self._plans = self._table("plans", self._PLANS, ["group_id"])
 

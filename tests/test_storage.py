@@ -11,6 +11,7 @@ from flockplan.operators.itinerary import itinerary_report
 from flockplan.operators.skew import KeySet
 from flockplan.session import small_table
 from flockplan.sources.buckets import LookupTable
+from flockplan.sources.folders import Folder
 from flockplan.sources.itinerary_files import HEADER, read_itineraries, write_itineraries, write_report
 from flockplan.sources.versioned import KeyedTable
 from tests.helpers import bag, files_below
@@ -111,12 +112,29 @@ def test_a_lookup_of_one_key_reads_only_its_bucket(spark, tmp_path):
         table.read(only=KeySet(many_pairs(spark).limit(1), ["value"]))
 
 
-def test_a_lookup_table_prunes_to_the_buckets_of_the_keys(spark, capsys):
-    table = LookupTable(spark.range(1000), ["id"])
+def test_a_lookup_table_prunes_to_the_buckets_of_the_keys(spark, capsys, tmp_path):
+    table = LookupTable(spark.range(1000), ["id"], str(tmp_path), bucket_bytes=1000)
     found = table.near(KeySet(small_table(spark, [[7]], "id int"), ["id"]))
     found.explain("formatted")
     assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)\]", capsys.readouterr().out)
     assert found.collect() == [(7,)]
+    assert len(list(tmp_path.glob("*/bucket=*"))) == 16
+
+
+def test_a_lookup_table_is_written_again_only_if_its_rows_changed_or_it_was_left_unfinished(spark, tmp_path):
+    def look_up(rows, partitions=1):
+        table = small_table(spark, rows, "key string, left int, right int").repartition(partitions)
+        return LookupTable(table, ["key"], str(tmp_path)).near(KeySet(table.where("key = 'a'"), ["key"])).collect()
+
+    rows = [("a", 1, None), ("b", 2, 2)]
+    with pytest.MonkeyPatch.context() as stopped:
+        stopped.setattr(Folder, "mark", lambda folder, name: None)
+        look_up(rows)
+    assert look_up(rows) == rows[:1] and len(list(tmp_path.glob("key-*"))) == 2
+    files = files_below(tmp_path)
+    assert look_up(rows[::-1], partitions=3) == rows[:1] and files_below(tmp_path) == files
+    assert look_up([("a", None, 1), ("b", 2, 2)]) == [("a", None, 1)]
+    assert look_up(rows * 3) == rows[:1] * 3
 
 
 def test_small_updates_are_folded_without_rewriting_the_table(spark, tmp_path):

@@ -10,7 +10,7 @@ from flockplan.operators.timetable import airport_menus
 from flockplan.session import materialize, small_table
 from flockplan.settings import TripRules
 from flockplan.sources.tables import groups_from_mapping
-from tests.helpers import TINY_TIMETABLE, lines_table, moment
+from tests.helpers import TINY_TIMETABLE, files_below, lines_table, moment
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +150,15 @@ def test_corrections_replan_only_the_groups_that_they_touch(spark, menus, tmp_pa
         ("c", 1, True, [0, 1], 180),
     ]
     assert {row.group_id for row in last_update(spark, tmp_path / "plans").collect()} == {"a", "b"}
+
+
+def test_a_restart_reuses_the_standing_input_until_it_changes(spark, tmp_path):
+    def deliver(group_id, timetable):
+        job = streaming.RosterPlans(str(tmp_path), airport_menus(lines_table(spark, timetable)))
+        entry = small_table(spark, [(ord(group_id), group_id, 0, "Ana", "AAA", moment(0))], job.input_schema)
+        return job.backfill([entry], f"{tmp_path}/inbox").where(f"group_id = '{group_id}'").first().cost
+
+    assert deliver("a", TINY_TIMETABLE) == 180
+    files = files_below(tmp_path / "lookups")
+    assert deliver("b", TINY_TIMETABLE) == 180 and files and files_below(tmp_path / "lookups") == files
+    assert deliver("c", [*TINY_TIMETABLE, "AAA,HUB,6:00,8:00,10"]) == 90

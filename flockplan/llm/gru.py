@@ -1,7 +1,6 @@
-"""A gated recurrent network (Cho et al., 2014) with a class-factored softmax, as it runs inside a task.
+"""A gated recurrent network (Cho et al., 2014) that predicts the leaves of a class tree, as it runs inside a task.
 
 Arrays have a row per unit and a column per token, so that every operation runs along many tokens.
-Units saturate by the softsign x / (1 + |x|), which costs a fifth of tanh; gates scale it to run from 0 to 1.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from flockplan.llm.batches import batch_ranges
+from flockplan.llm.class_tree import ClassTree, TreeWeights
 from flockplan.llm.learning import Adam, longest_first, step_positions
 
 # The input that opens a document. It clears the state.
@@ -23,11 +23,10 @@ _ONE, _HALF = np.array(1, np.float32), np.array(0.5, np.float32)
 
 
 class Tokens(NamedTuple):
-    """What the network reads at each position, and what it has to predict: a class and a slot in it."""
+    """What the network reads at each position, and the leaf that it has to predict."""
 
     inputs: np.ndarray
-    classes: np.ndarray
-    slots: np.ndarray
+    leaves: np.ndarray
 
     def at(self, positions: np.ndarray) -> Tokens:
         return Tokens(*(column.take(positions) for column in self))
@@ -40,57 +39,80 @@ class NetworkShape:
     Attributes:
         embedding: The length of an input vector.
         hidden: The number of recurrent units.
-        word_classes: The classes of frequent tokens. Each has a softmax of its own over its slots.
-        slots: The number of tokens in each of them.
-        spelling_classes: The classes of all other tokens. The network predicts only the class.
-        spelling_inputs: The number of input vectors that those tokens share.
+        word_classes: How many classes of words have one level, how many have two, and so on. Frequent words get
+            the shallow ones. One more of the deepest kind has leaves that stand for spellings instead of words.
+        branches: The size of the softmax at each level.
+        word_inputs: How many of the most frequent tokens have an input vector of their own.
+        spelling_inputs: The number of input vectors that all others share by their spelling.
     """
 
     embedding: int = 8
     hidden: int = 16
-    word_classes: int = 16
-    slots: int = 16
-    spelling_classes: int = 16
+    word_classes: tuple[int, ...] = (4, 7, 16)
+    branches: int = 20
+    word_inputs: int = 2048
     spelling_inputs: int = 2048
 
+    def __post_init__(self) -> None:
+        if not (0 < sum(self.word_classes) < 256 and 1 < self.branches <= 256):
+            raise ValueError("there must be from 1 to 255 word classes and from 2 to 256 branches")
+
+    @property
+    def word_leaves(self) -> int:
+        """The number of tokens that can have a leaf of their own."""
+        return sum(count * self.branches**depth for depth, count in enumerate(self.word_classes, 1))
+
     @property
-    def shortlist(self) -> int:
-        """The number of frequent tokens."""
-        return self.word_classes * self.slots
+    def spelling_leaves(self) -> int:
+        """The number of leaves that all other tokens share. They come last."""
+        return self.branches ** len(self.word_classes)
 
     @property
-    def layout(self) -> dict[str, tuple[int, ...]]:
-        """The matrices in the flat vector of weights. All but the first end in a column of biases."""
-        return {
-            "embeddings": (self.embedding, self.shortlist + self.spelling_inputs),
-            "from_input": (3 * self.hidden, self.embedding + 1),
-            "from_state": (3 * self.hidden, self.hidden + 1),
-            "to_class": (self.word_classes + self.spelling_classes, self.hidden + 1),
-            "to_slot": (self.word_classes, self.slots, self.hidden + 1),
-        }
+    def depths(self) -> list[int]:
+        """The number of levels of every class."""
+        of_words = [depth for depth, count in enumerate(self.word_classes, 1) for _ in range(count)]
+        return [*of_words, len(self.word_classes)]
+
+
+class Matrices(NamedTuple):
+    """Views of one flat vector of weights, or of their gradient.
+
+    The rows of ``from_input`` and ``from_state`` drive the update gates, the reset gates and the candidates in turn,
+    and end in biases. A gate is ``(1 + tanh(x)) / 2``, which is the logistic function of ``2 x``.
+    """
+
+    embeddings: np.ndarray
+    from_input: np.ndarray
+    from_state: np.ndarray
+    output: TreeWeights
 
 
 class Network:
-    """Named views of one flat vector of weights, or of their gradient."""
+    """A network with the given flat vector of ``weights``, by default all 0."""
 
     def __init__(self, shape: NetworkShape, weights: np.ndarray | None = None) -> None:
-        ends = np.cumsum([math.prod(size) for size in shape.layout.values()])
-        self.shape = shape
-        self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights
-        matrices = map(np.reshape, np.split(self.weights, ends[:-1]), shape.layout.values())
-        self.embeddings, self.from_input, self.from_state, self.to_class, self.to_slot = matrices
+        self.shape, self.tree = shape, ClassTree(shape.depths, shape.branches)
+        self._layout = [
+            (shape.embedding, shape.word_inputs + shape.spelling_inputs),
+            (3 * shape.hidden, shape.embedding + 1),
+            (3 * shape.hidden, shape.hidden + 1),
+            *self.tree.layout(shape.hidden + 1),
+        ]
+        self._ends = np.cumsum([math.prod(size) for size in self._layout])
+        self.weights = np.zeros(self._ends[-1], np.float32) if weights is None else weights
+        self.matrices = self._views(self.weights)
 
     @classmethod
-    def untrained(cls, shape: NetworkShape, slot_mass: np.ndarray, class_mass: np.ndarray, seed: int) -> Network:
-        """A random network whose output follows the given token frequencies, whatever it reads."""
+    def untrained(cls, shape: NetworkShape, leaf_mass: np.ndarray, seed: int) -> Network:
+        """A random network whose output follows the given frequencies, whatever it reads."""
         network, random = cls(shape), np.random.default_rng(seed)
-        network.embeddings[:] = random.normal(0, 0.5, network.embeddings.shape)
-        for matrix in (network.from_input, network.from_state):
-            matrix[:, :-1] = random.normal(0, matrix.shape[1] ** -0.5, matrix[:, :-1].shape)
+        embeddings, from_input, from_state, output = network.matrices
+        embeddings[:] = random.normal(0, 0.5, embeddings.shape)
+        for matrix in (from_input, from_state):
+            matrix[:, :-1] = random.normal(0, 0.5 * matrix.shape[1] ** -0.5, matrix[:, :-1].shape)
         # Some units start out forgetting at once, and others remembering for dozens of tokens.
-        network.from_input[: shape.hidden, -1] = np.geomspace(1, 16, shape.hidden) - 2
-        network.to_class[:, -1] = np.log(np.maximum(class_mass, 1e-9))
-        network.to_slot[:, :, -1] = np.log(np.maximum(slot_mass, 1e-9))
+        from_input[: shape.hidden, -1] = np.linspace(-0.5, 1.5, shape.hidden)
+        network.tree.follow(output, leaf_mass)
         return network
 
     def log_likelihoods(self, tokens: Tokens, offsets: np.ndarray) -> np.ndarray:
@@ -109,7 +131,7 @@ class Network:
                 state, _ = self._step(embedded[:, start : start + width], state[:, :width])
                 states.append(state)
                 start += width
-            result[positions], _ = self._read_out(np.concatenate(states, axis=1), window)
+            result[positions], _ = self.tree.log_likelihoods(self.matrices.output, np.hstack(states), window.leaves)
         return result
 
     def train(self, tokens: Tokens, optimizer: Adam, rate: float, lanes: int, window: int) -> None:
@@ -124,12 +146,14 @@ class Network:
             steps = np.arange(first, min(first + window, length))
             batch = tokens.at((steps[:, None] + lane_starts) % len(tokens.inputs))
             _, gradient, state = self.backpropagate(batch, state)
-            optimizer.descend(gradient / batch.inputs.size, rate)
+            gradient /= batch.inputs.size
+            optimizer.descend(gradient, rate)
 
     def backpropagate(self, window: Tokens, state: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The negative log-likelihood of tokens shaped (steps, lanes), its gradient, and the last state."""
-        size, lanes = self.shape.hidden, window.inputs.shape[1]
-        gradient = Network(self.shape, np.zeros_like(self.weights))
+        size, lanes, weights = self.shape.hidden, window.inputs.shape[1], self.matrices
+        flat_gradient = np.zeros_like(self.weights)
+        gradient = self._views(flat_gradient)
         carries = (window.inputs != START).astype(self.weights.dtype)
 
         trace, states = [], []
@@ -139,30 +163,35 @@ class Network:
             state, inner = self._step(embedded, before)
             trace.append((embedded, before, *inner))
             states.append(state)
-        flat = Tokens(*(column.ravel() for column in window))
-        likelihoods, d_states = self._read_out(np.concatenate(states, axis=1), flat, gradient)
+        likelihoods, d_states = self.tree.log_likelihoods(
+            weights.output, np.hstack(states), window.leaves.ravel(), gradient.output
+        )
 
-        d_embedded = np.empty((self.shape.embedding, flat.inputs.size), self.weights.dtype)
+        d_embedded = np.empty((self.shape.embedding, window.inputs.size), self.weights.dtype)
         d_state, d_drive = 0, np.empty((3 * size, lanes), self.weights.dtype)
         for step in reversed(range(len(trace))):
             embedded, before, gates, recalled, candidate = trace[step]
             update, reset, columns = gates[:size], gates[size:], slice(step * lanes, (step + 1) * lanes)
             d_state = d_state + d_states[:, columns]
             d_kept = d_state * update
-            np.multiply(d_state - d_kept, np.square(1 - np.abs(candidate)), out=d_drive[2 * size :])
+            np.multiply(d_state - d_kept, 1 - np.square(candidate), out=d_drive[2 * size :])
             np.multiply(d_state, before[:-1] - candidate, out=d_drive[:size])
             np.multiply(d_drive[2 * size :], recalled, out=d_drive[size : 2 * size])
-            d_drive[: 2 * size] *= 2 * np.square(0.5 - np.abs(gates - 0.5))
-            gradient.from_input += d_drive @ embedded.T
-            d_embedded[:, columns] = self.from_input[:, :-1].T @ d_drive
+            d_drive[: 2 * size] *= 2 * gates * (1 - gates)
+            gradient.from_input[:] += d_drive @ embedded.T
+            d_embedded[:, columns] = weights.from_input[:, :-1].T @ d_drive
             d_drive[2 * size :] *= reset
-            gradient.from_state += d_drive @ before.T
-            d_state = (d_kept + self.from_state[:, :-1].T @ d_drive) * carries[step]
+            gradient.from_state[:] += d_drive @ before.T
+            d_state = (d_kept + weights.from_state[:, :-1].T @ d_drive) * carries[step]
 
-        inputs = flat.inputs.astype(np.intp)
+        inputs = window.inputs.ravel().astype(np.intp)
         for row, values in zip(gradient.embeddings, d_embedded):
-            row[:] = np.bincount(inputs, values, len(row))
-        return -float(likelihoods.sum()), gradient.weights, state
+            np.add.at(row, inputs, values)
+        return -float(likelihoods.sum()), flat_gradient, state
+
+    def _views(self, flat: np.ndarray) -> Matrices:
+        matrices = list(map(np.reshape, np.split(flat, self._ends[:-1]), self._layout))
+        return Matrices(*matrices[:3], TreeWeights(*matrices[3:]))
 
     def _blank_state(self, width: int) -> np.ndarray:
         """States end in a row of ones, which meets the biases."""
@@ -172,68 +201,23 @@ class Network:
 
     def _embed(self, inputs: np.ndarray) -> np.ndarray:
         embedded = np.ones((self.shape.embedding + 1, len(inputs)), self.weights.dtype)
-        self.embeddings.take(inputs, axis=1, out=embedded[:-1], mode="clip")
+        self.matrices.embeddings.take(inputs, axis=1, out=embedded[:-1], mode="clip")
         return embedded
 
     def _step(self, embedded: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """The next state, and what backpropagation needs to know of how it came about."""
         size = self.shape.hidden
-        drive, recurrent = self.from_input.dot(embedded), self.from_state.dot(before)
-        gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
-        spare, candidate = drive[: 2 * size], drive[2 * size :]
-        gates += spare
-        _softsign(gates, spare)
+        drive, recurrent = self.matrices.from_input.dot(embedded), self.matrices.from_state.dot(before)
+        gates, recalled, candidate = recurrent[: 2 * size], recurrent[2 * size :], drive[2 * size :]
+        gates += drive[: 2 * size]
+        np.tanh(gates, out=gates)
         gates += _ONE
         gates *= _HALF
         candidate += gates[size:] * recalled
-        _softsign(candidate, spare[:size])
+        np.tanh(candidate, out=candidate)
         state = before.copy()
         units = state[:-1]
         units -= candidate
         units *= gates[:size]
         units += candidate
         return state, (gates, recalled, candidate)
-
-    def _read_out(
-        self, states: np.ndarray, tokens: Tokens, gradient: Network | None = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """log P(class) + log P(slot | class) of each token. Given a ``gradient`` to fill, also that of the states."""
-        training = gradient is not None
-        likelihoods, errors = _log_softmax(self.to_class @ states, tokens.classes, training)
-
-        ends = np.cumsum(np.bincount(tokens.classes, minlength=self.shape.word_classes)[: self.shape.word_classes])
-        listed = np.argsort(tokens.classes, kind="stable")[: ends[-1]]
-        slots, listed_states = tokens.slots[listed], states.take(listed, axis=1)
-        within, d_listed = np.empty(len(listed), states.dtype), np.empty_like(listed_states[:-1])
-        for number, columns in enumerate(map(slice, [0, *ends], ends)):
-            weights, own = self.to_slot[number], listed_states[:, columns]
-            within[columns], slot_errors = _log_softmax(weights @ own, slots[columns], training)
-            if training:
-                gradient.to_slot[number] = slot_errors @ own.T
-                d_listed[:, columns] = weights[:, :-1].T @ slot_errors
-        likelihoods[listed] += within
-        if not training:
-            return likelihoods, None
-
-        gradient.to_class[:] = errors @ states.T
-        d_states = self.to_class[:, :-1].T @ errors
-        for row, values in zip(d_states, d_listed):
-            row[listed] += values
-        return likelihoods, d_states
-
-
-def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
-    """Saturate ``values`` in place, using ``spare`` as room to work in."""
-    values /= np.add(np.abs(values, out=spare), _ONE, out=spare)
-
-
-def _log_softmax(logits: np.ndarray, truth: np.ndarray, with_errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-probability of each column's true row, and the gradient of its negative. Overwrites ``logits``."""
-    cells, true_cells = logits.reshape(-1), truth.astype(np.intp) * len(truth) + np.arange(len(truth))
-    logits -= logits.max(axis=0)
-    chosen = cells[true_cells]
-    total = np.exp(logits, out=logits).sum(axis=0)
-    if with_errors:
-        logits *= 1 / total
-        cells[true_cells] -= 1
-    return chosen - np.log(total), logits if with_errors else None

@@ -1,10 +1,11 @@
 """Scoring documents with a gated recurrent language model that is trained on the whole corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text.
-A token's probability is that of its class times its own within the class. The most frequent tokens are
-classed by rank, and the network predicts both factors. Every other token is classed by its spelling, and
-takes its share of that class by its count in the corpus plus one. So the vocabulary is unlimited and stays
-a distributed table, and a word that was never seen gets the one count that each class keeps free.
+The most frequent tokens, by default up to 130,880, are the *head*. Each has a leaf of its own in the network's class
+tree, so its whole probability is learned and depends on its context. For any rarer word the network predicts how it
+begins, how it ends and how long it is, and the word takes its share of that spelling by its count in the corpus plus
+one. So the vocabulary is unlimited and stays a distributed table, and a word that was never seen gets the one count
+that each spelling keeps free.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,11 @@ _UPDATES_PER_BATCH = 128
 _SPLITTING_BYTES = 18 << 20
 # A batch takes as many steps as its longest text has tokens, so the network is given large batches.
 _SCORING_BYTES = 2 * _SPLITTING_BYTES
-_SCORED = "struct<n_tokens: bigint, head_known: bigint, head_log_counts: double, head_score: double, tail: string>"
+_SCORED = """struct<n_tokens: bigint, head_known: bigint, head_log_counts: double, tail_log_mass: double, tail: string,
+    network_score: double>"""
+_COUNTED = "token string, spelling int, count bigint"
 _DRAWS = 1 << 30
+_WEIGHTS_PER_SLICE = 4096
 _HASHED_BYTES_PER_TASK = 64 << 20
 
 
@@ -45,22 +49,27 @@ _HASHED_BYTES_PER_TASK = 64 << 20
 class Training:
     """How the network goes through the corpus, which it does exactly once.
 
-    The documents are dealt at random into phases. In a phase, every task trains a copy of the network on its
-    own documents, and the copies are then averaged. Short phases come first, so that the copies agree on
-    what the units mean before they go far apart.
+    A hash of its id and text deals each document into a phase, into a shard of it, and to its place in that. In a
+    phase, a copy of the network is trained on every shard, and the copies are then averaged. Short phases come first,
+    so that the copies agree on what the units mean before they go far apart. Nothing of this depends on how the input
+    is partitioned or ordered, or on the size of the cluster.
 
     Attributes:
         phases: The relative sizes of the phases.
-        rate: The step size in the first phase. It is halved in each later one.
+        rates: The step sizes in the first and in the last phase.
         window: The number of tokens through which the gradient is carried back.
         max_lanes: The most sequences that advance side by side. A small batch has fewer and so more steps.
-        seed: Selects the starting weights and the phase of each document.
+        shard_tokens: About how many tokens a shard has.
+        max_shards: The most shards in a phase. Beyond that they become longer, and are still read whole.
+        seed: Selects the starting weights and the hash.
     """
 
-    phases: Sequence[float] = (1, 3, 12)
-    rate: float = 0.02
+    phases: Sequence[float] = (1, 2, 3, 4, 5, 5)
+    rates: tuple[float, float] = (0.02, 0.004)
     window: int = 16
     max_lanes: int = 1024
+    shard_tokens: int = 750_000
+    max_shards: int = 4096
     seed: int = 0
 
 
@@ -72,12 +81,14 @@ class Lexicon:
         shape: The sizes of the network.
         head: The end token and a bounded number of the most frequent words, most frequent first.
         counts: Their counts in the training texts.
-        spelling_mass: For each spelling class, the sum of count + 1 over its tokens, and 1 for unseen ones.
+        leaves: Their leaves in the class tree.
+        spelling_mass: For each spelling, the sum of count + 1 over its words outside the head, and 1 for unseen ones.
     """
 
     shape: NetworkShape
     head: pa.Array
     counts: np.ndarray
+    leaves: np.ndarray
     spelling_mass: np.ndarray
 
 
@@ -103,32 +114,23 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, shape: NetworkShape = NetworkShape(), training: Training = Training(), head_size: int = 1 << 17
+    docs: DataFrame, shape: NetworkShape = NetworkShape(), training: Training = Training()
 ) -> LanguageModel:
-    """Count every token of every ``text``, and train the network on all of them.
+    """Count every token of every row of ``doc_id, text``, and train the network on all of them.
 
-    A null text is empty, and repeated rows count each time. Without any rows the model is untrained, and
-    all its scores are still finite.
-
-    Args:
-        docs: The training rows.
-        shape: The sizes of the network.
-        training: How it is trained.
-        head_size: The most counts that are sent to every task. The others are joined, with the same result.
+    A null text is empty, and repeated rows count each time. The id only spreads copies of a text over the shards, and
+    may be null. Without any rows the model is untrained, and all its scores are still finite.
     """
-    if head_size < shape.shortlist:
-        raise ValueError(f"head_size must be at least the network's {shape.shortlist} frequent tokens")
     limit_transfers(docs.sparkSession)
-    texts = docs.select("text")
-    per_batch = texts.mapInArrow(partial(_count_tokens, shape), "token string, spelling int, count bigint")
+    per_batch = docs.select("text").mapInArrow(partial(_count_tokens, shape), _COUNTED)
     counts = store(per_batch.groupBy("token", "spelling").agg(F.sum("count").alias("count")), "token-counts")
 
     # N tokens can have at most sqrt(2 N) different counts, so this histogram stays small.
     by_count = counts.groupBy(F.col("count").alias("times"))
     histogram = by_count.agg(F.expr("count(*) AS tokens"), F.expr("sum(64 + octet_length(token)) AS bytes")).collect()
-    tail_count = _largest_tail_count(histogram, head_size)
+    tail_count = _largest_tail_count(histogram, shape.word_leaves - 1)
     in_head = (F.col("count") > tail_count) | (F.col("token") == END)
-    lexicon = _lexicon(shape, counts, counts.where(in_head))
+    lexicon = _lexicon(shape, counts.where(in_head), counts.where(~in_head))
     model = LanguageModel(
         lexicon=lexicon,
         tail=counts.where(~in_head).select("token", "count"),
@@ -138,11 +140,13 @@ def fit_language_model(
         weights=_untrained(lexicon, training.seed).weights,
     )
 
-    draw = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(_DRAWS))
+    drawn = docs.select(F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"), "text")
     bounds = [round(_DRAWS * total / sum(training.phases)) for total in accumulate(training.phases, initial=0)]
-    for phase, (low, high) in enumerate(pairwise(bounds)):
-        settings = replace(training, rate=training.rate / 2**phase)
-        model = replace(model, weights=_train_phase(texts.where(draw.between(low, high - 1)), model, settings))
+    for (low, high), rate in zip(pairwise(bounds), np.geomspace(*training.rates, len(training.phases)).tolist()):
+        shards = math.ceil(model.train_tokens * (high - low) / _DRAWS / training.shard_tokens)
+        if shards := min(shards, training.max_shards):
+            phase = drawn.where(F.pmod("draw", F.lit(_DRAWS)).between(low, high - 1))
+            model = replace(model, weights=_train_phase(phase, shards, model, training, rate))
     return model
 
 
@@ -154,7 +158,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns:
         ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``score``, the model's log10 probability
-        of the text; and for comparison ``base_score``, the same under an add-one unigram model.
+        of the text; ``network_score``, which lacks only the shares of rare words in their spellings; and for
+        comparison ``base_score``, the log10 probability under an add-one unigram model.
     """
     score = batched_udf(partial(_score, model.lexicon, model.weights), _SCORED, _SCORING_BYTES)
     scored = docs.select("doc_id", score("text").alias("scored"))
@@ -180,75 +185,112 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "n_tokens",
             F.expr("head_known + tail_known AS n_known"),
             (F.expr("head_log_counts + tail_log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-            F.expr("head_score + tail_log_counts AS score"),
+            F.expr("network_score + tail_log_counts - tail_log_mass AS score"),
+            "network_score",
         )
     )
 
 
 def _largest_tail_count(histogram: list[Row], head_size: int) -> int:
-    """The least count such that the more frequent tokens are few and small enough to be sent to every task."""
+    """The least count such that the more frequent tokens are few and small enough to be sent to every task.
+
+    Words that occur once are never among them: they teach the network how often to expect a new word.
+    """
     tokens = size = 0
     for row in sorted(histogram, reverse=True):
         tokens, size = tokens + row.tokens, size + row.bytes
         if tokens > head_size or size > BROADCAST_BYTES:
             return row.times
-    return 0
+    return 1
 
 
-def _lexicon(shape: NetworkShape, counts: DataFrame, head: DataFrame) -> Lexicon:
-    listed = head.toArrow()
+def _lexicon(shape: NetworkShape, head: DataFrame, tail: DataFrame) -> Lexicon:
+    listed = head.select("token", "count").toArrow()
     is_end = pc.equal(listed["token"], END)
     words = listed.filter(pc.invert(is_end)).sort_by([("count", "descending"), ("token", "ascending")])
-    word_counts = words["count"].to_numpy()
+    tokens = pa.concat_arrays([pa.array([END]), *words["token"].cast(pa.string()).chunks])
+    counts = np.append(listed["count"].filter(is_end).to_numpy().sum(), words["count"].to_numpy())
 
-    mass = np.ones(shape.spelling_classes, np.int64)
-    by_spelling = counts.where(F.col("token") != END).groupBy("spelling")
-    for spelling, total in by_spelling.agg(F.expr("sum(count + 1)")).collect():
+    mass = np.ones(shape.spelling_leaves, np.int64)
+    for spelling, total in tail.groupBy("spelling").agg(F.expr("sum(count + 1)")).collect():
         mass[spelling] += total
-    shortlisted = slice(shape.shortlist - 1)
-    np.subtract.at(mass, words["spelling"].to_numpy()[shortlisted], word_counts[shortlisted] + 1)
-    return Lexicon(
-        shape=shape,
-        head=pa.concat_arrays([pa.array([END]), *words["token"].cast(pa.string()).chunks]),
-        counts=np.append(listed["count"].filter(is_end).to_numpy().sum(), word_counts),
-        spelling_mass=mass,
-    )
+    return Lexicon(shape, tokens, counts, _arrange(shape, tokens), mass)
+
+
+def _arrange(shape: NetworkShape, head: pa.Array) -> np.ndarray:
+    """Give each token a leaf, the more frequent ones in the shallower classes.
+
+    Among the tokens of one depth, the class and the first level divide evenly by the beginning of the word, the second
+    level by its end, and any further ones by its rank.
+    """
+    by_spelling = [pc.rank(spelt).to_numpy() for spelt in (head, pc.utf8_reverse(head))]
+    leaves, first = np.zeros(len(head), np.int64), 0
+    for depth, classes in enumerate(shape.word_classes, 1):
+        tier = slice(first, first + classes * shape.branches**depth)
+        nodes = leaves[tier]
+        for level in range(depth):
+            fan = shape.branches * (1 if level else classes)
+            order = np.lexsort((*(key[tier] for key in by_spelling[level : level + 1]), nodes))
+            parents = nodes[order]
+            place = np.arange(len(order)) - np.searchsorted(parents, parents)
+            nodes[order] = parents * fan + place * fan // np.bincount(parents)[parents]
+        nodes += first
+        first = tier.stop
+    return leaves.astype(np.int32)
 
 
 def _untrained(lexicon: Lexicon, seed: int) -> Network:
-    shape, listed = lexicon.shape, lexicon.counts[: lexicon.shape.shortlist] + 1
-    slot_mass = np.pad(listed, (0, shape.shortlist - len(listed))).reshape(shape.word_classes, shape.slots)
-    return Network.untrained(shape, slot_mass, np.append(slot_mass.sum(axis=1), lexicon.spelling_mass), seed)
-
-
-def _train_phase(texts: DataFrame, model: LanguageModel, training: Training) -> np.ndarray:
-    """The average of the tasks' trained copies, weighted by their tokens. Spark sums them weight by weight."""
-    train = partial(_train_copy, model.lexicon, model.weights, training)
-    averaged = (
-        texts.mapInArrow(train, "position int, weight float, tokens bigint")
-        .groupBy("position")
-        .agg(F.expr("float(sum(double(weight) * tokens) / sum(tokens)) AS weight"))
-        .toArrow()
+    word_mass = np.bincount(lexicon.leaves, lexicon.counts + 1, lexicon.shape.word_leaves)
+    return Network.untrained(lexicon.shape, np.append(word_mass, lexicon.spelling_mass), seed)
+
+
+def _train_phase(drawn: DataFrame, shards: int, model: LanguageModel, training: Training, rate: float) -> np.ndarray:
+    """The average of the shards' trained copies. Each slice of the weights is averaged by a task of its own."""
+    shard = F.pmod(F.shiftright("draw", 32), F.lit(shards)).cast("int")
+    copies = (
+        drawn.repartitionById(shards, shard)
+        .sortWithinPartitions("draw", "text")
+        .mapInArrow(
+            partial(_train_copy, model.lexicon, model.weights, training, rate),
+            "start int, shard bigint, tokens bigint, weights binary",
+        )
     )
-    return averaged.sort_by("position")["weight"].to_numpy() if len(averaged) else model.weights
+    slices = copies.groupBy("start").applyInArrow(_average, "start int, weights binary").toArrow().sort_by("start")
+    return np.frombuffer(b"".join(slices["weights"].to_pylist()), np.float32) if len(slices) else model.weights
 
 
 def _train_copy(
-    lexicon: Lexicon, weights: np.ndarray, training: Training, batches: Iterator[pa.RecordBatch]
+    lexicon: Lexicon, weights: np.ndarray, training: Training, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    if (first := next(batches, None)) is None:
+        return
     network = Network(lexicon.shape, weights.copy())
     optimizer, seen = Adam(network.weights), 0
-    for texts in bounded((batch["text"] for batch in batches), _TRAINING_BYTES):
+    for texts in bounded((batch["text"] for batch in chain([first], batches)), _TRAINING_BYTES):
         words = _with_ends(texts)
-        ranks = _ranks(words.vocabulary, lexicon.head[: lexicon.shape.shortlist])
-        tokens = _in_sequence(_codes(lexicon.shape, words.vocabulary, ranks), words)
-        lanes = min(math.ceil(len(words.ids) / (_UPDATES_PER_BATCH * training.window)), training.max_lanes)
-        network.train(tokens, optimizer, training.rate, lanes, training.window)
+        tokens = _in_sequence(_codes(lexicon, words.vocabulary, _ranks(words.vocabulary, lexicon.head)), words)
         seen += len(words.ids)
-    if seen:
-        size = len(weights)
-        columns = [np.arange(size, dtype=np.int32), network.weights, np.full(size, seen)]
-        yield pa.record_batch(columns, ["position", "weight", "tokens"])
+        # A short last batch keeps the width of those before it, or its many small steps would undo their work.
+        lanes = min(math.ceil(seen / (_UPDATES_PER_BATCH * training.window)), training.max_lanes, len(words.ids))
+        network.train(tokens, optimizer, rate, lanes, training.window)
+    starts = range(0, len(weights), _WEIGHTS_PER_SLICE)
+    yield pa.record_batch(
+        {
+            "start": pa.array(starts, pa.int32()),
+            "shard": pa.repeat(first["draw"][0], len(starts)),
+            "tokens": pa.repeat(seen, len(starts)),
+            "weights": [network.weights[start : start + _WEIGHTS_PER_SLICE].tobytes() for start in starts],
+        }
+    )
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    """One slice of all copies, weighted by their tokens and always summed in the same order."""
+    copies = copies.sort_by("shard")
+    tokens = copies["tokens"].to_numpy()
+    shares = zip(tokens / tokens.sum(), copies["weights"])
+    mean = sum(share * np.frombuffer(weights.as_buffer(), np.float32) for share, weights in shares)
+    return pa.table({"start": copies["start"][:1], "weights": [mean.astype(np.float32).tobytes()]})
 
 
 def _count_tokens(shape: NetworkShape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,18 +307,16 @@ def _score(lexicon: Lexicon, weights: np.ndarray, texts: pa.Array) -> pa.StructA
     fields = {name: pa.concat_arrays([pa.array(part[name]) for part in sums]) for name in sums[0]}
     tokens, offsets = Tokens(*map(np.concatenate, zip(*tokens))), offsets_of(fields["n_tokens"].to_numpy())
     predicted = run_sums(Network(lexicon.shape, weights).log_likelihoods(tokens, offsets), offsets, np.float64)
-    fields["head_score"] = fields["head_score"].to_numpy() + predicted / math.log(10)
-    return struct_of(**fields)
+    return struct_of(**fields, network_score=predicted / math.log(10))
 
 
 def _look_up(lexicon: Lexicon, texts: pa.Array) -> tuple[Tokens, dict[str, np.ndarray | pa.Array]]:
     """The texts as the network reads them, and the fields of :func:`_score` but for the network's share."""
     shape, words = lexicon.shape, _with_ends(texts)
     ranks = _ranks(words.vocabulary, lexicon.head)
-    codes = _codes(shape, words.vocabulary, ranks)
-    log_mass = np.append(np.zeros(shape.word_classes), np.log10(lexicon.spelling_mass))
+    codes = _codes(lexicon, words.vocabulary, ranks)
     log_counts = np.append(np.log10(lexicon.counts + 1), 0)[ranks]
-    within_class = log_counts * (ranks >= shape.shortlist) - log_mass[codes.classes]
+    log_mass = np.append(np.zeros(shape.word_leaves), np.log10(lexicon.spelling_mass))[codes.leaves]
     in_tail = np.flatnonzero((ranks < 0).take(words.ids))
     tail_offsets = np.searchsorted(in_tail, words.offsets)
     tail = pa.LargeListArray.from_arrays(tail_offsets, words.vocabulary.take(words.ids[in_tail]))
@@ -284,7 +324,7 @@ def _look_up(lexicon: Lexicon, texts: pa.Array) -> tuple[Tokens, dict[str, np.nd
         "n_tokens": words.counts,
         "head_known": words.counts - np.diff(tail_offsets) - (lexicon.counts[0] == 0),
         "head_log_counts": run_sums(log_counts.take(words.ids), words.offsets),
-        "head_score": run_sums(within_class.take(words.ids), words.offsets),
+        "tail_log_mass": run_sums(log_mass.take(words.ids[in_tail]), tail_offsets),
         "tail": pc.binary_join(tail, pa.scalar(" ", words.vocabulary.type)),
     }
 
@@ -302,21 +342,24 @@ def _ranks(vocabulary: pa.Array, head: pa.Array) -> np.ndarray:
 
 
 def _spelling_codes(shape: NetworkShape, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A word's spelling class, from its first two bytes, and its input, from those and its last two."""
+    """A word's spelling, from its first two bytes, its last two and its length; and its input, from those bytes."""
     data, offsets = raw_bytes(pc.binary_replace_slice(vocabulary, 0, 0, "  "))
-    data = np.append(data, np.uint8([32, 32])).astype(np.uint64)
-    opening = extend_hashes(data[offsets[:-1] + 2] << np.uint64(8), data[offsets[:-1] + 3])
-    whole = extend_hashes(opening, data[offsets[1:] - 2] << np.uint64(8) | data[offsets[1:] - 1])
-    return bucket_of(opening, shape.spelling_classes + 1) - 1, bucket_of(whole, shape.spelling_inputs + 1) - 1
-
-
-def _codes(shape: NetworkShape, vocabulary: pa.Array, ranks: np.ndarray) -> Tokens:
-    """The input, class and slot of each word. The end token has rank 0, and so is the input ``START``."""
-    listed = (ranks >= 0) & (ranks < shape.shortlist)
+    data = np.append(data, np.uint8([32, 32]))
+    pairs = [data[at].astype(np.uint64) << np.uint64(8) | data[at + 1] for at in (offsets[:-1] + 2, offsets[1:] - 2)]
+    opening, ending = (extend_hashes(pair, np.uint64(0)) for pair in pairs)
+    levels = [bucket_of(hashes, shape.branches + 1) - 1 for hashes in (opening, ending)]
+    levels += [np.diff(offsets) // shape.branches**power % shape.branches for power in range(len(shape.word_classes))]
+    spelling = np.ravel_multi_index(levels[: len(shape.word_classes)], [shape.branches] * len(shape.word_classes))
+    return spelling.astype(np.int32), bucket_of(extend_hashes(opening, pairs[1]), shape.spelling_inputs + 1) - 1
+
+
+def _codes(lexicon: Lexicon, vocabulary: pa.Array, ranks: np.ndarray) -> Tokens:
+    """The input and the leaf of each word. The end token has rank 0, and so is the input ``START``."""
+    shape = lexicon.shape
     spelling, spelling_input = _spelling_codes(shape, vocabulary)
-    inputs = np.where(listed, START + ranks, shape.shortlist + spelling_input)
-    classes = np.where(listed, ranks // shape.slots, shape.word_classes + spelling)
-    return Tokens(*(codes.astype(np.min_scalar_type(codes.max())) for codes in (inputs, classes, ranks % shape.slots)))
+    inputs = np.where((ranks >= 0) & (ranks < shape.word_inputs), START + ranks, shape.word_inputs + spelling_input)
+    leaves = np.where(ranks >= 0, lexicon.leaves[ranks], shape.word_leaves + spelling)
+    return Tokens(inputs.astype(np.min_scalar_type(inputs.max())), leaves)
 
 
 def _in_sequence(codes: Tokens, words: Words) -> Tokens:

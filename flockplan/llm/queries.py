@@ -112,8 +112,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold("doc_id", 7, 2)
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scores = ("base_score", "score", "network_score")
     return score_documents(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, *scores
     )
 
 

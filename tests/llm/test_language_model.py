@@ -11,18 +11,37 @@ import pytest
 
 from flockplan.llm import gru, language_model, queries
 from flockplan.llm.gru import START, Network, NetworkShape, Tokens
-from flockplan.llm.language_model import fit_language_model, score_documents
+from flockplan.llm.language_model import Training, fit_language_model, score_documents
 from flockplan.llm.words import offsets_of
 from flockplan.session import small_table
 from tests.llm.samples import in_order, some_words, texts_table, words_of
 
-TINY = NetworkShape(embedding=3, hidden=4, word_classes=2, slots=3, spelling_classes=2, spelling_inputs=5)
+TINY = NetworkShape(embedding=3, hidden=4, word_classes=(2, 1, 1), branches=2, word_inputs=6, spelling_inputs=5)
 
 
 def random_network_and_tokens(size):
     rng = np.random.default_rng(0)
     network = Network(TINY, rng.normal(0, 0.5, len(Network(TINY).weights)))
-    return network, Tokens(rng.integers(1, 11, size), rng.integers(4, size=size), rng.integers(3, size=size))
+    return network, Tokens(rng.integers(1, 11, size), rng.integers(TINY.word_leaves + TINY.spelling_leaves, size=size))
+
+
+def plain_log10_likelihood(network, inputs, leaves):
+    """The textbook recurrence and a softmax per level, one token at a time."""
+    shape, (embeddings, from_input, from_state, (to_class, to_branch, node_biases)) = network.shape, network.matrices
+    below = [itertools.product(range(shape.branches), repeat=depth) for depth in shape.depths]
+    paths = [(number, *branches) for number, of_class in enumerate(below) for branches in of_class]
+    nodes = sorted({path[:length] for path in paths for length in range(2, len(path))}, key=lambda at: (len(at), at))
+    state, total = np.zeros(shape.hidden), 0
+    for read, leaf in zip(inputs, leaves, strict=True):
+        drive, memory = np.split(from_input @ [*embeddings[:, read], 1], 3), np.split(from_state @ [*state, 1], 3)
+        update, reset = (1 / (1 + np.exp(-2 * (drive[gate] + memory[gate]))) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(drive[2] + reset * memory[2])
+        path = paths[leaf]
+        for length, choice in enumerate(path):
+            logits = (to_branch[length - 1, path[0]] if length else to_class) @ [*state, 1]
+            odds = np.exp(logits + (node_biases[:, nodes.index(path[:length])] if length > 1 else 0))
+            total += math.log10(odds[choice] / odds.sum())
+    return total
 
 
 def test_backpropagation_equals_finite_differences():
@@ -74,21 +93,47 @@ def test_the_network_learns_word_order(spark):
         assert natural.score > 0.6 * natural.base_score and natural.score > shuffled.score + 40
 
 
-@pytest.mark.parametrize("head_size", [6, 1000])
-def test_the_probabilities_of_all_tokens_add_up_to_one_however_small_the_head(spark, head_size):
+def test_scores_equal_a_plain_network_and_plain_counts(spark):
+    rng = random.Random(1)
+    words = sorted(set(some_words(rng, 60)))
+    texts = [rng.choices(words, range(len(words)), k=rng.randrange(60)) for _ in range(40)]
+    model = fit_language_model(texts_table(spark, map(" ".join, texts[10:])), TINY, Training(phases=(1, 1)))
+    head, counts = model.lexicon.head.to_pylist(), Counter(word for text in texts[10:] for word in text)
+    spelling, spelt_input = (dict(zip(words, codes)) for codes in language_model._spelling_codes(TINY, pa.array(words)))
+    assert 6 < len(head) <= TINY.word_leaves and len(set(model.lexicon.leaves)) == len(head)
+
+    inputs = {word: 6 + code for word, code in spelt_input.items()} | dict(zip(head, range(6)))
+    leaves = {word: TINY.word_leaves + code for word, code in spelling.items()} | dict(zip(head, model.lexicon.leaves))
+    mass = Counter(leaves[word] for word in [*counts, *counts.elements()])
+    for text, row in zip(texts, in_order(score_documents(texts_table(spark, map(" ".join, texts)), model))):
+        tokens = [inputs[word] for word in ["", *text]], [leaves[word] for word in [*text, ""]]
+        predicted = plain_log10_likelihood(Network(TINY, model.weights), *tokens)
+        shares = sum(math.log10((counts[word] + 1) / (mass[leaves[word]] + 1)) for word in text if word not in head)
+        assert (row.network_score, row.score) == pytest.approx((predicted, predicted + shares), rel=1e-5)
+
+
+def test_the_model_does_not_depend_on_partitions_or_row_order(spark, corpus_dir):
+    docs, training = spark.read.parquet(f"{corpus_dir}/documents.parquet"), Training(phases=(1, 3), shard_tokens=20_000)
+    one, many = (fit_language_model(rows, TINY, training) for rows in (docs.coalesce(1), docs.repartition(32)))
+    assert np.array_equal(one.weights, many.weights)
+
+
+@pytest.mark.parametrize("word_classes", [(1, 1), (2, 1, 3)])
+def test_the_probabilities_of_all_tokens_add_up_to_one_however_small_the_head(spark, word_classes):
     known = ["".join(letters) for letters in itertools.product("abcde", repeat=2)]
     texts = [" ".join(known[:count]) for count in range(len(known) + 1)]
-    model = fit_language_model(texts_table(spark, texts), TINY, head_size=head_size)
+    shape = replace(TINY, word_classes=word_classes)
+    model = fit_language_model(texts_table(spark, texts), shape, Training(phases=(1, 1)))
     # Without these weights the network ignores its context, so that a text's score is the sum of its tokens'.
-    network = Network(TINY, model.weights.copy())
-    network.to_class[:, :-1] = network.to_slot[:, :, :-1] = 0
-    unseen = [f"{letter}z" for letter in "klmnopqrstuvw"]
-    one_per_class = dict(zip(language_model._spelling_codes(TINY, pa.array(unseen))[0], unseen))
+    network = Network(shape, model.weights.copy())
+    network.matrices.output.to_class[:, :-1] = network.matrices.output.to_branch[..., :-1] = 0
+    unseen = ["".join(letters) for length in (3, 4) for letters in itertools.product("klmno", repeat=length)]
+    one_per_class = dict(zip(language_model._spelling_codes(shape, pa.array(unseen))[0], unseen))
     docs = texts_table(spark, ["", *known, *one_per_class.values()])
     end, *others = in_order(score_documents(docs, replace(model, weights=network.weights)))
     assert 10**end.score + sum(10 ** (row.score - end.score) for row in others) == pytest.approx(1, abs=1e-5)
-    assert [row.n_known for row in others] == [2] * len(known) + [1] * TINY.spelling_classes
-    counts = [*range(len(known), 0, -1), 0, 0]
+    assert [row.n_known for row in others] == [2] * len(known) + [1] * shape.spelling_leaves
+    counts = [*range(len(known), 0, -1), *[0] * shape.spelling_leaves]
     expected = [math.log10((count + 1) / (351 + 26 + 1)) for count in counts]
     assert [row.base_score - end.base_score for row in others] == pytest.approx(expected)
 

@@ -9,14 +9,28 @@ from dataclasses import dataclass
 class Template:
     """A notice that grants the license ``label``.
 
-    Related licenses differ in a word or two, which no share of common words can tell apart. So a block must
-    also hold every word of ``needs`` and none of ``unless``.
+    Related licenses differ in a word or two, which no share of common tokens can tell apart. So a block must
+    also hold every phrase of ``needs`` and none of ``unless``, word for word.
     """
 
     label: str
     text: str
-    needs: str = ""
-    unless: str = ""
+    needs: tuple[str, ...] = ()
+    unless: tuple[str, ...] = ()
+
+
+def _name(label: str, name: str, *longer_by: str) -> Template:
+    """A name that must stand whole, and doesn't count if it goes on with one of the words ``longer_by``."""
+    return Template(label, name, needs=(name,), unless=tuple(f"{name} {more}" for more in longer_by))
+
+
+def _gnu_notice(label: str, name: str, version: str) -> Template:
+    """The customary notice of a GNU license, from after the name of the program."""
+    text = (
+        f"is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
+    )
+    return Template(label, text, needs=(name, f"version {version} of"))
 
 
 # Phrases that name a license when their words stand in a row, with their labels.
@@ -26,61 +40,70 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# The customary short notice of each license, and the opening of its standard text where that is often quoted.
+# The customary names and short notices of each license, and the sentences of its standard text that grant it.
 TEMPLATES = (
-    Template("agpl-3", "under the GNU Affero General Public License, version 3"),
-    Template("all-rights-reserved", "All rights reserved"),
-    Template("apache-2", "under the Apache License, Version 2.0"),
-    Template("apache-2", "SPDX-License-Identifier: Apache-2.0"),
+    _name("agpl-3", "GNU Affero General Public License, version 3"),
+    _name("agpl-3", "SPDX-License-Identifier: AGPL-3.0"),
+    _gnu_notice("agpl-3", "GNU Affero General Public License", "3"),
+    _name("all-rights-reserved", "All rights reserved"),
+    Template("apache-2", "under the Apache License, Version 2.0", needs=("Apache License, Version 2",)),
+    _name("apache-2", "under the Apache License 2.0"),
+    _name("apache-2", "SPDX-License-Identifier: Apache-2.0"),
+    Template(
+        "apache-2",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License",
+        needs=("Apache", "2.0"),
+    ),
+    _name("bsd", "under the BSD license"),
+    _name("bsd", "SPDX-License-Identifier: BSD"),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
-        needs="redistribution",
-    ),
-    Template("bsd", "under the BSD license"),
-    Template("bsd", "SPDX-License-Identifier: BSD Clause"),
-    Template("cc-by", "licensed under CC BY", unless="NC ND SA"),
-    Template(
-        "cc-by",
-        "under Creative Commons Attribution License",
-        unless="NonCommercial Commercial NoDerivatives NoDerivs ShareAlike Alike",
+        unless=("not permitted",),
     ),
-    Template("cc-by-nc", "licensed under CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "licensed under CC BY-ND", unless="NC"),
-    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives", unless="NonCommercial"),
-    Template("cc-by-sa", "licensed under CC BY-SA", unless="NC"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", unless="NonCommercial"),
-    Template("cc0", "CC0 1.0 Universal"),
-    Template("gpl-2", "under the GNU General Public License, version 2", unless="Affero Lesser"),
-    Template("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
-    Template("gpl-3", "under the GNU General Public License, version 3", unless="Affero Lesser"),
-    Template("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
+    _name("cc-by", "under CC BY", "NC", "ND", "SA"),
+    *(_name("cc-by", f"Creative Commons Attribution {rest}") for rest in ("License", "3.0", "4.0")),
+    _name("cc-by-nc", "under CC BY-NC"),
+    _name("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    _name("cc-by-nd", "under CC BY-ND"),
+    _name("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    _name("cc-by-sa", "under CC BY-SA"),
+    _name("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    _name("cc0", "CC0 1.0 Universal"),
+    _name("gpl-2", "GNU General Public License, version 2"),
+    _name("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
+    _gnu_notice("gpl-2", "GNU General Public License", "2"),
+    _name("gpl-3", "GNU General Public License, version 3"),
+    _name("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
+    _gnu_notice("gpl-3", "GNU General Public License", "3"),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-        needs="fee",
+        needs=("without fee",),
     ),
-    Template("lgpl", "under the GNU Lesser General Public License"),
+    _name("lgpl", "the GNU Lesser General Public License"),
+    _name("lgpl", "SPDX-License-Identifier: LGPL"),
+    _name("mit", "under the MIT License"),
+    _name("mit", "under the terms of the MIT License"),
+    _name("mit", "SPDX-License-Identifier: MIT"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
-        needs="permission",
+        needs=("Permission is hereby granted",),
     ),
-    Template("mit", "under the MIT License"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
+    _name("mpl-2", "Mozilla Public License 2.0"),
     Template(
         "mpl-2",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        needs="Mozilla 2",
+        needs=("Mozilla Public License", "2.0"),
     ),
-    Template("mpl-2", "under the Mozilla Public License 2.0"),
     Template(
         "unlicense",
         "This is free and unencumbered software released into the public domain",
-        needs="unencumbered",
+        needs=("unencumbered", "public domain"),
     ),
 )

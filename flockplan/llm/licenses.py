@@ -1,9 +1,10 @@
 """Finding license notices by an exact set-similarity join, with DataFrame functions only.
 
-A block of text matches a template if it contains a given share of the template's distinct words. Words
-are ordered by how many blocks of the corpus hold them, rarest first. Two sets with enough words in common
-must then share one of their first few, so the join runs on rare words only, and the length and positional
-filters discard most pairs before any sets are compared (Xiao et al., 2008). No match is lost by that.
+A block of text matches a template if it contains a given share of the template's distinct tokens. A token is a short
+run of words, so that a text must have a notice's words in the notice's order. Tokens are ordered by how many blocks of
+the corpus hold them, rarest first. Two sets with enough tokens in common must then share one of their first few, so
+the join runs on rare tokens only, and the length and positional filters discard most pairs before any sets are
+compared (Xiao et al., 2008). No match is lost by that.
 """
 
 from __future__ import annotations
@@ -30,10 +31,11 @@ _BETWEEN_BLOCKS = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
-    threshold: float = 0.9,
+    threshold: float = 0.8,
     phrases: Mapping[str, str] = PHRASES,
+    token_words: int = 2,
 ) -> DataFrame:
-    """Find every block of every ``text`` that contains ``threshold`` of a template's distinct words.
+    """Find every block of every ``text`` that contains ``threshold`` of a template's distinct tokens.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case, and are
     numbered from 0. Texts are read once and whole, and are never shuffled.
@@ -46,6 +48,7 @@ def scan_licenses(
         templates: The notices to look for. They are sent to every task.
         threshold: The least containment, above 0 and up to 1.
         phrases: Phrases that count wherever their words stand in a row, even across blocks, with their labels.
+        token_words: The number of neighbouring words in a token. One changed word spoils that many tokens.
 
     Returns:
         ``doc_id``, ``n_words`` and two sorted lists: ``mentions`` of phrases as ``first_word, label``, and
@@ -53,17 +56,21 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    if not templates or not all(map(_words_of, [*phrases, *(template.text for template in templates)])):
-        raise ValueError("there must be a template, and every template and phrase must have a word")
-    vocabulary = sorted({word for t in templates for word in _words_of(f"{t.text} {t.needs} {t.unless}")})
-    least_overlap = min(_overlap(template, threshold) for template in templates)
-
-    scanned = store(_scan(docs, vocabulary, least_overlap, phrases), "license-blocks")
+    if token_words < 1 or not all(map(_words_of, phrases)):
+        raise ValueError("a token and every phrase must have a word")
+    token_sets = {template: _tokens_of(template.text, token_words) for template in templates}
+    if not token_sets or not all(token_sets.values()):
+        raise ValueError(f"there must be a template, and every template must have {token_words} words")
+    vocabulary = sorted(set().union(*token_sets.values()))
+    marks = sorted({_mark(phrase) for template in templates for phrase in (*template.needs, *template.unless)})
+    least_overlap = min(_overlap(tokens, threshold) for tokens in token_sets.values())
+
+    scanned = store(_scan(docs, vocabulary, marks, least_overlap, phrases), "license-blocks")
     blocks = scanned.select("row", F.inline("blocks"))
     ranks = _frequency_ranks(blocks, vocabulary)
-    index = _prefix_index(docs.sparkSession, templates, threshold, ranks)
+    index = _prefix_index(docs.sparkSession, token_sets, threshold, ranks)
     match = F.struct("first_word", "n_words", "label", "containment")
-    matches = _similar(blocks, index, [ranks[word] for word in vocabulary], least_overlap)
+    matches = _similar(blocks, index, [ranks[token] for token in vocabulary], least_overlap)
     per_row = matches.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     return scanned.join(per_row, "row", "left").select(
         "doc_id", "n_words", "mentions", F.coalesce("matches", F.array()).alias("matches")
@@ -75,22 +82,58 @@ def _words_of(text: str) -> list[str]:
     return [word for word in re.split(_BETWEEN_WORDS, lowered) if word]
 
 
-def _overlap(template: Template, threshold: float) -> int:
-    """How many of the template's distinct words a block must hold."""
-    return math.ceil(Fraction(str(threshold)) * len(set(_words_of(template.text))))
+def _tokens_of(text: str, token_words: int) -> set[str]:
+    words = _words_of(text)
+    return {" ".join(words[at : at + token_words]) for at in range(len(words) - token_words + 1)}
+
+
+def _mark(phrase: str) -> str:
+    """The phrase as it appears among a block's words, if all of them have a space on either side."""
+    return f" {' '.join(_words_of(phrase))} "
+
+
+def _overlap(tokens: set[str], threshold: float) -> int:
+    """How many of a template's tokens a block must hold."""
+    return math.ceil(Fraction(str(threshold)) * len(tokens))
+
 
+def _listed(values: Sequence[str | int], kind: str) -> Column:
+    """A literal array, sent to Spark in one piece. No value has a comma."""
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast(f"array<{kind}>")
 
-def _scan(docs: DataFrame, vocabulary: list[str], least_overlap: int, phrases: Mapping[str, str]) -> DataFrame:
-    """Reduce each text to its mentions and to blocks, as sets of numbers of the templates' words."""
+
+def _scan(
+    docs: DataFrame, vocabulary: list[str], marks: list[str], least_overlap: int, phrases: Mapping[str, str]
+) -> DataFrame:
+    """Reduce each text to its mentions and to blocks, as sets of numbers of the templates' tokens and of marks."""
     texts = F.split(ascii_lower(F.coalesce("text", F.lit(""))), _BETWEEN_BLOCKS)
     split = F.transform(texts, lambda text: F.array_remove(F.split(text, _BETWEEN_WORDS), ""))
+    words_by_place = [sorted(set(words)) for words in zip(*(token.split(" ") for token in vocabulary))]
+
+    def known_token(words: Column, at: Column) -> Column:
+        """Words are joined only if each of them stands at its place in some token, which is rare."""
+        run = [F.get(words, at + place) for place in range(len(words_by_place))]
+        token = F.concat_ws(" ", *run)
+        possible = reduce(operator.and_, [word.isin(known) for word, known in zip(run, words_by_place)])
+        return F.when(possible & token.isin(vocabulary), token)
 
     def block(words: Column, first_word: Column) -> Column:
-        known = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
-        tokens = F.transform(known, lambda word: F.array_position(F.lit(vocabulary), word).cast("int") - 1)
-        return F.struct(first_word.alias("first_word"), F.size(words).alias("n_words"), tokens.alias("tokens"))
+        known = F.array_compact(F.array_distinct(F.transform(words, lambda _, at: known_token(words, at))))
+        return F.struct(first_word.alias("first_word"), words.alias("words"), known.alias("known"))
+
+    def reduced(block: Column) -> Column:
+        tokens = F.transform(block["known"], lambda token: F.array_position(_listed(vocabulary, "string"), token) - 1)
+        spaced = F.array(F.concat(F.lit(" "), F.array_join(block["words"], " "), F.lit(" ")))
+        found = F.transform(spaced, lambda text: F.filter(_listed(marks, "string"), lambda mark: text.contains(mark)))
+        return F.struct(
+            block["first_word"].alias("first_word"),
+            F.size(block["words"]).alias("n_words"),
+            tokens.cast("array<int>").alias("tokens"),
+            found[0].alias("marks"),
+        )
 
     blocks = F.zip_with("split", _starts(F.col("split")), block)
+    promising = F.filter(blocks, lambda block: F.size(block["known"]) >= least_overlap)
     return (
         docs.select("doc_id", F.filter(split, lambda words: F.size(words) > 0).alias("split"))
         .withColumn("words", F.flatten("split"))
@@ -99,7 +142,7 @@ def _scan(docs: DataFrame, vocabulary: list[str], least_overlap: int, phrases: M
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             _mentions(F.col("words"), phrases).alias("mentions"),
-            F.filter(blocks, lambda block: F.size(block["tokens"]) >= least_overlap).alias("blocks"),
+            F.transform(promising, reduced).alias("blocks"),
         )
     )
 
@@ -125,46 +168,42 @@ def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
 
 
 def _frequency_ranks(blocks: DataFrame, vocabulary: list[str]) -> dict[str, int]:
-    """The place of each of the templates' words in the global order. One count per such word is collected."""
+    """The place of each of the templates' tokens in the global order. One count per such token is collected."""
     counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     rarest_first = sorted(range(len(vocabulary)), key=lambda token: counts.get(token, 0))
     return {vocabulary[token]: rank for rank, token in enumerate(rarest_first)}
 
 
 def _prefix_index(
-    spark: SparkSession, templates: Sequence[Template], threshold: float, ranks: Mapping[str, int]
+    spark: SparkSession, token_sets: Mapping[Template, set[str]], threshold: float, ranks: Mapping[str, int]
 ) -> DataFrame:
-    """A row for each word in the prefix of each template: a block that lacks them all has too few of the rest."""
-
-    def ranked(text: str) -> Column:
-        return F.expr(f"CAST(array({', '.join(map(str, sorted({ranks[w] for w in _words_of(text)})))}) AS array<int>)")
-
+    """A row for each token in the prefix of each template: a block that lacks them all has too few of the rest."""
     rows = [
         F.struct(
             F.lit(template.label).alias("label"),
-            ranked(template.text).alias("wanted"),
-            ranked(template.needs).alias("needs"),
-            ranked(template.unless).alias("unless"),
-            F.lit(_overlap(template, threshold)).alias("overlap"),
+            _listed(sorted(ranks[token] for token in tokens), "int").alias("wanted"),
+            _listed(list(map(_mark, template.needs)), "string").alias("needs"),
+            _listed(list(map(_mark, template.unless)), "string").alias("unless"),
+            F.lit(_overlap(tokens, threshold)).alias("overlap"),
         )
-        for template in templates
+        for template, tokens in token_sets.items()
     ]
     listed = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
     return listed.selectExpr("*", "posexplode(slice(wanted, 1, size(wanted) - overlap + 1)) AS (wanted_at, rank)")
 
 
 def _similar(blocks: DataFrame, index: DataFrame, rank_of_token: list[int], least_overlap: int) -> DataFrame:
-    held = F.sort_array(F.transform("tokens", lambda token: F.lit(rank_of_token)[token]))
+    held = F.sort_array(F.transform("tokens", lambda token: _listed(rank_of_token, "int")[token]))
     return (
         blocks.withColumn("held", held)
         .selectExpr("*", f"posexplode(slice(held, 1, size(held) - {least_overlap - 1})) AS (held_at, rank)")
         .join(F.broadcast(index), "rank")
-        # The length filter, then the positional one: enough words must remain from the shared one on.
+        # The length filter, then the positional one: enough tokens must remain from the shared one on.
         .where("size(held) >= overlap")
         .where("least(size(held) - held_at, size(wanted) - wanted_at) >= overlap")
-        # Only the first word that a pair shares counts, so that no pair comes up twice.
+        # Only the first token that a pair shares counts, so that no pair comes up twice.
         .where("NOT arrays_overlap(slice(held, 1, held_at), slice(wanted, 1, wanted_at))")
         .withColumn("shared", F.size(F.array_intersect("held", "wanted")))
-        .where("shared >= overlap AND size(array_except(needs, held)) = 0 AND NOT arrays_overlap(held, unless)")
+        .where("shared >= overlap AND size(array_except(needs, marks)) = 0 AND NOT arrays_overlap(marks, unless)")
         .withColumn("containment", F.expr("shared / size(wanted)"))
     )

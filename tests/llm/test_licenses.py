@@ -1,14 +1,16 @@
 import random
+import re
 
 import pytest
 
 from flockplan.llm import queries, queries_sql
-from flockplan.llm.license_templates import TEMPLATES, Template
+from flockplan.llm.license_templates import PHRASES, TEMPLATES, Template
 from flockplan.llm.licenses import scan_licenses
 from flockplan.session import small_table
 from tests.helpers import bag
 from tests.llm.samples import in_order, plan_of, run_sql, texts_table
 
+# Sentences made up for the test, with the labels that they should get.
 NOTICES = {
     "Released under the MIT License.": {"mit"},
     "Licensed under the Apache License,\n   Version 2.0 (the License).": {"apache-2"},
@@ -18,6 +20,17 @@ NOTICES = {
     " * Permission is hereby granted, free of cost, to any person obtaining a copy\n * of this software and associated "
     'documentation files (the "Software"), to deal\n * in the Software without restriction': {"mit"},
     "We all met under the tree.\nMIT had reserved it.\n\nDriving rights need a license.": set(),
+    "The driver was licensed under state law and the 250 cc bike was made by hand.": set(),
+    "We reserved a table for all of the guests who came to talk about civil rights.": set(),
+    "Copyright Example SA, licensed under CC BY 4.0.": {"cc-by"},
+    "Release 2 is distributed under the GNU General Public License, version 3.": {"gpl-3"},
+    "Version 3 of the tool comes under the terms of the GNU General Public License version 2.": {"gpl-2"},
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"cc-by-sa"},
+    "# Widget is free software; you may redistribute it and/or modify it under the terms of the\n# GNU General Public "
+    "License as published by the Free Software Foundation; either\n"
+    "# version 2 of the License, or any later version.": {"gpl-2"},
+    "Redistribution and use of this tool in source and binary forms, with or without changes, are permitted "
+    "provided that the following conditions are met": {"bsd"},
 }
 
 
@@ -31,26 +44,51 @@ def test_mentions_equal_their_sql(spark, corpus_dir):
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_mentions_equal_plain_python(spark, corpus_dir, corpus):
+    rows = {row.doc_id: row for row in queries.license_labels(spark, corpus_dir).collect()}
+    for doc in corpus:
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), doc["text"] or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        found = [
+            (at, label)
+            for at in range(len(words))
+            for phrase, label in PHRASES.items()
+            if words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        ends = (found[0][0], found[-1][0]) if found else (None, None)
+        labels = ",".join(sorted({label for _, label in found}))
+        assert rows[doc["doc_id"]][1:6] == (len(words), len(found), *ends, labels)
+
+
 def test_notices_get_their_own_label_and_no_other(spark):
     expected = NOTICES | {template.text: {template.label} for template in TEMPLATES}
     rows = in_order(scan_licenses(texts_table(spark, expected)))
     assert {text: {match.label for match in row.matches} for text, row in zip(expected, rows)} == expected
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.7, 1])
-def test_the_join_equals_brute_force(spark, threshold):
+@pytest.mark.parametrize(("threshold", "token_words"), [(0.3, 1), (0.7, 1), (1, 1), (0.4, 2), (0.8, 2), (0.5, 3)])
+def test_the_join_equals_brute_force(spark, threshold, token_words):
+    def tokens(words):
+        return set(zip(*(words[place:] for place in range(token_words))))
+
+    def block():
+        quoted = [word if rng.random() < 0.85 else "w15" for word in rng.choice(templates).text.split()]
+        return rng.choices(words, range(1, 17), k=rng.randint(1, 25)) + quoted * rng.randrange(2)
+
     rng, words = random.Random(7), [f"w{number}" for number in range(16)]
     templates = [Template(f"t{size}", " ".join(rng.sample(words[:13], size))) for size in (3, 4, 5, 7, 10)]
-    docs = [[rng.choices(words, range(1, 17), k=rng.randint(1, 25)) for _ in range(3)] for _ in range(100)]
+    docs = [[block() for _ in range(3)] for _ in range(100)]
     texts = ["\n\n".join(" ".join(block).upper() for block in blocks) for blocks in docs]
-    rows = in_order(scan_licenses(texts_table(spark, texts), templates, threshold, phrases={}))
+    rows = in_order(scan_licenses(texts_table(spark, texts), templates, threshold, {}, token_words))
+    wanted = {template.label: tokens(template.text.split()) for template in templates}
     for blocks, row in zip(docs, rows, strict=True):
         shares = [
-            (sum(map(len, blocks[:at])), len(block), t.label, len({*block} & {*t.text.split()}) / len(t.text.split()))
+            (sum(map(len, blocks[:at])), len(block), label, len(tokens(block) & own) / len(own))
             for at, block in enumerate(blocks)
-            for t in templates
+            for label, own in wanted.items()
         ]
         assert bag(row.matches) == bag(match for match in shares if match[-1] >= threshold)
+    assert sum(len(row.matches) for row in rows) > 30
 
 
 def test_odd_rows_and_clashing_columns(spark):

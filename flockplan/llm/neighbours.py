@@ -1,32 +1,38 @@
 """Approximate nearest neighbours by inner product, with a permutation index (Amato and Savino, 2008).
 
-A vector is represented by its nearest pivots, in order. Vectors that point the same way order the pivots
-alike, so Spearman's footrule distance between two such lists picks the candidates, which are then ranked
-by their exact inner products.
+A vector is represented by its nearest pivots, in order, and is posted in the inverted files of the first few. The
+files are what Spark partitions by, and a query is sent only to those of its own nearest pivots. Vectors that point the
+same way order the pivots alike, so within a file Spearman's footrule distance between two such lists picks the
+candidates, which are then ranked by their exact inner products.
 
-The index is split into shards of bounded size, each with inverted files of its own, and every block of
-queries visits every shard. No pivot can therefore become a hot key, whatever the vectors look like.
+The number of pivots grows with the root of the table's size, so the share of it that a query touches falls. A long
+file is cut into shards, and of equal vectors only as many are posted as can appear in a result.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.llm.batches import batched_udf
+from flockplan.llm.batches import batched_udf, struct_of
 from flockplan.llm.frames import store
+from flockplan.llm.permutations import Vectors, as_matrix, best_of, directions, footrule, nearest_pivots
+from flockplan.llm.ranking import Hits, rank_hits, thin_out
 from flockplan.llm.words import offsets_of
-from flockplan.session import task_count
+from flockplan.operators.skew import BROADCAST_BYTES
+from flockplan.session import small_table, task_count
 
-_FOUND = "query_id bigint, vec_id bigint, score double"
-_PROBES_PER_SHARD = 64
-_SIMILARITIES_PER_BATCH = 1 << 21
+_HITS = "query_id bigint, vec_id bigint, score double"
+_PIVOTS_PER_ROOT = 4
+_SIMILARITIES_PER_BATCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -36,18 +42,38 @@ class PermutationIndex:
     Attributes:
         pivots: Unit vectors, one per row.
         prefix: How many of its nearest pivots represent a vector.
+        postings: In the files of how many of those it is posted.
         entries: The stored ``vec_id, embedding, nearest`` of every usable vector.
         size: The number of entries.
     """
 
     pivots: np.ndarray
     prefix: int
+    postings: int
     entries: DataFrame
     size: int
 
+    @property
+    def query_prefix(self) -> int:
+        """How many pivots represent a query."""
+        return min(2 * self.prefix, len(self.pivots))
+
+
+@dataclass(frozen=True)
+class Reach:
+    """How far queries have to look; see :func:`calibrate`.
+
+    Attributes:
+        files: The files of how many of its nearest pivots a query visits.
+        radius: The footrule distance up to which it works out inner products.
+    """
+
+    files: int
+    radius: int
+
 
 def build_index(
-    vectors: DataFrame, max_pivots: int = 1024, prefix_share: float = 0.125, seed: int = 0
+    vectors: DataFrame, max_pivots: int = 32767, prefix: int = 64, postings: int = 4, seed: int = 0
 ) -> PermutationIndex:
     """Index every usable row of ``vec_id, embedding``; other columns are ignored.
 
@@ -56,39 +82,67 @@ def build_index(
 
     Args:
         vectors: The rows to index; there may be none.
-        max_pivots: The size of the random sample of distinct vectors that serve as pivots. Nothing else is
-            fitted on a sample.
-        prefix_share: The share of the pivots by which a vector is represented.
+        max_pivots: Bounds the random sample of distinct vectors that serve as pivots, and so does the size of a
+            broadcast. Otherwise there are four times the root of the number of vectors.
+        prefix: How many of its nearest pivots represent a vector.
+        postings: In how many files it is posted. With more, the index is larger and queries visit fewer files.
         seed: Selects the pivots.
     """
-    if not 1 <= max_pivots < 2**15 or not 0 < prefix_share <= 1:
-        raise ValueError("max_pivots must be from 1 to 32767, and prefix_share above 0 and at most 1")
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimensions = commonest.length if commonest else 1
-
-    distinct = _usable(vectors, dimensions).select("embedding").distinct()
-    sample = distinct.orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(max_pivots).collect()
-    pivots = _directions(np.array([row.embedding for row in sample] or [[1.0]]))
-    prefix = math.ceil(prefix_share * len(pivots))
-    entries = store(_with_nearest_pivots(_usable(vectors, dimensions).distinct(), pivots, prefix), "vector-index")
-    return PermutationIndex(pivots, prefix, entries, entries.count())
+    if not 1 <= max_pivots < 2**15 or not 1 <= postings <= prefix:
+        raise ValueError("max_pivots must be from 1 to 32767, and postings from 1 to prefix")
+    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length"))
+    lengths = lengths.agg(F.expr("count(*) AS count"), F.expr("approx_count_distinct(xxhash64(embedding))"))
+    dimensions, _, distinct = lengths.orderBy(F.desc("count"), "length").first() or (1, 0, 1)
+    usable = _usable(vectors, dimensions)
+
+    count = math.ceil(min(_PIVOTS_PER_ROOT * math.sqrt(distinct), max_pivots, BROADCAST_BYTES / (4 * dimensions)))
+    sample = _sample(usable.select("embedding").distinct(), count, distinct, seed)
+    pivots = directions(as_matrix(sample["embedding"]) if len(sample) else np.ones((1, dimensions)))
+    prefix = min(prefix, len(pivots))
+    represent = batched_udf(partial(_represent, pivots, prefix), "array<smallint>", _batch_components(pivots))
+    entries = store(usable.distinct().withColumn("nearest", represent("embedding")), "vector-index")
+    return PermutationIndex(pivots, prefix, min(postings, prefix), entries, entries.count())
+
+
+def calibrate(index: PermutationIndex, queries: DataFrame, k: int, recall: float, sample_size: int = 256) -> Reach:
+    """Measure how far queries like these have to look to find a share ``recall`` of their ``k`` true neighbours.
+
+    Up to ``sample_size`` of them are answered by brute force, in one scan of the index. Two thirds of the neighbours
+    that may be missed are then allowed to lie in unvisited files, and one third beyond the radius.
+    """
+    queries = _distinct_queries(index, queries)
+    sample = _sample(queries, sample_size, queries.count(), seed=0).sort_by("vec_id")
+    if not len(sample):
+        return Reach(1, 0)
+    matrix = as_matrix(sample["embedding"]).astype(float)
+    asked = Vectors(sample["vec_id"].to_numpy(), matrix, nearest_pivots(index.pivots, matrix, len(index.pivots)))
+    scan = partial(_scan, asked._replace(nearest=asked.nearest[:, :0]), k)
+    truth = F.broadcast(rank_hits(index.entries.mapInArrow(scan, _HITS), k))
+    truth = index.entries.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(F.min("nearest").alias("nearest"))
+    truth = truth.toArrow()
+    if not len(truth):
+        return Reach(1, 0)
+
+    askers, lists = np.searchsorted(asked.ids, truth["query_id"].to_numpy()), as_matrix(truth["nearest"])
+    files = 1 + asked.nearest.argsort(axis=1)[askers[:, None], lists[:, : index.postings]].min(axis=1)
+    query_lists = asked.nearest[:, None, : index.query_prefix]
+    distances = np.hstack([footrule(lists[askers == asker], query_lists[asker]) for asker in np.unique(askers)])
+    return Reach(
+        files=int(np.quantile(files, 1 - (1 - recall) * 2 / 3, method="higher")),
+        radius=int(np.quantile(distances, 1 - (1 - recall) / 3, method="higher")),
+    )
 
 
 def search(
     index: PermutationIndex,
     queries: DataFrame,
     k: int,
-    recall: float = 0.97,
+    recall: float | Reach = 0.96,
     shard_rows: int = 8192,
-    block_rows: int = 8192,
+    block_rows: int = 65536,
 ) -> DataFrame:
     """Find the ``k`` indexed vectors with the largest inner product with each query, other than its own id.
 
-    How many candidates are enough depends on the data, so it is measured rather than fixed. In every shard,
-    some queries are also answered by brute force, and all queries then go as far down their footrule order
-    as it took to reach ``recall`` of those true neighbours.
-
     Unusable queries, as in :func:`build_index`, get no rows. A query id with several vectors searches with the
     smallest, and an indexed id with several is found once, with its best score.
 
@@ -96,37 +150,32 @@ def search(
         index: The vectors to search.
         queries: Rows of ``vec_id, embedding``.
         k: The number of neighbours. A query gets fewer only if fewer other vectors exist.
-        recall: The share of true neighbours to aim for. With 1, the search is brute force and exact.
-        shard_rows: About how many indexed vectors a task holds at a time.
-        block_rows: About how many queries a task holds at a time.
+        recall: The share of true neighbours to aim for, or what :func:`calibrate` found that to take. With 1, the
+            search is brute force and exact.
+        shard_rows: About how many vectors of a file a task holds at a time, while the queries stream past.
+        block_rows: A file that more queries than this visit is searched by several tasks.
 
     Returns:
         ``query_id, rank, vec_id, score``, with ranks from 1 and ties going to the smaller ``vec_id``. The
         score is the inner product of the original vectors in double precision.
     """
-    if k < 1 or not 0 < recall <= 1:
+    if k < 1 or not (isinstance(recall, Reach) or 0 < recall <= 1):
         raise ValueError("k must be positive, and recall above 0 and at most 1")
-    queries = _usable(queries, index.pivots.shape[1]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    queries = store(_with_nearest_pivots(queries, index.pivots, index.prefix), "vector-queries")
-    shards, blocks = max(math.ceil(index.size / shard_rows), 1), max(math.ceil(queries.count() / block_rows), 1)
-
-    def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        # Cells are small but slow, so adaptive execution must not merge them into a few tasks.
-        return copies.repartition(task_count(rows.sparkSession), "shard", "block").groupBy("shard", "block")
-
-    def search_cell(entries: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(entries, block, len(pivots), k, recall)
-
-    pivots = index.pivots
-    found = (
-        in_cells(index.entries, "shard", shards, "block", blocks)
-        .cogroup(in_cells(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search_cell, _FOUND)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries = store(_distinct_queries(index, queries), "vector-queries")
+    numbered = index.entries.selectExpr("*", "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS copy_no")
+    entries = numbered.where(F.col("copy_no") <= k + 1).drop("copy_no")
+    if recall == 1:
+        one_file = {"files": F.expr("array(0S)"), "nearest": F.expr("CAST(array() AS array<smallint>)")}
+        entries, queries, radius = entries.withColumns(one_file), queries.withColumns(one_file), None
+        entries = store(entries, "vector-postings")
+        sizes = _file_sizes(index, entries)
+    else:
+        reach = recall if isinstance(recall, Reach) else calibrate(index, queries, k, recall)
+        entries = store(entries.withColumn("files", F.slice("nearest", 1, index.postings)), "vector-postings")
+        sizes, radius = _file_sizes(index, entries), reach.radius
+        queries = store(_routed(index, queries, reach, sizes, k), "vector-visits")
+    cells = _cells(entries, queries, np.ceil(sizes / shard_rows), np.ceil(_file_sizes(index, queries) / block_rows))
+    return rank_hits(cells.mapInArrow(partial(_search_cells, k, radius), _HITS), k)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -136,91 +185,96 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return compared.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
-class InvertedFiles:
-    """For each pivot, the vectors that have it among their nearest, and how near the top of their lists."""
+def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
+    number = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    usable = vectors.selectExpr("CAST(vec_id AS bigint)", f"CAST(embedding AS array<{number}>)").where(
+        "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+    )
+    return usable if dimensions is None else usable.where(F.size("embedding") == dimensions)
 
-    def __init__(self, nearest: np.ndarray, n_pivots: int) -> None:
-        self._size, self._prefix = nearest.shape
-        rows, places = np.divmod(np.argsort(nearest, axis=None, kind="stable"), self._prefix)
-        bounds = offsets_of(np.bincount(nearest.ravel(), minlength=n_pivots))[1:-1]
-        self._rows, self._heights = np.split(rows, bounds), np.split((self._prefix - places).astype(np.int16), bounds)
 
-    def footrule(self, nearest: np.ndarray) -> np.ndarray:
-        """The distance of every vector's list from ``nearest``, reading only the files of those pivots.
+def _distinct_queries(index: PermutationIndex, queries: DataFrame) -> DataFrame:
+    return _usable(queries, index.pivots.shape[1]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
-        It sums over all pivots how far their places differ, a missing pivot being placed just past the end.
-        """
-        pivots = nearest.tolist()
-        rows = np.concatenate([self._rows[pivot] for pivot in pivots])
-        heights = np.concatenate([self._heights[pivot] for pivot in pivots])
-        own = np.repeat(np.arange(self._prefix, 0, -1, np.int16), [len(self._rows[pivot]) for pivot in pivots])
-        return self._prefix * (self._prefix + 1) - 2 * np.bincount(rows, np.minimum(heights, own), self._size)
 
+def _sample(rows: DataFrame, count: int, total: int, seed: int) -> pa.Table:
+    """Up to ``count`` of about ``total`` rows, chosen by their hash. Few more than that ever leave their task."""
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    return rows.where(F.pmod(draw, F.lit(max(total // (2 * count), 1))) == 0).orderBy(draw).limit(count).toArrow()
 
-def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
-    usable = vectors.selectExpr("CAST(vec_id AS bigint)", "CAST(embedding AS array<double>)").where(
-        "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-    )
-    return usable if dimensions is None else usable.where(F.size("embedding") == dimensions)
 
+def _batch_components(pivots: np.ndarray) -> int:
+    return _SIMILARITIES_PER_BATCH // len(pivots) * pivots.shape[1]
+
+
+def _represent(pivots: np.ndarray, prefix: int, vectors: pa.Array) -> pa.Array:
+    return _leading(nearest_pivots(pivots, as_matrix(vectors), prefix), np.full(len(vectors), prefix))
+
+
+def _leading(matrix: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The first elements of each row, as lists."""
+    values = matrix[np.arange(matrix.shape[1]) < lengths[:, None]]
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def _file_sizes(index: PermutationIndex, rows: DataFrame) -> np.ndarray:
+    """How many of the ``rows`` name each file. One count per pivot is collected."""
+    counts = rows.selectExpr("explode(files) AS file").groupBy("file").count().toArrow()
+    return np.bincount(counts["file"].to_numpy(), counts["count"].to_numpy(), len(index.pivots))
+
+
+def _routed(index: PermutationIndex, queries: DataFrame, reach: Reach, sizes: np.ndarray, k: int) -> DataFrame:
+    """Add each query's ``nearest`` pivots and the ``files`` that it visits: more than usual if they hold too few."""
+    pivots, prefix, enough = index.pivots, index.query_prefix, index.postings * (k + 1)
+
+    def route(vectors: pa.Array) -> pa.StructArray:
+        order = nearest_pivots(pivots, as_matrix(vectors), len(pivots))
+        files = np.clip(1 + (sizes[order].cumsum(axis=1) < enough).sum(axis=1), reach.files, len(pivots))
+        return struct_of(nearest=_leading(order, np.full(len(order), prefix)), files=_leading(order, files))
+
+    routes = batched_udf(route, "struct<nearest: array<smallint>, files: array<smallint>>", _batch_components(pivots))
+    return queries.withColumn("route", routes("embedding")).select(*queries.columns, "route.*")
+
+
+def _cells(entries: DataFrame, queries: DataFrame, shards: np.ndarray, blocks: np.ndarray) -> DataFrame:
+    """Bring each shard of a file together with each block of its visitors, entries first. Mostly there is one block."""
+    spark, visited = entries.sparkSession, np.flatnonzero(shards * blocks)
+    shards, blocks = shards[visited].astype(int), blocks[visited].astype(int)
+    layout = np.column_stack([visited, offsets_of(shards * blocks)[:-1], shards, blocks]).tolist()
+    layout = F.broadcast(small_table(spark, layout, "file smallint, first_cell bigint, shards bigint, blocks bigint"))
+
+    def dealt(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        posted = rows.withColumn("file", F.explode("files")).join(layout, "file")
+        copies = posted.selectExpr(
+            "*", f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
+        )
+        cell = F.expr("first_cell + shard * blocks + block AS cell")
+        return copies.select(cell, F.lit(asks).alias("asks"), "vec_id", "embedding", "nearest")
+
+    rows = dealt(entries, False, "shard", "block").union(dealt(queries, True, "block", "shard"))
+    # Cells are small but slow, so adaptive execution must not merge them into a few tasks.
+    return rows.repartition(task_count(spark), "cell").sortWithinPartitions("cell", "asks")
+
+
+def _scan(queries: Vectors, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shards = map(Vectors.of, filter(len, batches))
+    return thin_out((hits for shard in shards for hits in best_of(shard, queries, k, radius=None)), k)
+
+
+def _search_cells(k: int, radius: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = 2 * batch["cell"].to_numpy() + batch["asks"].to_numpy(zero_copy_only=False)
+            for start, stop in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(batch)]):
+                yield batch[start:stop]
+
+    def hits() -> Iterator[Hits]:
+        held_cell = shard = None
+        for (cell, asks), rows in groupby(runs(), lambda run: (run["cell"][0].as_py(), run["asks"][0].as_py())):
+            if not asks:
+                held_cell, shard = cell, Vectors.of(pa.concat_batches(list(rows)))
+            elif cell == held_cell:
+                for visitors in rows:
+                    yield from best_of(shard, Vectors.of(visitors), k, radius)
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
-
-
-def _with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    batch_components = _SIMILARITIES_PER_BATCH // len(pivots) * pivots.shape[1]
-    nearest = batched_udf(partial(_nearest_pivots, pivots, prefix), "array<smallint>", batch_components)
-    return vectors.withColumn("nearest", nearest("embedding"))
-
-
-def _nearest_pivots(pivots: np.ndarray, prefix: int, vectors: pa.Array) -> pa.Array:
-    remoteness = -(_directions(_matrix(vectors)) @ pivots.T)
-    nearest = np.argpartition(remoteness, prefix - 1, axis=1)[:, :prefix]
-    order = np.argsort(np.take_along_axis(remoteness, nearest, axis=1), axis=1, kind="stable")
-    in_order = np.take_along_axis(nearest, order, axis=1).astype(np.int16)
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * prefix, in_order.ravel())
-
-
-def _search_shard(entries: pa.Table, block: pa.Table, n_pivots: int, k: int, recall: float) -> pa.Table:
-    """Each query's ``k`` best of one shard."""
-    if not len(entries) or not len(block):
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-    entries, block = entries.sort_by("vec_id"), block.sort_by("vec_id")
-    ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"])
-    query_ids, queries, lists = block["vec_id"].to_numpy(), _matrix(block["embedding"]), _matrix(block["nearest"])
-    files, everything = InvertedFiles(_matrix(entries["nearest"]), n_pivots), np.arange(len(ids))
-
-    def remoteness(query: int) -> np.ndarray:
-        """Orders the shard by footrule distance, and then by id."""
-        return files.footrule(lists[query]).astype(np.int64) * len(ids) + everything
-
-    def rerank(query: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows[ids[rows] != query_ids[query]]
-        # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", vectors[rows], queries[query])
-        order = np.lexsort((rows, -scores))
-        best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
-        return rows[best], scores[best]
-
-    depth = len(ids)
-    if recall < 1:
-        needed = []
-        for probe in range(0, len(queries), math.ceil(len(queries) / _PROBES_PER_SHARD)):
-            keys = remoteness(probe)
-            needed.extend(np.searchsorted(np.sort(keys), keys[rerank(probe, everything)[0]], "right"))
-        depth = min(max(math.ceil(np.quantile(needed or [0], recall)), 10 * k), len(ids))
-
-    results = [
-        rerank(query, everything if depth == len(ids) else np.partition(remoteness(query), depth)[:depth] % len(ids))
-        for query in range(len(queries))
-    ]
-    rows, scores = map(np.concatenate, zip(*results))
-    found_by = np.repeat(query_ids, [len(best) for best, _ in results])
-    return pa.table({"query_id": found_by, "vec_id": ids[rows], "score": scores})
+    return thin_out(hits(), k)

@@ -51,6 +51,18 @@ def keep_best(stream: Iterable[Hits], k: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(merged(held)), Hits._fields)
 
 
+def thin_out(stream: Iterable[Hits], k: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`keep_best` for any number of queries: stretches of bounded length are reduced one by one."""
+    stretch, waiting = [], 0
+    for hits in stream:
+        if waiting + len(hits.score) > _WAITING_HITS // 2:
+            yield from keep_best(stretch, k)
+            stretch, waiting = [], 0
+        stretch.append(hits)
+        waiting += len(hits.score)
+    yield from keep_best(stretch, k)
+
+
 def rank_hits(hits: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` of each query's ``k`` best ids, each with its best score."""
     once = hits.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -3,7 +3,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from flockplan.llm import queries
-from flockplan.llm.neighbours import InvertedFiles, build_index, measure_recall, search
+from flockplan.llm.neighbours import Reach, build_index, calibrate, measure_recall, search
+from flockplan.llm.permutations import footrule
 from flockplan.session import small_table
 from tests.helpers import bag
 
@@ -17,11 +18,37 @@ def brute_force(vectors: dict, query_ids, k):
         yield from ((query, rank, other, -float(score)) for rank, (score, other) in enumerate(best[:k], start=1))
 
 
-def test_inverted_files_give_the_footrule_distance():
+def test_the_footrule_sums_how_far_places_differ():
     rng = np.random.default_rng(0)
-    lists = np.array([rng.permutation(12)[:5] for _ in range(40)])
-    places = np.array([[[*own].index(pivot) if pivot in own else 5 for pivot in range(12)] for own in lists])
-    assert (InvertedFiles(lists, 12).footrule(lists[3]) == np.abs(places - places[3]).sum(axis=1)).all()
+    lists, asked = ([rng.permutation(30)[:length].tolist() for _ in range(9)] for length in (5, 8))
+    expected = [
+        [sum(abs([*query, pivot].index(pivot) - place) for place, pivot in enumerate(own)) for own in lists]
+        for query in asked
+    ]
+    assert footrule(np.array(lists), np.array(asked)).tolist() == expected
+
+
+def test_a_query_sees_only_the_files_of_its_pivots_and_ever_less_of_a_growing_table(spark):
+    matrix, shares = np.random.default_rng(2).normal(size=(16_000, 16)).astype(np.float32), []
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    for size in (1000, 16_000):
+        vectors = small_table(spark, enumerate(matrix[:size].tolist()), VECTORS)
+        index, asked = build_index(vectors), vectors.where("vec_id < 600")
+        reach = calibrate(index, asked, k=10, recall=0.95)
+        order = np.argsort(-matrix[:size] @ index.pivots.T, axis=1)
+        touched = np.array([np.isin(order[:, : index.postings], own[: reach.files]).any(axis=1) for own in order[:600]])
+        shares.append(touched.mean())
+    found = np.array([(row.query_id, row.vec_id) for row in search(index, asked, 10, reach).collect()])
+    scores = matrix[:600] @ matrix.T
+    assert len(found) == 6000 and touched[tuple(found.T)].all()
+    assert (scores[tuple(found.T)] >= np.sort(scores, axis=1)[found[:, 0], -11]).mean() >= 0.93
+    assert shares[1] < shares[0] / 2
+
+
+def test_a_query_goes_on_to_further_files_until_it_has_enough(spark):
+    vectors = small_table(spark, enumerate(np.random.default_rng(3).normal(size=(300, 8)).tolist()), VECTORS)
+    found = search(build_index(vectors), vectors.where("vec_id < 10"), 100, Reach(files=1, radius=0))
+    assert bag(found.groupBy("query_id").count()) == bag((query, 100) for query in range(10))
 
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, data_root):

@@ -10,10 +10,19 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from flockplan.llm.batches import struct_of
-from flockplan.llm.words import Words, byte_strings, extend_hashes, offsets_of, spelling_hashes, tuple_numbers
+from flockplan.llm.words import (
+    Words,
+    byte_strings,
+    extend_hashes,
+    offsets_of,
+    raw_bytes,
+    spelling_hashes,
+    tuple_numbers,
+)
 
 _UNIVERSE_BITS = 22
 _SHINGLES_PER_GATHER = 512
+_WORDS_PER_GATHER = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -65,16 +74,8 @@ class Sketcher:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """For each text ``n_shingles``, one hash per band as ``buckets``, and its ``parity`` bitmap."""
-        shingles = _shingles(texts, self._similarity.shingle_words)
-        distinct = _first_of_each(tuple_numbers(shingles.owners, *shingles.columns))
-        owners = shingles.owners[distinct]
+        hashes, owners = _hashed_sets(texts, self._similarity.shingle_words)
         sizes = np.bincount(owners, minlength=len(texts))
-
-        word_hashes = np.append(spelling_hashes(shingles.vocabulary), np.uint64(0))
-        hashes = np.zeros(len(distinct), np.uint64)
-        for column in shingles.columns:
-            hashes = extend_hashes(hashes, word_hashes[column[distinct]])
-
         bands = self.signatures(hashes, offsets_of(sizes)).reshape(len(texts), -1, self._similarity.bands)
         buckets = np.arange(1, self._similarity.bands + 1, dtype=np.uint64) << np.uint64(32)
         for row in range(self._similarity.band_rows):
@@ -107,6 +108,13 @@ class Sketcher:
         return self._permutations
 
 
+def shingle_hashes(width: int, texts: pa.Array) -> pa.ListArray:
+    """For each text, a 64-bit hash of every one of its distinct shingles."""
+    hashes, owners = _hashed_sets(texts, width)
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+
+
 def are_linked(similarity: Similarity, left: pa.Array, right: pa.Array) -> np.ndarray:
     """Whether each pair of texts reaches the similarity, judged on their full sets without any hashing."""
     shingles = _shingles(pa.concat_arrays([left, right]), similarity.shingle_words)
@@ -129,29 +137,31 @@ class ParityBitmaps:
     in half gives the one of half the length.
     """
 
-    def __init__(self, bitmaps: pa.Array | pa.ChunkedArray) -> None:
-        self._bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps.to_pylist()]
-        self._lengths = np.array([len(bitmap) for bitmap in self._bitmaps])
-        self._places, self._stacks = np.zeros(len(self._bitmaps), int), {}
-        for length in set(self._lengths.tolist()):
-            rows = np.flatnonzero(self._lengths == length)
-            self._places[rows] = np.arange(len(rows))
-            self._stacks[length] = np.stack([self._bitmaps[row] for row in rows])
-
-    def least_differences(self, one: int, others: np.ndarray) -> np.ndarray:
-        """For each of ``others``, a lower bound on the size of its symmetric difference with ``one``."""
-        differences, lengths = np.zeros(len(others), np.int64), self._lengths[others]
-        for length in set(lengths.tolist()):
-            chosen, common = lengths == length, min(length, self._lengths[one])
-            stacked = _fold(self._stacks[length][self._places[others[chosen]]], common)
-            differences[chosen] = np.bitwise_count(stacked ^ _fold(self._bitmaps[one], common)).sum(axis=1)
+    def __init__(self, bitmaps: pa.Array) -> None:
+        data, offsets = raw_bytes(bitmaps)
+        self._words, self._starts, self._lengths = data.view(np.uint64), offsets[:-1] // 8, np.diff(offsets) // 8
+
+    def least_differences(self, ones: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        """For each pair of sets, a lower bound on the size of their symmetric difference."""
+        pairs = np.stack(np.broadcast_arrays(ones, others))
+        differences, lengths = np.zeros(len(others), np.int64), self._lengths[pairs]
+        kinds = lengths[0] << 32 | lengths[1]
+        for kind in np.unique(kinds):
+            alike = np.flatnonzero(kinds == kind)
+            both = lengths[:, alike[0]]
+            for chosen in np.array_split(alike, 1 + len(alike) * both.max() // _WORDS_PER_GATHER):
+                left, right = (
+                    _fold(sliding_window_view(self._words, length)[self._starts[sets]], both.min())
+                    for sets, length in zip(pairs[:, chosen], both)
+                )
+                differences[chosen] = np.bitwise_count(left ^ right).sum(axis=1)
         return differences
 
 
 def _fold(bitmaps: np.ndarray, length: int) -> np.ndarray:
     if bitmaps.shape[-1] == length:
         return bitmaps
-    return np.bitwise_xor.reduce(bitmaps.reshape(*bitmaps.shape[:-1], -1, length), axis=-2)
+    return np.bitwise_xor.reduce(bitmaps.reshape(len(bitmaps), bitmaps.shape[1] // length, length), axis=1)
 
 
 def _parity_bitmaps(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -164,6 +174,17 @@ def _parity_bitmaps(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -
     return byte_strings(data, offsets // 8).cast(pa.binary())
 
 
+def _hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each text's distinct shingles, and the number of their text."""
+    shingles = _shingles(texts, width)
+    distinct = _first_of_each(tuple_numbers(shingles.owners, *shingles.columns))
+    word_hashes = np.append(spelling_hashes(shingles.vocabulary), np.uint64(0))
+    hashes = np.zeros(len(distinct), np.uint64)
+    for column in shingles.columns:
+        hashes = extend_hashes(hashes, word_hashes[column[distinct]])
+    return hashes, shingles.owners[distinct]
+
+
 def _shingles(texts: pa.Array, width: int) -> _Shingles:
     words = Words.of(texts, lower=True)
     # A short text is filled up with an id that no word has, which makes it exactly one shingle.

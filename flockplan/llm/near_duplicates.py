@@ -3,12 +3,14 @@
 1. Equal texts are merged into one node, which is sketched into one bucket per band.
 2. Each member of a bucket is compared with the bucket's first. That takes linear work and already joins
    most of any family of near copies, however large.
-3. Buckets that still hold several components are searched for the links between those, in tiles of
-   bounded size. Parity bitmaps rule out the pairs that can't be similar enough, and each node proposes only
-   its likeliest partners. This repeats with more partners until none was held back.
-
-So the components are those of all true links between texts that share a bucket, though pairs that are
-already connected are never looked at. Every link is confirmed on the full shingle sets.
+3. A bucket with many members outside its largest component is *crowded*, as happens with pages that share a
+   template. The texts of all such buckets are indexed once by their rarest shingles, and those lists replace them.
+4. Buckets and lists that still hold several components are searched for the links between those, in tiles of
+   bounded size. Sizes, positions and parity bitmaps rule out the pairs that can't be similar enough, and each node
+   proposes only its likeliest partners. Wherever one had more, this repeats with more.
+
+So the components have all true links between texts that share a bucket, though pairs that are already
+connected are never looked at. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.functions.names import spare_name
@@ -27,11 +29,18 @@ from flockplan.llm.batches import BATCH_BYTES, batch_ranges, batched_udf
 from flockplan.llm.components import connected_components
 from flockplan.llm.frames import filter_by_keys, store
 from flockplan.llm.minhash import ParityBitmaps, Similarity, Sketcher, are_linked
+from flockplan.llm.rare_shingles import rare_shingle_lists
+from flockplan.llm.words import offsets_of
 from flockplan.session import materialize
 
 _SKETCH = "struct<n_shingles: bigint, buckets: array<bigint>, parity: binary>"
+_MEMBER = ("bucket", "node", "rest", "indexed")
 _FIRST_PARTNERS = 4
 _PARTNER_GROWTH = 16
+# Comparing this many outsiders with a whole bucket costs about as much as indexing it.
+_CROWDED_OUTSIDERS = 64
+_PAIRS_PER_STEP = 1 << 17
+_PROPOSALS = "a bigint, b bigint, held_back_in bigint"
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), page_rows: int = 1024) -> DataFrame:
@@ -128,24 +137,33 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, page
     stars = members.where("node != leader").selectExpr("node AS a", "leader AS b").distinct()
     components = connected_components(_confirmed(materialize(stars), texts, similarity))
 
-    partners = _FIRST_PARTNERS
-    while True:
-        members = _unsettled(members, components)
-        if members.isEmpty():
-            return components
-        propose = partial(_propose, similarity.percent, partners)
-        proposals = materialize(
-            _tiles(members.join(involved.drop("digest"), "node"), page_rows)
-            .applyInArrow(lambda tile: propose(tile), "a bigint, b bigint, held_back boolean")
-            .groupBy("a", "b")
-            .agg(F.max("held_back").alias("held_back"))
-        )
-        links = _confirmed(proposals.select("a", "b"), texts, similarity)
+    def extended(components: DataFrame, members: DataFrame, partners: int) -> tuple[DataFrame, DataFrame]:
+        """The components after one search of unsettled ``members``, and the buckets in which more is to be found."""
+        tiles = _tiles(members.join(involved.drop("digest"), "node"), page_rows)
+        proposals = materialize(tiles.mapInArrow(partial(_propose, similarity.percent, partners), _PROPOSALS))
+        links = _confirmed(materialize(proposals.select("a", "b").distinct()), texts, similarity)
         if not links.isEmpty():
             components = connected_components(links.union(components.select("node", "component")))
-        if proposals.where("held_back").isEmpty():
-            return components
+        return components, proposals.where("held_back_in IS NOT NULL").selectExpr("held_back_in AS bucket").distinct()
+
+    members = _unsettled(members.selectExpr("bucket", "node", "bigint(NULL) AS rest", "true AS indexed"), components)
+    crowded = members.where(f"outsiders > {_CROWDED_OUTSIDERS}")
+    if not crowded.isEmpty():
+        crowd = filter_by_keys(texts, materialize(crowded.select("node").distinct()), ["node"])
+        lists = materialize(rare_shingle_lists(crowd, similarity))
+        # As in the buckets, comparing everyone with one member is linear work that settles most long lists.
+        components, _ = extended(components, _unsettled(lists.withColumn("indexed", F.col("leads")), components), 1)
+        others = members.where(f"outsiders <= {_CROWDED_OUTSIDERS}")
+        members = _unsettled(others.select(*_MEMBER).union(lists.select(*_MEMBER)), components)
+
+    partners = _FIRST_PARTNERS
+    while not members.isEmpty():
+        components, unfinished = extended(components, members, partners)
+        if unfinished.isEmpty():
+            break
+        members = _unsettled(filter_by_keys(members, unfinished, ["bucket"]), components)
         partners *= _PARTNER_GROWTH
+    return components
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -168,64 +186,94 @@ def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets with several components.
+    """The members of buckets with several components. Only pairs of which one is ``indexed`` need comparing.
 
-    ``side`` is the member's component, or -1 for the bucket's largest. ``members`` counts the whole bucket,
-    and ``askers`` those outside the largest component.
+    ``side`` is the member's component, or -1 for the bucket's largest. That has ``insiders`` members and all others
+    have ``outsiders``, of which ``indexed_insiders`` and ``indexed_outsiders`` are indexed.
     """
     placed = materialize(
-        members.select("bucket", "node")
+        members.select(*_MEMBER)
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     buckets = materialize(
         placed.groupBy("bucket", "component")
-        .count()
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(indexed) AS listed"))
         .groupBy("bucket")
-        .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"))
-        .where("members > largest.count")
+        .agg(
+            F.expr("sum(size) AS size"),
+            F.expr("sum(listed) AS listed"),
+            F.expr("max(struct(size, component, listed)) AS top"),
+        )
+        .where("size > top.size")
     )
     return materialize(
         placed.join(buckets, "bucket").selectExpr(
-            "bucket",
-            "node",
-            "IF(component = largest.component, -1, component) AS side",
-            "members",
-            "members - largest.count AS askers",
+            *_MEMBER,
+            "IF(component = top.component, -1, component) AS side",
+            "top.size AS insiders",
+            "top.listed AS indexed_insiders",
+            "size - top.size AS outsiders",
+            "listed - top.listed AS indexed_outsiders",
         )
     )
 
 
-def _tiles(members: DataFrame, page_rows: int) -> GroupedData:
-    """Bring each page of a bucket's askers together with each page of all its members.
+def _tiles(members: DataFrame, page_rows: int) -> DataFrame:
+    """Rows of a ``bucket`` and some of its ``members``: a page of those that ask and a page of those that answer.
 
-    The largest component never asks, so a huge family with a few outsiders takes linear work.
+    All outsiders ask the indexed members, and the indexed outsiders also ask the other insiders. The largest component
+    never asks, so a huge family with a few outsiders takes linear work.
     """
-    paged = members.selectExpr(
-        "*", f"int(ceil(askers / {page_rows:d})) AS asker_pages", f"int(ceil(members / {page_rows:d})) AS member_pages"
+
+    def copies(meeting: int, asks: bool, takes_part: str, own_count: str, other_count: str) -> str:
+        own = f"pmod(xxhash64(node), ceil(({own_count}) / {page_rows:d}))"
+        tile = f"array({meeting}, {own}, page)" if asks else f"array({meeting}, page, {own})"
+        pages = f"sequence(0, ({other_count} - 1) div {page_rows:d})"
+        visits = f"transform({pages}, page -> struct({tile} AS tile, {asks} AS asks))"
+        return f"IF({takes_part} AND {other_count} > 0, {visits}, array())"
+
+    other_insiders = "insiders - indexed_insiders"
+    roles = (
+        copies(0, True, "side >= 0", "outsiders", "indexed_insiders + indexed_outsiders"),
+        copies(0, False, "indexed", "indexed_insiders + indexed_outsiders", "outsiders"),
+        copies(1, True, "side >= 0 AND indexed", "indexed_outsiders", other_insiders),
+        copies(1, False, "side < 0 AND NOT indexed", other_insiders, "indexed_outsiders"),
     )
-    as_member = """transform(sequence(0, asker_pages - 1), page -> named_struct(
-        'asker_page', page, 'member_page', int(pmod(xxhash64(node), member_pages)), 'asks', false))"""
-    as_asker = """transform(sequence(0, member_pages - 1), page -> named_struct(
-        'asker_page', int(pmod(xxhash64(node), asker_pages)), 'member_page', page, 'asks', true))"""
-    copies = f"inline(concat({as_member}, IF(side < 0, array(), {as_asker})))"
-    tiles = paged.selectExpr("bucket", "node", "side", "n_shingles", "parity", copies)
-    return tiles.groupBy("bucket", "asker_page", "member_page")
-
-
-def _propose(percent: int, partners: int, tile: pa.Table) -> pa.Table:
-    """For each asker, its likeliest ``partners`` on a smaller side, and whether it has further possible ones."""
-    nodes, sides, sizes, asks = (tile[name].to_numpy() for name in ("node", "side", "n_shingles", "asks"))
-    bitmaps, members = ParityBitmaps(tile["parity"]), np.flatnonzero(~asks)
-    proposals = {"a": [], "b": [], "held_back": []}
-    for asker in np.flatnonzero(asks):
-        others = members[sides[members] < sides[asker]]
-        differences = np.maximum(bitmaps.least_differences(asker, others), np.abs(sizes[others] - sizes[asker]))
-        total = sizes[others] + sizes[asker]
-        # Sets of these sizes that differ in d shingles have the similarity (total - d) / (total + d).
-        possible = np.flatnonzero(100 * (total - differences) >= percent * (total + differences))
-        likeliest = possible[np.argsort(differences[possible] / total[possible])[:partners]]
-        proposals["a"] += [nodes[asker]] * len(likeliest)
-        proposals["b"] += nodes[others[likeliest]].tolist()
-        proposals["held_back"] += [len(possible) > partners] * len(likeliest)
-    return pa.table(proposals, pa.schema({"a": pa.int64(), "b": pa.int64(), "held_back": pa.bool_()}))
+    member = "struct(node, side, indexed, asks, n_shingles, coalesce(rest, n_shingles) AS rest, parity)"
+    dealt = members.selectExpr("*", f"inline(concat({', '.join(roles)}))")
+    return dealt.groupBy("bucket", "tile").agg(F.expr(f"collect_list({member}) AS members")).drop("tile")
+
+
+def _propose(percent: int, partners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each asker of each tile its likeliest ``partners``, and the bucket if it has further possible ones there."""
+    for tiles in batches:
+        members, tile = tiles["members"].flatten(), tiles["members"].value_parent_indices().to_numpy()
+        *columns, parity = members.flatten()
+        nodes, sides, indexed, asks, sizes, rests = (column.to_numpy(zero_copy_only=False) for column in columns)
+        bitmaps, buckets = ParityBitmaps(parity), tiles["bucket"].to_numpy()[tile]
+        for asker, other in _meetings(tile, asks):
+            # Two indexed outsiders meet twice. A link needs more shared shingles than may be left in either set.
+            new = np.where(indexed[asker], sides[other] < sides[asker], sides[other] != sides[asker])
+            new &= (100 + percent) * np.minimum(rests[asker], rests[other]) >= percent * (sizes[asker] + sizes[other])
+            asker, other = asker[new], other[new]
+            # Sets of these sizes that differ in d shingles have the similarity (total - d) / (total + d).
+            differences, total = bitmaps.least_differences(asker, other), sizes[asker] + sizes[other]
+            possible = np.flatnonzero(100 * (total - differences) >= percent * (total + differences))
+            possible = possible[np.lexsort((differences[possible] / total[possible], asker[possible]))]
+            asker, other = asker[possible], other[possible]
+            first, end = np.searchsorted(asker, asker), np.searchsorted(asker, asker, "right")
+            held_back_in = pa.array(buckets[asker], mask=end - first <= partners)
+            proposals = pa.record_batch({"a": nodes[asker], "b": nodes[other], "held_back_in": held_back_in})
+            yield proposals.filter(np.arange(len(asker)) - first < partners)
+
+
+def _meetings(tile: np.ndarray, asks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair the rows that ask with the others of their tile, a bounded number of askers at a time."""
+    askers, answering = np.flatnonzero(asks), np.flatnonzero(~asks)
+    starts = np.searchsorted(tile[answering], tile[askers])
+    counts = np.searchsorted(tile[answering], tile[askers], "right") - starts
+    for some in batch_ranges(counts, _PAIRS_PER_STEP):
+        offsets = offsets_of(counts[some])
+        places = np.arange(offsets[-1]) + np.repeat(starts[some] - offsets[:-1], counts[some])
+        yield np.repeat(askers[some], counts[some]), answering[places]

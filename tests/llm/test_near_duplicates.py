@@ -9,6 +9,8 @@ from flockplan.llm import components, frames, near_duplicates, queries, queries_
 from flockplan.llm.components import connected_components
 from flockplan.llm.minhash import ParityBitmaps, Similarity, Sketcher, are_linked
 from flockplan.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from flockplan.llm.rare_shingles import rare_shingle_lists
+from flockplan.operators import skew
 from flockplan.session import small_table
 from tests.helpers import bag
 from tests.llm.samples import in_order, run_sql, some_words, texts_table, words_of
@@ -40,8 +42,11 @@ def test_the_query_equals_its_sql(spark, corpus_dir):
     assert result.columns == columns and bag(result) == bag(expected)
 
 
-@pytest.mark.parametrize(("width", "page_rows", "broadcast_keys"), [(2, 16, 0), (5, 1024, 10**6)])
-def test_families_around_the_threshold_equal_brute_force(spark, monkeypatch, width, page_rows, broadcast_keys):
+@pytest.mark.parametrize(
+    ("width", "page_rows", "broadcast_keys", "crowded"), [(2, 16, 0, 10**6), (5, 1024, 10**6, 20), (2, 4, 10**6, 0)]
+)
+def test_families_around_the_threshold_equal_brute_force(spark, monkeypatch, width, page_rows, broadcast_keys, crowded):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_OUTSIDERS", crowded)
     for module in (frames, components):
         monkeypatch.setattr(module, "BROADCAST_KEYS", broadcast_keys)
     monkeypatch.setattr(near_duplicates, "_FIRST_PARTNERS", 1)
@@ -62,6 +67,43 @@ def test_families_around_the_threshold_equal_brute_force(spark, monkeypatch, wid
     assert [(row.n_shingles, row.component_id) for row in rows] == list(zip(map(len, sets), expected))
 
 
+def template_pages(rng, own_words):
+    template = some_words(rng, 170)
+    return [" ".join(template + some_words(rng, count)) for count in own_words]
+
+
+def test_every_link_meets_in_a_list_of_rare_shingles(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    rng = random.Random(4)
+    texts = [" ".join(rng.sample("abcdefghijklmn", rng.randint(4, 12))) for _ in range(300)]
+    lists = [{} for _ in texts]
+    for row in rare_shingle_lists(texts_table(spark, texts).toDF("node", "text"), Similarity(1)).collect():
+        lists[row.node][row.bucket] = row
+    sets = [shingle_set(text, 1) for text in texts]
+    pairs = itertools.combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(links) > 300
+    for a, b in links:
+        meetings = [(lists[a][bucket], lists[b][bucket]) for bucket in lists[a].keys() & lists[b].keys()]
+        assert any((x.indexed or y.indexed) and min(x.rest, y.rest) >= len(sets[a] & sets[b]) for x, y in meetings)
+
+
+def test_pages_that_only_share_a_template_are_hardly_compared(spark, monkeypatch):
+    compared, deal = [], near_duplicates._tiles
+
+    def counted(members, page_rows):
+        tiles, askers = deal(members, page_rows), "size(filter(members.asks, asks -> asks))"
+        compared.append(tiles.selectExpr(f"coalesce(sum({askers} * (size(members) - {askers})), 0)").first()[0])
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    # Pages with 30 words of their own are linked with those that have 5, but those with 40 are with none.
+    own_words = [40] * 5000 + [30] * 2997 + [5] * 3
+    docs = texts_table(spark, template_pages(random.Random(5), own_words))
+    assert [row.component_id for row in in_order(near_duplicate_groups(docs))] == [*range(5000), *[5000] * 3000]
+    assert sum(compared) < 3 * len(own_words)
+
+
 def test_the_threshold_is_inclusive():
     left = pa.array(["a b c d", "a b c d e f g", "", "A"])
     right = pa.array(["a b c d e", "a b c d e f g h i", " ", "a"])

@@ -86,9 +86,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The one folder that holds all intermediate tables of this application, and may go once it has ended."""
+    return f"{shared_folder(spark)}/flockplan/{spark.sparkContext.applicationId}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/flockplan/{purpose}-{uuid.uuid4().hex}"
+    """A path inside the :func:`run_folder` that nothing has used before."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ def session_like(master: str, settings: dict[str, str]) -> MagicMock:
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder():
     cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    cluster.sparkContext.applicationId = "app-7"
     first, second = work_folder(cluster, "job"), work_folder(cluster, "job")
     assert first != second
-    assert first.startswith("hdfs:///shared/flockplan/job-")
+    assert first.startswith("hdfs:///shared/flockplan/app-7/job-")
     cluster.sparkContext.setCheckpointDir.assert_called_with("hdfs:///shared/")
 
 

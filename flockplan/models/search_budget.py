@@ -1,10 +1,10 @@
 """Spending a fixed amount of search where it lowers cost the most.
 
-Groups are sorted into *kinds* by size. Every group makes one short trial search, with a population that is
-dealt to it by hash. The trials show how far above its exact minimum a group of each kind ends under each
-*effort*: a population, a number of restarts and a number of generations. What the trials leave of the budget
-is shared out between the kinds, and all groups are searched accordingly. A group keeps the result of its
-trial unless the search beats it.
+Groups are sorted into *kinds* by size. Every group makes one short trial, which a hash deals to it: a population,
+and either one search or two of half the length. The trials show how far the cost of a group of each kind falls
+under each *effort*: a population, a number of restarts and a number of generations. Only differences within a group
+are compared, so no group has to be solved to learn that. What the trials leave of the budget is shared out between
+the kinds, and all groups are searched accordingly. A group keeps the result of its trial unless the search beats it.
 
 Work is counted in evaluations of one traveller's flights: population x restarts x generations x members.
 """
@@ -15,15 +15,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import starmap
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockplan.operators.problems import SOLVER_INPUT
 from flockplan.operators.search import multi_start_search, trace_search, travel_cost
-from flockplan.operators.solving import exact_optimum
-from flockplan.session import materialize, small_table
+from flockplan.session import small_table
 from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, SearchSettings, TripRules
 
 # A group's kind is its size, raised to the next power of two. There are at most 32 kinds.
@@ -51,50 +50,65 @@ def run_trials(
     settings: SearchSettings = DEFAULT_SEARCH,
     rules: TripRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Search every one of the stored ``problems`` once, looking at it after a quarter, half and all of the trial.
+    """Make the trial of each of the stored ``problems``, looking at its start and after a quarter, half and all of it.
 
-    Returns ``group_id, group_size, size_up_to, population, generations, genes, cost, excess`` for each look.
+    Returns ``group_id, run_no, group_size, size_up_to, population, genes, cost, generations`` for each look.
     """
-    if trials.work < 4 * max(trials.populations):
-        raise ValueError("a trial must have work enough for four generations of every population")
-    solved = exact_optimum(problems, rules, keep=SOLVER_INPUT).withColumnRenamed("cost", "min_cost")
-    lot = f"pmod(xxhash64({settings.seed:d}L, group_id), {len(trials.populations)}) AS lot"
-    dealt = materialize(solved.selectExpr("group_id", *SOLVER_INPUT, "min_cost", KIND, lot))
-
-    def traces(lot: int, population: int) -> DataFrame:
-        own = dealt.where(f"lot = {lot:d}").withColumn("population", F.lit(population))
-        looks = [trials.work // population // part for part in (4, 2, 1)]
+    if trials.work < 8 * max(trials.populations):
+        raise ValueError("a trial must have work enough for eight generations of every population")
+    lots = list(product(trials.populations, (1, 2)))
+    drawn = f"pmod(xxhash64({settings.seed:d}L, group_id), {len(lots)}) AS lot"
+    dealt = problems.selectExpr("group_id", *SOLVER_INPUT, KIND, drawn)
+
+    def traces(lot: int, plan: tuple[int, int]) -> DataFrame:
+        population, runs = plan
+        # The runs are numbered below 0, so that they draw other numbers than the searches that follow.
+        own = dealt.where(f"lot = {lot:d}").selectExpr(
+            "*", f"{population:d} AS population", f"explode(sequence({-runs}, -1)) AS run_no"
+        )
+        looks = [1, *(trials.work // population // part for part in (4, 2, 1) if part >= runs)]
         own_settings = replace(settings, population=population, patience=None)
-        keep = ("group_size", "size_up_to", "population", "min_cost")
-        return trace_search(own, travel_cost(rules), looks, own_settings, keep=keep)
+        keep = ("group_size", "size_up_to", "population")
+        return trace_search(own, travel_cost(rules), looks, own_settings, ("group_id", "run_no"), keep)
 
-    return reduce(DataFrame.union, starmap(traces, enumerate(trials.populations))).selectExpr(
-        "* EXCEPT (generation, min_cost)", "generation AS generations", "cost - min_cost AS excess"
-    )
+    looked = reduce(DataFrame.union, starmap(traces, enumerate(lots)))
+    return looked.selectExpr("* EXCEPT (generation)", "generation AS generations")
 
 
 def judge_efforts(looks: DataFrame, trials: Trials = Trials()) -> DataFrame:
-    """From the trials, a group's ``expected_excess`` for each ``size_up_to, population, restarts, generations``.
+    """From the trials, a group's ``expected_fall`` in cost for each ``size_up_to, population, restarts, generations``.
 
-    Two kinds of effort exceed a trial and are extrapolated. Twice or three times its generations are taken to
-    carry on the slowing gains of its last two doublings. For restarts, the excess of one search is taken to
-    have a Weibull distribution with the observed spread, under which the best of several has a known mean.
+    It counts from the random start of the smallest population. Two things are observed: the *gain* of a search from
+    one look to the next, and the *luck* of taking the better of two searches. Their luck at the start is what twice the
+    population is worth. More than two restarts bring luck like further draws from a normal distribution, and twice or
+    three times a trial's generations are taken to carry on the slowing gains of its last two doublings.
     """
-    observed = looks.groupBy("size_up_to", "population", "generations").agg(
-        F.expr("avg(excess / group_size) AS mean"),
-        F.expr("coalesce(try_divide(stddev(excess / group_size), avg(excess / group_size)), 0) AS spread"),
-        F.expr("sum(group_size) AS travellers"),
-        F.expr("count(*) AS groups"),
+    gain = "lag(cost) OVER (PARTITION BY group_id, run_no ORDER BY generations) - cost AS gain"
+    effort = ("size_up_to", "population", "generations")
+    observed = (
+        looks.selectExpr("*", gain)
+        .groupBy("group_id", "group_size", *effort)
+        .agg(F.expr("avg(gain) AS gain"), F.expr("IF(count(*) > 1, avg(cost) - min(cost), NULL) AS luck"))
+        .groupBy(*effort)
+        .agg(
+            F.expr("coalesce(avg(gain / group_size), 0) AS gain"),
+            F.expr("avg(luck / group_size) AS luck"),
+            F.expr("sum(IF(generations = 1, group_size, 0)) AS travellers"),
+            F.expr("count_if(generations = 1) AS groups"),
+        )
     )
-    along = "OVER (PARTITION BY size_up_to, population ORDER BY generations)"
+    in_kind, along = "OVER (PARTITION BY size_up_to)", "OVER (PARTITION BY size_up_to, population ORDER BY generations)"
+    doublings = f"log2(population / {min(trials.populations):d})"
     curves = observed.selectExpr(
-        "*",
-        "sum(travellers) OVER (PARTITION BY size_up_to) / sum(groups) OVER (PARTITION BY size_up_to) AS mean_size",
-        f"lag(mean) {along} - mean AS gain",
-        f"lag(mean, 2) {along} - lag(mean) {along} AS earlier_gain",
-        f"lead(mean) {along} IS NULL AS is_last",
+        *effort,
+        "gain",
+        f"sum(travellers) {in_kind} / sum(groups) {in_kind} AS mean_size",
+        f"{doublings} * coalesce(avg(IF(generations = 1, luck, NULL)) {in_kind}, 0) + sum(gain) {along} AS fall",
+        f"coalesce(last(luck, true) {along}, 0) AS luck",
+        f"lag(gain) {along} AS earlier_gain",
+        f"lead(gain) {along} IS NULL AS is_last",
     )
-    next_gain = "coalesce(least(gain * least(try_divide(gain, earlier_gain), 1), mean / 3), 0)"
+    next_gain = "coalesce(gain * least(try_divide(gain, earlier_gain), 1), 0)"
     return (
         curves.selectExpr("*", "explode(IF(is_last, array(1, 2, 3), array(1))) AS stretch")
         .selectExpr("*", f"explode(sequence(1, {trials.max_restarts:d})) AS restarts")
@@ -103,7 +117,7 @@ def judge_efforts(looks: DataFrame, trials: Trials = Trials()) -> DataFrame:
             "population",
             "restarts",
             "stretch * generations AS generations",
-            f"mean_size * (mean - log2(stretch) * {next_gain}) * pow(restarts, -pow(spread, 1.086)) AS expected_excess",
+            f"mean_size * (fall + log2(stretch) * {next_gain} + luck * pow(log2(restarts), 0.85)) AS expected_fall",
         )
     )
 
@@ -117,7 +131,7 @@ def share_budget(outcomes: DataFrame, problems: DataFrame, evaluations_per_trave
     by_kind = problems.groupBy(F.expr(KIND))
     kinds = by_kind.agg(F.expr("count(*) AS groups"), F.expr("sum(group_size) AS travellers")).collect()
     efforts = defaultdict(list)
-    for outcome in sorted(outcomes.collect(), key=lambda row: (_work(row), row.expected_excess, row)):
+    for outcome in sorted(outcomes.collect(), key=lambda row: (_work(row), -row.expected_fall, row)):
         efforts[outcome.size_up_to].append(outcome)
     if untried := sorted(kind.size_up_to for kind in kinds if kind.size_up_to not in efforts):
         raise ValueError(f"there are no trials for groups of sizes up to {untried}")
@@ -128,10 +142,10 @@ def share_budget(outcomes: DataFrame, problems: DataFrame, evaluations_per_trave
         raise ValueError("the budget doesn't cover even the least effort that was tried")
     while True:
         changes = [
-            (kind.groups * (now.expected_excess - effort.expected_excess) / extra, extra, kind, effort)
+            (kind.groups * (effort.expected_fall - now.expected_fall) / extra, extra, kind, effort)
             for kind, now in chosen.items()
             for effort in efforts[kind.size_up_to]
-            if effort.expected_excess < now.expected_excess
+            if effort.expected_fall > now.expected_fall
             and 0 < (extra := kind.travellers * (_work(effort) - _work(now))) <= left
         ]
         if not changes:
@@ -160,10 +174,11 @@ def with_trials(searched: DataFrame, looks: DataFrame) -> DataFrame:
 
     ``evaluations`` then counts both searches, and ``trial_evaluations`` the trial alone.
     """
-    tried = looks.groupBy("group_id").agg(
-        F.expr("max(bigint(group_size) * population * generations) AS trial_evaluations"),
+    runs = looks.groupBy("group_id", "run_no").agg(
+        F.expr("max(bigint(group_size) * population * generations) AS evaluations"),
         F.expr("min(struct(cost, genes)) AS trial"),
     )
+    tried = runs.groupBy("group_id").agg(F.expr("sum(evaluations) AS trial_evaluations"), F.expr("min(trial) AS trial"))
     compared = searched.join(tried, "group_id").withColumn("best", F.expr("least(struct(cost, genes), trial)"))
     return compared.selectExpr(
         "* EXCEPT (evaluations, genes, cost, trial, best)",

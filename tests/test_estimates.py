@@ -91,9 +91,9 @@ def test_saved_cost_models_quote_new_groups_and_hold_out_their_fold(spark, sampl
 
 
 def test_the_budget_goes_where_it_saves_the_most(spark):
-    efforts = [(2, 10, 1, 1, 9.0), (2, 10, 1, 5, 8.0), (8, 10, 1, 1, 900.0), (8, 10, 1, 5, 500.0), (8, 10, 2, 5, 490.0)]
+    efforts = [(2, 10, 1, 1, 0.0), (2, 10, 1, 5, 1.0), (8, 10, 1, 1, 0.0), (8, 10, 1, 5, 400.0), (8, 10, 2, 5, 410.0)]
     outcomes = small_table(
-        spark, efforts, "size_up_to bigint, population int, restarts int, generations int, expected_excess double"
+        spark, efforts, "size_up_to bigint, population int, restarts int, generations int, expected_fall double"
     )
     problems = small_table(spark, [[2], [8]], "group_size int")
 
@@ -107,15 +107,19 @@ def test_the_budget_goes_where_it_saves_the_most(spark):
 
 def test_every_group_makes_one_trial_and_informs_the_policy(sample, sample_trips):
     looks = materialize(run_trials(sample.problems))
-    rows, excess = looks.collect(), defaultdict(list)
-    assert sorted(row.group_id for row in rows) == sorted([*sample_trips] * 3)
-    assert len({(row.group_id, row.population) for row in rows}) == len(sample_trips)
-    for row in rows:
-        excess[row.size_up_to, row.population, 1, row.generations].append(row.excess / row.group_size)
-    judged = {effort[:4]: effort.expected_excess for effort in judge_efforts(looks).collect()}
-    for effort, shares in excess.items():
-        size = statistics.fmean(row.group_size for row in rows if row.size_up_to == effort[0])
-        assert judged[effort] == pytest.approx(size * statistics.fmean(shares))
+    costs = defaultdict(dict)
+    for row in looks.collect():
+        costs[row.group_id, row.group_size, row.size_up_to, row.population][row.run_no, row.generations] = row.cost
+    assert sorted(group_id for group_id, *_ in costs) == sorted(sample_trips)
+
+    sizes = [size for _, size, kind, _ in costs if kind == 8]
+    dealt = [(size, seen) for (_, size, *lot), seen in costs.items() if lot == [8, 25]]
+    gain = statistics.fmean((seen[-1, 10] - seen[-1, 20]) / size for size, seen in dealt if (-1, 20) in seen)
+    luck = statistics.fmean(abs(seen[-1, 10] - seen[-2, 10]) / 2 / size for size, seen in dealt if (-2, 10) in seen)
+    judged = {effort[:4]: effort.expected_fall / statistics.fmean(sizes) for effort in judge_efforts(looks).collect()}
+    assert judged[8, 25, 1, 20] - judged[8, 25, 1, 10] == pytest.approx(gain)
+    assert judged[8, 25, 2, 10] - judged[8, 25, 1, 10] == pytest.approx(luck)
+    assert 0 == judged[8, 10, 1, 1] < judged[8, 20, 1, 1] < judged[8, 50, 1, 1]
 
 
 def test_a_learned_policy_keeps_to_its_budget_and_beats_spending_it_blindly(spark, sample, sample_dir, sample_trips):
@@ -124,7 +128,9 @@ def test_a_learned_policy_keeps_to_its_budget_and_beats_spending_it_blindly(spar
     assert all(row.cost == sample_trips[row.group_id].cost(parse_genes(row.genes)) for row in rows)
     for row in rows:
         final = row.group_size * row.population * row.restarts * row.generations
-        assert row.evaluations - final == row.trial_evaluations == row.group_size * Trials().work
+        assert row.evaluations - final == row.trial_evaluations
+        # Two searches with a population of 20 have an odd generation left over.
+        assert row.trial_evaluations / row.group_size in (Trials().work, Trials().work - 20)
     assert sum(row.evaluations for row in rows) <= learning.SEARCH_BUDGET * sum(row.group_size for row in rows)
     blind = optimize_groups(sample.problems, travel_cost(), SearchSettings(generations=learning.SEARCH_BUDGET // 50))
     assert sum(row.cost for row in rows) < blind.agg(F.sum("cost")).first()[0]

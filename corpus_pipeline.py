@@ -1,6 +1,8 @@
 """From raw documents to a mixed and tokenised training corpus.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of their input.
+Every stage reads texts whole, however long they are, and gives no rows for an empty table. Further columns pass
+through unchanged, whatever they are called, except for those that a stage says it sets.
 """
 
 from __future__ import annotations
@@ -21,27 +23,43 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents in which one language has half of the words, and set ``lang`` to it.
 
     The languages are learned from the documents that have a ``lang``. Texts that are null or have no letter go.
+    Repeated rows share their fate, and a tie between two languages goes to the first in sorted order.
     """
     return keep_identified(docs, fit_language_tagger(docs))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that aren't prose, and drop the documents that are short, repetitive or lose too much."""
+    """Cut the lines that aren't prose, and drop the documents that are short, repetitive or lose too much.
+
+    ``text`` and ``n_chars`` are set to what is left. Null and empty texts go, and repeated rows share their fate.
+    """
     return keep_clean(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose five-word shingles are 80% alike."""
+    """Keep the document with the smallest id of each group whose five-word shingles are 80% alike.
+
+    A repeated row stays once, and a null id stays only if its group has no other. Null and empty texts are like no
+    other text, so they stay once for each id.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each source to its standard target, in shuffled order. A document drawn twice is there twice."""
+    """Draw each source to its standard target, in shuffled order. A document drawn twice is there twice.
+
+    Null is a source like any other, and null or empty texts are never drawn. Repeated rows are drawn together, and
+    each of them counts towards the target.
+    """
     return mix_sources(docs, standard_targets(docs), position_columns=False)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each ``text`` by its SentencePiece ``ids``, with ``n_tokens`` and the check ``round_trip``."""
+    """Replace each ``text`` by its SentencePiece ``ids``, with ``n_tokens`` and the check ``round_trip``.
+
+    These three replace any columns of the same names. Every row stays, also a repeated one. A null text has null ids,
+    and an empty one has none.
+    """
     return encode_pieces(docs, standard_piece_model(), verify=True).drop("text")
 
 

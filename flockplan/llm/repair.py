@@ -53,9 +53,10 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), page_
     search = batched_udf(partial(_search_pages, costs), _ROUTES)
     pages = store(_pages(turns, page_rows).withColumn("routes", search("shape")).drop("shape"), "conversation-pages")
 
+    route_costs = "transform(routes, route -> array(route.entry, route.exit, route.cost)) AS costs"
     breaks = (
         pages.where("NOT whole")
-        .selectExpr("conv_id", "page", "transform(routes, route -> array(route.entry, route.exit, route.cost)) AS costs")
+        .selectExpr("conv_id", "page", route_costs)
         .groupBy("conv_id")
         .applyInArrow(_choose_routes, pages.selectExpr("conv_id", "page", "0L AS choice").schema.toNullable())
     )
@@ -153,7 +154,8 @@ def _pages(turns: DataFrame, page_rows: int) -> DataFrame:
                  THEN 'duplicate'
              WHEN {_LAST_MARK} NOT IN ('.', '!', '?') THEN 'truncated' END AS fault"""
     role = "IF(left(row.role, 1) IN ('s', 'u', 'a'), left(row.role, 1), 'o')"
-    letter = f"CASE WHEN row.fault IS NULL THEN {role} WHEN row.fault = 'truncated' THEN upper({role}) ELSE '{DOOMED}' END"
+    letter = f"""
+        CASE WHEN row.fault IS NULL THEN {role} WHEN row.fault = 'truncated' THEN upper({role}) ELSE '{DOOMED}' END"""
     return (
         compared.selectExpr("*", rivals)
         .selectExpr("*", fault)

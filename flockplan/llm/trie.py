@@ -105,9 +105,9 @@ def _segments(turns: DataFrame, conversations: DataFrame | None, tokens: str, se
     # Stored, because the numbering reads its input twice, and the texts are to be read once.
     digested = store(digested, "trie-turns")
     numbered = with_preceding(digested, ["conv_id"], ["turn", "role", "digest"], {"place": ROW_NUMBER}, "n_turns")
-    halves = {"high": 1, "low": 17}
+    halves = [f"xxhash64(substr(digest, {at}, 16), place) AS {half}" for half, at in (("high", 1), ("low", 17))]
     segments = (
-        numbered.selectExpr("*", *(f"xxhash64(substr(digest, {at}, 16), place) AS {half}" for half, at in halves.items()))
+        numbered.selectExpr("*", *halves)
         .groupBy("conv_id", "n_turns", F.expr(f"place - place % {segment_turns:d} AS depth"))
         .agg(
             F.expr("sort_array(collect_list(struct(place, array(high, low, size) AS step))).step AS steps"),

@@ -30,7 +30,9 @@ def test_the_query_equals_brute_force(spark, data_root):
 @pytest.mark.parametrize(("largest", "lists", "k"), [(1, 2, 4), (40, 9, 400), (10**6, 3, 4), (3 * 10**9, 1, 4)])
 def test_ties_negative_and_huge_scores_are_exact_in_any_shard_and_block(spark, largest, lists, k):
     rng = random.Random(largest)
-    vectors = {vec_id: [rng.randint(-largest, largest) for _ in range(rng.choice([0, 5, 6, 6]))] for vec_id in range(200)}
+    vectors = {
+        vec_id: [rng.randint(-largest, largest) for _ in range(rng.choice([0, 5, 6, 6]))] for vec_id in range(200)
+    }
     vectors |= dict.fromkeys(range(-100, 0), [largest] * 7)
     table = small_table(spark, vectors.items(), INTEGER_VECTORS).repartition(3)
     found = exact_top_k(table, table.where("vec_id % 7 = 0"), k, lists, block_bytes=2000)
@@ -50,7 +52,8 @@ def test_odd_rows_and_clashing_columns(spark):
     usable = [(1, [1.0, -0.001]), (2, [0.5, 1.0]), (2, [0.5, 1.0]), (3, [-1.0]), (3, [0.25, 0.0, 9.0]), (4, [0.0, 0.0])]
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1e30, 1.0]]
     rows = [*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=10)]
-    table = small_table(spark, rows, "vec_id bigint, embedding array<float>").selectExpr("*", "1 AS number", "2 AS rank")
+    table = small_table(spark, rows, "vec_id bigint, embedding array<float>")
+    table = table.selectExpr("*", "1 AS number", "2 AS rank")
     table = table.withColumn("embedding", quantize("embedding", scale=4))
     assert bag(exact_top_k(table, table.where("vec_id != 2"), k=2)) == bag(
         [(1, 1, 2, 4), (1, 2, 3, 4), (3, 1, 4, 0), (3, 2, 2, -8), (4, 1, 1, 0), (4, 2, 2, 0)]

@@ -22,7 +22,8 @@ def test_nodes_equal_their_definition_however_shards_are_cut(spark, segment_turn
         opening = rng.choice([[], *paths.values()])[: rng.randrange(14)]
         paths[conv_id] = opening + rng.choices(said, [5, 2, 1, 1], k=rng.randrange(5))
     rows = [(conv_id, 3 * turn, *row) for conv_id, path in paths.items() for turn, row in enumerate(path)]
-    turns, ids = small_table(spark, rng.sample(rows, len(rows)), TURNS), small_table(spark, zip(paths), "conv_id bigint")
+    turns = small_table(spark, rng.sample(rows, len(rows)), TURNS)
+    ids = small_table(spark, zip(paths), "conv_id bigint")
     trie = prefix_trie(turns, ids, segment_turns=segment_turns, shard_turns=shard_turns)
     assert described(trie) == bag(trie_nodes(paths))
     ends = trie.ends.join(trie.nodes.select(*NODE, "depth"), NODE).select("conv_id", "depth")

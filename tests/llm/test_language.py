@@ -2,6 +2,7 @@ import itertools
 import math
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from flockplan.llm.learning import by_step
 from flockplan.llm.words import offsets_of
 from flockplan.session import small_table
 from tests.helpers import bag
+from tests.llm.plain_features import ngram_buckets
 from tests.llm.samples import SYLLABLES, in_order, prose, some_words, texts_table
 
 
@@ -43,6 +45,31 @@ def test_forward_backward_equals_summing_over_all_paths():
     assert np.allclose(found[0], marginals[order]) and np.allclose(found[1], flows)
 
 
+def test_predictions_equal_summing_over_all_labellings(spark, tagger):
+    lexicon = dict(zip(tagger.lexicon.to_pylist(), tagger.lexicon_features))
+
+    def plain_prediction(text):
+        words = list(filter(None, ("".join(filter(str.isalpha, word.lower())) for word in text.split())))
+        fits = [tagger.weights[[lexicon.get(word, 0), *ngram_buckets(word, range(1, 5), 1 << 16)]] for word in words]
+        shares = np.zeros(len(tagger.languages))
+        for path in itertools.product(range(len(shares)), repeat=len(words)):
+            total = sum(fit[:, label].sum(dtype=float) for fit, label in zip(fits, path))
+            np.add.at(shares, [*path], math.exp(total + sum(map(tagger.transitions.item, itertools.pairwise(path)))))
+        return tagger.languages[shares.argmax()], pytest.approx(shares.max() / shares.sum(), abs=1e-4)
+
+    rng = random.Random(3)
+    words = [*list(lexicon)[::5], "Tiel,", "42", *(word for lang in SYLLABLES for word in some_words(rng, 9, lang))]
+    texts = [" ".join(rng.sample(words, rng.randint(2, 5))) for _ in range(60)]
+    rows = in_order(identify_language(texts_table(spark, texts), tagger))
+    assert [(row.lang_pred, row.score) for row in rows] == list(map(plain_prediction, texts))
+
+
+def test_a_tie_goes_to_the_first_language(spark, tagger):
+    clueless = replace(tagger, weights=0 * tagger.weights, transitions=0 * tagger.transitions)
+    [row] = identify_language(texts_table(spark, ["any three words"]), clueless).collect()
+    assert (row.lang_pred, row.score) == ("east", pytest.approx(1 / 3))
+
+
 def test_code_switched_text_is_cut_where_it_switches(spark, tagger):
     rng = random.Random(1)
     words = [*some_words(rng, 30, "north"), *some_words(rng, 50, "south"), *some_words(rng, 20, "east")]

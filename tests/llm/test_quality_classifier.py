@@ -2,14 +2,15 @@ import random
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
+import xxhash
 
-from flockplan.llm import quality_classifier, queries
-from flockplan.llm.learning import softmax
+from flockplan.llm import queries
 from flockplan.llm.quality_classifier import classify_quality, fit_quality_classifier
 from flockplan.session import small_table
-from tests.llm.samples import ODD_TEXTS, in_order, prose, some_words, texts_table
+from tests.helpers import bag
+from tests.llm.plain_features import bucket, ngram_buckets
+from tests.llm.samples import ODD_TEXTS, in_order, prose, some_words, texts_table, words_of
 
 LABELS = "doc_id bigint, quality int"
 
@@ -38,11 +39,26 @@ def test_unseen_words_are_judged_by_their_parts(spark, model):
 
 
 def test_scores_equal_the_softmax_of_the_averaged_embeddings(spark, model):
+    def plain_score(text):
+        words, size, features = words_of(text), len(model.embeddings), []
+        for before, word in zip([None, *words], words):
+            token = "<same word>" if word == before else word
+            features += [bucket(xxhash.xxh3_64_intdigest(token.encode()), size), *ngram_buckets(token, (2, 3, 4), size)]
+        bad, good = np.exp(model.embeddings[features].sum(axis=0) / max(len(features), 1) @ model.output + model.bias)
+        return good / (bad + good)
+
     texts = [*ODD_TEXTS, "echo echo echo", prose(random.Random(1), 2)]
-    bags = quality_classifier._feature_bags(pa.array(texts), len(model.embeddings))
-    expected = [softmax(shares @ model.embeddings[rows] @ model.output + model.bias)[1] for rows, shares in bags]
     rows = in_order(classify_quality(texts_table(spark, texts), model))
-    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-5)
+    assert [row.score for row in rows] == pytest.approx(list(map(plain_score, texts)), abs=1e-5)
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, data_root, tmp_path):
+    folder = data_root / "sf0.001"
+    spark.read.parquet(f"{folder}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = "IF(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality) AS quality"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert bag(queries.predicted_quality(spark, str(tmp_path))) == bag(queries.predicted_quality(spark, str(folder)))
 
 
 def test_odd_rows_and_clashing_columns(spark, model):

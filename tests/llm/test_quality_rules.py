@@ -1,9 +1,11 @@
 import random
+from collections import Counter
+from itertools import pairwise
 
 from flockplan.llm import queries, queries_sql
-from flockplan.llm.quality_rules import LineRules, judge_lines, keep_clean
+from flockplan.llm.quality_rules import BOILERPLATE, LineRules, judge_lines, keep_clean
 from tests.helpers import bag
-from tests.llm.samples import in_order, plan_of, prose, run_sql, some_words, texts_table
+from tests.llm.samples import in_order, plan_of, prose, run_sql, some_words, texts_table, words_of
 
 # Junk lines made up for the tests, with the rules that each breaks.
 JUNK = {
@@ -16,6 +18,47 @@ JUNK = {
 }
 
 
+def broken_rules(line, earlier_lines):
+    words, marks = words_of(line), set("!?#*$%&@=~^+")
+    ends = [word for word in words if word.rstrip("\"'”’»)]").endswith(tuple(".!?…।؟")) or set(word) & set("。！？")]
+    noisy = sum(any(set(pair) <= marks for pair in pairwise(word)) for word in words)
+    stutters = sum(before == word for before, word in pairwise(words))
+    verdicts = {
+        "punctuation": words and (not ends or (noisy >= 2 and noisy > 0.3 * len(words))),
+        "navigation": sum(word in [*"|•·»›>/", "::", ">>"] for word in words) > 0.2 * len(words),
+        "boilerplate": (stutters >= 3 and stutters > 0.4 * len(words))
+        or (len(words) >= 3 and line in earlier_lines)
+        or (len(words) <= 25 and any(phrase in line.lower() for phrase in BOILERPLATE)),
+    }
+    return {rule for rule, broken in verdicts.items() if broken}
+
+
+def plain_verdict(text):
+    words, lines = words_of(text), (text or "").split("\n")
+    windows = list(zip(words, words[1:], words[2:]))
+    times = Counter(windows)
+    repeats = len({at + shift for at, window in enumerate(windows) if times[window] > 1 for shift in range(3)})
+    broken = [broken_rules(line, lines[:at]) for at, line in enumerate(lines)]
+    clean = "\n".join(line for line, rules in zip(lines, broken) if not rules)
+    letters, left = "".join(words), "".join(words_of(clean))
+    worded, failed = [line for line in lines if words_of(line)], len(words) < 50 or 2 * repeats > len(words)
+    return (
+        *(len(words), len(letters), sum(map(letters.count, "#*$%&|<>")), len(worded) - len(set(worded)), repeats),
+        *(failed, not failed and 2 * len(left) >= len(letters)),
+        *(sum(rule in rules for rules in broken) for rule in ("punctuation", "navigation", "boilerplate")),
+        *((len(letters) - len(left)) / max(len(letters), 1), None if text is None else clean),
+    )
+
+
+def test_verdicts_equal_plain_python(spark, corpus):
+    rng = random.Random(3)
+    parts = ["|", "::", "so", "so", "so", "on.", "(end.)", "终。x", "$$", "a!?", "Click here", "\n", "\n", "\t"]
+    lines = [*JUNK, "", *(prose(rng, 1) for _ in range(20)), *(" ".join(rng.choices(parts, k=12)) for _ in range(30))]
+    texts = [*(doc["text"] for doc in corpus), *("\n".join(rng.choices(lines, k=9)) for _ in range(300))]
+    rows = in_order(judge_lines(texts_table(spark, texts)))
+    assert [row[2:] for row in rows] == list(map(plain_verdict, texts))
+
+
 def test_statistics_equal_their_sql(spark, corpus_dir):
     columns, expected = run_sql(f"{corpus_dir}/documents.parquet", queries_sql.TEXT_STATISTICS)
     result = queries.line_quality(spark, corpus_dir)

@@ -95,8 +95,9 @@ def test_a_group_that_finds_no_seats_is_skipped(spark, command, tmp_path):
     assert [row.reason for row in table("skipped_groups").collect()] == ["no_seats"]
 
 
-@pytest.mark.parametrize(("allowance", "out_prices"), [("0", [100, 150]), ("30", [100, 200])])
+@pytest.mark.parametrize(("allowance", "out_prices"), [("59", [100, 150]), ("60", [100, 200])])
 def test_an_allowance_buys_a_flight_with_less_waiting(command, tmp_path, allowance, out_prices):
+    # The pair can travel for 440 and wait 330 minutes, or for 560 and wait 90.
     table = command("plan-budget", "--groups", f"{tmp_path}/groups", "--allowance", allowance)
     assert [row.out_price for row in sorted(table("itineraries").collect())] == out_prices
 

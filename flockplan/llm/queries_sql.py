@@ -64,3 +64,16 @@ SELECT
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN mentions USING (doc_id) GROUP BY doc_id, n_words
 """
+
+HIGHEST_INNER_PRODUCTS = """
+WITH
+vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS levels FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id,
+           list_inner_product(q.levels, list_resize(v.levels, len(q.levels), 0)) AS score
+    FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER best::INT AS rank, vec_id, score::BIGINT AS score
+FROM scored WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 5
+"""

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import duckdb
 
@@ -50,9 +51,9 @@ def in_order(rows):
 
 
 def run_sql(path: str, statement: str):
-    """The column names and rows of a DuckDB statement, with the Parquet file at ``path`` as ``documents``."""
+    """The column names and rows of a DuckDB statement, with the Parquet file at ``path`` as a view of its name."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{path}'")
+        connection.execute(f"CREATE VIEW {Path(path).stem} AS FROM '{path}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from flockplan.llm import queries
+from flockplan.llm import queries, queries_sql
 from flockplan.llm.top_k import exact_top_k, list_heads, quantize, sufficient_entries
 from flockplan.session import small_table
 from tests.helpers import bag
+from tests.llm.samples import run_sql
 
 INTEGER_VECTORS = "vec_id bigint, embedding array<bigint>"
 
@@ -27,6 +28,12 @@ def test_the_query_equals_brute_force(spark, data_root):
     assert bag(queries.highest_inner_products(spark, str(data_root / "sf0.1"))) == bag(expected)
 
 
+def test_the_query_equals_its_sql(spark, sample_dir):
+    columns, expected = run_sql(f"{sample_dir}/embeddings.parquet", queries_sql.HIGHEST_INNER_PRODUCTS)
+    result = queries.highest_inner_products(spark, sample_dir)
+    assert result.columns == columns and bag(result) == bag(expected)
+
+
 @pytest.mark.parametrize(("largest", "lists", "k"), [(1, 2, 4), (40, 9, 400), (10**6, 3, 4), (3 * 10**9, 1, 4)])
 def test_ties_negative_and_huge_scores_are_exact_in_any_shard_and_block(spark, largest, lists, k):
     rng = random.Random(largest)

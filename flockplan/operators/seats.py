@@ -149,7 +149,7 @@ def _legs_on_same_route(routes: np.ndarray) -> np.ndarray:
 def _served(asking: DataFrame, seats: int, seed: int) -> DataFrame:
     """``group_id, group_size`` of the groups that get a seat for every leg.
 
-    Spark cuts a queue to the flight's seats before the shuffle as well, so a popular flight is no burden.
+    Up to 1,000 seats, Spark cuts a queue to that length before the shuffle too, so a popular flight is no burden.
     """
     claims = asking.selectExpr(
         "group_id",

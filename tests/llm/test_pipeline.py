@@ -1,10 +1,14 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from flockplan.llm import mixing
 from flockplan.llm.frames import store
 from flockplan.llm.pieces import decode_pieces
 from flockplan.llm.queries import standard_piece_model
+from flockplan.operators import skew
 from flockplan.session import small_table
 from tests.llm.samples import DOCUMENTS, SYLLABLES, prose
 
@@ -42,6 +46,39 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark):
     assert Counter(row.text for row in decoded) == Counter(row.text for row in found)
 
 
+@pytest.mark.parametrize(
+    ("name", "copies"),
+    [
+        ("language_id", {3: 2, 4: 1, None: 1}),
+        ("quality_rules", {3: 2, 4: 1, None: 1}),
+        ("near_dedup", {1: 1, 2: 1, 3: 1, 4: 1, None: 1}),
+        ("mix_sources", {3: 4, None: 2}),
+        ("sentencepiece", {1: 1, 2: 1, 3: 2, 4: 1, None: 1}),
+    ],
+)
+def test_each_stage_on_odd_rows_and_clashing_columns_without_broadcasts(spark, monkeypatch, name, copies):
+    for module in (skew, mixing):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+    rng, stage = random.Random(1), dict(corpus_pipeline.STAGES)[name]
+    texts = {1: None, 2: "", 3: prose(rng, 6), 4: prose(rng, 8000), None: prose(rng, 6)}
+    rows = [(doc_id, texts[doc_id], "north", "b" if doc_id == 4 else "a", None) for doc_id in [*texts, 3]]
+    clashing = ["_shard", "_shards", "_number", "_key", "_verdict", "_language", "_fields", "digest", "size", "ids"]
+    docs = small_table(spark, rows, DOCUMENTS).selectExpr("*", *(f"7 AS {column}" for column in clashing))
+
+    result = stage(spark, docs, "unused")
+    if name == "sentencepiece":
+        result = decode_pieces(result, standard_piece_model()).selectExpr("* EXCEPT (ids)", "7 AS ids")
+    else:
+        assert result.dtypes == docs.dtypes
+    found = result.collect()
+    assert all(row.text == texts[row.doc_id] and {row[column] for column in clashing} == {7} for row in found)
+    counted = Counter(row.doc_id for row in found)
+    if name == "mix_sources":
+        # The target of the long text's source is about one and a half copies.
+        assert counted.pop(4) in (1, 2)
+    assert counted == copies
+
+
 def test_the_whole_pipeline_runs(spark, corpus_dir, corpus):
     rows = corpus_pipeline.run(spark, corpus_dir).collect()
     copies = Counter(row.doc_id for row in rows)

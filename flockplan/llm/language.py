@@ -27,7 +27,7 @@ _BUCKETS = 1 << 16
 _NGRAM_LENGTHS = range(1, 5)
 _MIN_LEXICON_COUNT = 5
 # A batch holds a few numbers per word and language, so its text shrinks as the languages grow in number.
-_BYTES_TIMES_LANGUAGES = 24 << 20
+_BYTES_TIMES_LANGUAGES = 12 << 20
 _TRAINING_SHAPE = (96, 32)
 _RESULT = "struct<lang_pred: string, score: double, spans: array<struct<first_word: int, n_words: int, lang: string>>>"
 

@@ -18,7 +18,7 @@ from flockplan.llm.words import offsets_of
 SEPARATOR = 0xFF
 
 _NEVER = np.iinfo(np.int32).max
-_CACHE_BITS = 21
+_CACHE_BITS = 20
 
 
 class Edges(NamedTuple):

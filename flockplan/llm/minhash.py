@@ -20,6 +20,9 @@ from flockplan.llm.words import (
     tuple_numbers,
 )
 
+# How much text is cut into shingles at a time. That takes about fifty times its size in memory.
+SHINGLING_BYTES = 1 << 19
+
 _UNIVERSE_BITS = 22
 _SHINGLES_PER_GATHER = 512
 _WORDS_PER_GATHER = 1 << 16

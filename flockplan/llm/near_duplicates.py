@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.functions.names import spare_name
-from flockplan.llm.batches import BATCH_BYTES, batch_ranges, batched_udf
+from flockplan.llm.batches import batch_ranges, batched_udf
 from flockplan.llm.components import connected_components
 from flockplan.llm.frames import filter_by_keys, store
-from flockplan.llm.minhash import ParityBitmaps, Similarity, Sketcher, are_linked
+from flockplan.llm.minhash import SHINGLING_BYTES, ParityBitmaps, Similarity, Sketcher, are_linked
 from flockplan.llm.rare_shingles import rare_shingle_lists
 from flockplan.llm.words import offsets_of
 from flockplan.session import materialize
@@ -93,7 +93,7 @@ def _row_key(digest: Column) -> Column:
 def _grouped(docs: DataFrame, similarity: Similarity, page_rows: int) -> DataFrame:
     """The columns of :func:`near_duplicate_groups`, the text's ``digest``, and whether that id and text ``stays``."""
     docs = docs.select("doc_id", _digest().alias("digest"), "text")
-    sketch = batched_udf(Sketcher(similarity).sketch, _SKETCH)
+    sketch = batched_udf(Sketcher(similarity).sketch, _SKETCH, SHINGLING_BYTES)
     sketches = store(docs.select("doc_id", "digest", sketch("text").alias("sketch")), "sketches")
     nodes = store(
         sketches.groupBy("digest")
@@ -180,7 +180,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.add(pc.binary_length(batch["text_a"]), pc.binary_length(batch["text_b"])).to_numpy()
-        for rows in batch_ranges(sizes, BATCH_BYTES):
+        for rows in batch_ranges(sizes, SHINGLING_BYTES):
             pairs = batch[rows]
             yield pairs.select(["a", "b"]).filter(are_linked(similarity, pairs["text_a"], pairs["text_b"]))
 

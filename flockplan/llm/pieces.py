@@ -23,8 +23,8 @@ from flockplan.llm.words import byte_strings, offsets_of, raw_bytes
 # How SentencePiece writes a space within a piece.
 SPACE_MARK = "▁"
 
-_BATCH_BYTES = 3 << 20
-_INDEXED_BYTES = 1 << 19
+_BATCH_BYTES = 3 << 19
+_INDEXED_BYTES = 1 << 17
 
 
 class PieceModel:

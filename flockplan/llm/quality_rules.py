@@ -34,6 +34,7 @@ BOILERPLATE = (
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
+_BATCH_BYTES = 1 << 20
 _SENTENCE_END = r"""[.!?…।؟]["'”’»)\]]*$|[。！？]"""
 _SEPARATOR = r"^(?:[|•·»›>/]|::|>>)$"
 _MARK_RUN = r"[!?#*$%&@=~^+]{2}"
@@ -95,13 +96,13 @@ def judge_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         - ``n_punctuation_lines``, ``n_navigation_lines``, ``n_boilerplate_lines``: the lines failing each rule;
         - ``lost_share`` and ``clean_text``.
     """
-    return with_fields(docs, batched_udf(partial(_judge, rules), _RESULT)("text"))
+    return with_fields(docs, batched_udf(partial(_judge, rules), _RESULT, _BATCH_BYTES)("text"))
 
 
 def keep_clean(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The rows that :func:`judge_lines` keeps, with their own columns and the failing lines cut from ``text``."""
     name = spare_name("_verdict", docs)
-    judged = docs.withColumn(name, batched_udf(partial(_judge, rules), _RESULT)("text"))
+    judged = docs.withColumn(name, batched_udf(partial(_judge, rules), _RESULT, _BATCH_BYTES)("text"))
     return judged.where(F.col(name).kept).withColumn("text", F.col(name).clean_text).drop(name)
 
 

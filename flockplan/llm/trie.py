@@ -32,6 +32,7 @@ from flockplan.operators.skew import lookup_join
 
 NODE = ["node_high", "node_low"]
 
+_IDS_PER_PAGE = 8192
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _OUTLINE = """node_high bigint, node_low bigint, conv_id bigint, depth bigint, parent_high bigint, parent_low bigint,
     tokens_above bigint, has_children boolean"""
@@ -53,8 +54,15 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
     def with_end_digests(self) -> DataFrame:
-        """The nodes with ``ends_sha256``, the digest of their ending ids in ascending order, joined by commas."""
-        digests = joined_sha256(self.ends.selectExpr("*", "string(conv_id) AS part"), NODE, "conv_id", ",")
+        """The nodes with ``ends_sha256``, the digest of their ending ids in ascending order, joined by commas.
+
+        Many tasks sort and write out the ids of a popular node, so that one is left with only hashing their pages.
+        """
+        pages = self.ends.orderBy(*NODE, "conv_id").selectExpr(
+            "*", f"monotonically_increasing_id() div {_IDS_PER_PAGE} AS page"
+        )
+        listed = "array_join(CAST(sort_array(collect_list(conv_id)) AS array<string>), ',') AS part"
+        digests = joined_sha256(pages.groupBy(*NODE, "page").agg(F.expr(listed)), NODE, "page", ",")
         digest = F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256")
         return self.nodes.join(digests, NODE, "left").select(*self.nodes.columns, digest)
 

@@ -40,6 +40,13 @@ def test_two_conversations_with_all_the_rows_share_a_deep_path(spark):
     assert nodes[0, 3000] == (0, 2, 2, 2, 3) and nodes[1, 3001] == (0, 1, 1, 1, 0) and nodes[1, 4500] == (1, 1, 0, 1, 0)
 
 
+def test_the_ends_of_many_equal_conversations_are_digested_in_numeric_order(spark):
+    ids = range(-30_000, 90_000, 2)
+    turns = spark.range(ids.start, ids.stop, ids.step).selectExpr("id", "0", "'user'", "'Hi'").repartition(5)
+    leaf = prefix_trie(turns.toDF("conv_id", "turn", "role", "text")).with_end_digests().where("depth = 1").first()
+    assert (leaf.conv_id, leaf.n_convs, leaf.ends_sha256) == (ids.start, len(ids), sha256(",".join(map(str, ids))))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "word " * 400_000
     rows = [(1, None, None, None), (2, 0, "", ""), (None, 0, "user", "Lost."), (1, -1, "user", long_text)]

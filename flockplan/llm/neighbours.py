@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.llm.batches import batched_udf, struct_of
-from flockplan.llm.frames import store
+from flockplan.llm.frames import filter_by_keys, store
 from flockplan.llm.permutations import Vectors, as_matrix, best_of, directions, footrule, nearest_pivots
 from flockplan.llm.ranking import Hits, rank_hits, thin_out
 from flockplan.llm.words import offsets_of
 from flockplan.operators.skew import BROADCAST_BYTES
-from flockplan.session import small_table, task_count
+from flockplan.session import materialize, small_table, task_count
 
 _HITS = "query_id bigint, vec_id bigint, score double"
 _PIVOTS_PER_ROOT = 4
@@ -43,7 +43,7 @@ class PermutationIndex:
         pivots: Unit vectors, one per row.
         prefix: How many of its nearest pivots represent a vector.
         postings: In the files of how many of those it is posted.
-        entries: The stored ``vec_id, embedding, nearest`` of every usable vector.
+        entries: The stored ``vec_id, embedding, nearest`` of every usable vector, and a ``digest`` of the embedding.
         size: The number of entries.
     """
 
@@ -100,7 +100,8 @@ def build_index(
     pivots = directions(as_matrix(sample["embedding"]) if len(sample) else np.ones((1, dimensions)))
     prefix = min(prefix, len(pivots))
     represent = batched_udf(partial(_represent, pivots, prefix), "array<smallint>", _batch_components(pivots))
-    entries = store(usable.distinct().withColumn("nearest", represent("embedding")), "vector-index")
+    described = {"nearest": represent("embedding"), "digest": F.xxhash64("embedding")}
+    entries = store(usable.distinct().withColumns(described), "vector-index")
     return PermutationIndex(pivots, prefix, min(postings, prefix), entries, entries.count())
 
 
@@ -162,16 +163,14 @@ def search(
     if k < 1 or not (isinstance(recall, Reach) or 0 < recall <= 1):
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     queries = store(_distinct_queries(index, queries), "vector-queries")
-    numbered = index.entries.selectExpr("*", "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS copy_no")
-    entries = numbered.where(F.col("copy_no") <= k + 1).drop("copy_no")
+    entries = _contenders(index, k)
     if recall == 1:
         one_file = {"files": F.expr("array(0S)"), "nearest": F.expr("CAST(array() AS array<smallint>)")}
-        entries, queries, radius = entries.withColumns(one_file), queries.withColumns(one_file), None
-        entries = store(entries, "vector-postings")
-        sizes = _file_sizes(index, entries)
+        entries, queries = entries.withColumns(one_file), queries.withColumns(one_file)
+        sizes, radius = _file_sizes(index, entries), None
     else:
         reach = recall if isinstance(recall, Reach) else calibrate(index, queries, k, recall)
-        entries = store(entries.withColumn("files", F.slice("nearest", 1, index.postings)), "vector-postings")
+        entries = entries.withColumn("files", F.slice("nearest", 1, index.postings))
         sizes, radius = _file_sizes(index, entries), reach.radius
         queries = store(_routed(index, queries, reach, sizes, k), "vector-visits")
     cells = _cells(entries, queries, np.ceil(sizes / shard_rows), np.ceil(_file_sizes(index, queries) / block_rows))
@@ -197,6 +196,16 @@ def _distinct_queries(index: PermutationIndex, queries: DataFrame) -> DataFrame:
     return _usable(queries, index.pivots.shape[1]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _contenders(index: PermutationIndex, k: int) -> DataFrame:
+    """The entries that can be in a result. Of equal vectors those are the first ``k`` ids besides the query's own."""
+    copied = materialize(index.entries.groupBy("digest").count().where(F.col("count") > k + 1).select("digest"))
+    if copied.isEmpty():
+        return index.entries
+    copy_no = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS copy_no"
+    firsts = filter_by_keys(index.entries, copied, ["digest"]).selectExpr("*", copy_no).where(F.col("copy_no") <= k + 1)
+    return filter_by_keys(index.entries, copied, ["digest"], keep=False).unionByName(firsts.drop("copy_no"))
+
+
 def _sample(rows: DataFrame, count: int, total: int, seed: int) -> pa.Table:
     """Up to ``count`` of about ``total`` rows, chosen by their hash. Few more than that ever leave their task."""
     draw = F.xxhash64(F.lit(seed), *rows.columns)

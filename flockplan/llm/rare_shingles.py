@@ -8,38 +8,46 @@ of their own that they could really be linked through them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.llm.batches import batched_udf
 from flockplan.llm.frames import store
-from flockplan.llm.minhash import Similarity, shingle_hashes
+from flockplan.llm.minhash import SHINGLING_BYTES, Similarity, shingle_hashes
 from flockplan.operators.skew import sized_join
 
 _BYTES_PER_COUNT = 48
+_EARLY = "node bigint, size bigint, bucket bigint, common boolean, commoner bigint"
 
 
-def rare_shingle_lists(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def rare_shingle_lists(texts: DataFrame, similarity: Similarity, max_common: int = 1 << 17) -> DataFrame:
     """Lists of the ``node, text`` rows such that every linked pair meets in one, with its smaller text ``indexed``.
 
-    Collisions of hashes can add meetings, but never prevent one.
+    Collisions of hashes can add meetings, but never prevent one. Up to ``max_common`` of the commonest shingles are
+    sent to every task, so that the bulk of a template is never joined or shuffled. That doesn't affect the result.
 
     Returns:
         ``bucket``, the list's shingle; ``node``; ``rest``, how many of the node's shingles follow from that one on;
         ``indexed``; and ``leads``, which marks the list's smallest indexed text.
     """
     percent = similarity.percent
-    hashes = batched_udf(partial(shingle_hashes, similarity.shingle_words), "array<bigint>")
+    hashes = batched_udf(partial(shingle_hashes, similarity.shingle_words), "array<bigint>", SHINGLING_BYTES)
     sets = store(texts.select("node", hashes("text").alias("shingles")), "shingle-sets")
-    shingles = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS bucket")
-    counts = store(shingles.groupBy("bucket").count().where("count > 1"), "shingle-counts")
+    counts = sets.selectExpr("explode(shingles) AS bucket").groupBy("bucket").count()
+    counts = store(counts.where("count > 1"), "shingle-counts")
+    early = sets.mapInArrow(partial(_early_shingles, _commonest(counts, max_common), percent), _EARLY)
 
     # Counting from the common end makes it unnecessary to look at the shingles that only one text has.
-    shared = sized_join(shingles, counts, _BYTES_PER_COUNT * counts.count(), ["bucket"], spread_by=["node"])
-    rest = "bigint(row_number() OVER (PARTITION BY node ORDER BY count DESC, bucket)) AS rest"
-    prefixes = shared.selectExpr("bucket", "node", "size", rest).where(f"100 * rest >= {percent} * size")
+    shared = sized_join(early, counts, _BYTES_PER_COUNT * counts.count(), ["bucket"], spread_by=["node"])
+    place = "IF(common, 1, row_number() OVER (PARTITION BY node, common ORDER BY count DESC, bucket))"
+    prefixes = shared.selectExpr("bucket", "node", "size", f"commoner + {place} AS rest")
+    prefixes = prefixes.where(f"100 * rest >= {percent} * size")
     indexed = f"{100 + percent} * rest >= {2 * percent} * size AS indexed"
     prefixes = store(prefixes.selectExpr("*", indexed), "shingle-prefixes")
 
@@ -51,3 +59,35 @@ def rare_shingle_lists(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # A text that has too few shingles left for the smallest partner has too few for any.
     hopeful = listed.where(f"{100 + percent} * rest >= {percent} * (size + leader.size)")
     return hopeful.selectExpr("bucket", "node", "rest", "indexed", "node = leader.node AS leads")
+
+
+def _commonest(counts: DataFrame, limit: int) -> pa.Array:
+    """All shingles from some count on, commonest first: as many as there can be without exceeding ``limit``."""
+    magnitude, least = F.expr("length(bin(count))"), 64
+    for bits, shingles in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        if (limit := limit - shingles) < 0:
+            break
+        least = bits
+    listed = counts.where(magnitude >= least).toArrow().sort_by([("count", "descending"), ("bucket", "ascending")])
+    return listed["bucket"].combine_chunks()
+
+
+def _early_shingles(commonest: pa.Array, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that may come early enough in their set, each with how many of the ``commonest`` follow it there."""
+    for sets in batches:
+        hashes, owners = sets["shingles"].flatten(), sets["shingles"].value_parent_indices().to_numpy()
+        ranks = pc.index_in(hashes, commonest).fill_null(len(commonest)).to_numpy()
+        order = np.argsort(owners * (len(commonest) + 1) + ranks)
+        common, sizes = ranks[order] < len(commonest), sets["shingles"].value_lengths().to_numpy().astype(np.int64)
+        commoner = np.cumsum(common) - common
+        commoner -= commoner[np.searchsorted(owners, owners)]
+        early = np.flatnonzero(~common | (100 * (commoner + 1) >= percent * sizes[owners]))
+        yield pa.record_batch(
+            {
+                "node": sets["node"].take(owners[early]),
+                "size": sizes[owners[early]],
+                "bucket": hashes.take(order[early]),
+                "common": common[early],
+                "commoner": commoner[early],
+            }
+        )

@@ -75,9 +75,12 @@ def template_pages(rng, own_words):
 def test_every_link_meets_in_a_list_of_rare_shingles(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     rng = random.Random(4)
-    texts = [" ".join(rng.sample("abcdefghijklmn", rng.randint(4, 12))) for _ in range(300)]
-    lists = [{} for _ in texts]
-    for row in rare_shingle_lists(texts_table(spark, texts).toDF("node", "text"), Similarity(1)).collect():
+    texts = [" ".join(rng.sample("abcdefghijklmn", rng.randint(4, 12))) for _ in range(600)]
+    texts = [f"{text} {' '.join(rng.sample('opqrstuvwxyz', rng.randrange(2)))}" for text in texts]
+    nodes, lists = texts_table(spark, texts).toDF("node", "text"), [{} for _ in texts]
+    rows, *others = (rare_shingle_lists(nodes, Similarity(1), max_common).collect() for max_common in (14, 0, 1000))
+    assert all(bag(other) == bag(rows) for other in others)
+    for row in rows:
         lists[row.node][row.bucket] = row
     sets = [shingle_set(text, 1) for text in texts]
     pairs = itertools.combinations(range(len(texts)), 2)

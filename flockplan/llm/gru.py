@@ -99,7 +99,8 @@ class Network:
             *self.tree.layout(shape.hidden + 1),
         ]
         self._ends = np.cumsum([math.prod(size) for size in self._layout])
-        self.weights = np.zeros(self._ends[-1], np.float32) if weights is None else weights
+        # An array that was sent to a task has a copy of its dtype, with which ``np.add.at`` is many times slower.
+        self.weights = np.zeros(self._ends[-1], np.float32) if weights is None else weights.view(weights.dtype.type)
         self.matrices = self._views(self.weights)
 
     @classmethod

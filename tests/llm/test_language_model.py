@@ -1,5 +1,6 @@
 import itertools
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -55,6 +56,11 @@ def test_backpropagation_equals_finite_differences():
         assert gradient[position] == pytest.approx((above - below) / 2e-6, abs=1e-6)
 
 
+def test_weights_that_were_sent_to_a_task_keep_the_dtype_of_the_fast_loops():
+    received = pickle.loads(pickle.dumps(Network(TINY).weights))
+    assert Network(TINY, received).weights.dtype is np.dtype(np.float32)
+
+
 def test_state_is_carried_across_windows_but_not_between_documents(monkeypatch):
     offsets = offsets_of([40, 1, 7, 40, 12])
     network, tokens = random_network_and_tokens(offsets[-1])

@@ -33,6 +33,15 @@ class TreeWeights(NamedTuple):
     node_biases: np.ndarray
 
 
+class _Tier(NamedTuple):
+    """The classes of one depth, their leaves, and where their nodes begin on each level but the first."""
+
+    depth: int
+    classes: slice
+    leaves: slice
+    first_nodes: np.ndarray
+
+
 class ClassTree:
     """Classes of ascending depth, whose leaves are numbered from left to right.
 
@@ -46,37 +55,31 @@ class ClassTree:
         self.branches, self.depths = branches, np.array(depths)
         self.first_leaves = offsets_of(branches**self.depths)
         self._classes = np.repeat(np.arange(len(depths), dtype=np.uint8), branches**self.depths)
-        place, depth = np.arange(len(self._classes)) - self.first_leaves[self._classes], self.depths[self._classes]
 
-        # For each level: the first class that has it, and for every leaf its branch and the node that this leaves.
-        self._levels, self._nodes = [], 0
-        for level in range(max(depths)):
-            above, branch = np.divmod(place // branches ** np.maximum(depth - level - 1, 0), branches)
-            first_nodes = offsets_of((self.depths > level) * branches**level)
-            nodes = (self._nodes + first_nodes[self._classes] + above).astype(np.int32)
-            self._levels.append((int(np.searchsorted(self.depths, level, "right")), branch.astype(np.uint8), nodes))
-            self._nodes += int(first_nodes[-1]) if level else 0
+        # The nodes below the classes are numbered level by level, from left to right.
+        levels = np.arange(1, max(depths))[:, None]
+        numbered = offsets_of(((self.depths > levels) * branches**levels).ravel())
+        first_nodes, self._nodes = numbered[:-1].reshape(-1, len(depths)), int(numbered[-1])
+        self._tiers = []
+        for depth in sorted(set(depths)):
+            first, stop = np.searchsorted(self.depths, [depth, depth + 1]).tolist()
+            leaves = slice(*self.first_leaves[[first, stop]].tolist())
+            self._tiers.append(_Tier(depth, slice(first, stop), leaves, first_nodes[: depth - 1, first]))
 
     def layout(self, inputs: int) -> list[tuple[int, ...]]:
         """The shapes of the :class:`TreeWeights` for states of the given length."""
         classes = len(self.depths)
-        return [(classes, inputs), (len(self._levels), classes, self.branches, inputs), (self.branches, self._nodes)]
+        return [(classes, inputs), (int(self.depths[-1]), classes, self.branches, inputs), (self.branches, self._nodes)]
 
     def follow(self, weights: TreeWeights, leaf_mass: np.ndarray) -> None:
         """Set the biases so that, while all other weights are 0, the leaves are as likely as their mass says."""
-
-        def log_mass(cells: np.ndarray, leaves: slice, shape: tuple[int, ...]) -> np.ndarray:
-            mass = np.bincount(cells[leaves], np.maximum(leaf_mass[leaves], 1e-12), np.prod(shape))
-            return np.log(mass, where=mass > 0, out=np.zeros(len(mass))).reshape(shape)
-
-        weights.to_class[:, -1] = log_mass(self._classes, slice(None), self.depths.shape)
-        for level, (first_class, branches, nodes) in enumerate(self._levels):
-            leaves, biases = slice(self.first_leaves[first_class], None), weights.node_biases
-            if level:
-                biases += log_mass(branches.astype(np.intp) * self._nodes + nodes, leaves, biases.shape)
-            else:
-                biases = weights.to_branch[0, :, :, -1]
-                biases += log_mass(nodes * self.branches + branches, leaves, biases.shape)
+        for tier in self._tiers:
+            mass = np.maximum(leaf_mass[tier.leaves], 1e-12).reshape(-1, self.branches)
+            for first in tier.first_nodes[::-1]:
+                weights.node_biases[:, first : first + len(mass)] = np.log(mass).T
+                mass = mass.sum(axis=1).reshape(-1, self.branches)
+            weights.to_branch[0, tier.classes, :, -1] = np.log(mass)
+            weights.to_class[tier.classes, -1] = np.log(mass.sum(axis=1))
 
     def log_likelihoods(
         self, weights: TreeWeights, states: np.ndarray, leaves: np.ndarray, gradient: TreeWeights | None = None
@@ -84,44 +87,59 @@ class ClassTree:
         """The natural logarithm of each leaf's probability, given the state in the same column.
 
         With a zeroed ``gradient`` to fill, that of the negative sum is worked out, and returned for the states too.
+        The tokens are sorted by class, so that one product gives a class the logits of all its softmaxes.
         """
-        training, classes = gradient is not None, self._classes.take(leaves)
+        training, classes, count = gradient is not None, self._classes.take(leaves), len(self.depths)
         order = np.argsort(classes, kind="stable")
-        bounds = offsets_of(np.bincount(classes, minlength=len(self.depths))).tolist()
+        bounds = offsets_of(np.bincount(classes, minlength=count)).tolist()
         leaves, states = leaves.take(order), states.take(order, axis=1, mode="clip")
-
-        errors = weights.to_class @ states
-        likelihoods = _log_softmax(errors, classes.take(order), training)
+        stacked = np.hstack([np.broadcast_to(weights.to_class, (count, *weights.to_class.shape)), *weights.to_branch])
+        likelihoods = np.empty(len(leaves), states.dtype)
         if training:
-            np.matmul(errors, states.T, out=gradient.to_class)
-            d_states = weights.to_class[:, :-1].T @ errors
-
-        # Deeper classes come later, so the tokens that reach a level are the last ones.
-        for level, (first_class, branches, nodes) in enumerate(self._levels):
-            start = bounds[first_class]
-            spans = pairwise(bound - start for bound in bounds[first_class:])
-            spans = [(number, slice(*span)) for number, span in enumerate(spans, first_class) if span[0] < span[1]]
-            own, errors = states[:, start:], np.empty((self.branches, len(leaves) - start), states.dtype)
-            for number, columns in spans:
-                np.matmul(weights.to_branch[level, number], own[:, columns], out=errors[:, columns])
-            if level:
-                visited = nodes.take(leaves[start:]).astype(np.intp)
-                errors += weights.node_biases.take(visited, axis=1, mode="clip")
-            likelihoods[start:] += _log_softmax(errors, branches.take(leaves[start:]), training)
-            if not training:
-                continue
-            d_own = np.empty_like(own[:-1])
-            for number, columns in spans:
-                np.matmul(errors[:, columns], own[:, columns].T, out=gradient.to_branch[level, number])
-                np.matmul(weights.to_branch[level, number, :, :-1].T, errors[:, columns], out=d_own[:, columns])
-            d_states[:, start:] += d_own
-            if level:
-                for row, values in zip(gradient.node_biases, errors):
-                    np.add.at(row, visited, values)
+            d_stacked, d_states = np.zeros_like(stacked), np.empty_like(states[:-1])
+
+        for tier in self._tiers:
+            edges, rows = bounds[tier.classes.start : tier.classes.stop + 1], count + tier.depth * self.branches
+            first, stop = edges[0], edges[-1]
+            logits = np.empty((rows, stop - first), states.dtype)
+            spans = [
+                (number, slice(low, high), logits[:, low - first : high - first])
+                for number, (low, high) in enumerate(pairwise(edges), tier.classes.start)
+                if low < high
+            ]
+            for number, columns, own in spans:
+                np.matmul(stacked[number, :rows], states[:, columns], out=own)
+            likelihoods[first:stop] = self._descend(tier, logits, leaves[first:stop], weights, gradient)
+            for number, columns, errors in spans if training else ():
+                np.matmul(errors, states[:, columns].T, out=d_stacked[number, :rows])
+                np.matmul(stacked[number, :rows, :-1].T, errors, out=d_states[:, columns])
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return likelihoods.take(back), d_states.take(back, axis=1, mode="clip") if training else None
+        if not training:
+            return likelihoods.take(back), None
+        gradient.to_class[:] = d_stacked[:, :count].sum(axis=0)
+        gradient.to_branch[:] = d_stacked[:, count:].reshape(count, -1, self.branches, len(states)).swapaxes(0, 1)
+        return likelihoods.take(back), d_states.take(back, axis=1, mode="clip")
+
+    def _descend(
+        self, tier: _Tier, logits: np.ndarray, leaves: np.ndarray, weights: TreeWeights, gradient: TreeWeights | None
+    ) -> np.ndarray:
+        """The log-probability of the way to each leaf of a tier. With a ``gradient``, the logits become errors."""
+        training, count = gradient is not None, len(self.depths)
+        place = leaves - tier.leaves.start
+        node = place // self.branches**tier.depth
+        total = _log_softmax(logits[:count], node + tier.classes.start, training)
+        for level, own in enumerate(logits[count:].reshape(tier.depth, self.branches, len(leaves))):
+            if level:
+                visited = node + tier.first_nodes[level - 1]
+                own += weights.node_biases.take(visited, axis=1, mode="clip")
+            parent, node = node, place // self.branches ** (tier.depth - level - 1)
+            total += _log_softmax(own, node - parent * self.branches, training)
+            if level and training:
+                for row, errors in zip(gradient.node_biases, own):
+                    np.add.at(row, visited, errors)
+        return total
 
 
 def _log_softmax(logits: np.ndarray, truth: np.ndarray, with_errors: bool) -> np.ndarray:

@@ -18,6 +18,8 @@ from flockplan.llm.learning import Adam, longest_first, step_positions
 # The input that opens a document. It clears the state.
 START = 0
 _SCORING_WINDOW_TOKENS = 8192
+# With no more documents side by side than this, a step stays within the processor's cache.
+_SCORING_LANES = 1024
 # As arrays, these needn't be converted anew in every step.
 _ONE, _HALF = np.array(1, np.float32), np.array(0.5, np.float32)
 
@@ -119,20 +121,17 @@ class Network:
     def log_likelihoods(self, tokens: Tokens, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability, given all earlier tokens of its document.
 
-        All documents advance together, window by window, and their state is carried from each to the next.
+        Documents of similar length advance together, window by window, and their state is carried from each to
+        the next.
         """
         starts, widths = longest_first(offsets)
         result = np.empty(offsets[-1], self.weights.dtype)
-        state = self._blank_state(len(starts))
-        for steps in batch_ranges(widths, _SCORING_WINDOW_TOKENS):
-            positions = step_positions(starts + steps.start, widths[steps])
-            window = tokens.at(positions)
-            embedded, states, start = self._embed(window.inputs), [], 0
-            for width in widths[steps].tolist():
-                state, _ = self._step(embedded[:, start : start + width], state[:, :width])
-                states.append(state)
-                start += width
-            result[positions], _ = self.tree.log_likelihoods(self.matrices.output, np.hstack(states), window.leaves)
+        for first in range(0, len(starts), _SCORING_LANES):
+            lanes = starts[first : first + _SCORING_LANES]
+            active, state = np.minimum(widths[widths > first] - first, len(lanes)), self._blank_state(len(lanes))
+            for steps in batch_ranges(active, _SCORING_WINDOW_TOKENS):
+                positions = step_positions(lanes + steps.start, active[steps])
+                result[positions], state = self._read(tokens.at(positions), active[steps].tolist(), state)
         return result
 
     def train(self, tokens: Tokens, optimizer: Adam, rate: float, lanes: int, window: int) -> None:
@@ -152,44 +151,68 @@ class Network:
 
     def backpropagate(self, window: Tokens, state: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The negative log-likelihood of tokens shaped (steps, lanes), its gradient, and the last state."""
-        size, lanes, weights = self.shape.hidden, window.inputs.shape[1], self.matrices
         flat_gradient = np.zeros_like(self.weights)
         gradient = self._views(flat_gradient)
-        carries = (window.inputs != START).astype(self.weights.dtype)
-
         trace, states = [], []
-        for inputs, carry in zip(window.inputs, carries):
-            embedded, before = self._embed(inputs), state.copy()
-            before[:-1] *= carry
-            state, inner = self._step(embedded, before)
-            trace.append((embedded, before, *inner))
+        for inputs in window.inputs:
+            before, opening = state.copy(), (inputs == START).nonzero()[0]
+            before[:-1, opening] = 0
+            state, step = self._step(self._embed(inputs), before)
+            trace.append((step, opening))
             states.append(state)
         likelihoods, d_states = self.tree.log_likelihoods(
-            weights.output, np.hstack(states), window.leaves.ravel(), gradient.output
+            self.matrices.output, np.hstack(states), window.leaves.ravel(), gradient.output
         )
-
-        d_embedded = np.empty((self.shape.embedding, window.inputs.size), self.weights.dtype)
-        d_state, d_drive = 0, np.empty((3 * size, lanes), self.weights.dtype)
-        for step in reversed(range(len(trace))):
-            embedded, before, gates, recalled, candidate = trace[step]
-            update, reset, columns = gates[:size], gates[size:], slice(step * lanes, (step + 1) * lanes)
-            d_state = d_state + d_states[:, columns]
-            d_kept = d_state * update
-            np.multiply(d_state - d_kept, 1 - np.square(candidate), out=d_drive[2 * size :])
-            np.multiply(d_state, before[:-1] - candidate, out=d_drive[:size])
-            np.multiply(d_drive[2 * size :], recalled, out=d_drive[size : 2 * size])
-            d_drive[: 2 * size] *= 2 * gates * (1 - gates)
-            gradient.from_input[:] += d_drive @ embedded.T
-            d_embedded[:, columns] = weights.from_input[:, :-1].T @ d_drive
-            d_drive[2 * size :] *= reset
-            gradient.from_state[:] += d_drive @ before.T
-            d_state = (d_kept + weights.from_state[:, :-1].T @ d_drive) * carries[step]
-
+        d_embedded = self._through_time(trace, d_states.reshape(-1, *window.inputs.shape), gradient)
         inputs = window.inputs.ravel().astype(np.intp)
         for row, values in zip(gradient.embeddings, d_embedded):
-            np.add.at(row, inputs, values)
+            np.add.at(row, inputs, values.ravel())
         return -float(likelihoods.sum()), flat_gradient, state
 
+    def _through_time(self, trace: list[tuple], d_states: np.ndarray, gradient: Matrices) -> np.ndarray:
+        """Carry errors shaped (units, steps, lanes) back into the recurrent weights, and return those of the inputs."""
+        (size, steps, lanes), dtype = d_states.shape, self.weights.dtype
+        # The first three of these blocks are the errors of ``from_state``, and the last three those of ``from_input``.
+        errors = np.empty((4 * size, lanes), dtype)
+        d_recalled, d_update, d_reset, d_candidate = errors.reshape(4, size, lanes)
+        of_state, of_input = errors[: 3 * size], errors[size:]
+        # A gate g has the slope 2 g (1 - g). The factor 2 is applied to the matrices instead of to every token.
+        slopes = np.repeat(np.array([2, 2, 1], dtype), size)[:, None]
+        to_state = np.roll(slopes * self.matrices.from_state[:, :-1], size, axis=0).T
+        to_input = (slopes * self.matrices.from_input[:, :-1]).T
+
+        d_state, d_embedded = np.zeros((size, lanes), dtype), np.empty((self.shape.embedding, steps, lanes), dtype)
+        from_input, from_state = gradient.from_input, gradient.from_state
+        for step in reversed(range(steps)):
+            (embedded, before, update, reset, recalled, candidate, kept), opening = trace[step]
+            d_state += d_states[:, step]
+            d_kept = d_state * update
+            d_state -= d_kept
+            np.multiply(d_state, kept, out=d_update)
+            np.subtract(_ONE, np.square(candidate, out=d_candidate), out=d_candidate)
+            d_candidate *= d_state
+            np.multiply(d_candidate, reset, out=d_recalled)
+            np.subtract(d_candidate, d_recalled, out=d_reset)
+            d_reset *= recalled
+            from_input += of_input.dot(embedded.T)
+            from_state += of_state.dot(before.T)
+            np.matmul(to_input, of_input, out=d_embedded[:, step])
+            to_state.dot(of_state, out=d_state)
+            d_state += d_kept
+            d_state[:, opening] = 0
+        from_input *= slopes
+        from_state[:] = slopes * np.roll(from_state, -size, axis=0)
+        return d_embedded
+
+    def _read(self, window: Tokens, widths: list[int], state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-likelihoods of tokens that lie step after step, in ever fewer lanes, and the last state."""
+        embedded, states, start = self._embed(window.inputs), [], 0
+        for width in widths:
+            state, _ = self._step(embedded[:, start : start + width], state[:, :width])
+            states.append(state)
+            start += width
+        return self.tree.log_likelihoods(self.matrices.output, np.concatenate(states, axis=1), window.leaves)[0], state
+
     def _views(self, flat: np.ndarray) -> Matrices:
         matrices = list(map(np.reshape, np.split(flat, self._ends[:-1]), self._layout))
         return Matrices(*matrices[:3], TreeWeights(*matrices[3:]))
@@ -209,16 +232,17 @@ class Network:
         """The next state, and what backpropagation needs to know of how it came about."""
         size = self.shape.hidden
         drive, recurrent = self.matrices.from_input.dot(embedded), self.matrices.from_state.dot(before)
-        gates, recalled, candidate = recurrent[: 2 * size], recurrent[2 * size :], drive[2 * size :]
+        gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
         gates += drive[: 2 * size]
         np.tanh(gates, out=gates)
         gates += _ONE
         gates *= _HALF
-        candidate += gates[size:] * recalled
+        update, reset = gates[:size], gates[size:]
+        recalled *= reset
+        candidate = recalled + drive[2 * size :]
         np.tanh(candidate, out=candidate)
+        kept = before[:-1] - candidate
+        kept *= update
         state = before.copy()
-        units = state[:-1]
-        units -= candidate
-        units *= gates[:size]
-        units += candidate
-        return state, (gates, recalled, candidate)
+        np.add(kept, candidate, out=state[:-1])
+        return state, (embedded, before, update, reset, recalled, candidate, kept)

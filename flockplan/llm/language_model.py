@@ -26,7 +26,7 @@ from flockplan.llm.batches import batched_udf, bounded, limit_transfers, struct_
 from flockplan.llm.frames import store
 from flockplan.llm.gru import START, Network, NetworkShape, Tokens
 from flockplan.llm.learning import Adam
-from flockplan.llm.words import Words, bucket_of, extend_hashes, offsets_of, raw_bytes, run_sums
+from flockplan.llm.words import bucket_of, extend_hashes, offsets_of, raw_bytes, run_sums
 from flockplan.operators.skew import BROADCAST_BYTES
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -81,6 +81,7 @@ class Lexicon:
         shape: The sizes of the network.
         head: The end token and a bounded number of the most frequent words, most frequent first.
         counts: Their counts in the training texts.
+        inputs: What the network reads for them. The end token has rank 0, and so is the input ``START``.
         leaves: Their leaves in the class tree.
         spelling_mass: For each spelling, the sum of count + 1 over its words outside the head, and 1 for unseen ones.
     """
@@ -88,6 +89,7 @@ class Lexicon:
     shape: NetworkShape
     head: pa.Array
     counts: np.ndarray
+    inputs: np.ndarray
     leaves: np.ndarray
     spelling_mass: np.ndarray
 
@@ -214,7 +216,10 @@ def _lexicon(shape: NetworkShape, head: DataFrame, tail: DataFrame) -> Lexicon:
     mass = np.ones(shape.spelling_leaves, np.int64)
     for spelling, total in tail.groupBy("spelling").agg(F.expr("sum(count + 1)")).collect():
         mass[spelling] += total
-    return Lexicon(shape, tokens, counts, _arrange(shape, tokens), mass)
+    ranks, spelt = np.arange(len(tokens)), shape.word_inputs + _spelling_codes(shape, tokens)[1]
+    inputs = np.where(ranks < shape.word_inputs, START + ranks, spelt)
+    inputs = inputs.astype(np.min_scalar_type(shape.word_inputs + shape.spelling_inputs))
+    return Lexicon(shape, tokens, counts, inputs, _arrange(shape, tokens), mass)
 
 
 def _arrange(shape: NetworkShape, head: pa.Array) -> np.ndarray:
@@ -267,11 +272,11 @@ def _train_copy(
     network = Network(lexicon.shape, weights.copy())
     optimizer, seen = Adam(network.weights), 0
     for texts in bounded((batch["text"] for batch in chain([first], batches)), _TRAINING_BYTES):
-        words = _with_ends(texts)
-        tokens = _in_sequence(_codes(lexicon, words.vocabulary, _ranks(words.vocabulary, lexicon.head)), words)
-        seen += len(words.ids)
+        words = _split(texts).flatten()
+        tokens = _encode(lexicon, *_ranks(words, lexicon.head))
+        seen += len(words)
         # A short last batch keeps the width of those before it, or its many small steps would undo their work.
-        lanes = min(math.ceil(seen / (_UPDATES_PER_BATCH * training.window)), training.max_lanes, len(words.ids))
+        lanes = min(math.ceil(seen / (_UPDATES_PER_BATCH * training.window)), training.max_lanes, len(words))
         network.train(tokens, optimizer, rate, lanes, training.window)
     starts = range(0, len(weights), _WEIGHTS_PER_SLICE)
     yield pa.record_batch(
@@ -295,10 +300,8 @@ def _average(copies: pa.Table) -> pa.Table:
 
 def _count_tokens(shape: NetworkShape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in bounded((batch["text"] for batch in batches), _SPLITTING_BYTES):
-        words = _with_ends(texts)
-        counts = np.bincount(words.ids, minlength=len(words.vocabulary))
-        spelling, _ = _spelling_codes(shape, words.vocabulary)
-        yield pa.record_batch([words.vocabulary, spelling, counts], ["token", "spelling", "count"]).filter(counts > 0)
+        tokens, counts = _split(texts).flatten().value_counts().flatten()
+        yield pa.record_batch([tokens, _spelling_codes(shape, tokens)[0], counts], ["token", "spelling", "count"])
 
 
 def _score(lexicon: Lexicon, weights: np.ndarray, texts: pa.Array) -> pa.StructArray:
@@ -312,33 +315,33 @@ def _score(lexicon: Lexicon, weights: np.ndarray, texts: pa.Array) -> pa.StructA
 
 def _look_up(lexicon: Lexicon, texts: pa.Array) -> tuple[Tokens, dict[str, np.ndarray | pa.Array]]:
     """The texts as the network reads them, and the fields of :func:`_score` but for the network's share."""
-    shape, words = lexicon.shape, _with_ends(texts)
-    ranks = _ranks(words.vocabulary, lexicon.head)
-    codes = _codes(lexicon, words.vocabulary, ranks)
-    log_counts = np.append(np.log10(lexicon.counts + 1), 0)[ranks]
-    log_mass = np.append(np.zeros(shape.word_leaves), np.log10(lexicon.spelling_mass))[codes.leaves]
-    in_tail = np.flatnonzero((ranks < 0).take(words.ids))
-    tail_offsets = np.searchsorted(in_tail, words.offsets)
-    tail = pa.LargeListArray.from_arrays(tail_offsets, words.vocabulary.take(words.ids[in_tail]))
-    return _in_sequence(codes, words), {
-        "n_tokens": words.counts,
-        "head_known": words.counts - np.diff(tail_offsets) - (lexicon.counts[0] == 0),
-        "head_log_counts": run_sums(log_counts.take(words.ids), words.offsets),
-        "tail_log_mass": run_sums(log_mass.take(words.ids[in_tail]), tail_offsets),
-        "tail": pc.binary_join(tail, pa.scalar(" ", words.vocabulary.type)),
+    words = _split(texts)
+    offsets = offsets_of(words.value_lengths().to_numpy())
+    ranks, rare = _ranks(words.flatten(), lexicon.head)
+    tokens, in_tail = _encode(lexicon, ranks, rare), np.flatnonzero(ranks < 0)
+    tail_offsets = np.searchsorted(in_tail, offsets)
+    log_mass = np.log10(lexicon.spelling_mass)[tokens.leaves[in_tail] - lexicon.shape.word_leaves]
+    return tokens, {
+        "n_tokens": np.diff(offsets),
+        "head_known": np.diff(offsets) - np.diff(tail_offsets) - (lexicon.counts[0] == 0),
+        "head_log_counts": run_sums(np.append(np.log10(lexicon.counts + 1), 0).take(ranks), offsets),
+        "tail_log_mass": run_sums(log_mass, tail_offsets),
+        "tail": pc.binary_join(pa.LargeListArray.from_arrays(tail_offsets, rare), pa.scalar(" ", rare.type)),
     }
 
 
-def _with_ends(texts: pa.Array) -> Words:
-    words = Words.of(texts, lower=True)
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)])
-    ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-    return Words(vocabulary, ids, offsets_of(words.counts + 1))
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The tokens of each text. Splitting at a closing space leaves the empty string, which is the end token."""
+    texts = pc.binary_join_element_wise(texts.fill_null(""), pa.scalar(END, texts.type), pa.scalar(" ", texts.type))
+    texts = pc.ascii_ltrim_whitespace(texts)
+    texts = pc.ascii_lower(texts)
+    return pc.ascii_split_whitespace(texts)
 
 
-def _ranks(vocabulary: pa.Array, head: pa.Array) -> np.ndarray:
-    """The place of each word in ``head``, or -1."""
-    return pc.index_in(vocabulary, head).fill_null(-1).to_numpy()
+def _ranks(words: pa.Array, head: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The place of each word in ``head`` or else -1, and the words that have none."""
+    ranks = pc.index_in(words, head)
+    return ranks.fill_null(-1).to_numpy(), words.filter(ranks.is_null())
 
 
 def _spelling_codes(shape: NetworkShape, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -353,16 +356,10 @@ def _spelling_codes(shape: NetworkShape, vocabulary: pa.Array) -> tuple[np.ndarr
     return spelling.astype(np.int32), bucket_of(extend_hashes(opening, pairs[1]), shape.spelling_inputs + 1) - 1
 
 
-def _codes(lexicon: Lexicon, vocabulary: pa.Array, ranks: np.ndarray) -> Tokens:
-    """The input and the leaf of each word. The end token has rank 0, and so is the input ``START``."""
-    shape = lexicon.shape
-    spelling, spelling_input = _spelling_codes(shape, vocabulary)
-    inputs = np.where((ranks >= 0) & (ranks < shape.word_inputs), START + ranks, shape.word_inputs + spelling_input)
-    leaves = np.where(ranks >= 0, lexicon.leaves[ranks], shape.word_leaves + spelling)
-    return Tokens(inputs.astype(np.min_scalar_type(inputs.max())), leaves)
-
-
-def _in_sequence(codes: Tokens, words: Words) -> Tokens:
-    """Each token is the input from which the next one is predicted."""
-    tokens = codes.at(words.ids)
-    return tokens._replace(inputs=np.roll(tokens.inputs, 1))
+def _encode(lexicon: Lexicon, ranks: np.ndarray, rare: pa.Array) -> Tokens:
+    """The result of :func:`_ranks` as the network reads it: each token is predicted from the one before."""
+    shape, in_tail = lexicon.shape, np.flatnonzero(ranks < 0)
+    inputs, leaves = lexicon.inputs.take(ranks), lexicon.leaves.take(ranks)
+    spelling, spelling_input = _spelling_codes(shape, rare)
+    inputs[in_tail], leaves[in_tail] = shape.word_inputs + spelling_input, shape.word_leaves + spelling
+    return Tokens(np.roll(inputs, 1), leaves)

@@ -61,17 +61,27 @@ def test_weights_that_were_sent_to_a_task_keep_the_dtype_of_the_fast_loops():
     assert Network(TINY, received).weights.dtype is np.dtype(np.float32)
 
 
-def test_state_is_carried_across_windows_but_not_between_documents(monkeypatch):
+@pytest.mark.parametrize("lanes", [2, 8])
+def test_state_is_carried_across_windows_but_not_between_documents(monkeypatch, lanes):
     offsets = offsets_of([40, 1, 7, 40, 12])
     network, tokens = random_network_and_tokens(offsets[-1])
     tokens.inputs[offsets[:-1]] = START
     monkeypatch.setattr(gru, "_SCORING_WINDOW_TOKENS", 6)
+    monkeypatch.setattr(gru, "_SCORING_LANES", lanes)
     together = np.add.reduceat(network.log_likelihoods(tokens, offsets), offsets[:-1])
     documents = [tokens.at(positions[:, None]) for positions in map(np.arange, offsets, offsets[1:])]
     alone = [-network.backpropagate(document, np.ones((5, 1)))[0] for document in documents]
     assert together == pytest.approx(alone)
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_every_text_has_its_words_and_one_end_token(kind):
+    letters = "ÄB \v\r\xa0\x1c"
+    texts = [None, *("".join(text) for size in range(5) for text in itertools.product(letters, repeat=size))]
+    expected = [[*words_of(text, lower=True), language_model.END] for text in texts]
+    assert language_model._split(pa.array(texts, kind)).to_pylist() == expected
+
+
 def test_counts_and_base_scores_equal_plain_python(spark, corpus_dir, corpus):
     tokens = {doc["doc_id"]: [*words_of(doc["text"], lower=True), None] for doc in corpus}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 7 == 2}

@@ -16,12 +16,13 @@ import itertools
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockplan.kernels.exact import cheapest_genes
 from flockplan.kernels.slots import UNAVAILABLE, by_slot, restrict, slot_tables
 from flockplan.operators.blockwise import Arrays, map_blocks
+from flockplan.operators.ordering import ROW_NUMBER, with_preceding
 from flockplan.operators.problems import COST_TABLES, TRAVEL_DATA
 from flockplan.operators.skew import sized_join
 from flockplan.operators.solving import exact_optimum, priced, solver_cells
@@ -34,6 +35,7 @@ DEFAULT_SEATS = 20
 # A group's legs are its members' ways out and then their ways home. A route is named by its first line.
 _WAITING = ("group_id", "hi", *TRAVEL_DATA, "routes", "sold", "pressure")
 _LEGS_PER_TASK = 4000
+_EARLY_CUT_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def allocate_seats(
@@ -149,7 +151,8 @@ def _legs_on_same_route(routes: np.ndarray) -> np.ndarray:
 def _served(asking: DataFrame, seats: int, seed: int) -> DataFrame:
     """``group_id, group_size`` of the groups that get a seat for every leg.
 
-    Up to 1,000 seats, Spark cuts a queue to that length before the shuffle too, so a popular flight is no burden.
+    No task gets the whole queue of a popular flight. Spark cuts it to the number of seats before the shuffle, by
+    default up to 1,000; with more seats it is numbered in ranges. Both ways give the same places.
     """
     claims = asking.selectExpr(
         "group_id",
@@ -158,8 +161,12 @@ def _served(asking: DataFrame, seats: int, seed: int) -> DataFrame:
         f"xxhash64({seed:d}L, group_id) AS lot",
         "inline(transform(options, (option, leg) -> struct(routes[leg] AS route, option, sold[leg][option] AS sold)))",
     )
-    place = "row_number() OVER (PARTITION BY route, option ORDER BY pressure, lot, group_id) AS place"
-    granted = claims.selectExpr("*", place).where(f"place <= {seats:d} AND sold + place <= {seats:d}")
+    flight, order = ["route", "option"], ["pressure", "lot", "group_id"]
+    if seats <= int(asking.sparkSession.conf.get(_EARLY_CUT_LIMIT)):
+        queued = claims.withColumn("place", F.row_number().over(Window.partitionBy(flight).orderBy(order)))
+    else:
+        queued = with_preceding(claims, flight, order, {"ahead": ROW_NUMBER}).selectExpr("*", "ahead + 1 AS place")
+    granted = queued.where(f"place <= {seats:d} AND sold + place <= {seats:d}")
     return granted.groupBy("group_id", "group_size").count().where("count = 2 * group_size").drop("count")
 
 

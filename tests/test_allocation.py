@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -11,9 +12,9 @@ from hypothesis import strategies as st
 
 from flockplan.kernels.slots import by_slot
 from flockplan.kernels.tradeoff import traded_genes
-from flockplan.operators import skew
+from flockplan.operators import ordering, skew
 from flockplan.operators.budget import allocate_travel_budget
-from flockplan.operators.seats import allocate_seats, seat_shortages
+from flockplan.operators.seats import _served, allocate_seats, seat_shortages
 from flockplan.operators.solving import exact_optimum
 from flockplan.settings import Layout, TripRules
 from tests.helpers import bag
@@ -50,6 +51,22 @@ def test_contested_seats_end_up_stable_in_any_order_and_without_broadcasts(spark
     assert bag(allocate_seats(reordered, seats, world.rules)) == bag(allocation)
 
 
+@pytest.mark.parametrize("seats", [1000, 1500])
+def test_a_popular_flight_serves_the_head_of_its_queue_without_gathering_it(spark, seats):
+    asking = spark.range(9000).selectExpr(
+        "string(id) AS group_id",
+        "1 AS group_size",
+        "double(-id) AS pressure",
+        "array(0L, id + 1) AS routes",
+        "array(0, 0) AS options",
+        "array(array(100L), array(0L)) AS sold",
+    )
+    with mock.patch.object(ordering, "_in_ranges", wraps=ordering._in_ranges) as in_ranges:
+        served = _served(asking, seats, seed=0)
+    assert in_ranges.called != ("WindowGroupLimit" in served._jdf.queryExecution().executedPlan().toString())
+    assert sorted(int(row.group_id) for row in served.collect()) == list(range(9100 - seats, 9000))
+
+
 def test_seats_of_awkward_groups_and_their_shortages(awkward, awkward_trips):
     allocation = allocate_seats(awkward.problems, 9)
     rows = allocation.collect()

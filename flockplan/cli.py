@@ -26,6 +26,7 @@ from flockplan.plans.travel import (
     plan_within_budget,
 )
 from flockplan.queries.catalog import all_queries
+from flockplan.schemas import FLIGHT_CAPACITIES
 from flockplan.session import build_session
 from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, Layout, SearchSettings, TripRules
 from flockplan.sources.itinerary_files import write_itineraries
@@ -113,7 +114,10 @@ def _plan_batches(spark: SparkSession, arguments: Namespace) -> None:
 def _plan_seats(spark: SparkSession, arguments: Namespace) -> None:
     """Plan nested groups that compete for a limited number of seats on each flight."""
     groups, lines = read_table(spark, "travel_groups", arguments.groups), _lines(spark, arguments)
-    planned = plan_with_seats(groups, lines, arguments.output, arguments.seats, arguments.seed, arguments.options)
+    capacities = spark.read.schema(FLIGHT_CAPACITIES).parquet(arguments.capacities) if arguments.capacities else None
+    planned = plan_with_seats(
+        groups, lines, arguments.output, arguments.seats, arguments.seed, arguments.options, capacities
+    )
     _finish(planned, arguments)
 
 
@@ -244,6 +248,7 @@ def _parser() -> ArgumentParser:
 
     seats = _add_itineraries(command("plan-seats", _plan_seats), "groups")
     seats.add_argument("--seats", type=_amount, default=DEFAULT_SEATS, help="seats on every flight (%(default)s)")
+    seats.add_argument("--capacities", metavar="PATH", help="table of line_no, seats for flights of another size")
     seats.add_argument("--seed", type=int, default=0, help="draws the lottery for contested seats (%(default)s)")
 
     _add_itineraries(command("plan-budget", _plan_budget), "groups").add_argument(

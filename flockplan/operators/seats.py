@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from flockplan.kernels.exact import cheapest_genes
 from flockplan.kernels.slots import UNAVAILABLE, by_slot, restrict, slot_tables
 from flockplan.operators.blockwise import Arrays, map_blocks
+from flockplan.operators.bookings import match_legs, parse_bookings
 from flockplan.operators.ordering import ROW_NUMBER, with_preceding
 from flockplan.operators.problems import COST_TABLES, TRAVEL_DATA
-from flockplan.operators.skew import sized_join
+from flockplan.operators.skew import measure, sized_join
 from flockplan.operators.solving import exact_optimum, priced, solver_cells
-from flockplan.session import task_count, work_folder
+from flockplan.session import materialize, task_count, work_folder
 from flockplan.settings import DEFAULT_RULES, TripRules
 from flockplan.sources.tables import write_table
 
@@ -39,7 +40,11 @@ _EARLY_CUT_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def allocate_seats(
-    problems: DataFrame, seats: int = DEFAULT_SEATS, rules: TripRules = DEFAULT_RULES, seed: int = 0
+    problems: DataFrame,
+    seats: int = DEFAULT_SEATS,
+    rules: TripRules = DEFAULT_RULES,
+    seed: int = 0,
+    capacities: DataFrame | None = None,
 ) -> DataFrame:
     """Seat each group whole or not at all, so that no flight is overbooked and no group could do better.
 
@@ -51,6 +56,8 @@ def allocate_seats(
         seats: The seats on every flight. A flight that is listed twice has them twice.
         rules: What a schedule costs.
         seed: Together with their ids, draws the lots between groups that ask equally much of scarce routes.
+        capacities: ``line_no, seats`` of the flights that have another number of seats, larger or smaller. Of several
+            rows for a flight the smallest counts, and a negative number is 0. Rows with a null are ignored.
 
     Returns:
         ``group_id, genes, cost``, the last two null for an unseated group, and the ``round_no`` that decided it.
@@ -64,6 +71,8 @@ def allocate_seats(
         f"array_repeat(array_repeat(0L, {rules.max_options:d}), 2 * group_size) AS sold",
         "double(group_size) AS pressure",
     )
+    if capacities is not None:
+        waiting, seats = _with_capacities(waiting, capacities, seats, rules)
     tasks = task_count(spark)
     for round_no in itertools.count(1):
         wishes = _wishes(waiting.select(*_WAITING).repartition(tasks, "group_id"), seats, rules)
@@ -85,6 +94,17 @@ def allocate_seats(
     return seated.unionByName(wishes.where("NOT has_room").select("group_id", "round_no"), allowMissingColumns=True)
 
 
+def seats_left(
+    bookings: DataFrame, lines: DataFrame, seats: int = DEFAULT_SEATS, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """``line_no, seats`` of what ``bookings`` leave of each booked flight; negative if they overbook it.
+
+    A booked leg holds a seat on the first flight with its route and times, whatever was paid. Copies count once.
+    """
+    held = match_legs(parse_bookings(bookings), lines, rules).where("line_no IS NOT NULL")
+    return held.groupBy("line_no").agg(F.expr(f"{seats:d} - count(*) AS seats"))
+
+
 def seat_shortages(
     allocation: DataFrame, problems: DataFrame, seats: int = DEFAULT_SEATS, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -113,6 +133,26 @@ def seat_shortages(
     )
 
 
+def _with_capacities(waiting: DataFrame, capacities: DataFrame, seats: int, rules: TripRules) -> tuple[DataFrame, int]:
+    """The groups and the largest capacity. Every flight is given that many seats, with those it lacks ``sold``."""
+    listed = capacities.where("line_no IS NOT NULL AND seats IS NOT NULL")
+    listed = materialize(listed.groupBy("line_no").agg(F.expr("greatest(min(bigint(seats)), 0) AS seats")))
+    [(most,)] = listed.selectExpr(f"greatest(max(seats), {seats:d})").collect()
+    waiting = materialize(waiting.drop("sold"))
+
+    flights = waiting.selectExpr("explode(concat(out_line_no, return_line_no)) AS lines")
+    flights = flights.selectExpr("lines[0] AS route", "posexplode(lines) AS (option, line_no)").distinct()
+    lacking = f"sort_array(collect_list(struct(option, {most:d} - coalesce(seats, {seats:d}) AS sold))).sold AS sold"
+    padded = f"concat(sold, array_repeat({most - seats:d}L, {rules.max_options:d} - size(sold))) AS sold"
+    routes = flights.join(listed, "line_no", "left").groupBy("route").agg(F.expr(lacking))
+    routes = materialize(routes.selectExpr("route", padded))
+
+    legs = waiting.selectExpr("group_id", "posexplode(routes) AS (leg, route)")
+    told = sized_join(legs, routes, measure(routes), ["route"], ["group_id", "leg"])
+    sold = told.groupBy("group_id").agg(F.expr("sort_array(collect_list(struct(leg, sold))).sold AS sold"))
+    return waiting.join(sold, "group_id"), most
+
+
 def _wishes(waiting: DataFrame, seats: int, rules: TripRules) -> DataFrame:
     """Whether each group ``has_room``, and if so its cheapest schedule, with the ``options`` that its legs take."""
     stride = rules.layout.stride

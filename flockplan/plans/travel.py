@@ -108,11 +108,21 @@ def plan_requests(
 
 
 def plan_with_seats(
-    groups: DataFrame, lines: DataFrame, output: str, seats: int, seed: int = 0, options: PlanOptions = DEFAULT_OPTIONS
+    groups: DataFrame,
+    lines: DataFrame,
+    output: str,
+    seats: int,
+    seed: int = 0,
+    options: PlanOptions = DEFAULT_OPTIONS,
+    capacities: DataFrame | None = None,
 ) -> DataFrame:
-    """Plan all ``groups`` on flights with ``seats`` seats each. Those that find no room are skipped as ``no_seats``."""
-    rules = options.rules
-    return _plan_jointly(groups, lines, output, options, lambda asked: allocate_seats(asked, seats, rules, seed))
+    """Plan all ``groups`` on flights with ``seats`` seats each, or as many as ``capacities`` gives their ``line_no``.
+
+    Groups that find no room are skipped as ``no_seats``.
+    """
+    return _plan_jointly(
+        groups, lines, output, options, lambda asked: allocate_seats(asked, seats, options.rules, seed, capacities)
+    )
 
 
 def plan_within_budget(

@@ -11,6 +11,17 @@ def allocate_seats(spark: SparkSession, data_dir: str, seats_per_flight: int = s
     return flat(seats.allocate_seats(Dataset(spark, data_dir).problems, seats_per_flight), "group_id", "genes", "cost")
 
 
+def allocate_remaining_seats(
+    spark: SparkSession, data_dir: str, seats_per_flight: int = seats.DEFAULT_SEATS
+) -> DataFrame:
+    """Seat the groups without any booking on the seats that the existing bookings leave free."""
+    data = Dataset(spark, data_dir)
+    bookings = data.table("bookings")
+    unbooked = data.problems.join(bookings.select("group_id").distinct(), "group_id", "left_anti")
+    left = seats.seats_left(bookings, data.lines, seats_per_flight)
+    return flat(seats.allocate_seats(unbooked, seats_per_flight, capacities=left), "group_id", "genes", "cost")
+
+
 def seat_shortages(spark: SparkSession, data_dir: str, seats_per_flight: int = seats.DEFAULT_SEATS) -> DataFrame:
     """Show per flight how many seats the groups want, how many they get, and how many are missing."""
     problems = Dataset(spark, data_dir).problems

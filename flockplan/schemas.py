@@ -9,6 +9,7 @@ ROSTER_ENTRIES = (
 CANDIDATES = "candidate_id bigint, group_id string, genes array<int>, created_at timestamp_ntz"
 PLAN_REQUESTS = "request_id bigint, group_ids string, requested_at timestamp_ntz"
 MEETING_AIRPORTS = "airport string, airport_name string"
+FLIGHT_CAPACITIES = "line_no bigint, seats bigint"
 
 TEXT_ITINERARY = (
     "group_id string, pos int, traveller string, origin string, "

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from unittest import mock
 
@@ -10,28 +10,33 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flockplan import schemas
 from flockplan.kernels.slots import by_slot
 from flockplan.kernels.tradeoff import traded_genes
 from flockplan.operators import ordering, skew
 from flockplan.operators.budget import allocate_travel_budget
-from flockplan.operators.seats import _served, allocate_seats, seat_shortages
+from flockplan.operators.seats import _served, allocate_seats, seat_shortages, seats_left
 from flockplan.operators.solving import exact_optimum
+from flockplan.queries.allocation import allocate_remaining_seats
+from flockplan.session import small_table
 from flockplan.settings import Layout, TripRules
+from tests.by_hand import ByHand
 from tests.helpers import bag
 from tests.small_worlds import World, blocks, flight_tables, slots_of
 
 
-def assert_stable(allocation, trips, seats):
+def assert_stable(allocation, trips, seats, capacities=()):
     """Nothing is overbooked, and no group has a better schedule on the flights with room for it."""
     assert sorted(row.group_id for row in allocation) == sorted(trips)
     taken = {row.group_id: Counter(trips[row.group_id].flights(row.genes) if row.genes else []) for row in allocation}
     loads = sum(taken.values(), Counter())
-    assert max(loads.values(), default=0) <= seats
+    room = defaultdict(lambda: seats, capacities)
+    assert all(load <= room[line] for line, load in loads.items())
     for row in allocation:
         trip = trips[row.group_id]
         legs_on_route = Counter(flight.line_no for route in trip.out + trip.back for flight in route)
         others = loads - taken[row.group_id]
-        best = trip.cheapest_without({line for line, legs in legs_on_route.items() if others[line] + legs > seats})
+        best = trip.cheapest_without({line for line, legs in legs_on_route.items() if others[line] + legs > room[line]})
         if row.genes is None:
             assert best is None and row.cost is None
         else:
@@ -77,6 +82,33 @@ def test_seats_of_awkward_groups_and_their_shortages(awkward, awkward_trips):
     assert bag(seat_shortages(allocation, awkward.problems, 9)) == bag(expected)
 
 
+def test_flights_of_different_sizes_end_up_stable(spark, monkeypatch):
+    rng = random.Random(2)
+    world = World(spark, rng, groups=30, rules=TripRules(max_options=3))
+    lines = sorted({flight.line_no for trip in world.trips.values() for flight in sum(trip.out + trip.back, [])})
+    sizes = {line: rng.choice([-2, 0, 2, 9, 40]) for line in lines[3:]}
+    ignored = [(None, 1), (lines[0], None), (10**12, 1), *((line, size + 5) for line, size in sizes.items())]
+    capacities = small_table(spark, [*ignored, *sizes.items()], schemas.FLIGHT_CAPACITIES)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    rows = allocate_seats(world.problems, 3, world.rules, capacities=capacities).collect()
+    assert_stable(rows, world.trips, 3, sizes)
+    loads = Counter(line for row in rows if row.genes for line in world.trips[row.group_id].flights(row.genes))
+    assert max(loads.values()) > 3 and any(row.genes is None for row in rows)
+
+
+def test_groups_without_bookings_share_the_seats_that_are_left(spark, awkward, awkward_dir, awkward_trips):
+    bookings = awkward.table("bookings")
+    held = Counter(line for _, _, _, line, *_ in ByHand(awkward_dir).audit_bookings() if line is not None)
+    left = {line: 12 - count for line, count in held.items()}
+    assert left and dict(seats_left(bookings, awkward.lines, 12).collect()) == left
+    booked = {row.group_id for row in bookings.select("group_id").collect()}
+    unbooked = {group_id: trip for group_id, trip in awkward_trips.items() if group_id not in booked}
+    result = allocate_remaining_seats(spark, awkward_dir, 12)
+    rows = result.selectExpr("group_id", "CAST(split(genes, ',') AS array<int>) AS genes", "cost").collect()
+    assert any(row.genes for row in rows)
+    assert_stable(rows, unbooked, 12, left)
+
+
 def test_ample_seats_give_the_optimum_and_none_give_nothing(awkward):
     optima = exact_optimum(awkward.problems).selectExpr("group_id", "genes", "cost", "1")
     assert bag(allocate_seats(awkward.problems, 10**6)) == bag(optima)

@@ -95,6 +95,13 @@ def test_a_group_that_finds_no_seats_is_skipped(spark, command, tmp_path):
     assert [row.reason for row in table("skipped_groups").collect()] == ["no_seats"]
 
 
+def test_larger_aircraft_seat_all_groups(spark, command, tmp_path):
+    groups_from_mapping(spark, {name: GROUPS["pair"] for name in "abc"}).write.parquet(f"{tmp_path}/rivals")
+    spark.range(1, 5).selectExpr("id AS line_no", "3 AS seats").write.parquet(f"{tmp_path}/aircraft")
+    table = command("plan-seats", f"--groups={tmp_path}/rivals", "--seats=0", f"--capacities={tmp_path}/aircraft")
+    assert bag(table("itineraries").select("pos", "out_option")) == bag([(0, 0), (1, 0)] * 3)
+
+
 @pytest.mark.parametrize(("allowance", "out_prices"), [("59", [100, 150]), ("60", [100, 200])])
 def test_an_allowance_buys_a_flight_with_less_waiting(command, tmp_path, allowance, out_prices):
     # The pair can travel for 440 and wait 330 minutes, or for 560 and wait 90.

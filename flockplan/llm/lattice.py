@@ -7,6 +7,7 @@ ends settles, for each position, the last piece of the best path that reaches it
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,9 @@ SEPARATOR = 0xFF
 
 _NEVER = np.iinfo(np.int32).max
 _CACHE_BITS = 20
+# Up to this many values are quicker to handle one by one than as an array. A long string on its own has no more.
+_FEW = 24
+_CACHED_PAIRS = 1 << 14
 
 
 class Edges(NamedTuple):
@@ -82,10 +86,16 @@ class MergePaths:
 
     def relax(self, edges: Edges, ends: np.ndarray, steps: list[slice], last: np.ndarray) -> None:
         """Fill in ``last``, step by step; the edges of a step start where those of earlier steps end."""
+        fits, settled = lru_cache(_CACHED_PAIRS)(self._pair_stays_apart), memoryview(last)
         for step in steps:
-            pieces = edges.pieces[step]
-            fitting = np.flatnonzero(self._fit(last[edges.starts[step]], pieces))
-            last[ends[step][fitting]] = pieces[fitting]
+            starts, pieces, reached = edges.starts[step], edges.pieces[step], ends[step]
+            if len(pieces) > _FEW:
+                fitting = np.flatnonzero(self._fit(last[starts], pieces))
+                last[reached[fitting]] = pieces[fitting]
+                continue
+            for start, piece, end in zip(starts.tolist(), pieces.tolist(), reached.tolist()):
+                if fits(settled[start], piece):
+                    settled[end] = piece
 
     def _trace(self, piece: str, ids: Mapping[str, int], priority: list[int]) -> bool:
         """Record how the piece's characters merge, and tell whether they ever become the piece."""
@@ -132,6 +142,21 @@ class MergePaths:
             open_pairs, left, right = open_pairs[going], (left + left_moves)[going], (right + ~left_moves)[going]
         return apart
 
+    def _pair_stays_apart(self, left: int, right: int) -> bool:
+        """:meth:`_stay_apart` for a single pair."""
+        size, longest = self._next.shape
+        left, right = left * longest, right * longest
+        while True:
+            key = self._last.item(left) * size + self._first.item(right)
+            found = self._join_keys.searchsorted(key)
+            across = self._join_priority.item(found) if self._join_keys.item(found) == key else _NEVER
+            in_left, in_right = self._next.item(left), self._next.item(right)
+            if across < in_left and across <= in_right:
+                return False
+            if min(in_left, in_right) == _NEVER:
+                return True
+            left, right = (left + 1, right) if in_left <= in_right else (left, right + 1)
+
 
 class ScorePaths:
     """Picks the path with the highest sum of scores, as a unigram model does; on a tie, by the longer last piece."""
@@ -175,8 +200,12 @@ def best_paths(
 
     on_path = np.zeros(len(last), bool)
     at = offsets[1:]
-    while len(at := at[depth[at - 1] > 0]):
+    while len(at := at[depth[at - 1] > 0]) > _FEW:
         on_path[at] = True
         at = at - lengths[last[at]]
+    for end in at.tolist():
+        while depth.item(end - 1):
+            on_path[end] = True
+            end -= lengths.item(last.item(end))
     chosen = np.flatnonzero(on_path)
     return last[chosen], np.diff(np.searchsorted(chosen, offsets, "right"))

@@ -8,7 +8,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flockplan.llm import queries
+from flockplan.llm import lattice, queries
 from flockplan.llm.lattice import PieceIndex
 from flockplan.llm.pieces import SPACE_MARK, PieceModel, decode_pieces, encode_pieces
 from flockplan.session import small_table
@@ -47,6 +47,15 @@ def test_runs_of_arbitrary_pieces_equal_the_library(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
+@pytest.mark.parametrize("few", [0, lattice._FEW, 10**9])
+def test_long_runs_equal_the_library_as_arrays_and_one_by_one(model, library, monkeypatch, few):
+    rng = random.Random(6)
+    texts = ["x" + " " * 3001, "=" * 777, *("".join(rng.choices("acgt", k=size)) for size in range(1, 2000, 50))]
+    texts += [library.decode(rng.choices(range(259, 32000), k=40)).replace(" ", "") for _ in range(200)]
+    monkeypatch.setattr(lattice, "_FEW", few)
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.none() | st.text() | st.text(f"the {SPACE_MARK}<s>\n"), min_size=1))
 def test_any_text_comes_back_exactly(model, library, texts):

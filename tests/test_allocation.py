@@ -14,6 +14,7 @@ from flockplan import schemas
 from flockplan.kernels.slots import by_slot
 from flockplan.kernels.tradeoff import traded_genes
 from flockplan.operators import ordering, skew
+from flockplan.operators import seats as seating
 from flockplan.operators.budget import allocate_travel_budget
 from flockplan.operators.seats import _served, allocate_seats, seat_shortages, seats_left
 from flockplan.operators.solving import exact_optimum
@@ -56,6 +57,29 @@ def test_contested_seats_end_up_stable_in_any_order_and_without_broadcasts(spark
     assert bag(allocate_seats(reordered, seats, world.rules)) == bag(allocation)
 
 
+@pytest.fixture
+def solved(monkeypatch):
+    """How many groups each round solves, if more than 40 groups count as many."""
+    counts, write = [], seating.write_table
+
+    def counting(rows, path):
+        stored = write(rows, path)
+        if "has_room" in stored.columns:
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(seating, "write_table", counting)
+    monkeypatch.setitem(vars(seating), "_GROUPS_AT_ONCE", 40)
+    return counts
+
+
+def test_a_crowd_ends_up_stable_although_most_of_it_is_never_solved(spark, solved):
+    world = World(spark, random.Random(5), groups=1000, rules=TripRules(max_options=3))
+    allocation = allocate_seats(world.problems, 6, world.rules).collect()
+    assert_stable(allocation, world.trips, 6)
+    assert sum(solved) < 1000 and max(solved) < 500
+
+
 @pytest.mark.parametrize("seats", [1000, 1500])
 def test_a_popular_flight_serves_the_head_of_its_queue_without_gathering_it(spark, seats):
     asking = spark.range(9000).selectExpr(

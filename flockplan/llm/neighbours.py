@@ -7,6 +7,9 @@ candidates, which are then ranked by their exact inner products.
 
 The number of pivots grows with the root of the table's size, so the share of it that a query touches falls. A long
 file is cut into shards, and of equal vectors only as many are posted as can appear in a result.
+
+A query searches its few nearest files first. The last of the neighbours that it finds there sets a bar, and the other
+files hand on only what clears it. So the hits that are shuffled don't multiply with the files or the tasks.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from flockplan.session import materialize, small_table, task_count
 _HITS = "query_id bigint, vec_id bigint, score double"
 _PIVOTS_PER_ROOT = 4
 _SIMILARITIES_PER_BATCH = 1 << 20
+_FIRST_FILES = 8
+_NO_BAR = {"bar_score": -math.inf, "bar_id": 2**63 - 1}
 
 
 @dataclass(frozen=True)
@@ -173,8 +178,23 @@ def search(
         entries = entries.withColumn("files", F.slice("nearest", 1, index.postings))
         sizes, radius = _file_sizes(index, entries), reach.radius
         queries = store(_routed(index, queries, reach, sizes, k), "vector-visits")
-    cells = _cells(entries, queries, np.ceil(sizes / shard_rows), np.ceil(_file_sizes(index, queries) / block_rows))
-    return rank_hits(cells.mapInArrow(partial(_search_cells, k, radius), _HITS), k)
+    no_bar = {name: F.lit(value) for name, value in _NO_BAR.items()}
+
+    def hits(visitors: DataFrame) -> DataFrame:
+        blocks = np.ceil(_file_sizes(index, visitors) / block_rows)
+        cells = _cells(entries.withColumns(no_bar), visitors, np.ceil(sizes / shard_rows), blocks)
+        return cells.mapInArrow(partial(_search_cells, k, radius), _HITS)
+
+    leaders = rank_hits(hits(queries.withColumns({"files": F.slice("files", 1, _FIRST_FILES), **no_bar})), k)
+    onward = queries.where(F.size("files") > _FIRST_FILES)
+    if onward.isEmpty():
+        return leaders
+    leaders = store(leaders, "vector-leaders")
+    bars = leaders.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar_score", "vec_id AS bar_id")
+    own_bar = {name: F.coalesce(name, lowest) for name, lowest in no_bar.items()}
+    other_files = F.slice("files", _FIRST_FILES + 1, F.size("files"))
+    onward = onward.join(bars, "vec_id", "left").withColumns({"files": other_files, **own_bar})
+    return rank_hits(hits(onward).unionByName(leaders.drop("rank")), k)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -258,7 +278,7 @@ def _cells(entries: DataFrame, queries: DataFrame, shards: np.ndarray, blocks: n
             "*", f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
         )
         cell = F.expr("first_cell + shard * blocks + block AS cell")
-        return copies.select(cell, F.lit(asks).alias("asks"), "vec_id", "embedding", "nearest")
+        return copies.select(cell, F.lit(asks).alias("asks"), "vec_id", "embedding", "nearest", *_NO_BAR)
 
     rows = dealt(entries, False, "shard", "block").union(dealt(queries, True, "block", "shard"))
     # Cells are small but slow, so adaptive execution must not merge them into a few tasks.
@@ -284,6 +304,16 @@ def _search_cells(k: int, radius: int | None, batches: Iterator[pa.RecordBatch])
                 held_cell, shard = cell, Vectors.of(pa.concat_batches(list(rows)))
             elif cell == held_cell:
                 for visitors in rows:
-                    yield from best_of(shard, Vectors.of(visitors), k, radius)
+                    for found in best_of(shard, Vectors.of(visitors), k, radius):
+                        yield _clearing_the_bar(found, visitors)
 
     return thin_out(hits(), k)
+
+
+def _clearing_the_bar(hits: Hits, visitors: pa.RecordBatch) -> Hits:
+    """The ``hits`` that rank no lower than the ``bar_score`` and ``bar_id`` of their query."""
+    ids = visitors["vec_id"].to_numpy()
+    order = ids.argsort()
+    asker = order[np.searchsorted(ids, hits.query_id, sorter=order)]
+    score, vec_id = (visitors[name].to_numpy()[asker] for name in _NO_BAR)
+    return hits.at((hits.score > score) | ((hits.score == score) & (hits.vec_id <= vec_id)))

@@ -1,8 +1,10 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from flockplan.llm import queries
+from flockplan.llm import neighbours, queries
 from flockplan.llm.neighbours import Reach, build_index, calibrate, measure_recall, search
 from flockplan.llm.permutations import footrule
 from flockplan.session import small_table
@@ -51,6 +53,17 @@ def test_a_query_goes_on_to_further_files_until_it_has_enough(spark):
     assert bag(found.groupBy("query_id").count()) == bag((query, 100) for query in range(10))
 
 
+def test_far_files_hand_on_few_hits_and_lose_none_that_count(spark, monkeypatch):
+    # Small whole components make many scores tie.
+    matrix = np.random.default_rng(4).choice([-2.0, -1.0, 1.0, 2.0], size=(2000, 8))
+    vectors = small_table(spark, enumerate(matrix.tolist()), VECTORS)
+    monkeypatch.setattr(neighbours, "task_count", lambda _: 48)
+    with mock.patch.object(neighbours, "rank_hits", wraps=neighbours.rank_hits) as ranking:
+        found = search(build_index(vectors, max_pivots=100), vectors.where("vec_id < 50"), 5, Reach(100, 10_000))
+    assert bag(found) == bag(brute_force(dict(enumerate(matrix)), range(50), 5))
+    assert sum(call.args[0].count() for call in ranking.call_args_list) < 15 * 50 * 5
+
+
 def test_the_query_reaches_its_recall_with_exact_scores(spark, data_root):
     table = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").to_pydict()
     vectors = dict(zip(table["vec_id"], map(np.array, table["embedding"])))

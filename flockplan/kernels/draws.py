@@ -26,7 +26,8 @@ def chance_threshold(probability: float) -> int:
 
 def open_streams(streams: np.ndarray) -> np.ndarray:
     """Hash stream ids once, so that each later draw only has to add its counter."""
-    return _hash_word(streams, _SPARK_SEED)
+    state = _hash_word(streams, _SPARK_SEED)
+    return state ^ (state >> 32)
 
 
 def draw(opened: np.ndarray, generation, candidate_no, lane) -> np.ndarray:
@@ -39,21 +40,27 @@ def draw(opened: np.ndarray, generation, candidate_no, lane) -> np.ndarray:
 
 def below(bits: np.ndarray, limit) -> np.ndarray:
     """Scale draws to whole numbers from 0 to ``limit - 1``."""
-    return (bits * limit) >> DRAW_BITS
+    scaled = bits * limit
+    scaled >>= DRAW_BITS
+    return scaled
 
 
 def _hash_word(word: np.ndarray, seed) -> np.ndarray:
-    """XXH64 of a single 64-bit word, computed in place because this runs for every draw."""
-    word = word.astype(np.uint64) * _PRIME_2
-    state = (seed + (_PRIME_5 + np.uint64(8))) ^ (((word << 31) | (word >> 33)) * _PRIME_1)
-    spare = state >> 37
-    state <<= 27
-    state |= spare
+    """XXH64 of a single 64-bit word but for its last step, which leaves the upper half as it is.
+
+    This runs for every draw, so it works in place, and rotates word and seed before they are broadcast together.
+    """
+    word = _rotated(word.astype(np.uint64) * _PRIME_2, 31) * _PRIME_1
+    state = _rotated(seed + (_PRIME_5 + np.uint64(8)), 27) ^ _rotated(word, 27)
     state *= _PRIME_1
     state += _PRIME_4
-    state ^= np.right_shift(state, 33, out=spare)
+    spare = state >> 33
+    state ^= spare
     state *= _PRIME_2
     state ^= np.right_shift(state, 29, out=spare)
     state *= _PRIME_3
-    state ^= np.right_shift(state, 32, out=spare)
     return state
+
+
+def _rotated(words: np.ndarray, bits: int) -> np.ndarray:
+    return (words << bits) | (words >> 64 - bits)

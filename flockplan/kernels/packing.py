@@ -26,23 +26,39 @@ class Packing:
 
     def unpack(self, words: np.ndarray) -> np.ndarray:
         """The inverse of :meth:`pack`."""
-        genes = words.take(self._word, axis=0)
-        genes >>= self._shift[:, None, None]
+        count = len(self._word)
+        return self.leading(words.reshape(len(words), -1), count).reshape(count, *words.shape[1:]).transpose(1, 2, 0)
+
+    def leading(self, words: np.ndarray, count: int) -> np.ndarray:
+        """The first ``count`` genes, from (words, lists) to (genes, lists)."""
+        genes = words.take(self._word[:count], axis=0)
+        genes >>= self._shift[:count, None]
         genes &= (1 << self._bits) - 1
         if self._lowest:
             genes += self._lowest
-        return genes.transpose(1, 2, 0)
+        return genes
+
+    def beyond(self, cut: np.ndarray) -> np.ndarray:
+        """For cuts of the shape (problems, candidates), the bits of all but the first ``cut`` genes."""
+        shift = cut - self._starts[:, None, None]
+        if len(shift) > 1:
+            shift.clip(0, self._per_word, out=shift)
+        shift *= self._bits
+        return np.right_shift((1 << self._bits * self._per_word) - 1, shift, out=shift)
 
     def splice(self, head: np.ndarray, tail: np.ndarray, cut: np.ndarray) -> np.ndarray:
         """The first ``cut`` genes of each ``head``, followed by the other genes of its ``tail``."""
-        from_head = np.minimum(np.maximum(cut - self._starts[:, None, None], 0), self._per_word)
-        return head ^ ((head ^ tail) & ((1 << self._bits * (self._per_word - from_head)) - 1))
-
-    def move(self, words: np.ndarray, at: tuple, slot, step, lo, hi) -> np.ndarray:
-        """In the lists ``at`` (problem, candidate), add ``step`` to a gene within bounds. Returns the change."""
-        where, shift = (self._word[slot], *at), self._shift[slot]
-        before = words[where]
-        gene = ((before >> shift) & ((1 << self._bits) - 1)) + self._lowest
-        change = np.minimum(np.maximum(gene + step, lo), hi) - gene
-        words[where] = before + (change << shift)
-        return change
+        words = head ^ tail
+        words &= self.beyond(cut)
+        words ^= head
+        return words
+
+    def gene(self, words: np.ndarray, at: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """One gene of each of the lists ``at``, which are counted through all problems."""
+        held = words.take(self._word.take(slot) * words[0].size + at)
+        return ((held >> self._shift.take(slot)) & ((1 << self._bits) - 1)) + self._lowest
+
+    def add(self, words: np.ndarray, at: np.ndarray, slot: np.ndarray, change: np.ndarray) -> None:
+        """Add ``change`` to the genes that :meth:`gene` reads. They must stay within their bounds."""
+        where = self._word.take(slot) * words[0].size + at
+        words.put(where, words.take(where) + (change << self._shift.take(slot)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flockplan.functions.draws import stream_sql
 from flockplan.kernels import travel
-from flockplan.kernels.genetic import Domain, Evolution
+from flockplan.kernels.genetic import CostTable, Domain, Evolution
 from flockplan.operators.blockwise import Arrays, map_blocks
 from flockplan.operators.problems import TRAVEL_DATA
 from flockplan.session import task_count
@@ -36,17 +36,21 @@ class CostFunction:
         result_type: The Spark type of a cost.
         mixed_sizes: Whether it can take problems with different numbers of genes in one call, the shorter
             gene lists filled with zeros. That speeds up the sizes that only few problems have.
+        tabulate: If given, called once per block as ``tabulate(**columns)``. Its table must give the costs of
+            ``evaluate``, and the search then scores only the children whose cost it doesn't know yet.
     """
 
     evaluate: Callable[..., np.ndarray]
     columns: Sequence[str] = ()
     result_type: str = "bigint"
     mixed_sizes: bool = False
+    tabulate: Callable[..., CostTable] | None = None
 
 
 def travel_cost(rules: TripRules = DEFAULT_RULES) -> CostFunction:
     """Fares plus all waiting plus the rental surcharge."""
-    return CostFunction(partial(travel.schedule_cost, rules=rules), TRAVEL_DATA, mixed_sizes=True)
+    evaluate, tabulate = partial(travel.schedule_cost, rules=rules), partial(travel.ScheduleCostTable, rules)
+    return CostFunction(evaluate, TRAVEL_DATA, mixed_sizes=True, tabulate=tabulate)
 
 
 def longest_wait_cost(rules: TripRules = DEFAULT_RULES) -> CostFunction:
@@ -203,7 +207,7 @@ def _run(
         own_settings = replace(settings, **{name: block[name][0].item() for name in vary})
         domain = Domain(block["lo"], block["hi"], block["_gene_count"])
         data = {name: block[name] for name in cost.columns}
-        return search(Evolution(block["_stream"], domain, cost.evaluate, data, own_settings), block)
+        return search(Evolution(block["_stream"], domain, cost.evaluate, data, own_settings, cost.tabulate), block)
 
     uneven = "raise_error('lo and hi must be equally long and not empty')"
     searches = problems.selectExpr(

@@ -1,9 +1,12 @@
 from collections import defaultdict
 from dataclasses import replace
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
 
 from flockplan.kernels.genetic import Domain, Evolution
 from flockplan.operators.breeding import init_population, next_generation, parent_pools
@@ -16,6 +19,7 @@ from flockplan.queries import planning, search
 from flockplan.session import materialize, small_table
 from flockplan.settings import SearchSettings
 from tests.helpers import bag, parse_genes
+from tests.small_worlds import blocks, flight_tables
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +102,24 @@ def test_skipping_settled_generations_changes_nothing(settings):
     assert evaluations[0] < evaluations[1]
 
 
+@given(blocks(mixed_sizes=True))
+@examples(max_examples=100, deadline=None, derandomize=True)
+def test_inheriting_costs_saves_most_scoring_and_changes_nothing(trips):
+    cost, sizes = travel_cost(trips[0].rules), np.array([len(trip.out) for trip in trips])
+    hi = np.array([np.pad(trip.hi, (0, 2 * sizes.max() - len(trip.hi))) for trip in trips])
+    domain, data = Domain(0 * hi, hi, 2 * sizes), {"group_size": sizes, **flight_tables(trips)}
+    settings, table, outcomes = SearchSettings(generations=30, skip_settled=False), cost.tabulate(**data), []
+    with mock.patch.object(table, "costs", wraps=table.costs) as costs:
+        for tabulate in (None, lambda **_: table):
+            evolution = Evolution(np.arange(len(trips)), domain, cost.evaluate, data, settings, tabulate)
+            evolution.start()
+            evolution.advance(settings.generations - 1)
+            outcomes.append([*evolution.best(), evolution.last_improved, *evolution.next_population()])
+    assert all(map(np.array_equal, *outcomes))
+    children = len(trips) * settings.generations * (settings.population - settings.survivors)
+    assert sum(len(call.args[0]) for call in costs.call_args_list) < children / 2
+
+
 def test_patience_ends_a_search_where_its_trace_first_stalls(awkward):
     settings = SearchSettings(population=6, generations=14)
     traces = defaultdict(list)

@@ -106,6 +106,21 @@ def test_seats_of_awkward_groups_and_their_shortages(awkward, awkward_trips):
     assert bag(seat_shortages(allocation, awkward.problems, 9)) == bag(expected)
 
 
+def test_the_shortages_of_a_crowd_count_also_the_groups_that_were_never_called(spark, monkeypatch, solved):
+    world = World(spark, random.Random(6), groups=600, rules=TripRules(layout=Layout.PAIRED, max_options=2))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    sizes = dict(zip(world.flights, [0, 1, 3] * 8))
+    capacities = small_table(spark, sizes.items(), schemas.FLIGHT_CAPACITIES)
+    allocation = allocate_seats(world.problems, 2, world.rules, capacities=capacities)
+    rows = allocation.collect()
+    assert_stable(rows, world.trips, 2, sizes)
+    wanted = Counter(line for trip in world.trips.values() for line in trip.flights(trip.cheapest_without(())[1]))
+    taken = Counter(line for row in rows if row.genes for line in world.trips[row.group_id].flights(row.genes))
+    expected = [(line, wanted[line], taken[line], max(wanted[line] - 2, 0)) for line in wanted + taken]
+    assert bag(seat_shortages(allocation, world.problems, 2, world.rules)) == bag(expected)
+    assert taken and sum(solved) < 600
+
+
 def test_flights_of_different_sizes_end_up_stable(spark, monkeypatch):
     rng = random.Random(2)
     world = World(spark, rng, groups=30, rules=TripRules(max_options=3))

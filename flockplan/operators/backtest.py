@@ -3,19 +3,25 @@
 The timetable is never rebuilt per day. Every version of a line holds for a span of days. An airport gets a new menu
 only on days when a version that may be on offer begins or ends, and a group is solved again only on days when one of
 its airports does. So the work follows the edits that matter, and not the number of days.
+
+A traveller is joined once to the history of their airport. A group's days are spelled out only in the task that solves
+them, so no flights are shuffled or sorted per traveller and day.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.problems import COST_TABLES, DETAIL_TABLES, planning_problems
+from flockplan.kernels.history import lowest_costs
+from flockplan.kernels.slots import UNAVAILABLE
+from flockplan.operators.blockwise import CELLS_PER_BLOCK, SOURCE_ROW, Arrays, map_blocks
 from flockplan.operators.roster import flatten_groups
-from flockplan.operators.skew import Measured, lookup_join, measure, sized_join
-from flockplan.operators.solving import exact_optimum
-from flockplan.operators.timetable import ROUTE, first_options, flights_at, legs_of, menus_of
-from flockplan.session import materialize
+from flockplan.operators.skew import lookup_join, measure, sized_join
+from flockplan.operators.solving import solver_cells
+from flockplan.operators.timetable import LEGS, ROUTE, first_options, flights_at, legs_of
+from flockplan.session import materialize, task_count
 from flockplan.settings import DEFAULT_RULES, TripRules
 
 
@@ -35,17 +41,8 @@ def backtest_plan_costs(
     day_count = calendar.count()
     versions = _contenders(_flight_versions(lines, changes, calendar, day_count, rules), day_count, rules)
     legs = legs_of(versions, keep=["since", "until"]).where(F.expr("destination") == rules.destination)
-    legs = materialize(legs)
-    turns = legs.selectExpr("home", "explode(array(since, until)) AS day_no").where(f"day_no < {day_count}")
-    turns = materialize(turns.groupBy("home").agg(F.expr("collect_set(day_no) AS turns")))
-    turn_bytes = measure(turns)
-
-    dated_legs = sized_join(legs, turns, turn_bytes, ["home"], spread_by=["flight"]).selectExpr(
-        "*", "explode(filter(turns, turn -> turn >= since AND turn < until)) AS day_no"
-    )
     roster = flatten_groups(groups.select("group_id", "members")).selectExpr("group_id", "pos", "origin AS home")
-    members = sized_join(roster, turns, turn_bytes, ["home"], spread_by=["group_id", "pos"], how="left")
-    costs = _dated_costs(members, menus_of(dated_legs, rules, per=["day_no"]), rules)
+    costs = _dated_costs(roster, _histories(legs, day_count, rules), rules)
     # Also a group without members has a first day.
     first_days = groups.selectExpr("group_id", "0 AS day_no", "bigint(NULL) AS cost")
     return _runs(costs.unionByName(first_days), calendar, day_count)
@@ -87,20 +84,72 @@ def _contenders(versions: DataFrame, day_count: int, rules: TripRules) -> DataFr
     return bounded.where("last_line IS NULL OR line_no <= last_line")
 
 
-def _dated_costs(members: DataFrame, menus: DataFrame, rules: TripRules) -> DataFrame:
-    """``group_id, day_no, cost`` for each day on which an airport of the group's ``members`` takes a turn."""
-    days = members.selectExpr("group_id", "explode(turns) AS day_no").groupBy("group_id")
-    days = materialize(days.agg(F.expr("collect_set(day_no) AS days")))
-    # A group on one day is planned like a group of its own, and an airport's menu of one day is like an airport.
-    dated = members.join(days, "group_id").selectExpr("*", "explode(days) AS day_no")
-    roster = dated.selectExpr(
-        "struct(group_id, day_no) AS group_id",
-        "pos",
-        "struct(home AS origin, array_max(filter(turns, turn -> turn <= day_no)) AS day_no) AS origin",
+def _histories(legs: DataFrame, day_count: int, rules: TripRules) -> DataFrame:
+    """Per ``home``, the versions that are on offer on some day, and the ``turns``: the days when one begins or ends.
+
+    ``out_history`` and ``return_history`` are flat lists of the numbers that :mod:`flockplan.kernels.history` reads.
+    """
+    minute = "IF(leg = 'out', flight.arrive_min, flight.depart_min) AS minute"
+    # A price has at most nine digits.
+    legs = legs.selectExpr("home", "leg", "flight.line_no", "since", "until", "int(flight.price) AS price", minute)
+    legs = materialize(legs)
+    turns = legs.selectExpr("home", "explode(array(since, until)) AS day_no").where(f"day_no < {day_count}")
+    turns = materialize(turns.groupBy("home").agg(F.expr("collect_set(day_no) AS turns")))
+    dated = sized_join(legs, turns, measure(turns), ["home"], spread_by=["line_no", "since"]).selectExpr(
+        "* EXCEPT (turns)", "explode(filter(turns, turn -> turn >= since AND turn < until)) AS day_no"
+    )
+    nth = "row_number() OVER (PARTITION BY home, leg, day_no ORDER BY line_no) AS nth"
+    offered = dated.selectExpr("*", nth).where(f"nth <= {rules.max_options:d}")
+
+    version = "struct(line_no, array(since, until, price, minute) AS numbers)"
+    lists = [F.expr(f"sort_array(collect_set(IF(leg = '{leg}', {version}, NULL))).numbers AS _{leg}") for leg in LEGS]
+    ends = "flatten(transform(concat(_out, _return), numbers -> slice(numbers, 1, 2)))"
+    by_home = offered.groupBy("home").agg(*lists)
+    return by_home.selectExpr(
+        "home",
+        *(f"flatten(_{leg}) AS {leg}_history" for leg in LEGS),
+        f"array_remove(array_distinct({ends}), {day_count}) AS turns",
+    )
+
+
+def _dated_costs(roster: DataFrame, histories: DataFrame, rules: TripRules) -> DataFrame:
+    """``group_id, day_no, cost`` for each day on which an airport of the group takes a turn.
+
+    A group with a route that never has a flight gets no rows.
+    """
+
+    def solve(block: Arrays) -> Arrays:
+        out, back = (block[f"{leg}_history"].reshape(*block["out_history"].shape[:2], -1, 4) for leg in LEGS)
+        group, place = np.nonzero(np.arange(block["days"].shape[1]) < block["day_total"][:, None])
+        day, step = block["days"][group, place], max(1, CELLS_PER_BLOCK // block["day_cells"][0])
+        parts = (slice(start, start + step) for start in range(0, len(day), step))
+        costs = np.concatenate([lowest_costs(out, back, group[part], day[part], rules) for part in parts])
+        return {SOURCE_ROW: group, "day_no": day, "cost": costs}
+
+    members = lookup_join(roster.where("group_id IS NOT NULL"), histories, ["home"], ["group_id", "pos"], how="left")
+    by_group = members.repartition(task_count(roster.sparkSession), "group_id").groupBy("group_id")
+    gathered = by_group.agg(
+        F.expr("int(count(*)) AS group_size"),
+        F.expr("count_if(array_size(out_history) > 0 AND array_size(return_history) > 0) AS served"),
+        F.expr("sort_array(collect_list(struct(pos, out_history, return_history, turns))) AS members"),
+    )
+    trips = gathered.where("served = group_size").selectExpr(
+        "group_id",
+        "group_size",
+        *(f"members.{leg}_history AS {leg}_history" for leg in LEGS),
+        "array_distinct(flatten(members.turns)) AS days",
+        f"{solver_cells(rules)} AS day_cells",
+    )
+    solved = map_blocks(
+        trips.selectExpr("*", "size(days) AS day_total"),
+        solve,
+        reads=["out_history", "return_history", "days", "day_total", "day_cells"],
+        adds="day_no int, cost bigint",
+        keep=["group_id"],
+        alike=["group_size"],
+        cells_per_row="day_total * day_cells",
     )
-    menus = Measured(menus.selectExpr("struct(origin, day_no) AS origin", *COST_TABLES, *DETAIL_TABLES))
-    solved = exact_optimum(planning_problems(roster, menus, rules), rules).select("group_id.*", "cost")
-    return solved.unionByName(days.selectExpr("group_id", "explode(days) AS day_no", "bigint(NULL) AS cost"))
+    return solved.withColumn("cost", F.expr(f"nullif(cost, {UNAVAILABLE}L)"))
 
 
 def _runs(costs: DataFrame, calendar: DataFrame, day_count: int) -> DataFrame:

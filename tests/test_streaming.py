@@ -1,6 +1,9 @@
 """Each job gets late rows and copies across deliveries, and is stopped in the middle of a micro-batch."""
 
+from pathlib import Path
+
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from flockplan import schemas, streaming
@@ -105,6 +108,16 @@ def test_state_is_kept_on_disk(spark, tmp_path):
     assert ["rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators] == [True, True]
 
 
+def test_a_run_that_has_caught_up_leaves_no_state_store_open(spark, tmp_path):
+    def working_folders():
+        return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*"))
+
+    before, job = working_folders(), streaming.DailyFares(spark, str(tmp_path))
+    quotes = [small_table(spark, [(no, 1, TINY_TIMETABLE[0], moment(0))], job.input_schema) for no in (1, 2)]
+    assert job.backfill(quotes, f"{job.folder}/inbox").select("change_count").collect() == [(2,)]
+    assert working_folders() <= before
+
+
 def test_the_best_candidate_so_far_is_kept(groups, menus, tmp_path):
     job = run_with_a_crash(
         lambda: streaming.BestCandidates(str(tmp_path), planning_problems(flatten_groups(groups), menus)),

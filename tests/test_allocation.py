@@ -18,6 +18,7 @@ from flockplan.operators import seats as seating
 from flockplan.operators.budget import allocate_travel_budget
 from flockplan.operators.seats import _served, allocate_seats, seat_shortages, seats_left
 from flockplan.operators.solving import exact_optimum
+from flockplan.queries import allocation as queries
 from flockplan.queries.allocation import allocate_remaining_seats
 from flockplan.session import small_table
 from flockplan.settings import Layout, TripRules
@@ -121,6 +122,47 @@ def test_the_shortages_of_a_crowd_count_also_the_groups_that_were_never_called(s
     assert taken and sum(solved) < 600
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every table that the seating stores, as it was computed and as it is read back."""
+    tables, write = [], seating.write_table
+
+    def recording(rows, path):
+        tables.append((rows, write(rows, path)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(seating, "write_table", recording)
+    return tables
+
+
+def test_shortages_read_the_timetable_once(spark, awkward, awkward_dir, written):
+    shortages = queries.seat_shortages(spark, awkward_dir, 10**6)
+    steps = [shortages, *(rows for rows, _ in written)]
+    assert sum(any("timetable_lines" in path for path in step.inputFiles()) for step in steps) == 1
+    assert bag(shortages) == bag(seat_shortages(exact_optimum(awkward.problems), awkward.problems, 10**6))
+
+
+def test_later_waves_follow_only_the_routes_that_can_run_short(spark, monkeypatch, written):
+    monkeypatch.setattr(seating, "_GROUPS_AT_ONCE", 100)
+    world = World(spark, random.Random(8), groups=200, rules=TripRules(max_options=2))
+    sizes = {line: 3 for line, flight in world.flights.items() if flight.origin == "P0"}
+    capacities = small_table(spark, sizes.items(), schemas.FLIGHT_CAPACITIES)
+    rows = allocate_seats(world.problems, 900, world.rules, capacities=capacities).collect()
+    assert_stable(rows, world.trips, 900, sizes)
+    draws = [stored.collect() for _, stored in written if "called" in stored.columns]
+    assert len(draws) > 1 and {route for draw in draws for row in draw for route in row.routes} == {min(sizes)}
+
+
+def test_solved_problems_get_the_same_seats(spark):
+    world = World(spark, random.Random(9), groups=25, rules=TripRules(max_options=4))
+    solved = seating.solved_problems(world.problems, world.rules)
+    plain, shared = (allocate_seats(problems, 4, world.rules) for problems in (world.problems, solved))
+    assert_stable(shared.collect(), world.trips, 4)
+    assert bag(shared) == bag(plain)
+    expected = seat_shortages(plain, world.problems, 4, world.rules)
+    assert bag(seat_shortages(shared, solved, 4, world.rules)) == bag(expected)
+
+
 def test_flights_of_different_sizes_end_up_stable(spark, monkeypatch):
     rng = random.Random(2)
     world = World(spark, rng, groups=30, rules=TripRules(max_options=3))

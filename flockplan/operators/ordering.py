Cut only hot groups into ranges when ordering scored candidates

Symptom: One large group made best_cost_history shuffle every scored candidate twice more, and score all of them twice.
Evidence: On 0.07 GB, sampling the range bounds read the scoring join's 250 MB again; then all 3.0 million rows took a range shuffle (53 MB) and a window shuffle (55 MB).
Fix: Store the scored rows once, give small groups a plain window and cut only hot groups into ranges; the broadcast list of those has at most four keys per task. rank_candidates orders its rows the same way.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1227 -> 1142 s, shuffle 4.27 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 403 MB; at 6 GB of input CPU 4976 -> 3700 s, shuffle 25.44 -> 14.44 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 1259 -> 1049 s, shuffle 4.17 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 403 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockplan.functions.names import spare_name
-from flockplan.operators.skew import SHARDS_PER_TASK, is_balanced
+from flockplan.operators.skew import SHARDS_PER_TASK, hot_keys, is_balanced
 from flockplan.session import materialize, small_table, task_count
 
 # The total that numbers the rows of a key from 0, without gaps.
@@ -59,6 +59,30 @@ def with_preceding(
     return rows.selectExpr("*", *added)
 
 
+def with_preceding_by_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, tuple[str, str]],
+    sizes_from: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`with_preceding`, for expensive ``rows`` with many small keys beside any hot ones.
+
+    Only the hot keys are cut into ranges, which takes two shuffles; all other rows take one. The rows are
+    stored first, since sampling the bounds of the ranges would compute them again.
+    """
+    sizes = rows if sizes_from is None else sizes_from
+    # Stands in for the sizes of keys that are known to fit into a task, so that they aren't counted again.
+    no_skew = sizes.limit(0)
+    if is_balanced(sizes, keys):
+        return with_preceding(rows, keys, order, totals, sizes_from=no_skew)
+    stored = materialize(rows)
+    hot = F.broadcast(materialize(hot_keys(stored, keys).select(*keys)))
+    small = with_preceding(stored.join(hot, list(keys), "left_anti"), keys, order, totals, sizes_from=no_skew)
+    large = _in_ranges(stored.join(hot, list(keys), "left_semi"), keys, order, totals, count_as=None)
+    return small.unionByName(large).select(*rows.columns, *totals)
+
+
 def _in_ranges(
     rows: DataFrame,
     keys: Sequence[str],

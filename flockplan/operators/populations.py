@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.ordering import ROW_NUMBER, with_preceding
+from flockplan.operators.ordering import ROW_NUMBER, with_preceding_by_size
 from flockplan.operators.scoring import used_slots
 from flockplan.settings import DEFAULT_RULES, TripRules
 
@@ -77,7 +77,7 @@ def best_cost_history(scored: DataFrame, unscored: DataFrame | None = None) -> D
 
     Passing the ``unscored`` candidates saves scoring them a second time just to count them.
     """
-    attempts = with_preceding(
+    attempts = with_preceding_by_size(
         scored.select("candidate_id", "group_id", "created_at", "cost"),
         keys=["group_id"],
         order=["created_at", "candidate_id"],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.ordering import ROW_NUMBER, with_preceding
+from flockplan.operators.ordering import ROW_NUMBER, with_preceding_by_size
 
 RANK_ORDER = ("cost", "genes", "candidate_id")
 CHEAPEST = f"min(struct({', '.join(RANK_ORDER)}))"
@@ -17,7 +17,7 @@ def rank_candidates(scored: DataFrame, unscored: DataFrame | None = None) -> Dat
     Passing the ``unscored`` candidates saves scoring them a second time just to count them.
     """
     entries = scored.select("group_id", *RANK_ORDER)
-    ranked = with_preceding(entries, ["group_id"], RANK_ORDER, {"rank_no": ROW_NUMBER}, sizes_from=unscored)
+    ranked = with_preceding_by_size(entries, ["group_id"], RANK_ORDER, {"rank_no": ROW_NUMBER}, sizes_from=unscored)
     return ranked.withColumn("rank_no", F.expr("rank_no + 1"))
 
 

@@ -7,7 +7,7 @@ from flockplan.operators import itinerary, populations, ranking, scoring
 from flockplan.operators.skew import SHARD
 from flockplan.queries.dataset import Dataset, flat
 from flockplan.session import materialize, work_folder
-from flockplan.settings import DEFAULT_SEARCH, Layout
+from flockplan.settings import DEFAULT_RULES, DEFAULT_SEARCH, Layout
 from flockplan.sources import itinerary_files
 
 
@@ -75,7 +75,7 @@ def traveller_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all candidates of each group from the cheapest to the dearest."""
     data = Dataset(spark, data_dir)
-    ranked = ranking.rank_candidates(data.scored, data.candidates)
+    ranked = ranking.rank_candidates(data.scored, data.candidates, DEFAULT_RULES)
     return ranked.select("candidate_id", "group_id", "cost", "rank_no")
 
 

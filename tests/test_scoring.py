@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from flockplan.operators.problems import planning_problems
@@ -65,6 +67,38 @@ def test_other_rules_are_scored_as_by_brute_force(awkward, awkward_dir):
     assert dict(schedule_cost(awkward.candidates, problems, rules).select("candidate_id", "cost").collect()) == expected
 
 
+def test_genes_are_shuffled_narrow_and_returned_as_they_came(spark):
+    candidates = materialize(small_table(spark, [(1, "pair", [0, 0, 0, 1])], CANDIDATES))
+    scored = schedule_cost(candidates, materialize(tiny_problems(spark)))
+    ranked = rank_candidates(scored, candidates, DEFAULT_RULES)
+
+    def shuffled(node):
+        if node.nodeName() == "Exchange":
+            yield node.schema().catalogString()
+        for at in range(node.children().size()):
+            yield from shuffled(node.children().apply(at))
+
+    columns = " ".join(shuffled(ranked._jdf.queryExecution().executedPlan().initialPlan()))
+    assert re.findall(r"genes:(array<\w+>)", columns) == ["array<tinyint>"] * 2
+    assert dict(scored.dtypes)["genes"] == dict(ranked.dtypes)["genes"] == "array<int>"
+
+
+@pytest.mark.parametrize("max_options", [10, 128, 129, 300])
+def test_no_gene_is_lost_or_wrapped_around_however_many_options_there_are(spark, max_options):
+    rules = TripRules(max_options=max_options)
+    lines = lines_table(spark, ["AAA,HUB,6:00,8:00,100"] * 300 + ["HUB,AAA,9:00,11:00,20"])
+    roster = flatten_groups(groups_from_mapping(spark, {"solo": [("Ana", "AAA")]}))
+    problems = planning_problems(roster, airport_menus(lines, rules), rules)
+    firsts = [2**31 - 1, 300, 299, 256, 128, 127, 10, 9, 0, -1, -256, -(2**31)]
+    rows = [(no, "solo", [first, 0]) for no, first in enumerate(firsts)] * 2
+    odd = [(20, "solo", None), (21, "solo", []), (22, "solo", [0, None]), (23, "solo", [0, 0, 256]), (24, None, [0, 0])]
+    scored = materialize(schedule_cost(small_table(spark, rows + odd, CANDIDATES), problems, rules))
+    valid = sorted((genes, no) for no, _, genes in rows if 0 <= genes[0] < max_options)
+    expected = [("solo", 120, genes, no, rank_no) for rank_no, (genes, no) in enumerate(valid, start=1)]
+    for ranked in (rank_candidates(scored, rules=rules), rank_candidates(scored)):
+        assert sorted(ranked.collect()) == expected
+
+
 def test_every_dropped_candidate_has_a_reason(spark):
     cases = [
         ("pair", [1, 1, 1, 9], None),

Build best_cost_history in the tasks that score the candidates

Symptom: best_cost_history shuffled every candidate to score it, and then again to order it within its group.
Evidence: On 0.07 GB the second shuffle moved 2.7 million rows of small groups (47 MB), although the scoring join had already put each of those groups into one task.
Fix: schedule_cost can keep the join's shard, so the window runs in the same task and only split groups are ordered again. It then uses four times the configured partitions, to leave memory for the extra sort. If a group is split but still fits a task, the plain window stays.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1227 -> 1142 s, shuffle 4.27 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 403 MB; at 6 GB of input CPU 4976 -> 3700 s, shuffle 25.44 -> 14.44 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 1259 -> 1049 s, shuffle 4.17 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 403 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockplan.functions.names import spare_name
-from flockplan.operators.skew import SHARDS_PER_TASK, hot_keys, is_balanced
+from flockplan.operators.skew import SHARD, SHARDS_PER_TASK, hot_keys, is_balanced
 from flockplan.session import materialize, small_table, task_count
 
 # The total that numbers the rows of a key from 0, without gaps.
@@ -59,28 +59,50 @@ def with_preceding(
     return rows.selectExpr("*", *added)
 
 
+def select_with_shard(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select ``columns``, and ``SHARD`` if the rows have it."""
+    return rows.select(*columns, SHARD) if SHARD in rows.columns else rows.select(*columns)
+
+
 def with_preceding_by_size(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, tuple[str, str]],
     sizes_from: DataFrame | None = None,
+    complete: bool = False,
 ) -> DataFrame:
     """Like :func:`with_preceding`, for expensive ``rows`` with many small keys beside any hot ones.
 
-    Only the hot keys are cut into ranges, which takes two shuffles; all other rows take one. The rows are
-    stored first, since sampling the bounds of the ranges would compute them again.
+    Only the hot keys are cut into ranges, which takes two shuffles. The rows are then stored first, since
+    sampling the bounds of the ranges would compute them again.
+
+    All other rows take one shuffle, or none if they come from a ``lookup_join`` on the keys with its column
+    ``SHARD``, which is dropped: a key that the join didn't split is ordered where it lies. Stored rows show
+    which keys were split. Otherwise only ``sizes_from`` can, if it is the join's ``complete`` input.
     """
     sizes = rows if sizes_from is None else sizes_from
-    # Stands in for the sizes of keys that are known to fit into a task, so that they aren't counted again.
-    no_skew = sizes.limit(0)
+    sharded = SHARD in rows.columns
+
+    def in_windows(some: DataFrame, by: Sequence[str]) -> DataFrame:
+        # These keys are known to fit into a task, so they aren't counted again.
+        return with_preceding(some, by, order, totals, sizes_from=some.limit(0))
+
     if is_balanced(sizes, keys):
-        return with_preceding(rows, keys, order, totals, sizes_from=no_skew)
-    stored = materialize(rows)
-    hot = F.broadcast(materialize(hot_keys(stored, keys).select(*keys)))
-    small = with_preceding(stored.join(hot, list(keys), "left_anti"), keys, order, totals, sizes_from=no_skew)
-    large = _in_ranges(stored.join(hot, list(keys), "left_semi"), keys, order, totals, count_as=None)
-    return small.unionByName(large).select(*rows.columns, *totals)
+        unsplit = sharded and complete and sizes_from is not None and hot_keys(sizes_from, keys).isEmpty()
+        return in_windows(rows, [*keys, SHARD] if unsplit else keys).drop(SHARD)
+    if sharded:
+        stored = materialize(in_windows(rows, [*keys, SHARD]))
+        # The join splits only its hot keys, so this list is as short as theirs.
+        hot = F.broadcast(materialize(stored.where(f"{SHARD} != 0").select(*keys).distinct()))
+        small = stored.join(hot, list(keys), "left_anti")
+    else:
+        stored = materialize(rows)
+        hot = F.broadcast(materialize(hot_keys(stored, keys).select(*keys)))
+        small = in_windows(stored.join(hot, list(keys), "left_anti"), keys)
+    columns = rows.drop(SHARD).columns
+    large = _in_ranges(stored.join(hot, list(keys), "left_semi").select(*columns), keys, order, totals, count_as=None)
+    return small.select(*columns, *totals).unionByName(large)
 
 
 def _in_ranges(

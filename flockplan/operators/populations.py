@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockplan.operators.ordering import ROW_NUMBER, with_preceding_by_size
+from flockplan.operators.ordering import ROW_NUMBER, select_with_shard, with_preceding_by_size
 from flockplan.operators.scoring import used_slots
 from flockplan.settings import DEFAULT_RULES, TripRules
 
@@ -72,17 +72,19 @@ def cost_weight_sweep(scored: DataFrame, wait_pcts: Sequence[int] = (0, 25, 50,
     )
 
 
-def best_cost_history(scored: DataFrame, unscored: DataFrame | None = None) -> DataFrame:
+def best_cost_history(scored: DataFrame, unscored: DataFrame | None = None, complete: bool = False) -> DataFrame:
     """The candidates that lowered their group's best cost, in the order of ``created_at``.
 
-    Passing the ``unscored`` candidates saves scoring them a second time just to count them.
+    Passing the ``unscored`` candidates saves scoring them a second time just to count them. Declaring them
+    ``complete``, the very table that ``schedule_cost`` was given, saves a shuffle if no group is large.
     """
     attempts = with_preceding_by_size(
-        scored.select("candidate_id", "group_id", "created_at", "cost"),
+        select_with_shard(scored, "candidate_id", "group_id", "created_at", "cost"),
         keys=["group_id"],
         order=["created_at", "candidate_id"],
         totals={"earlier": ROW_NUMBER, "best_before": ("min", "cost")},
         sizes_from=unscored,
+        complete=complete,
     )
     return attempts.where("best_before IS NULL OR cost < best_before").selectExpr(
         "candidate_id", "group_id", "earlier + 1 AS attempt_no", "cost", "best_before - cost AS improvement"

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flockplan.functions.cost import meeting_bounds, rental_surcharge, total_fare, total_wait
 from flockplan.functions.genes import narrow_genes_type
 from flockplan.operators.problems import COST_TABLES, DETAIL_TABLES
-from flockplan.operators.skew import SHARD, hot_keys, lookup_join
+from flockplan.operators.skew import SHARD, SHARDS_PER_TASK, hot_keys, lookup_join
+from flockplan.session import task_count
 from flockplan.settings import DEFAULT_RULES, Layout, TripRules
 
 # Identifies a row of valid_candidates() in a way that lets Spark group by it without a shuffle.
@@ -37,18 +38,22 @@ def screen_candidates(candidates: DataFrame, problems: DataFrame) -> DataFrame:
     )
 
 
-def valid_candidates(candidates: DataFrame, problems: DataFrame, genes_type: str | None = None) -> DataFrame:
+def valid_candidates(
+    candidates: DataFrame, problems: DataFrame, genes_type: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """The candidates that can be scored, each with the columns of its group's problem.
 
     Their genes are shuffled and returned as ``genes_type``, if one is given. It has to hold the bounds ``hi``, so
-    a gene that doesn't fit it is invalid anyway.
+    a gene that doesn't fit it is invalid anyway. ``partitions`` is as in :func:`lookup_join`.
     """
     hot = hot_keys(candidates, ["group_id"])
     rows = candidates.where(_NONE_NEGATIVE)
     if genes_type:
         rows = rows.withColumn("genes", F.col("genes").try_cast(genes_type))
         problems = problems.withColumn("hi", F.col("hi").cast(genes_type))
-    joined = lookup_join(rows, problems, ["group_id"], spread_by=["candidate_id"], hot=hot, keep_shard=True)
+    joined = lookup_join(
+        rows, problems, ["group_id"], spread_by=["candidate_id"], hot=hot, keep_shard=True, partitions=partitions
+    )
     return joined.where(_NONE_TOO_HIGH)
 
 
@@ -103,7 +108,9 @@ def schedule_totals(legs: DataFrame, keys: Sequence[str], rules: TripRules = DEF
     return _with_cost(legs.groupBy(*keys).agg(total_fare(), *meeting_bounds(), total_wait()), rules)
 
 
-def schedule_cost(candidates: DataFrame, problems: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def schedule_cost(
+    candidates: DataFrame, problems: DataFrame, rules: TripRules = DEFAULT_RULES, keep_shard: bool = False
+) -> DataFrame:
     """The valid candidates with ``group_size`` and the columns of :func:`schedule_totals`.
 
     A candidate is scored within its row. Grouping its travellers' rows instead would drag the whole gene
@@ -111,10 +118,16 @@ def schedule_cost(candidates: DataFrame, problems: DataFrame, rules: TripRules =
 
     Genes are most of a candidate's bytes, so they are shuffled in a type that is just wide enough for the
     ``rules``, which must be those of the ``problems``.
+
+    With ``keep_shard``, the result has the column ``SHARD``, and a window by it and ``group_id`` needs no shuffle.
+    To leave memory for that window's sort, the candidates are then scored in smaller tasks.
     """
+    shard = [SHARD] if keep_shard else []
+    partitions = SHARDS_PER_TASK * task_count(candidates.sparkSession) if keep_shard else None
     tables = problems.selectExpr("group_id", "group_size", "hi", f"{_gene_effects(rules.layout)} AS _effects")
-    picked = valid_candidates(candidates.drop("group_size"), tables, narrow_genes_type(rules.max_options)).selectExpr(
-        *dict.fromkeys([*candidates.columns, "group_size"]),
+    valid = valid_candidates(candidates.drop("group_size"), tables, narrow_genes_type(rules.max_options), partitions)
+    picked = valid.selectExpr(
+        *dict.fromkeys([*candidates.columns, "group_size", *shard]),
         "transform(_effects, (options, slot) -> options[genes[slot]]) AS _picked",
     )
 

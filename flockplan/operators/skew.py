@@ -33,6 +33,7 @@ def lookup_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     keep_shard: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, spreading the rows of hot keys over several tasks.
 
@@ -48,6 +49,7 @@ def lookup_join(
             compute twice. They only steer the balance, never the result.
         keep_shard: Add the column ``SHARD``, in place of any of that name. Grouping by it and the key needs no
             further shuffle.
+        partitions: The number of tasks to join in. By default Spark chooses it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -64,6 +66,8 @@ def lookup_join(
     copies = lookup.join(hot, on, "left").selectExpr(
         f"* EXCEPT ({count})", f"explode(sequence(0, coalesce({count}, 1) - 1)) AS {shard}"
     )
+    if partitions:
+        salted, copies = (side.repartition(partitions, *on, shard) for side in (salted, copies))
     # Without the shuffle, nothing would be spread: a broadcast leaves the work where the other side lies.
     joined = salted.join(copies.hint("merge"), [*on, shard], how)
     if not keep_shard:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockplan.operators import demand, populations
+from flockplan.operators import demand, populations, scoring
 from flockplan.operators.batches import assign_batches
 from flockplan.queries.dataset import Dataset
 
@@ -26,7 +26,8 @@ def cost_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct when each group's best known cost fell."""
     data = Dataset(spark, data_dir)
-    return populations.best_cost_history(data.scored, data.candidates)
+    scored = scoring.schedule_cost(data.candidates, data.problems, keep_shard=True)
+    return populations.best_cost_history(scored, data.candidates, complete=True)
 
 
 def cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

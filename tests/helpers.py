@@ -70,3 +70,15 @@ def assert_uniform(values, choices) -> None:
     assert counts and set(counts) <= set(choices)
     for choice in choices:
         assert_plausible(counts[choice], counts.total(), 1 / len(choices))
+
+
+def shuffled_columns(rows) -> list[str]:
+    """The columns and types of every shuffle that is planned for ``rows``."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.schema().catalogString()
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    return list(below(rows._jdf.queryExecution().executedPlan().initialPlan()))

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from flockplan.operators.populations import best_cost_history
 from flockplan.operators.ranking import rank_candidates
-from tests.helpers import bag
+from flockplan.operators.scoring import schedule_cost
+from flockplan.operators.skew import SHARD
+from flockplan.session import materialize
+from tests.helpers import bag, shuffled_columns
 
 ROWS = 12_000
 ONE_HOT = "IF(id % 4 = 0, 'hot', string(id % 101))"
 EVEN = "string(id % 101)"
 GROUPINGS = [ONE_HOT, EVEN, "'hot'", f"nullif({EVEN}, '0')"]
 OPERATORS = [best_cost_history, rank_candidates]
+BY_SHARD = [best_cost_history]
 
 
 def population(spark, group_id=ONE_HOT):
@@ -32,6 +36,20 @@ def with_odd_rows(scored):
     return untimed.union(untimed.where("candidate_id % 7 = 0"))
 
 
+def scored_by_join(unscored):
+    """Score a population whose groups all have one member with the same flights."""
+    problems = unscored.sparkSession.range(102).selectExpr(
+        "IF(id = 101, 'hot', string(id)) AS group_id",
+        "1 AS group_size",
+        "array(9, 2) AS hi",
+        "array(sequence(100L, 109L)) AS out_price",
+        "array(array_repeat(480, 10)) AS out_arrive_min",
+        "array(sequence(20L, 22L)) AS return_price",
+        "array(array_repeat(540, 3)) AS return_depart_min",
+    )
+    return schedule_cost(unscored.drop("cost"), problems, keep_shard=True)
+
+
 def groups_in_order(scored, order):
     by_group = defaultdict(list)
     for row in sorted(scored.collect(), key=order):
@@ -97,3 +115,22 @@ def test_a_hot_group_may_have_no_valid_candidate(spark, operator, valid):
     unscored = population(spark)
     scored = unscored.where(valid)
     assert bag(operator(scored, unscored)) == bag(operator(scored))
+
+
+@pytest.mark.parametrize("operator", BY_SHARD)
+@pytest.mark.parametrize("group_id", [ONE_HOT, EVEN])
+def test_small_groups_are_ordered_where_they_are_scored(spark, operator, group_id):
+    unscored = with_odd_rows(population(spark, f"nullif({group_id}, '0')"))
+    scored = scored_by_join(unscored)
+    ordered = operator(scored, unscored, complete=True)
+    assert all("_range" in columns for columns in shuffled_columns(ordered) if "cost" in columns)
+    assert bag(ordered) == bag(operator(materialize(scored.drop(SHARD))))
+
+
+@pytest.mark.parametrize("operator", BY_SHARD)
+def test_a_split_group_is_ordered_whole_even_if_it_fits_into_a_task(spark, operator):
+    unscored = population(spark).union(population(spark, EVEN)).union(population(spark, EVEN))
+    scored, early = materialize(scored_by_join(unscored)), "created_at < 50"
+    assert not scored.where(f"{SHARD} > 0").isEmpty()
+    assert bag(operator(scored, unscored, complete=True)) == bag(operator(scored.drop(SHARD)))
+    assert bag(operator(scored.where(early), unscored.where(early))) == bag(operator(scored.where(early).drop(SHARD)))

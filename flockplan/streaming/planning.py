@@ -32,8 +32,8 @@ class BestCandidates(StreamJob):
         self._best = self._table("best", self._BEST, ["group_id"])
 
     def merge(self, delivery: DataFrame, batch_no: int) -> None:
-        touched = KeySet(delivery, ["group_id"])
-        scored = schedule_cost(delivery, self._problems.near(touched), self._rules)
+        touched = KeySet(delivery, ["group_id"], find_hot=True)
+        scored = schedule_cost(delivery, self._problems.near(touched), self._rules, hot=touched.hot)
         arrived = scored.selectExpr("group_id", "1L AS valid_count", *RANK_ORDER)
         by_group = self._best.read(only=touched).unionByName(arrived).groupBy("group_id")
         best = by_group.agg(F.expr("sum(valid_count) AS valid_count"), F.expr(f"{CHEAPEST} AS best"))

@@ -138,6 +138,13 @@ def test_table_operators_stay_in_the_jvm_and_use_equi_joins(cluster, sample_dir,
         assert unwanted not in plan
 
 
+def test_a_key_set_finds_the_hot_keys_of_its_rows(cluster):
+    rows = keyed(cluster, "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 50) END")
+    touched = KeySet(rows, ["key"], find_hot=True)
+    assert bag(touched.keys) == bag(rows.select("key").distinct())
+    assert bag(touched.hot) == bag(hot_keys(rows, ["key"])) == bag([("hot", 15), (None, 15)])
+
+
 def test_candidates_are_scored_without_shuffling_their_travellers(cluster, sample_dir, capsys):
     plan = plan_of(candidates.schedule_cost(cluster, sample_dir), capsys)
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]

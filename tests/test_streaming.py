@@ -127,6 +127,23 @@ def test_the_best_candidate_so_far_is_kept(groups, menus, tmp_path):
     assert sorted(job.result().collect()) == [("pair", 3, 8, [0, 0, 0, 0], 650), ("solo", 1, 6, [1, 1], 340)]
 
 
+def test_a_delivery_of_candidates_is_read_only_twice(spark, groups, menus, tmp_path):
+    job = streaming.BestCandidates(str(tmp_path), planning_problems(flatten_groups(groups), menus))
+    copies = [(6, "solo", [1, 1], moment(9))] * 2
+    odd = [(5, "pair", [0, 0, 0, 0], None), (7, "pair", None, None), (8, None, [1, 1], None), (9, "solo", [], None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for batch_no, rows in enumerate([copies + odd, []]):
+        job.merge(small_table(spark, rows, job.input_schema).mapInArrow(counted, job.input_schema), batch_no)
+    assert sorted(job.result().collect()) == [("pair", 1, 5, [0, 0, 0, 0], 650), ("solo", 2, 6, [1, 1], 340)]
+    assert read.value == 2 * len(copies + odd)
+
+
 def test_a_group_is_solved_only_when_it_is_first_requested(spark, groups, menus, tmp_path):
     job = run_with_a_crash(
         lambda: streaming.RequestLedger(str(tmp_path), groups, menus),

Compute rank_candidates in the tasks that score the candidates

Symptom: rank_candidates shuffled every candidate with its genes twice, once to score it and once to rank it.
Evidence: On 0.07 GB the second shuffle moved 2.7 million rows of small groups (60 MB), each of which already lay whole in one task of the scoring join.
Fix: Keep the join's shard and rank in the same task; only split groups are ranked again, in ranges. If a group is split but still fits a task, the plain window stays.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1279 -> 1210 s, shuffle 5.80 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 386 -> 369 MB; at 6 GB of input CPU 4844 -> 3995 s, shuffle 34.66 -> 13.38 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 454 -> 503 MB; with hot keys, at 1 GB of input CPU 1254 -> 1170 s, shuffle 5.40 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 353 -> 369 MB.

@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockplan.functions.genes import narrow_genes_type
-from flockplan.operators.ordering import ROW_NUMBER, with_preceding_by_size
+from flockplan.operators.ordering import ROW_NUMBER, select_with_shard, with_preceding_by_size
 from flockplan.settings import TripRules
 
 RANK_ORDER = ("cost", "genes", "candidate_id")
 CHEAPEST = f"min(struct({', '.join(RANK_ORDER)}))"
 
 
-def rank_candidates(scored: DataFrame, unscored: DataFrame | None = None, rules: TripRules | None = None) -> DataFrame:
+def rank_candidates(
+    scored: DataFrame, unscored: DataFrame | None = None, rules: TripRules | None = None, complete: bool = False
+) -> DataFrame:
     """Every candidate's ``rank_no``, from 1. A large population is ranked by several tasks.
 
-    Passing the ``unscored`` candidates saves scoring them a second time just to count them. Passing the
+    Passing the ``unscored`` candidates saves scoring them a second time just to count them. Declaring them
+    ``complete``, the very table that ``schedule_cost`` was given, saves a shuffle if no group is large. Passing the
     ``rules`` that they were scored by lets their genes be shuffled in a narrower type.
     """
     given = dict(scored.dtypes)["genes"]
     narrow = given if rules is None else narrow_genes_type(rules.max_options)
-    entries = scored.select("group_id", *RANK_ORDER).withColumn("genes", F.col("genes").cast(narrow))
-    ranked = with_preceding_by_size(entries, ["group_id"], RANK_ORDER, {"rank_no": ROW_NUMBER}, sizes_from=unscored)
+    entries = select_with_shard(scored, "group_id", *RANK_ORDER).withColumn("genes", F.col("genes").cast(narrow))
+    ranked = with_preceding_by_size(entries, ["group_id"], RANK_ORDER, {"rank_no": ROW_NUMBER}, unscored, complete)
     return ranked.withColumns({"genes": F.col("genes").cast(given), "rank_no": F.expr("rank_no + 1")})
 
 

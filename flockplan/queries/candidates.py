@@ -75,7 +75,8 @@ def traveller_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all candidates of each group from the cheapest to the dearest."""
     data = Dataset(spark, data_dir)
-    ranked = ranking.rank_candidates(data.scored, data.candidates, DEFAULT_RULES)
+    scored = scoring.schedule_cost(data.candidates, data.problems, keep_shard=True)
+    ranked = ranking.rank_candidates(scored, data.candidates, DEFAULT_RULES, complete=True)
     return ranked.select("candidate_id", "group_id", "cost", "rank_no")
 
 
